@@ -1,0 +1,53 @@
+"""One product's repricing state between micro-batches, run inside Spark's Python workers.
+
+The rule is that of :mod:`pricewalk.functions.walk`. The module imports nothing from this package,
+so that it can travel with the tasks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+STATE_SCHEMA = "last_day int, t int, place int, anchor double, total double, n int"
+
+
+class Position(NamedTuple):
+    """Where a walk stands after a day; ``place`` is the index of the curve now in force."""
+
+    last_day: int = 0
+    t: int = -1
+    place: int = 0
+    anchor: float | None = None
+    total: float = 0.0
+    n: int = 0
+
+
+def advance(
+    threshold: float, tie: float, key: tuple[str], chunks: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Walk a product's newly closed days, skipping any at or before the last one walked."""
+    demands = {}
+    for chunk in chunks:
+        demands.update(zip(chunk["sale_date"], chunk["demand"]))
+    h, slope, intercept, p_opt = (chunk[name].iat[0] for name in ("h", "slope", "intercept", "p_opt"))
+    at = Position(*state.get) if state.exists else Position()
+    rows = []
+    for day, demand in sorted(demands.items()):
+        if day.toordinal() <= at.last_day:
+            continue
+        held, anchor = at.place, demand if at.anchor is None else at.anchor
+        at = Position(day.toordinal(), at.t + 1, held, anchor, at.total + demand, at.n + 1)
+        triggered = abs(anchor / demand - 1) > threshold
+        if triggered:
+            errors = np.abs(at.total / at.n - (intercept + slope * p_opt[held]))
+            nearest = int(np.argmax(errors <= errors.min() + tie))
+            at = Position(at.last_day, at.t, nearest, demand)
+        rows.append((*key, day, at.t, demand, h[held], p_opt[held], triggered, p_opt[at.place]))
+    if rows:
+        state.update(tuple(at))
+        yield pd.DataFrame(rows)
