@@ -66,7 +66,7 @@ def record_runs(warehouse: Warehouse, entries: DataFrame, run_id: str) -> DataFr
     key = list(LEDGER.key)
     with warehouse.run(run_id, LEDGER) as run:
         table = warehouse.table(LEDGER)
-        held = table.read().selectExpr(*key, "'already_stored' AS reason")
+        held = table.read().selectExpr(*key, "'already_stored' AS reason").distinct()
         offered = entries.selectExpr(*key).dropna().distinct()
         verdicts = run.decide("entries", lambda: offered.join(held, key, "left"))
         warehouse.quarantine(run, LEDGER, verdicts.where(REJECTED))

@@ -70,7 +70,8 @@ def run_ledger_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = sandbox.read(PREDICTIONS).selectExpr("run_date AS dt", job)
     verdicts = upkeep.record_runs(sandbox, entries, "record")
     added = verdicts.selectExpr(*LEDGER.key, "reason IS NULL AS is_new")
-    return sandbox.read(LEDGER).join(added, list(LEDGER.key), "left").fillna({"is_new": False})
+    ledger = sandbox.read(LEDGER).distinct()
+    return ledger.join(added, list(LEDGER.key), "left").fillna({"is_new": False})
 
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,20 +42,7 @@ FROZEN_CURVES = TableSpec(
     key=("product_name",),
 )
 
-LIVE_PATH = TableSpec(
-    "live_price_path",
-    {
-        "product_name": "string",
-        "sale_date": "date",
-        "t": "int",
-        "demand": "double",
-        "h": "int",
-        "price": "double",
-        "triggered": "boolean",
-        "next_price": "double",
-    },
-    key=("product_name", "sale_date"),
-)
+LIVE_PATH = TableSpec("live_price_path", walker.PATH_TYPES, key=("product_name", "sale_date"))
 
 
 def freeze_curves(warehouse: Warehouse, run_date: date, config: PricingConfig = DEFAULTS) -> None:

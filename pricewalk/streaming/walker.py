@@ -15,6 +15,17 @@ from pyspark.sql.streaming.state import GroupState
 
 STATE_SCHEMA = "last_day int, t int, place int, anchor double, total double, n int"
 
+PATH_TYPES = {
+    "product_name": "string",
+    "sale_date": "date",
+    "t": "int",
+    "demand": "double",
+    "h": "int",
+    "price": "double",
+    "triggered": "boolean",
+    "next_price": "double",
+}
+
 
 class Position(NamedTuple):
     """Where a walk stands after a day; ``place`` is the index of the curve now in force."""
@@ -50,4 +61,4 @@ def advance(
         rows.append((*key, day, at.t, demand, h[held], p_opt[held], triggered, p_opt[at.place]))
     if rows:
         state.update(tuple(at))
-        yield pd.DataFrame(rows)
+        yield pd.DataFrame(rows, columns=list(PATH_TYPES))
