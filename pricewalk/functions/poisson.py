@@ -23,15 +23,13 @@ _UNFITTED = {
     "converged": "boolean(NULL)",
 }
 
-# What one pass sums over the days: w is the weight, dx the price less its unweighted mean (which
-# keeps the variance accurate) and y the demand.
+# A pass sums each day's weight w, and w times each other field of its training_point.
 PASS_TERMS = {
-    "n_non_positive": "IF(w IS NULL, 1D, 0D)",
     "w": "w",
-    "wx": "w * dx",
-    "wy": "w * y",
-    "wxx": "w * dx * dx",
-    "wxy": "w * dx * y",
+    "wx": "w * point.dx",
+    "wy": "w * point.y",
+    "wxx": "w * point.dxx",
+    "wxy": "w * point.dxy",
 }
 
 
@@ -54,17 +52,22 @@ def first_guess(m: str, penalty: str) -> str:
     return let(f"IF(verdict = 'ok', {guess}, {_fit('verdict')})", verdict=fit_status(m))
 
 
-def pass_inputs(fit: str, m: str, price: str, demand: str) -> dict[str, str]:
-    """Return one day's values for :data:`PASS_TERMS`; a non-positive mean has no weight."""
-    return {
-        "w": f"try_divide(1D, greatest({fit}.intercept + {fit}.slope * {price}, 0D))",
-        "dx": f"{price} - {m}.mean_x",
-        "y": demand,
-    }
+def training_point(m: str, price: str, demand: str) -> str:
+    """Return what all passes need of one day. Centring the price keeps its variance accurate."""
+    dx = f"({price} - {m}.mean_x)"
+    return struct(x=price, dx=dx, y=demand, dxx=f"{dx} * {dx}", dxy=f"{dx} * {demand}")
+
+
+def weight(fit: str) -> str:
+    """Return the weight of ``point``, or null if its fitted demand is not positive."""
+    return f"try_divide(1D, greatest({fit}.intercept + {fit}.slope * point.x, 0D))"
 
 
 def next_fit(fit: str, m: str, sums: str, penalty: str) -> str:
-    """Return the fit after one more pass, given the sums of its :data:`PASS_TERMS`."""
+    """Return the fit after one more pass, given the sums of its :data:`PASS_TERMS`.
+
+    The sum of weights must be null if any weight is.
+    """
     moved = f"greatest(abs(new_slope - {fit}.slope), abs(new_intercept - {fit}.intercept))"
     solved = let(
         _fit(
@@ -84,7 +87,7 @@ def next_fit(fit: str, m: str, sums: str, penalty: str) -> str:
         new_intercept="centre_y - new_slope * centre_x",
     )
     failed = _fit("'non_positive_mean'")
-    return f"IF({sums}.n_non_positive > 0, {failed}, {solved})"
+    return f"IF({sums}.w IS NULL, {failed}, {solved})"
 
 
 def poisson_line(days: str, m: str, penalty: str, max_passes: int) -> str:
@@ -92,11 +95,12 @@ def poisson_line(days: str, m: str, penalty: str, max_passes: int) -> str:
     no_days = struct(**dict.fromkeys(PASS_TERMS, "0D"))
     add_day = let(
         struct(**{name: f"sums.{name} + {term}" for name, term in PASS_TERMS.items()}),
-        **pass_inputs("fit", m, "day.price", "day.demand"),
+        w=weight("fit"),
     )
     solve = next_fit("fit", m, "sums", penalty)
-    one_pass = f"aggregate(sample, {no_days}, (sums, day) -> {add_day}, sums -> {solve})"
+    one_pass = f"aggregate(points, {no_days}, (sums, point) -> {add_day}, sums -> {solve})"
     advance = f"IF(fit.status != 'ok' OR fit.converged, fit, {one_pass})"
     start = first_guess(m, penalty)
     passes = f"aggregate(sequence(1, {max_passes}), {start}, (fit, pass_no) -> {advance})"
-    return let(passes, sample=days)
+    point = training_point(m, "day.price", "day.demand")
+    return let(passes, points=f"transform({days}, day -> {point})")

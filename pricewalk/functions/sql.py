@@ -40,10 +40,11 @@ def let(body: str, **bindings: str) -> str:
     """Return ``body`` with each binding evaluated once; a binding may use those before it.
 
     Spark shares no work inside lambdas, so a value that a lambda uses is otherwise computed
-    again for every element.
+    again for every element. A fold over nothing hands its start value straight to its last
+    lambda, which is the cheapest way that Spark SQL has to name a value.
     """
     for name, value in reversed(bindings.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
+        body = f"aggregate(array(), {value}, (kept, unused) -> kept, {name} -> {body})"
     return body
 
 

@@ -16,9 +16,8 @@ from pricewalk.sources.runs import Run
 from pricewalk.sources.schemas import (
     CATEGORIES,
     CATEGORY_LINES,
+    CORE_TABLES,
     CSV_SALES,
-    PREDICTIONS,
-    PRODUCTS,
     SALES,
     SALES_FEED,
     SALES_LINES,
@@ -28,9 +27,6 @@ from pricewalk.sources.scratch import cached
 from pricewalk.sources.snapshot import TableSource
 from pricewalk.sources.warehouse import Warehouse
 
-# Each table comes after those that it links to.
-LOAD_ORDER = (CATEGORIES, PRODUCTS, SALES, PREDICTIONS)
-
 
 def bootstrap(warehouse: Warehouse, source: TableSource) -> DataFrame:
     """Create the four core tables and fill them, quarantining rows that break a rule.
@@ -39,9 +35,9 @@ def bootstrap(warehouse: Warehouse, source: TableSource) -> DataFrame:
         Per table the rows read, loaded and rejected, and the highest id loaded.
     """
     with warehouse.run("bootstrap.check") as check:
-        check.once("empty", lambda: _require_empty(warehouse, *LOAD_ORDER))
-    with warehouse.run("bootstrap", *LOAD_ORDER) as run:
-        tallies = [_fill(warehouse, run, spec, source.read(spec)) for spec in LOAD_ORDER]
+        check.once("empty", lambda: _require_empty(warehouse, *CORE_TABLES))
+    with warehouse.run("bootstrap", *CORE_TABLES) as run:
+        tallies = [_fill(warehouse, run, spec, source.read(spec)) for spec in CORE_TABLES]
     return aggregate(
         reduce(DataFrame.unionByName, tallies),
         ["table_name"],

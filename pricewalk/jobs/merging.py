@@ -88,7 +88,7 @@ def merge_categories(warehouse: Warehouse, lines: DataFrame, run_id: str) -> Dat
 
 def build_daily_demand(warehouse: Warehouse) -> None:
     """Compute the daily demand table from all stored sales."""
-    warehouse.table(DAILY_DEMAND).overwrite(daily_demand(named_sales(warehouse)))
+    warehouse.table(DAILY_DEMAND).rebuild(daily_demand(named_sales(warehouse)))
 
 
 def refresh_days(
@@ -108,9 +108,11 @@ def refresh_days(
     run.rewrite(DAILY_DEMAND.name, table, partitions, recomputed)
 
 
-def apply_corrections(warehouse: Warehouse, feed: DataFrame, run_id: str) -> None:
-    """Merge a feed into the sales, then refresh the days that sales entered or left."""
+def apply_corrections(warehouse: Warehouse, feed: DataFrame, run_id: str) -> DataFrame:
+    """Do :func:`merge_sales`, then refresh any stored daily demand that sales entered or left."""
     with warehouse.run(run_id, DAILY_DEMAND) as run:
         changes = merge_sales(warehouse, feed, f"{run_id}.sales")
-        entered, left = changes.selectExpr("sale_date"), superseded(changes).selectExpr("sale_date")
-        refresh_days(warehouse, run, entered.union(left), warehouse.read_sales)
+        if warehouse.has(DAILY_DEMAND):
+            touched = SALES.conform(changes).union(superseded(changes))
+            refresh_days(warehouse, run, touched, warehouse.read_sales)
+    return changes

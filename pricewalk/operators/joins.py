@@ -17,6 +17,9 @@ _PROBE_FRACTION = 0.01
 _MIN_PROBE_ROWS = 10
 _MAX_HOT_KEYS = 256
 
+# With few salts, several would hash to one task while others got none.
+_MIN_SALTS = 256
+
 
 def probe(rows: DataFrame) -> DataFrame:
     """Return the thin random slice of rows in which :func:`hot_keys` looks."""
@@ -34,7 +37,7 @@ def _salted(
     facts: DataFrame, dimension: DataFrame, key: str, row_id: str, hot: Sequence[Scalar]
 ) -> tuple[DataFrame, DataFrame]:
     """Scatter the facts of hot and null keys, and copy the hot dimension rows to meet them."""
-    salts = shuffle_partitions(facts)
+    salts = max(shuffle_partitions(facts), _MIN_SALTS)
     scattered = f"IF({one_of(key, [*hot, None])}, int(pmod(xxhash64({row_id}), {salts})), 0)"
     copies = f"IF({one_of(key, hot)}, sequence(0, {salts - 1}), array(0))"
     return (

@@ -71,25 +71,29 @@ def _as_frame(days: DataFrame, summary: Row, **fit: object) -> DataFrame:
     )
 
 
+def _next_pass(days: DataFrame, fit: str, m: str, penalty: str) -> Row:
+    sums = {name: f"sum({term})" for name, term in poisson.PASS_TERMS.items()}
+    sums["w"] = "IF(count(w) = count(*), sum(w), NULL)"
+    return (
+        days.selectExpr(f"{poisson.training_point(m, 'x', 'y')} AS point")
+        .selectExpr("point", f"{poisson.weight(fit)} AS w")
+        .selectExpr(f"{struct(**sums)} AS sums")
+        .selectExpr(poisson.next_fit(fit, m, "sums", penalty))
+        .first()[0]
+    )
+
+
 def fit_pooled(days: DataFrame, config: PricingConfig) -> DataFrame:
     """Fit one Poisson line to all :func:`relative_days` and return it as a single row.
 
-    The days are far too many for one array, so each pass is a distributed aggregate of six sums.
+    The days are far too many for one array, so each pass is a distributed aggregate of five sums.
     """
     penalty = literal(float(config.penalty))
-    sums = struct(**{name: f"sum({term})" for name, term in poisson.PASS_TERMS.items()})
     with cached(days):
         summary = _summarise(days, f"{poisson.first_guess('m', penalty)} AS fit")
-        fit, m = summary.fit, _constant(summary.m)
+        fit = summary.fit
         while fit.status == "ok" and not fit.converged and fit.iterations < config.max_passes:
-            inputs = poisson.pass_inputs(_constant(fit), m, "x", "y")
-            fit = (
-                days.selectExpr(*(f"{value} AS {name}" for name, value in inputs.items()))
-                .selectExpr(f"{sums} AS sums")
-                .selectExpr(f"{poisson.next_fit(_constant(fit), m, 'sums', penalty)} AS fit")
-                .first()
-                .fit
-            )
+            fit = _next_pass(days, _constant(fit), _constant(summary.m), penalty)
     return _as_frame(days, summary, **fit.asDict())
 
 

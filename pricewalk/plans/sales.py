@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewalk.config import DEFAULTS, DateRange
 from pricewalk.operators import demand, ranking, sketches
-from pricewalk.operators.sales import with_measures, with_products
+from pricewalk.operators.sales import first_with_products, with_measures, with_products
 from pricewalk.plans.defaults import WEEKLY_JOB, WINDOW, all_sales, window_days, window_sales
 from pricewalk.sources.schemas import NAMED_SALE_TYPES, PRODUCTS, SALES
 from pricewalk.sources.snapshot import Snapshot
@@ -36,7 +36,9 @@ def sales_with_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_preview(spark: SparkSession, data_dir: str, n_rows: int = 20) -> DataFrame:
     """The rows of the working set with the lowest ids."""
-    return sales_with_product(spark, data_dir).drop("category_id").orderBy("ph_id").limit(n_rows)
+    snapshot = Snapshot(spark, data_dir)
+    first = first_with_products(snapshot.read_sales(WINDOW), snapshot.read(PRODUCTS), n_rows)
+    return first.selectExpr(*NAMED_SALE_TYPES)
 
 
 def line_measures(spark: SparkSession, data_dir: str) -> DataFrame:

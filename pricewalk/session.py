@@ -19,6 +19,9 @@ def build_session(
         "spark.app.name": "pricewalk",
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        # Jobs and micro-batches repeat many small plans; these two let them reuse compiled code.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     if local_cores is not None:
         options |= {

@@ -208,3 +208,53 @@ DEMAND_LINES = TableSpec(
     key=("run_date", "product_name"),
     partitioning=Partitioning("run_date"),
 )
+
+# Every sound message that the correction stream has seen.
+CORRECTIONS = replace(SALES_FEED, name="sale_corrections")
+
+WEEKLY_SALES = TableSpec(
+    "weekly_sales",
+    {"week_start": "date", "product_name": "string", "n_sales": "bigint"},
+    key=("week_start", "product_name"),
+    partitioning=Partitioning("week_start"),
+)
+
+# A few rows per week, whatever the number of sales, so it needs no partitions.
+WINDOW_RANKING = TableSpec(
+    "window_ranking",
+    {"window_start": "date", "sales_rank": "bigint", "product_name": "string", "n_sales": "bigint"},
+    key=("window_start", "sales_rank"),
+)
+
+# A weekly run reprices most names, so no partitioning would spare a rewrite.
+PRICE_LIST = TableSpec("price_list", PREDICTIONS.types, key=("product_name",))
+
+FROZEN_CURVES = TableSpec(
+    "frozen_curves",
+    {
+        "product_name": "string",
+        "curves": "array<struct<h int, slope double, intercept double, p_opt double>>",
+    },
+    key=("product_name",),
+)
+
+# Each of these comes after the tables that it links to.
+CORE_TABLES = (CATEGORIES, PRODUCTS, SALES, PREDICTIONS)
+
+_CHECKED = (*CORE_TABLES, LEDGER, SALES_FEED, PRODUCT_FEED, SALES_LINES, CATEGORY_LINES)
+
+STORED_TABLES = (
+    *CORE_TABLES,
+    LEDGER,
+    CSV_SALES,
+    CORRECTIONS,
+    DAILY_DEMAND,
+    WEEKLY_SALES,
+    WINDOW_RANKING,
+    WINDOW_PRICES,
+    POISSON_WINDOW_PRICES,
+    DEMAND_LINES,
+    FROZEN_CURVES,
+    PRICE_LIST,
+    *(spec.quarantine for spec in _CHECKED),
+)

@@ -11,4 +11,4 @@ def is_small(rows: DataFrame) -> bool:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """Return the number of partitions that the session's shuffles start with."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()

@@ -7,8 +7,6 @@ a batch rewrites only the partitions that it touches.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,13 +19,10 @@ from pricewalk.operators.feeds import check_sales, latest_versions
 from pricewalk.operators.joins import stored_rows_for
 from pricewalk.operators.sales import with_names
 from pricewalk.sources.runs import Run
-from pricewalk.sources.schemas import DAILY_DEMAND, PRODUCTS, SALES, SALES_FEED
+from pricewalk.sources.schemas import CORRECTIONS, DAILY_DEMAND, PRODUCTS, SALES, SALES_FEED
 from pricewalk.sources.warehouse import Warehouse
 from pricewalk.streaming.batches import Inbox, for_each_batch
 
-# Every sound message that the correction stream has seen.
-CORRECTIONS = replace(SALES_FEED, name="sale_corrections")
-
 
 def add_to_daily_demand(warehouse: Warehouse, run: Run, sales: DataFrame) -> DataFrame:
     """Add new sales to their days exactly once, and return their own daily sums."""

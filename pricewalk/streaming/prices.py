@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,14 +12,11 @@ from pricewalk.jobs.weekly import WEEKLY_JOBS
 from pricewalk.operators.predictions import newest_prices
 from pricewalk.operators.pricing import reprice_windows
 from pricewalk.operators.windows import in_windows
-from pricewalk.sources.schemas import DAILY_DEMAND, PREDICTIONS, SALES
+from pricewalk.sources.schemas import DAILY_DEMAND, PREDICTIONS, PRICE_LIST, SALES
 from pricewalk.sources.warehouse import Warehouse
 from pricewalk.streaming.batches import Inbox, for_each_batch
 from pricewalk.streaming.demand import add_to_daily_demand
 
-# A weekly run reprices most names, so no partitioning would spare a rewrite.
-PRICE_LIST = replace(PREDICTIONS, name="price_list", key=("product_name",), partitioning=None)
-
 
 def _reprice_batch(
     config: PricingConfig, warehouse: Warehouse, sales: DataFrame, run_id: str

@@ -12,24 +12,10 @@ from pricewalk.operators.frames import aggregate
 from pricewalk.operators.ranking import most_sold_within, sales_per_week, sales_per_window
 from pricewalk.operators.sales import with_names
 from pricewalk.operators.windows import in_windows
-from pricewalk.sources.schemas import PRODUCTS, SALES, Partitioning, TableSpec
+from pricewalk.sources.schemas import PRODUCTS, SALES, WEEKLY_SALES, WINDOW_RANKING
 from pricewalk.sources.warehouse import Warehouse
 from pricewalk.streaming.batches import Inbox, for_each_batch
 
-WEEKLY_SALES = TableSpec(
-    "weekly_sales",
-    {"week_start": "date", "product_name": "string", "n_sales": "bigint"},
-    key=("week_start", "product_name"),
-    partitioning=Partitioning("week_start"),
-)
-
-# A few rows per week, whatever the number of sales, so it needs no partitions.
-WINDOW_RANKING = TableSpec(
-    "window_ranking",
-    {"window_start": "date", "sales_rank": "bigint", "product_name": "string", "n_sales": "bigint"},
-    key=("window_start", "sales_rank"),
-)
-
 
 def _rank_batch(
     config: PricingConfig, n_products: int, warehouse: Warehouse, sales: DataFrame, run_id: str

@@ -20,7 +20,7 @@ from pricewalk.operators.demand import USABLE, series_days
 from pricewalk.operators.fitting import FITTED, fit_lines
 from pricewalk.operators.frames import unpack
 from pricewalk.operators.sales import named_sales
-from pricewalk.sources.schemas import DAILY_DEMAND, TableSpec
+from pricewalk.sources.schemas import DAILY_DEMAND, FROZEN_CURVES, TableSpec
 from pricewalk.sources.snapshot import read_parquet
 from pricewalk.sources.warehouse import Warehouse
 from pricewalk.streaming import walker
@@ -29,31 +29,14 @@ from pricewalk.streaming.batches import Inbox
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(walker)
 
-# One row per name; the arrays run over its priced curves.
-FROZEN_CURVES = TableSpec(
-    "frozen_curves",
-    {
-        "product_name": "string",
-        "h": "array<int>",
-        "slope": "array<double>",
-        "intercept": "array<double>",
-        "p_opt": "array<double>",
-    },
-    key=("product_name",),
-)
-
 LIVE_PATH = TableSpec("live_price_path", walker.PATH_TYPES, key=("product_name", "sale_date"))
 
 
 def freeze_curves(warehouse: Warehouse, run_date: date, config: PricingConfig = DEFAULTS) -> None:
     """Store a run's candidate curves, once: the state of every live walk points into them."""
     fits = fit_lines(series_days(named_sales(warehouse, config.window(run_date))), config)
-    _, *fields = FROZEN_CURVES.columns
-    curves = (
-        unpack(fits.where(FITTED), struct(curves=priced_curves(config)))
-        .where("size(curves) > 0")
-        .selectExpr("product_name", *(f"curves.{field} AS {field}" for field in fields))
-    )
+    grids = unpack(fits.where(FITTED), struct(curves=priced_curves(config)))
+    curves = grids.where("size(curves) > 0")
     with warehouse.run("freeze_curves") as run:
         run.once(FROZEN_CURVES.name, lambda: warehouse.table(FROZEN_CURVES).rebuild(curves))
 
@@ -67,9 +50,11 @@ def reprice_live(
     """
     threshold = config.threshold
     days = inbox.rows(warehouse.spark, DAILY_DEMAND).where(USABLE)
+    # Handing a group to Python costs by the column, so the curves travel as one flat array.
+    flat = "concat(curves.h, curves.slope, curves.intercept, curves.p_opt) AS curves"
     path = (
         days.selectExpr("product_name", "sale_date", "sales_amount AS demand")
-        .join(warehouse.table(FROZEN_CURVES).read(), "product_name")
+        .join(warehouse.read(FROZEN_CURVES).selectExpr("product_name", flat), "product_name")
         .groupBy("product_name")
         .applyInPandasWithState(
             lambda key, chunks, state: walker.advance(threshold, TIE, key, chunks, state),

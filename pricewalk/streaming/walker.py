@@ -45,7 +45,7 @@ def advance(
     demands = {}
     for chunk in chunks:
         demands.update(zip(chunk["sale_date"], chunk["demand"]))
-    h, slope, intercept, p_opt = (chunk[name].iat[0] for name in ("h", "slope", "intercept", "p_opt"))
+    h, slope, intercept, p_opt = chunk["curves"].iat[0].reshape(4, -1)
     at = Position(*state.get) if state.exists else Position()
     rows = []
     for day, demand in sorted(demands.items()):
@@ -58,7 +58,7 @@ def advance(
             errors = np.abs(at.total / at.n - (intercept + slope * p_opt[held]))
             nearest = int(np.argmax(errors <= errors.min() + tie))
             at = Position(at.last_day, at.t, nearest, demand)
-        rows.append((*key, day, at.t, demand, h[held], p_opt[held], triggered, p_opt[at.place]))
+        rows.append((*key, day, at.t, demand, int(h[held]), p_opt[held], triggered, p_opt[at.place]))
     if rows:
         state.update(tuple(at))
         yield pd.DataFrame(rows, columns=list(PATH_TYPES))
