@@ -87,15 +87,16 @@ def bootstrap(spark: SparkSession, args: Namespace) -> DataFrame:
 def run_week(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load new sales, price the most sold products, store the prices and export them."""
     warehouse, config = Warehouse(spark, args.warehouse), _config(args)
-    export = weekly.run_week(warehouse, args.run_date, args.feed, args.output, config, args.products)
-    return export.read_json()
+    return weekly.run_week(
+        warehouse, args.run_date, args.feed, args.output, config, args.products
+    ).read_json()
 
 
 @_command("warehouse", "--run-id", "--run-date", "--products", "--name", "--replace", settings=True)
 def price(spark: SparkSession, args: Namespace) -> DataFrame:
     """Price products from the stored sales and store the prices."""
-    warehouse = Warehouse(spark, args.warehouse)
-    rows = pricing.recommend_prices(warehouse, args.run_date, _config(args), args.products, args.name)
+    warehouse, config = Warehouse(spark, args.warehouse), _config(args)
+    rows = pricing.recommend_prices(warehouse, args.run_date, config, args.products, args.name)
     if args.replace:
         return pricing.replace_prices(warehouse, rows, args.run_date, args.run_id)
     return pricing.append_prices(warehouse, rows, args.run_id)
@@ -114,7 +115,8 @@ def price_files(spark: SparkSession, args: Namespace) -> DataFrame:
 def price_database(spark: SparkSession, args: Namespace) -> DataFrame:
     """Price every product from a relational database and append the prices there."""
     properties = json.loads(args.properties.read_text()) if args.properties else {}
-    return pricing.price_database(Database(spark, args.url, properties), args.run_date, _config(args))
+    database = Database(spark, args.url, properties)
+    return pricing.price_database(database, args.run_date, _config(args))
 
 
 @_command("warehouse", settings=True)

@@ -37,7 +37,8 @@ def merge_rows(run: Run, table: Table, compute: Callable[[], DataFrame]) -> Data
     changes = run.decide("changes", lambda: differences(compute(), table.read(), spec))
     rows = changes.selectExpr(*spec.columns)
     stale = table.partitions_of(superseded(changes))
-    run.append("append_changes", table, table.outside(rows, stale))
+    if others := set(table.partitions_of(rows)).difference(stale):
+        run.append("append_changes", table, table.inside(rows, others))
 
     def merged() -> DataFrame:
         unchanged = table.read(stale).join(changes, list(spec.key), "left_anti")

@@ -85,9 +85,8 @@ def total_by_category(sales: DataFrame, products: DataFrame, paths: DataFrame) -
         sales, products, f"sum({SALES_AMOUNT}) AS sales_amount", f"sum({REVENUE}) AS revenue"
     )
     rooted = paths.where("path IS NOT NULL")
-    placed = lookup(
-        sold, rooted.selectExpr("category_id", "path"), "category_id", "product_id", "left", products
-    )
+    ancestry = rooted.selectExpr("category_id", "path")
+    placed = lookup(sold, ancestry, "category_id", "product_id", "left", origin=products)
     measures = ("product_name", "n_sales", "sales_amount", "revenue")
     under = placed.selectExpr("posexplode_outer(path) AS (depth, category_id)", *measures)
     unsold = rooted.selectExpr("depth", "category_id", "0L AS n_sales")

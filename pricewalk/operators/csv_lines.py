@@ -37,7 +37,8 @@ def parse_lines(
         "wrong_field_count": f"size(fields) != {len(types)}",
         **{f"bad_{name}": f"texts.{name} IS NOT NULL AND {name} IS NULL" for name in types},
     }
-    split = unpack(_with_fields(lines.where("line_no > 1 AND line_text != ''")), struct(texts=struct(**texts)))
+    body = _with_fields(lines.where("line_no > 1 AND line_text != ''"))
+    split = unpack(body, struct(texts=struct(**texts)))
     values = struct(**{name: typed(f"texts.{name}", kind) for name, kind in types.items()})
     return unpack(split, values).selectExpr(
         *lines.columns, *types, f"{first_label(faults)} AS reason"
@@ -58,7 +59,8 @@ def parse_categories(lines: DataFrame) -> DataFrame:
     )
     claims = checked.where(ACCEPTED).selectExpr("category_id", *_LINE_KEY)
     firsts = first_per_key(claims, ["category_id"], _LINE_KEY)
-    return checked.join(firsts.selectExpr(*_LINE_KEY, "true AS is_first"), _LINE_KEY, "left").selectExpr(
+    marks = firsts.selectExpr(*_LINE_KEY, "true AS is_first")
+    return checked.join(marks, _LINE_KEY, "left").selectExpr(
         *columns, "coalesce(reason, IF(is_first, NULL, 'repeated_key')) AS reason"
     )
 
@@ -72,9 +74,10 @@ def infer_types(lines: DataFrame) -> DataFrame:
         "file_name", "line_text AS header", "fields AS names"
     )
     widths = headers.selectExpr("file_name", "header", "array_size(names) AS width")
-    body = lookup(_with_fields(lines.where("line_no > 1")), widths, "file_name", "line_no", origin=lines)
+    body = _with_fields(lines.where("line_no > 1"))
     values = (
-        body.where("array_size(fields) = width AND line_text != header")
+        lookup(body, widths, "file_name", "line_no", origin=lines)
+        .where("array_size(fields) = width AND line_text != header")
         .selectExpr("file_name", "posexplode(fields) AS (place, field)")
         .selectExpr("file_name", "place", f"{field_text('field')} AS value")
     )

@@ -104,10 +104,9 @@ def as_of_join(
         for side in (facts, versions)
     )
     facts, versions = _salted(facts, versions, key, row_id, hot)
-    timeline = facts.selectExpr(key, "salt", f"{times[0]} AS moment", f"{fact} AS fact").unionByName(
-        versions.selectExpr(key, "salt", f"{times[1]} AS moment", f"{version} AS opens"),
-        allowMissingColumns=True,
-    )
+    events = facts.selectExpr(key, "salt", f"{times[0]} AS moment", f"{fact} AS fact")
+    openings = versions.selectExpr(key, "salt", f"{times[1]} AS moment", f"{version} AS opens")
+    timeline = events.unionByName(openings, allowMissingColumns=True)
     in_force = (
         f"last(opens, true) OVER (PARTITION BY {key}, salt ORDER BY moment, opens IS NULL"
         " ROWS UNBOUNDED PRECEDING)"

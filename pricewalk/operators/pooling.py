@@ -115,7 +115,8 @@ def fit_pooled_with_mllib(days: DataFrame, config: PricingConfig) -> DataFrame:
         summary = _summarise(days, f"{fit_status('m')} AS status")
         if summary.status != "ok":
             return _as_frame(days, summary, status=summary.status)
-        model = estimator.fit(VectorAssembler(inputCols=["x"], outputCol="features").transform(days))
+        assembler = VectorAssembler(inputCols=["x"], outputCol="features")
+        model = estimator.fit(assembler.transform(days))
     slope_se, intercept_se = model.summary.coefficientStandardErrors
     return _as_frame(
         days,

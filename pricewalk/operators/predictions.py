@@ -18,7 +18,7 @@ _COMPLETE = f"product_name IS NOT NULL AND run_date IS NOT NULL AND {is_finite('
 
 
 def as_predictions(prices: DataFrame, highest_id: int) -> DataFrame:
-    """Give a run's prices a ``pph_id``, counting on from ``highest_id`` with the most sold first."""
+    """Give a run's prices a ``pph_id``, counting on from ``highest_id``, most sold first."""
     # A range sort reads its input twice, which would fit and walk every product twice.
     return number_rows(checkpointed(prices), MOST_SOLD_FIRST, "pph_id", highest_id)
 
@@ -56,7 +56,9 @@ def price_changes(predictions: DataFrame) -> DataFrame:
         standing_prices(predictions)
         .selectExpr("product_name", "run_date", "double(price) AS price")
         .selectExpr(
-            "*", f"lag(run_date) {earlier} AS previous_date", f"lag(price) {earlier} AS previous_price"
+            "*",
+            f"lag(run_date) {earlier} AS previous_date",
+            f"lag(price) {earlier} AS previous_price",
         )
         .selectExpr("*", f"{change} AS relative_change")
     )
@@ -67,7 +69,9 @@ def sales_under_predictions(
 ) -> DataFrame:
     """Summarise, per prediction, the prices charged while it was its name's latest."""
     charged = sales.where(f"sale_date IS NOT NULL AND {is_finite('price')}")
-    hot = [] if is_small(charged) else hot_keys(with_names(probe(charged), products), "product_name")
+    hot = []
+    if not is_small(charged):
+        hot = hot_keys(with_names(probe(charged), products), "product_name")
     paired = as_of_join(
         with_names(charged, products).selectExpr("product_name", "sale_date", "price", "ph_id"),
         standing_prices(predictions),
@@ -76,9 +80,10 @@ def sales_under_predictions(
         row_id="ph_id",
         hot=hot,
     )
+    recommended = "version.price AS recommended_price"
     return aggregate(
         paired,
-        ["version.pph_id", "product_name", "version.run_date", "version.price AS recommended_price"],
+        ["version.pph_id", "product_name", "version.run_date", recommended],
         "count(*) AS n_sales",
         "count_if(fact.price > version.price) AS n_above",
         "avg(double(fact.price)) AS mean_price",

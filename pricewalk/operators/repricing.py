@@ -136,6 +136,6 @@ def change_schedules(
 ) -> DataFrame:
     """Return the first step and length of each phase, for rows with a positive ``n_days``."""
     bounded = unpack(series.where("n_days > 0"), struct(bounds=phase_bounds("n_days", config)))
-    return bounded.selectExpr("*", f"explode(sequence(0, {config.phases - 1})) AS phase").selectExpr(
-        *keys, "phase", "bounds[phase] AS first_step", "bounds[phase + 1] - bounds[phase] AS n_steps"
-    )
+    phases = bounded.selectExpr("*", f"explode(sequence(0, {config.phases - 1})) AS phase")
+    n_steps = "bounds[phase + 1] - bounds[phase] AS n_steps"
+    return phases.selectExpr(*keys, "phase", "bounds[phase] AS first_step", n_steps)

@@ -38,7 +38,9 @@ def fit_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable day's side of the repeatable split into training and held-out days."""
     days = with_split(daily_demand(all_sales(spark, data_dir)).where(USABLE), DEFAULTS)
-    return days.selectExpr("product_name", "sale_date", "price", "sales_amount", "bucket", "is_train")
+    return days.selectExpr(
+        "product_name", "sale_date", "price", "sales_amount", "bucket", "is_train"
+    )
 
 
 def glm_fit(spark: SparkSession, data_dir: str) -> DataFrame:

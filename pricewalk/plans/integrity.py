@@ -26,7 +26,9 @@ _PRICING_INPUTS = ("sale_date", "price", "sales_qty_base", "sales_qty", "product
 
 
 def _by_table(findings: Iterable[tuple[TableSpec, DataFrame]]) -> DataFrame:
-    labelled = (rows.selectExpr(f"{literal(spec.name)} AS table_name", "*") for spec, rows in findings)
+    labelled = (
+        rows.selectExpr(f"{literal(spec.name)} AS table_name", "*") for spec, rows in findings
+    )
     return reduce(DataFrame.unionByName, labelled)
 
 

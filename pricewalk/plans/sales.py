@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewalk.config import DEFAULTS, DateRange
 from pricewalk.operators import demand, ranking, sketches
 from pricewalk.operators.sales import first_with_products, with_measures, with_products
-from pricewalk.plans.defaults import WEEKLY_JOB, WINDOW, all_sales, window_days, window_sales
+from pricewalk.plans.defaults import WEEKLY_JOB, WINDOW, all_sales, window_days
 from pricewalk.sources.schemas import NAMED_SALE_TYPES, PRODUCTS, SALES
 from pricewalk.sources.snapshot import Snapshot
 
@@ -91,7 +91,9 @@ def weekly_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     leaders = ranking.most_sold_per_window(
         all_sales(spark, data_dir), DEFAULTS.window_weeks, WEEKLY_JOB.n_products
     )
-    return leaders.selectExpr("window_start", "sales_rank", "product_name", "n_sales", "window_sales")
+    return leaders.selectExpr(
+        "window_start", "sales_rank", "product_name", "n_sales", "window_sales"
+    )
 
 
 def approx_top_products(spark: SparkSession, data_dir: str, n_products: int = 100) -> DataFrame:

@@ -61,9 +61,8 @@ class TableSpec:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Return just this table's columns of some rows, in its order and with its types."""
-        return rows.selectExpr(
-            *(f"CAST({column} AS {sql_type}) AS {column}" for column, sql_type in self.types.items())
-        )
+        casts = (f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self.types.items())
+        return rows.selectExpr(*casts)
 
     def laid_out(self, partitioning: Partitioning | None) -> TableSpec:
         """Return the same table under another layout."""

@@ -84,10 +84,6 @@ class Table:
         """Keep the rows, of this table or another, that would lie in the given partitions."""
         return rows.where(one_of(self._partition_value, partitions))
 
-    def outside(self, rows: DataFrame, partitions: Collection[Scalar]) -> DataFrame:
-        """Keep the rows that :meth:`inside` drops."""
-        return rows.where(f"({one_of(self._partition_value, partitions)}) IS NOT TRUE")
-
     def dates_spanned(self, partitions: Collection[date]) -> DateRange:
         """Return the dates from the first of some date partitions to the end of the last."""
         if self.spec.partitioning is None:

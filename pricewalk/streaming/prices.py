@@ -62,6 +62,6 @@ def _list_batch(warehouse: Warehouse, predictions: DataFrame, run_id: str) -> No
 
 
 def maintain_price_list(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
-    """Keep each name's newest prediction in a table; a late row for an older run changes nothing."""
+    """Keep each name's newest prediction in a table, in whatever order predictions arrive."""
     predictions = inbox.rows(warehouse.spark, PREDICTIONS)
     return for_each_batch(predictions, warehouse, inbox, "price_list", _list_batch)

@@ -58,7 +58,8 @@ def advance(
             errors = np.abs(at.total / at.n - (intercept + slope * p_opt[held]))
             nearest = int(np.argmax(errors <= errors.min() + tie))
             at = Position(at.last_day, at.t, nearest, demand)
-        rows.append((*key, day, at.t, demand, int(h[held]), p_opt[held], triggered, p_opt[at.place]))
+        in_force = (int(h[held]), p_opt[held])
+        rows.append((*key, day, at.t, demand, *in_force, triggered, p_opt[at.place]))
     if rows:
         state.update(tuple(at))
         yield pd.DataFrame(rows, columns=list(PATH_TYPES))
