@@ -24,21 +24,22 @@ from pricewalk.sources.exports import PriceExport
 from pricewalk.sources.schemas import PRODUCT_FEED, SALES_FEED, STORED_TABLES
 from pricewalk.sources.snapshot import Snapshot, read_parquet
 from pricewalk.sources.warehouse import Warehouse
-from pricewalk.streaming import demand, ingest, prices, rankings, repricing
+from pricewalk.streaming import closing, demand, ingest, prices, rankings, repricing
 from pricewalk.streaming.batches import Inbox
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
-_STREAMS = (
-    "sales",
-    "sales-files",
-    "daily-demand",
-    "corrections",
-    "ranking",
-    "window-prices",
-    "price-list",
-    "repricing",
-)
+_STREAMS = {
+    "sales": ingest.ingest_sales,
+    "sales-files": ingest.ingest_sales_files,
+    "daily-demand": demand.maintain_daily_demand,
+    "corrections": demand.maintain_corrected_demand,
+    "ranking": rankings.maintain_ranking,
+    "window-prices": prices.maintain_window_prices,
+    "price-list": prices.maintain_price_list,
+    "closed-days": closing.close_days,
+    "repricing": repricing.reprice_live,
+}
 
 _ARGUMENTS = {
     "warehouse": {"help": "folder of the stored tables"},
@@ -52,7 +53,7 @@ _ARGUMENTS = {
     "stream": {"choices": _STREAMS},
     "--run-id": {"required": True, "help": "names the run; give the same id to resume it"},
     "--run-date": {"type": as_date, "help": "date of the run (default: today)"},
-    "--products": {"type": int, "help": "number of most sold products to price or rank"},
+    "--products": {"type": int, "help": "number of most sold products to price"},
     "--name": {"action": "append", "help": "price only this product name; may be repeated"},
     "--replace": {"action": "store_true", "help": "replace the prices stored for the run date"},
     "--properties": {"type": Path, "help": "JSON file of JDBC options such as user and password"},
@@ -205,29 +206,19 @@ def abandon(spark: SparkSession, args: Namespace) -> None:
     Warehouse(spark, args.warehouse).abandon(args.run_id)
 
 
-@_command(
-    *("warehouse", "stream", "folder"),
-    *("--interval", "--files-per-batch", "--products", "--run-date"),
-    settings=True,
-)
+@_command("warehouse", "--run-date", settings=True)
+def freeze_curves(spark: SparkSession, args: Namespace) -> None:
+    """Store the curves that the repricing stream chooses among."""
+    repricing.freeze_curves(Warehouse(spark, args.warehouse), args.run_date, _config(args))
+
+
+@_command("warehouse", "stream", "folder", "--interval", "--files-per-batch", settings=True)
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Process the files that have arrived in a folder since the stream last ran."""
-    warehouse, config = Warehouse(spark, args.warehouse), _config(args)
-    n_products = args.products or weekly.WEEKLY_JOBS[config.method].n_products
-    starts = (
-        ingest.ingest_sales,
-        ingest.ingest_sales_files,
-        demand.maintain_daily_demand,
-        demand.maintain_corrected_demand,
-        partial(rankings.maintain_ranking, n_products=n_products, config=config),
-        partial(prices.maintain_window_prices, config=config),
-        prices.maintain_price_list,
-        partial(repricing.reprice_live, config=config),
-    )
-    if args.stream == "repricing":
-        repricing.freeze_curves(warehouse, args.run_date, config)
-    start = dict(zip(_STREAMS, starts, strict=True))[args.stream]
-    start(warehouse, Inbox(args.folder, args.files_per_batch, args.interval)).awaitTermination()
+    start, inbox = _STREAMS[args.stream], Inbox(args.folder, args.files_per_batch, args.interval)
+    if "config" in inspect.signature(start).parameters:
+        start = partial(start, config=_config(args))
+    start(Warehouse(spark, args.warehouse), inbox).awaitTermination()
 
 
 @_command("warehouse", "statement")

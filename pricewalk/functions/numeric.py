@@ -18,6 +18,11 @@ def denoised(value: str) -> str:
     return f"IF(abs({value}) < {NOISE}, 0D, {value})"
 
 
+def clipped(value: str, bound: float) -> str:
+    """Return a number cut to the range from ``-bound`` to ``bound``."""
+    return f"greatest(least({value}, {bound}), -{bound})"
+
+
 def is_constant(lowest: str, highest: str) -> str:
     """Return whether values with these extremes differ by no more than noise."""
     return f"({highest} - {lowest} <= {NOISE} * greatest(abs({lowest}), abs({highest})))"

@@ -15,6 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
+from pricewalk.functions.numeric import clipped
 from pricewalk.functions.sql import literal
 from pricewalk.operators.demand import BY_PRODUCT
 from pricewalk.operators.frames import aggregate
@@ -23,13 +24,14 @@ MODELLED = "price > 0 AND sales_amount > 0"
 
 # Relative prices are cut at this log ratio, as a larger one is a typing error, not an offer.
 _MAX_LOG_PRICE_RATIO = 0.5
+
+# No prediction departs from the typical amount by more than this log ratio, so all are finite.
+_MAX_LOG_DEPARTURE = 5.0
+
 _RIDGE_PENALTY = 1e-3
 
-_PRICE_MOVE = (
-    f"greatest(least(ln(price / typical_price), {_MAX_LOG_PRICE_RATIO}), -{_MAX_LOG_PRICE_RATIO})"
-)
 _EFFECTS = {
-    "price": _PRICE_MOVE,
+    "price": clipped("ln(price / typical_price)", _MAX_LOG_PRICE_RATIO),
     **{f"weekday_{day}": f"double(dayofweek(sale_date) = {day})" for day in range(2, 8)},
 }
 FEATURES = {
@@ -63,7 +65,7 @@ class DemandModel:
                 "price",
                 "sales_amount",
                 "mean_amount AS baseline",
-                f"typical_amount * exp({departure}) AS predicted",
+                f"typical_amount * exp({clipped(departure, _MAX_LOG_DEPARTURE)}) AS predicted",
             )
         )
 
@@ -87,6 +89,8 @@ def learn_weights(daily: DataFrame, profiles: DataFrame) -> dict[str, float]:
 
     With no more days than weights there is nothing to learn, and typical amounts are predicted.
     """
+    if profiles.selectExpr("coalesce(sum(n_days), 0)").first()[0] <= len(FEATURES):
+        return {"constant": 0.0}
     examples = (
         daily.where(MODELLED)
         .join(profiles, "product_name")
@@ -95,8 +99,6 @@ def learn_weights(daily: DataFrame, profiles: DataFrame) -> dict[str, float]:
             *(f"double({feature}) AS {name}" for name, feature in FEATURES.items()),
         )
     )
-    if profiles.selectExpr("coalesce(sum(n_days), 0)").first()[0] <= len(FEATURES):
-        return {"constant": 0.0}
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
     model = LinearRegression(solver="normal", regParam=_RIDGE_PENALTY).fit(assembled)
     return {"constant": model.intercept, **dict(zip(FEATURES, map(float, model.coefficients)))}

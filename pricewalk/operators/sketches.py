@@ -33,6 +33,16 @@ def best_sellers(sales: DataFrame, products: DataFrame, n: int) -> DataFrame:
     return leaders.withColumn("total_sales", counts.selectExpr("sum(n_sales)").scalar())
 
 
+def _distinct_count(sketches: str) -> str:
+    """Aggregate sketches to an estimate that depends only on the set of values in them.
+
+    A sketch that was never merged with a full one refines its estimate from the order in which
+    values came. Merging it with itself turns that off.
+    """
+    merged = f"hll_union_agg({sketches})"
+    return f"hll_sketch_estimate(hll_union({merged}, {merged}))"
+
+
 def assortment_sizes(sales: DataFrame, group: str, weeks: int) -> DataFrame:
     """Estimate the distinct names and ids that each ``group`` sells in every sliding window.
 
@@ -50,8 +60,8 @@ def assortment_sizes(sales: DataFrame, group: str, weeks: int) -> DataFrame:
         in_windows(weekly, weeks, "week_start"),
         ["window_start", group],
         "sum(n_sales) AS n_sales",
-        "hll_sketch_estimate(hll_union_agg(names)) AS est_products",
-        "hll_sketch_estimate(hll_union_agg(ids)) AS est_ids",
+        f"{_distinct_count('names')} AS est_products",
+        f"{_distinct_count('ids')} AS est_ids",
     )
 
 

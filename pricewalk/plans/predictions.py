@@ -81,6 +81,11 @@ def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.read_json()
 
 
+def prediction_preview(spark: SparkSession, data_dir: str, n_rows: int = 5) -> DataFrame:
+    """The first predictions that were stored."""
+    return Snapshot(spark, data_dir).read(PREDICTIONS).orderBy("pph_id").limit(n_rows)
+
+
 def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each product's stored recommendation moved from one run to the next."""
     return price_changes(Snapshot(spark, data_dir).read(PREDICTIONS))

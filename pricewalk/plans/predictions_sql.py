@@ -63,6 +63,8 @@ LATEST_PRICES = f"""
 SELECT * FROM ({_STANDING}) QUALIFY run_date = max(run_date) OVER (PARTITION BY product_name)
 """
 
+PREDICTION_PREVIEW = f"{_HISTORY} ORDER BY pph_id LIMIT 5"
+
 RECOMMENDATION_CHANGES = f"""
 SELECT *, (price - previous_price) / nullif(abs(previous_price), 0) AS relative_change
 FROM (

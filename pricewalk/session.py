@@ -22,6 +22,8 @@ def build_session(
         # Jobs and micro-batches repeat many small plans; these two let them reuse compiled code.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
+        # Hash the products instead of sorting the sales wherever each partition proves this small.
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     }
     if local_cores is not None:
         options |= {

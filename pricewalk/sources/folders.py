@@ -33,6 +33,11 @@ class Location:
         system, path = self.resolve()
         return system.exists(path)
 
+    def make_folder(self) -> None:
+        """Create a folder here, with those above it."""
+        system, path = self.resolve()
+        system.mkdirs(path)
+
     def write_text(self, text: str = "") -> None:
         """Write a short text file, creating the folders above it."""
         system, path = self.resolve()

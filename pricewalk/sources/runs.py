@@ -7,6 +7,7 @@ is that of an unbroken run.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from pricewalk.functions.sql import Scalar
 from pricewalk.sources.folders import Location
-from pricewalk.sources.scratch import scratch_folder
+from pricewalk.sources.snapshot import read_parquet
 from pricewalk.sources.tables import Table
 
 
@@ -74,19 +75,19 @@ class Run:
     ) -> None:
         """Replace some partitions exactly once by rows that may be computed from them.
 
-        The new content is complete in the shared scratch folder before the old is touched, so a
-        stop in the middle loses nothing. The attempt that made this copy removes it when done.
+        The new content is complete in the run's folder before the old is touched, so a stop in
+        the middle loses nothing. The attempt that made this copy removes it when done.
         """
         if not partitions or self.is_done(step):
             return
-        spark, pointer, staged = self.folder.spark, self.folder / f"{step}.path", f"{step}.staged"
+        pointer, staged = self.folder / f"{step}.path", f"{step}.staged"
         own_copy = None
         if not self.is_done(staged):
-            own_copy = Location(spark, scratch_folder(spark, "rewrite"))
+            own_copy = self.folder / f"{step}-{uuid.uuid4().hex}"
             compute().selectExpr(*table.spec.columns).write.parquet(own_copy.path)
             pointer.write_text(own_copy.path)
             self.mark_done(staged)
-        table.replace(spark.read.schema(table.spec.schema).parquet(pointer.read_text()), partitions)
+        table.replace(read_parquet(self.folder.spark, pointer.read_text(), table.spec), partitions)
         self.mark_done(step)
         if own_copy:
             system, path = own_copy.resolve()

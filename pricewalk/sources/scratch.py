@@ -13,18 +13,20 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """Return this application's folder under the shared one named by ``spark.checkpoint.dir``.
+    """Return the shared folder that ``spark.checkpoint.dir`` names, and have Spark use it too.
 
     Only a local session without that setting falls back to a temporary folder. On a cluster each
     machine would see a different one, so there the setting is required.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not shared and context.master.partition("[")[0] != "local":
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="pricewalk-"))
-    return context.getCheckpointDir()
+        shared = tempfile.mkdtemp(prefix="pricewalk-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared)
+    return shared.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

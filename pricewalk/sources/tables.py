@@ -38,19 +38,18 @@ class Table:
         """Register the typed table; rows already in its folder stay and become visible."""
         layout = self.spec.partitioning
         columns = ", ".join(f"{name} {sql_type}" for name, sql_type in self._stored_types.items())
-        has_folder = self.location.exists()
+        is_new = not self.location.exists()
+        if is_new:
+            self.location.make_folder()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet"
             " OPTIONS (partitionOverwriteMode 'dynamic')"
             + (f" PARTITIONED BY ({layout.column})" if layout else "")
             + f" LOCATION {literal(self.location.path)}"
         )
-        if not has_folder:
-            system, path = self.location.resolve()
-            system.mkdirs(path)
-        elif layout:
-            self.spark.catalog.recoverPartitions(self.name)
-        else:
+        if not is_new:
+            if layout:
+                self.spark.catalog.recoverPartitions(self.name)
             self.spark.catalog.refreshTable(self.name)
 
     def read(self, partitions: Collection[Scalar] | None = None) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from pricewalk.sources.folders import Location
 from pricewalk.sources.schemas import TableSpec
+from pricewalk.sources.snapshot import read_parquet
 from pricewalk.sources.warehouse import Warehouse
 
 
@@ -40,8 +43,25 @@ class Inbox:
     def writer(self, stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
         """Return a stream writer that keeps this pace and checkpoints in the warehouse."""
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        checkpoint = warehouse.root / "_streams" / name
-        return stream.writeStream.trigger(**pace).option("checkpointLocation", checkpoint.path)
+        checkpoint = _checkpoint(warehouse, name).path
+        return stream.writeStream.trigger(**pace).option("checkpointLocation", checkpoint)
+
+
+def _checkpoint(warehouse: Warehouse, name: str) -> Location:
+    return warehouse.root / "_streams" / name
+
+
+def append_to(
+    stream: DataFrame, warehouse: Warehouse, inbox: Inbox, spec: TableSpec
+) -> StreamingQuery:
+    """Start appending a stream to a folder of the warehouse through Spark's exactly-once sink."""
+    writer = inbox.writer(spec.conform(stream), warehouse, spec.name)
+    return writer.format("parquet").start((warehouse.root / spec.name).path)
+
+
+def read_appended(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+    """Return the rows of the batches that :func:`append_to` has committed."""
+    return read_parquet(warehouse.spark, (warehouse.root / spec.name).path, spec)
 
 
 def for_each_batch(
@@ -54,10 +74,12 @@ def for_each_batch(
     """Start a stream that calls ``job(warehouse, batch, run_id)`` for every micro-batch.
 
     After a stop Spark offers the unfinished batch again under the same number. The run id is made
-    from that number, so the job resumes rather than repeats.
+    from that number, so the job resumes rather than repeats. It also holds the id of the stream's
+    checkpoint, because a stream with a new checkpoint counts from zero again.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        job(warehouse, batch, f"{name}-{number}")
+        stream_id = json.loads((_checkpoint(warehouse, name) / "metadata").read_text())["id"]
+        job(warehouse, batch, f"{name}-{stream_id}-{number}")
 
     return inbox.writer(stream, warehouse, name).foreachBatch(handle).start()

@@ -47,7 +47,7 @@ def _rank_batch(
 
 
 def maintain_ranking(
-    warehouse: Warehouse, inbox: Inbox, n_products: int, config: PricingConfig = DEFAULTS
+    warehouse: Warehouse, inbox: Inbox, n_products: int = 3, config: PricingConfig = DEFAULTS
 ) -> StreamingQuery:
     """Keep the ``n_products`` most sold names of every window, open or long past, in a table.
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -21,10 +20,9 @@ from pricewalk.operators.fitting import FITTED, fit_lines
 from pricewalk.operators.frames import unpack
 from pricewalk.operators.sales import named_sales
 from pricewalk.sources.schemas import DAILY_DEMAND, FROZEN_CURVES, TableSpec
-from pricewalk.sources.snapshot import read_parquet
 from pricewalk.sources.warehouse import Warehouse
 from pricewalk.streaming import walker
-from pricewalk.streaming.batches import Inbox
+from pricewalk.streaming.batches import Inbox, append_to
 
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(walker)
@@ -48,6 +46,8 @@ def reprice_live(
 
     The state is six numbers for each name with frozen curves, so it needs no timeout.
     """
+    if not warehouse.has(FROZEN_CURVES):
+        raise ValueError("freeze the curves first; without them every day would be skipped")
     threshold = config.threshold
     days = inbox.rows(warehouse.spark, DAILY_DEMAND).where(USABLE)
     # Handing a group to Python costs by the column, so the curves travel as one flat array.
@@ -64,10 +64,4 @@ def reprice_live(
             GroupStateTimeout.NoTimeout,
         )
     )
-    writer = inbox.writer(path, warehouse, "live_repricing").format("parquet")
-    return writer.start((warehouse.root / LIVE_PATH.name).path)
-
-
-def read_live_path(warehouse: Warehouse) -> DataFrame:
-    """Return the path rows of all batches that :func:`reprice_live` has committed."""
-    return read_parquet(warehouse.spark, (warehouse.root / LIVE_PATH.name).path, LIVE_PATH)
+    return append_to(path, warehouse, inbox, LIVE_PATH)

@@ -8,6 +8,7 @@ import pytest
 from pricewalk.config import DEFAULTS
 from pricewalk.jobs.models import load_demand_model, train_demand_model
 from pricewalk.operators.fitting import fit_lines
+from pricewalk.operators.sketches import assortment_sizes
 from pricewalk.operators.uncertainty import bootstrap_prices
 from pricewalk.plans import fitting, sales
 from pricewalk.plans.sales_sql import DAILY_DEMAND
@@ -38,6 +39,18 @@ def test_distinct_counts_are_close_to_the_true_ones(spark, data_dir):
         assert list(estimates[window, cluster][1:]) == pytest.approx(distinct, rel=0.05, abs=2)
 
 
+def test_distinct_counts_depend_on_neither_repeats_nor_row_order(spark):
+    sold = spark.range(30_000).selectExpr(
+        "date_add(DATE '2024-01-07', int(id % 28)) AS sale_date",
+        "id % 11 AS store",
+        "id AS product_id",
+        "string(id div 2) AS product_name",
+    )
+    reordered = sold.union(sold.where("product_id % 3 = 0")).repartition(7, "product_name")
+    sizes = (assortment_sizes(rows, "store", 5).drop("n_sales") for rows in (sold, reordered))
+    assert_same_rows(*sizes)
+
+
 def test_price_quantiles_are_prices_of_nearly_the_right_rank(spark, data_dir):
     exact = run_sql(
         f"""WITH {NAMED} SELECT product_name, list(price ORDER BY price) AS prices

@@ -114,7 +114,8 @@ def test_products_are_not_broadcast_beyond_the_threshold(spark, odd_dir, capsys)
 def test_scratch_folders_are_new_and_under_the_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second
-    assert first.startswith(spark.sparkContext.getCheckpointDir())
+    assert first.startswith(checkpoint_folder(spark))
+    assert checkpoint_folder(spark) in spark.sparkContext.getCheckpointDir()
 
 
 def test_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):

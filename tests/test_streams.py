@@ -1,5 +1,6 @@
 """Streams equal their batch jobs, whatever the batches and however often they are stopped."""
 
+from datetime import date
 from functools import partial
 
 import pytest
@@ -26,8 +27,8 @@ from pricewalk.sources.schemas import (
     WINDOW_RANKING,
 )
 from pricewalk.sources.scratch import written
-from pricewalk.streaming import demand, ingest, prices, rankings, repricing
-from pricewalk.streaming.batches import Inbox
+from pricewalk.streaming import closing, demand, ingest, prices, rankings, repricing
+from pricewalk.streaming.batches import Inbox, read_appended
 from tests.building import (
     EIGHT_DAYS,
     day,
@@ -167,4 +168,20 @@ def test_live_walk_over_restarts_equals_one_unbroken_walk(spark, shop, feed):
     walked = demand_series(frame(spark, DAILY_DEMAND, days)).select("product_name", "days")
     policy = on_demand_move(DEFAULTS.threshold)
     unbroken = price_paths(line.join(walked, "product_name"), DEFAULTS, policy)
-    assert_same_rows(repricing.read_live_path(shop), unbroken)
+    assert_same_rows(read_appended(shop, repricing.LIVE_PATH), unbroken)
+
+
+def test_closed_days_feed_live_repricing_and_ignore_a_wrong_clock(shop, feed):
+    fill(shop, SALES, sales_of_series(1, EIGHT_DAYS, 1))
+    closed = Inbox((shop.root / closing.CLOSED_DAYS.name).path)
+    with pytest.raises(ValueError, match="freeze the curves"):
+        repricing.reprice_live(shop, closed)
+    repricing.freeze_curves(shop, RUN_DATE)
+
+    first = [sale(20, on=40), sale(21, on=41), sale(22, on=43), sale(23, on=date(2999, 1, 1))]
+    too_late, in_time = sale(24, on=40), sale(25, on=41)
+    for batch in (first, [too_late, in_time, sale(26, on=44)]):
+        feed(closing.close_days, SALES, batch)
+        repricing.reprice_live(shop, closed).awaitTermination()
+    path = read_appended(shop, repricing.LIVE_PATH)
+    assert values(path, "t", "sale_date", "demand") == [(0, day(40), 1), (1, day(41), 2)]
