@@ -23,7 +23,7 @@ from pricewalk.sources.database import Database
 from pricewalk.sources.exports import PriceExport
 from pricewalk.sources.schemas import PRODUCT_FEED, SALES_FEED, STORED_TABLES
 from pricewalk.sources.snapshot import Snapshot, read_parquet
-from pricewalk.sources.warehouse import Warehouse
+from pricewalk.sources.warehouse import UnfinishedRunError, Warehouse
 from pricewalk.streaming import closing, demand, ingest, prices, rankings, repricing
 from pricewalk.streaming.batches import Inbox
 
@@ -168,7 +168,7 @@ def load_categories(spark: SparkSession, args: Namespace) -> None:
 def merge_sales(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge corrections and new sales, and refresh daily demand if that table has been built."""
     feed = read_parquet(spark, args.feed, SALES_FEED)
-    changes = merging.apply_corrections(Warehouse(spark, args.warehouse), feed, args.run_id)
+    changes = merging.merge_sales(Warehouse(spark, args.warehouse), feed, args.run_id)
     return changes.groupBy("outcome").count()
 
 
@@ -264,7 +264,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(function)}")
         return
     spark = SparkSession.getActiveSession() or build_session(args.local)
-    result = args.command(spark, args)
+    try:
+        result = args.command(spark, args)
+    except UnfinishedRunError as error:
+        raise SystemExit(f"{error}; start it again or abandon it") from None
     if result is not None and args.save:
         result.write.parquet(args.save)
     elif result is not None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from enum import StrEnum
@@ -21,7 +22,7 @@ def as_date(value: date | datetime | str) -> date:
     return value.date() if isinstance(value, datetime) else value
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class DateRange:
     """The dates from ``first`` through ``last``, both included."""
 
@@ -33,17 +34,29 @@ class DateRange:
         """Build a range from bounds given as dates, timestamps or ISO text."""
         return cls(as_date(first), as_date(last))
 
-    def widened(self, days: int) -> DateRange:
-        """Return the range with ``days`` more at each end, as far as the calendar goes."""
-        before = min(timedelta(days), self.first - date.min)
-        after = min(timedelta(days), date.max - self.last)
-        return DateRange(self.first - before, self.last + after)
+    def widened(self, before: int = 0, after: int = 0) -> DateRange:
+        """Return the range with more days at its ends, as far as the calendar goes."""
+        return DateRange(
+            self.first - min(timedelta(before), self.first - date.min),
+            self.last + min(timedelta(after), date.max - self.last),
+        )
 
     def afterwards(self) -> DateRange:
         """Return all dates after this range."""
         return DateRange(first=self.last + timedelta(days=1))
 
 
+def joined(ranges: Iterable[DateRange]) -> list[DateRange]:
+    """Return the same dates as the fewest ranges, in order."""
+    result: list[DateRange] = []
+    for each in sorted(ranges):
+        if result and (each.first - result[-1].last).days <= 1:
+            result[-1] = DateRange(result[-1].first, max(result[-1].last, each.last))
+        else:
+            result.append(each)
+    return result
+
+
 @dataclass(frozen=True)
 class PricingConfig:
     """Everything that shapes a price, apart from the sales and the run date.
@@ -108,6 +121,10 @@ class PricingConfig:
         """Days from the first date of a sales window to the run that reads it."""
         return 7 * (self.lag_weeks + self.window_weeks)
 
+    def reach(self, dates: DateRange) -> DateRange:
+        """Return the dates that can share a sales window with any of the given ones."""
+        return dates.widened(self.window_days - 1, self.window_days - 1)
+
     def window(self, run_date: date) -> DateRange:
         """Return the sale dates that the run of ``run_date`` reads."""
         first = as_date(run_date) - timedelta(days=self.lead_days)

@@ -1,12 +1,16 @@
 """Weeks and sliding windows as plain date arithmetic, so that time zones play no part."""
 
-from pricewalk.config import DateRange
+from pricewalk.config import DateRange, joined
 from pricewalk.functions.sql import array, literal
 
 
-def within(day: str, dates: DateRange) -> str:
-    """Return whether ``day`` lies in a range of dates."""
-    return f"({day} >= {literal(dates.first)} AND {day} <= {literal(dates.last)})"
+def within(day: str, *ranges: DateRange) -> str:
+    """Return whether ``day`` lies in any of the ranges, in a form that reaches the file scan."""
+    tests = (
+        f"{day} >= {literal(each.first)} AND {day} <= {literal(each.last)}"
+        for each in joined(ranges)
+    )
+    return f"({' OR '.join(tests) or 'false'})"
 
 
 def week_start(day: str) -> str:

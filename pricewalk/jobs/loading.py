@@ -34,7 +34,7 @@ def bootstrap(warehouse: Warehouse, source: TableSource) -> DataFrame:
     Returns:
         Per table the rows read, loaded and rejected, and the highest id loaded.
     """
-    with warehouse.run("bootstrap.check") as check:
+    with warehouse.run("bootstrap-check") as check:
         check.once("empty", lambda: _require_empty(warehouse, *CORE_TABLES))
     with warehouse.run("bootstrap", *CORE_TABLES) as run:
         tallies = [_fill(warehouse, run, spec, source.read(spec)) for spec in CORE_TABLES]
@@ -100,7 +100,8 @@ def load_sales_lines(warehouse: Warehouse, lines: DataFrame, run_id: str) -> Dat
     table = warehouse.table(CSV_SALES)
     with warehouse.run(run_id) as run, cached(parse_sales(lines)) as parsed:
         warehouse.quarantine(run, SALES_LINES, parsed.where(REJECTED))
-        run.once(CSV_SALES.name, lambda: table.replace_partition(run_id, parsed.where(ACCEPTED)))
+        good = parsed.where(ACCEPTED)
+        run.once(CSV_SALES.name, lambda: table.replace_partition("run_id", run_id, good))
     return table.read([run_id])
 
 

@@ -6,13 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from pricewalk.config import DateRange
 from pricewalk.jobs.loading import sound_categories
 from pricewalk.operators.categories import changed_nodes, compare_editions
 from pricewalk.operators.constraints import ACCEPTED, REJECTED, with_reason
 from pricewalk.operators.demand import daily_demand
 from pricewalk.operators.feeds import differences, latest_versions
-from pricewalk.operators.sales import named_sales, with_names
+from pricewalk.operators.sales import named_sales, with_names, with_products
 from pricewalk.sources.runs import Run
 from pricewalk.sources.schemas import (
     CATEGORIES,
@@ -54,24 +53,40 @@ def superseded(changes: DataFrame) -> DataFrame:
 
 
 def _merge_feed(
-    warehouse: Warehouse, feed: DataFrame, feed_spec: TableSpec, target: TableSpec, run_id: str
+    warehouse: Warehouse, run: Run, feed: DataFrame, feed_spec: TableSpec, target: TableSpec
 ) -> DataFrame:
     (key,) = target.key
-    with warehouse.run(run_id, target) as run:
-        checked = run.decide("checked", lambda: with_reason(feed, feed_spec, warehouse, key))
-        warehouse.quarantine(run, feed_spec, checked.where(REJECTED).distinct())
-        sound = checked.where(ACCEPTED)
-        return merge_rows(run, warehouse.table(target), lambda: latest_versions(sound, target))
+    checked = run.decide("checked", lambda: with_reason(feed, feed_spec, warehouse, key))
+    warehouse.quarantine(run, feed_spec, checked.where(REJECTED).distinct())
+    sound = checked.where(ACCEPTED)
+    return merge_rows(run, warehouse.table(target), lambda: latest_versions(sound, target))
 
 
 def merge_sales(warehouse: Warehouse, feed: DataFrame, run_id: str) -> DataFrame:
-    """Let each sale's last sound message replace or add it, and return the changes."""
-    return _merge_feed(warehouse, feed, SALES_FEED, SALES, run_id)
+    """Let each sale's last sound message replace or add it, and return the changes.
+
+    If the daily demand table has been built, the days that sales entered or left are refreshed.
+    """
+    with warehouse.run(run_id, SALES, DAILY_DEMAND) as run:
+        changes = _merge_feed(warehouse, run, feed, SALES_FEED, SALES)
+        if warehouse.has(DAILY_DEMAND):
+            touched = SALES.conform(changes).union(superseded(changes))
+            refresh_days(warehouse, run, touched, warehouse.read_sales)
+    return changes
 
 
 def merge_products(warehouse: Warehouse, feed: DataFrame, run_id: str) -> DataFrame:
-    """Let each product's last sound message replace or add it, and return the changes."""
-    return _merge_feed(warehouse, feed, PRODUCT_FEED, PRODUCTS, run_id)
+    """Let each product's last sound message replace or add it, and return the changes.
+
+    If the daily demand table has been built, the days on which a renamed id sold are refreshed.
+    """
+    with warehouse.run(run_id, PRODUCTS, DAILY_DEMAND) as run:
+        changes = _merge_feed(warehouse, run, feed, PRODUCT_FEED, PRODUCTS)
+        if warehouse.has(DAILY_DEMAND):
+            renamed = changes.where("product_name IS DISTINCT FROM previous.product_name")
+            touched = with_products(warehouse.read(SALES), renamed.selectExpr("product_id"))
+            refresh_days(warehouse, run, touched, warehouse.read_sales)
+    return changes
 
 
 def merge_categories(warehouse: Warehouse, lines: DataFrame, run_id: str) -> DataFrame:
@@ -93,27 +108,18 @@ def build_daily_demand(warehouse: Warehouse) -> None:
 
 
 def refresh_days(
-    warehouse: Warehouse, run: Run, touched: DataFrame, sales_of: Callable[[DateRange], DataFrame]
+    warehouse: Warehouse, run: Run, touched: DataFrame, sales_of: Callable[..., DataFrame]
 ) -> None:
     """Recompute the partitions of daily demand that hold the ``sale_date`` of a touched row.
 
-    Summing afresh, unlike subtracting old versions, leaves no trace of a wild corrected price.
+    ``sales_of`` returns the current sales of some ranges of dates. Summing these afresh, unlike
+    subtracting old versions, leaves no trace of a wild price that was corrected.
     """
     table = warehouse.table(DAILY_DEMAND)
     partitions = table.partitions_of(touched.where("sale_date IS NOT NULL"))
 
     def recomputed() -> DataFrame:
-        sales = table.inside(sales_of(table.dates_spanned(partitions)), partitions)
+        sales = sales_of(*table.dates_in(partitions))
         return daily_demand(with_names(sales, warehouse.read(PRODUCTS)))
 
     run.rewrite(DAILY_DEMAND.name, table, partitions, recomputed)
-
-
-def apply_corrections(warehouse: Warehouse, feed: DataFrame, run_id: str) -> DataFrame:
-    """Do :func:`merge_sales`, then refresh any stored daily demand that sales entered or left."""
-    with warehouse.run(run_id, DAILY_DEMAND) as run:
-        changes = merge_sales(warehouse, feed, f"{run_id}.sales")
-        if warehouse.has(DAILY_DEMAND):
-            touched = SALES.conform(changes).union(superseded(changes))
-            refresh_days(warehouse, run, touched, warehouse.read_sales)
-    return changes

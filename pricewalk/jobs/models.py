@@ -23,7 +23,7 @@ def save_lines(warehouse: Warehouse, run_date: date, config: PricingConfig = DEF
     """Fit every name's least-squares line for a run and store it under the run date."""
     days = series_days(named_sales(warehouse, config.window(run_date)))
     lines = fit_least_squares(demand_series(days))
-    warehouse.table(DEMAND_LINES).replace_partition(run_date, lines)
+    warehouse.table(DEMAND_LINES).replace_partition("run_date", run_date, lines)
 
 
 def score_with_saved_lines(warehouse: Warehouse, run_date: date, dates: DateRange) -> DataFrame:

@@ -64,13 +64,6 @@ def price_windows(daily: DataFrame, config: PricingConfig, wanted: str = "true")
     return prices.selectExpr("*", f"date_add(window_start, {config.lead_days}) AS run_date")
 
 
-def reprice_windows(daily: DataFrame, touched: DataFrame, config: PricingConfig) -> DataFrame:
-    """Price only the pairs of ``window_start`` and ``product_name`` that occur in ``touched``."""
-    wanted = aggregate(touched, BY_PRODUCT, "collect_set(window_start) AS wanted")
-    days = by_series(daily).join(wanted, "product_name")
-    return price_windows(days, config, "array_contains(wanted, window_start)")
-
-
 def price_regions(sales: DataFrame, config: PricingConfig, region: str) -> DataFrame:
     """Price each name per value of ``region``, falling back to its valid chain-wide price."""
     keys = [*BY_PRODUCT, region]

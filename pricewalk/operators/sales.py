@@ -47,9 +47,9 @@ def with_names(sales: DataFrame, products: DataFrame) -> DataFrame:
     return with_products(sales, product_names(products))
 
 
-def named_sales(source: TableSource, dates: DateRange | None = None) -> DataFrame:
-    """Return a source's sales of some dates, or all of them, with ``product_name``."""
-    sales = source.read(SALES) if dates is None else source.read_sales(dates)
+def named_sales(source: TableSource, *dates: DateRange) -> DataFrame:
+    """Return a source's sales with ``product_name``: those of the given dates, or else all."""
+    sales = source.read_sales(*dates) if dates else source.read(SALES)
     return with_names(sales, source.read(PRODUCTS))
 
 

@@ -9,7 +9,7 @@ from pricewalk.jobs.weekly import WEEKLY_JOBS
 from pricewalk.operators.demand import series_days
 from pricewalk.operators.fitting import fit_lines
 from pricewalk.operators.sales import named_sales
-from pricewalk.sources.schemas import PREDICTIONS
+from pricewalk.sources.schemas import DAILY_DEMAND, PREDICTIONS, Partitioning
 from pricewalk.sources.snapshot import Snapshot
 
 RUN_DATE = date(2025, 7, 6)
@@ -19,6 +19,9 @@ WEEKLY_JOB = WEEKLY_JOBS[Method.LEAST_SQUARES]
 # A sandbox's copy of the predictions needs a partition per date only if a date is to be replaced.
 FLAT_PREDICTIONS = PREDICTIONS.laid_out(None)
 
+# Where a change touches months of dates anyway, weekly partitions mean far fewer files to rewrite.
+DAILY_DEMAND_BY_WEEK = DAILY_DEMAND.laid_out(Partitioning("sale_date", weekly=True))
+
 
 def all_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the named sales of all dates."""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewalk.jobs import loading, merging
 from pricewalk.operators.constraints import ACCEPTED
 from pricewalk.operators.feeds import assign_missing_ids, with_outcomes
+from pricewalk.plans.defaults import DAILY_DEMAND_BY_WEEK
 from pricewalk.sources.schemas import DAILY_DEMAND, PRODUCT_FEED, PRODUCTS, SALES, SALES_FEED
 from pricewalk.sources.snapshot import Snapshot
 from pricewalk.sources.warehouse import Sandbox
@@ -53,7 +54,15 @@ def daily_demand_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily demand table after late, new and corrected sales have been applied."""
     sandbox = Sandbox(Snapshot(spark, data_dir), SALES)
     merging.build_daily_demand(sandbox)
-    merging.apply_corrections(sandbox, sandbox.read(SALES_FEED), "refresh")
+    merging.merge_sales(sandbox, sandbox.read(SALES_FEED), "refresh")
+    return sandbox.read(DAILY_DEMAND)
+
+
+def renamed_demand_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored daily demand table after the product feed has moved ids to other names."""
+    sandbox = Sandbox(Snapshot(spark, data_dir), PRODUCTS, layouts=[DAILY_DEMAND_BY_WEEK])
+    merging.build_daily_demand(sandbox)
+    merging.merge_products(sandbox, sandbox.read(PRODUCT_FEED), "refresh")
     return sandbox.read(DAILY_DEMAND)
 
 

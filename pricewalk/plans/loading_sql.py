@@ -91,15 +91,22 @@ SELECT feed_id, ph_id, product_id, reason, feed_id IN (SELECT feed_id FROM retri
 FROM verdicts WHERE reason IS NOT NULL
 """
 
-DAILY_DEMAND_REFRESH = f"""
+
+def _daily_demand(sales: str, products: str) -> str:
+    return f"""
 WITH scoped AS (
-    SELECT *, 0 AS scope FROM ({SALES_UPSERT}) JOIN product USING (product_id)
+    SELECT *, 0 AS scope FROM ({sales}) JOIN ({products}) USING (product_id)
     WHERE product_name IS NOT NULL AND sale_date IS NOT NULL
 ),
 {DAILY}
 SELECT * EXCLUDE (scope) FROM daily
 """
 
+
+DAILY_DEMAND_REFRESH = _daily_demand(SALES_UPSERT, "FROM product")
+
+RENAMED_DEMAND_REFRESH = _daily_demand("FROM price_history", PRODUCT_UPSERT)
+
 SURROGATE_KEYS = f"""
 SELECT feed_id,
     row_number() OVER (ORDER BY received_at, feed_id) + (

@@ -18,7 +18,7 @@ class TableSource(Protocol):
     def read(self, spec: TableSpec) -> DataFrame:
         """Return all rows of a table."""
 
-    def read_sales(self, dates: DateRange) -> DataFrame:
+    def read_sales(self, *dates: DateRange) -> DataFrame:
         """Return the sales of some dates, skipping as much of the rest as the layout allows."""
 
 
@@ -37,9 +37,9 @@ class Snapshot:
         """Return all rows of a table."""
         return read_parquet(self.spark, self.path(spec), spec)
 
-    def read_sales(self, dates: DateRange) -> DataFrame:
+    def read_sales(self, *dates: DateRange) -> DataFrame:
         """Return the sales of some dates."""
-        return self.read(SALES).where(within("sale_date", dates))
+        return self.read(SALES).where(within("sale_date", *dates))
 
 
 def read_parquet(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import random
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from pricewalk.config import DateRange
 from pricewalk.functions.sql import Scalar, literal, one_of
 from pricewalk.functions.weeks import within
 from pricewalk.sources.folders import Location
-from pricewalk.sources.schemas import TableSpec
+from pricewalk.sources.schemas import Partitioning, TableSpec
 from pricewalk.sources.scratch import written
 from pricewalk.sources.sizes import is_small
 
@@ -21,8 +22,7 @@ from pricewalk.sources.sizes import is_small
 class Table:
     """A table that is appended to, or replaced one partition at a time.
 
-    Jobs name partitions only through :meth:`partitions_of`, so they work under any layout. An
-    unpartitioned table counts as the single partition ``None``.
+    An unpartitioned table counts as the single partition ``None``.
     """
 
     spec: TableSpec
@@ -59,13 +59,12 @@ class Table:
             rows = rows.where(one_of(self.spec.partitioning.column, partitions))
         return rows.selectExpr(*self.spec.columns)
 
-    def read_dates(self, column: str, dates: DateRange) -> DataFrame:
+    def read_dates(self, column: str, *dates: DateRange) -> DataFrame:
         """Return the rows of some dates, opening only the partitions that can hold them."""
-        rows = self.spark.table(self.name).where(within(column, dates))
-        layout = self.spec.partitioning
-        if layout and layout.source == column:
-            first, last = layout.of(literal(dates.first)), layout.of(literal(dates.last))
-            rows = rows.where(f"{layout.column} >= {first} AND {layout.column} <= {last}")
+        rows = self.spark.table(self.name).where(within(column, *dates))
+        if self.spec.partitioning == Partitioning(column, weekly=True):
+            sundays = (each.widened(before=6) for each in dates)
+            rows = rows.where(within(self.spec.partitioning.column, *sundays))
         return rows.selectExpr(*self.spec.columns)
 
     def highest_id(self) -> int:
@@ -83,12 +82,17 @@ class Table:
         """Keep the rows, of this table or another, that would lie in the given partitions."""
         return rows.where(one_of(self._partition_value, partitions))
 
-    def dates_spanned(self, partitions: Collection[date]) -> DateRange:
-        """Return the dates from the first of some date partitions to the end of the last."""
+    def dates_in(self, partitions: Collection[date]) -> list[DateRange]:
+        """Return the dates that some date partitions cover."""
         if self.spec.partitioning is None:
-            return DateRange()
-        more_days = timedelta(days=6 if self.spec.partitioning.weekly else 0)
-        return DateRange(min(partitions), min(max(partitions), date.max - more_days) + more_days)
+            return [DateRange()]
+        more_days = 6 if self.spec.partitioning.weekly else 0
+        return [DateRange(day, day).widened(after=more_days) for day in partitions]
+
+    def require_partition_per(self, column: str) -> None:
+        """Raise an error unless each value of a column has a partition of its own."""
+        if self.spec.partitioning != Partitioning(column):
+            raise ValueError(f"{self.spec.name} has no partition of its own for each {column}")
 
     def insert_row(self, values: Mapping[str, Scalar]) -> None:
         """Insert one row by column list. Values are bound as parameters, never pasted into SQL."""
@@ -99,17 +103,18 @@ class Table:
         if layout := self.spec.partitioning:
             terms[layout.column] = layout.of(terms[layout.source])
         self.spark.sql(
-            f"INSERT INTO {self.name} ({', '.join(terms)}) VALUES ({', '.join(terms.values())})",
+            f"INSERT INTO {self._target()} ({', '.join(terms)})"
+            f" VALUES ({', '.join(terms.values())})",
             args=dict.fromkeys(self.spec.types) | dict(values),
         )
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files; stored files are not touched."""
-        self._insert(rows, overwrite=False)
+        self._insert("INTO", self._arranged(rows))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace exactly the partitions that ``rows`` has rows for."""
-        self._insert(rows, overwrite=True)
+        self._insert("OVERWRITE", self._arranged(rows))
 
     def rebuild(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not come from this table, its whole content."""
@@ -129,22 +134,15 @@ class Table:
             for emptied in set(partitions).difference(self.partitions_of(rows)):
                 self._overwrite_partition(emptied, rows.limit(0))
 
-    def replace_partition(self, value: Scalar, rows: DataFrame) -> None:
-        """Make ``rows``, which need no partition column, the whole content of one partition."""
-        layout = self.spec.partitioning
-        if layout is None or layout.weekly:
-            raise ValueError(f"{self.spec.name} has no partition of its own for each value")
+    def replace_partition(self, column: str, value: Scalar, rows: DataFrame) -> None:
+        """Make ``rows``, which need not have ``column``, the only rows with that value in it."""
+        self.require_partition_per(column)
         self._overwrite_partition(value, rows)
 
     def _overwrite_partition(self, value: Scalar, rows: DataFrame) -> None:
         *columns, partition = self._stored_types
-        rows.sparkSession.sql(
-            f"INSERT OVERWRITE TABLE {self.name} PARTITION ({partition} = :value)"
-            f" SELECT {', '.join(columns)} FROM {{rows}}",
-            args={"value": value},
-            rows=rows,
-        )
-        self.spark.catalog.refreshTable(self.name)
+        only = f"PARTITION ({partition} = {literal(value)})"
+        self._insert("OVERWRITE", rows.selectExpr(*columns), only)
 
     @property
     def _partition_value(self) -> str:
@@ -159,8 +157,18 @@ class Table:
             types[layout.column] = types.pop(layout.column, "date")
         return types
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        self._arranged(rows).write.insertInto(self.name, overwrite=overwrite)
+    def _target(self) -> str:
+        """Name the table for one write, under an attempt number of that write's own.
+
+        Hadoop keeps finished tasks' files in a folder per attempt, by default number 0. Were it
+        shared, this write would also publish what a killed write had left there.
+        """
+        attempt = random.SystemRandom().randrange(1, 2**31)
+        return f"{self.name} WITH ('mapreduce.job.application.attempt.id' = '{attempt}')"
+
+    def _insert(self, mode: str, rows: DataFrame, partition: str = "") -> None:
+        statement = f"INSERT {mode} {self._target()} {partition} SELECT * FROM {{rows}}"
+        rows.sparkSession.sql(statement, rows=rows)
         # A micro-batch writes through a session of its own, which leaves our file listing stale.
         self.spark.catalog.refreshTable(self.name)
 

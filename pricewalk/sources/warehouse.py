@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewalk.config import DateRange
 from pricewalk.functions.sql import literal
 from pricewalk.sources.folders import Location
-from pricewalk.sources.runs import Run
+from pricewalk.sources.runs import PART_MARK, Run
 from pricewalk.sources.schemas import SALES, TableSpec
 from pricewalk.sources.scratch import scratch_folder
 from pricewalk.sources.snapshot import Snapshot
 from pricewalk.sources.tables import Table
 
-_RUN_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
+_RUN_ID = re.compile(rf"[A-Za-z0-9][A-Za-z0-9_.-]*({PART_MARK}\w+)*")
 _CLOSED = "closed"
 
 
@@ -57,18 +57,22 @@ class Warehouse:
             self._tables[spec.name] = table
         return self._tables[spec.name]
 
+    def refresh(self) -> None:
+        """Have each table look at its folder again, to see what other processes have written."""
+        self._tables.clear()
+
     def read(self, spec: TableSpec) -> DataFrame:
         """Return all rows of a table."""
         return self.table(spec).read()
 
-    def read_sales(self, dates: DateRange) -> DataFrame:
+    def read_sales(self, *dates: DateRange) -> DataFrame:
         """Return the sales of some dates."""
-        return self.table(SALES).read_dates("sale_date", dates)
+        return self.table(SALES).read_dates("sale_date", *dates)
 
     def quarantine(self, run: Run, spec: TableSpec, rejected: DataFrame) -> DataFrame:
         """Store the rows of a table or feed that a run rejected, and return them as stored."""
         table = self.table(spec.quarantine)
-        run.once(table.spec.name, lambda: table.replace_partition(run.id, rejected))
+        run.once(table.spec.name, lambda: table.replace_partition("run_id", run.id, rejected))
         return table.read([run.id])
 
     @contextmanager
@@ -92,8 +96,11 @@ class Warehouse:
     def require_settled(self, spec: TableSpec, own_run: str = "") -> None:
         """Raise :class:`UnfinishedRunError` if another run may have left a table half written."""
         writer = self._last_writer(spec)
-        if writer not in ("", own_run) and not self._run(writer).is_done(_CLOSED):
-            raise UnfinishedRunError(f"run {writer} has not finished its changes to {spec.name}")
+        if writer in ("", own_run):
+            return
+        whole = writer.partition(PART_MARK)[0]
+        if not any(self._run(run_id).is_done(_CLOSED) for run_id in (writer, whole)):
+            raise UnfinishedRunError(f"run {whole} has not finished its changes to {spec.name}")
 
     def abandon(self, run_id: str) -> None:
         """Give up a stopped run, leaving its tables as they are to later runs."""
@@ -132,6 +139,6 @@ class Sandbox(Warehouse):
         """Return all rows of the sandbox's own table, or else of the snapshot's."""
         return super().read(spec) if self.has(spec) else self.snapshot.read(spec)
 
-    def read_sales(self, dates: DateRange) -> DataFrame:
+    def read_sales(self, *dates: DateRange) -> DataFrame:
         """Return the sales of some dates from the sandbox's own table, or else the snapshot's."""
-        return super().read_sales(dates) if self.has(SALES) else self.snapshot.read_sales(dates)
+        return super().read_sales(*dates) if self.has(SALES) else self.snapshot.read_sales(*dates)

@@ -79,6 +79,8 @@ def for_each_batch(
     """
 
     def handle(batch: DataFrame, number: int) -> None:
+        if inbox.interval:
+            warehouse.refresh()
         stream_id = json.loads((_checkpoint(warehouse, name) / "metadata").read_text())["id"]
         job(warehouse, batch, f"{name}-{stream_id}-{number}")
 

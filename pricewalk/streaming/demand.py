@@ -7,6 +7,8 @@ a batch rewrites only the partitions that it touches.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,11 +51,11 @@ def maintain_daily_demand(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     return for_each_batch(sales, warehouse, inbox, "daily_demand", _add_batch)
 
 
-def corrected_sales(warehouse: Warehouse, dates: DateRange) -> DataFrame:
+def corrected_sales(warehouse: Warehouse, *dates: DateRange) -> DataFrame:
     """Return the sales of some dates as they stand after all corrections seen so far."""
     latest = latest_versions(warehouse.table(CORRECTIONS).read(), SALES)
-    uncorrected = warehouse.read_sales(dates).join(latest, "ph_id", "left_anti")
-    return uncorrected.unionByName(latest.where(within("sale_date", dates)))
+    uncorrected = warehouse.read_sales(*dates).join(latest, "ph_id", "left_anti")
+    return uncorrected.unionByName(latest.where(within("sale_date", *dates)))
 
 
 def _correct_batch(warehouse: Warehouse, feed: DataFrame, run_id: str) -> None:
@@ -64,7 +66,7 @@ def _correct_batch(warehouse: Warehouse, feed: DataFrame, run_id: str) -> None:
         dated = ("ph_id", "sale_date")
         versions = warehouse.read(SALES).selectExpr(*dated).union(log.read().selectExpr(*dated))
         touched = stored_rows_for(versions, sound, "ph_id")
-        refresh_days(warehouse, run, touched, lambda dates: corrected_sales(warehouse, dates))
+        refresh_days(warehouse, run, touched, partial(corrected_sales, warehouse))
 
 
 def maintain_corrected_demand(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:

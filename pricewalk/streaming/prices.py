@@ -7,33 +7,42 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pricewalk.config import DEFAULTS, DateRange, PricingConfig
+from pricewalk.config import DEFAULTS, PricingConfig
 from pricewalk.jobs.weekly import WEEKLY_JOBS
+from pricewalk.operators.demand import BY_PRODUCT, by_series
+from pricewalk.operators.frames import aggregate
 from pricewalk.operators.predictions import newest_prices
-from pricewalk.operators.pricing import reprice_windows
+from pricewalk.operators.pricing import price_windows
 from pricewalk.operators.windows import in_windows
 from pricewalk.sources.schemas import DAILY_DEMAND, PREDICTIONS, PRICE_LIST, SALES
 from pricewalk.sources.warehouse import Warehouse
 from pricewalk.streaming.batches import Inbox, for_each_batch
 from pricewalk.streaming.demand import add_to_daily_demand
 
+_IS_TOUCHED = "array_contains(windows, window_start)"
+
+
+def _windows_per_product(days: DataFrame, config: PricingConfig) -> DataFrame:
+    windows = in_windows(days, config.window_weeks).selectExpr(*BY_PRODUCT, "window_start")
+    return aggregate(windows.distinct(), BY_PRODUCT, "collect_list(window_start) AS windows")
+
 
 def _reprice_batch(
     config: PricingConfig, warehouse: Warehouse, sales: DataFrame, run_id: str
 ) -> None:
     spec = WEEKLY_JOBS[config.method].history
     with warehouse.run(run_id, DAILY_DEMAND, spec) as run:
-        prices = warehouse.table(spec)
+        prices, days = warehouse.table(spec), warehouse.table(DAILY_DEMAND)
         added = add_to_daily_demand(warehouse, run, sales)
-        touched = in_windows(added, config.window_weeks).selectExpr(*spec.key)
-        stale = prices.partitions_of(touched)
+        touched = run.decide("windows", lambda: _windows_per_product(added, config))
+        stale = prices.partitions_of(touched.selectExpr("explode(windows) AS window_start"))
 
         def repriced() -> DataFrame:
-            arrived = DateRange(*added.selectExpr("min(sale_date)", "max(sale_date)").first())
-            nearby = arrived.widened(config.window_days - 1)
-            daily = warehouse.table(DAILY_DEMAND).read_dates("sale_date", nearby)
-            untouched = prices.read(stale).join(touched.distinct(), list(spec.key), "left_anti")
-            return untouched.unionByName(spec.conform(reprice_windows(daily, touched, config)))
+            nearby = map(config.reach, days.dates_in(days.partitions_of(added)))
+            daily = by_series(days.read_dates("sale_date", *nearby)).join(touched, "product_name")
+            stored = prices.read(stale).join(touched, "product_name", "left")
+            untouched = spec.conform(stored.where(f"{_IS_TOUCHED} IS NOT TRUE"))
+            return untouched.union(spec.conform(price_windows(daily, config, _IS_TOUCHED)))
 
         run.rewrite(spec.name, prices, stale, repriced)
 

@@ -37,8 +37,8 @@ def _rank_batch(
         stale = ranking.partitions_of(touched)
 
         def reranked() -> DataFrame:
-            nearby = counts.dates_spanned(weeks).widened(config.window_days - 1)
-            totals = sales_per_window(counts.read_dates("week_start", nearby), config.window_weeks)
+            nearby = counts.read_dates("week_start", *map(config.reach, counts.dates_in(weeks)))
+            totals = sales_per_window(nearby, config.window_weeks)
             leaders = most_sold_within(totals, "window_start", n_products)
             untouched = ranking.read(stale).join(touched, "window_start", "left_anti")
             return untouched.unionByName(leaders.join(touched, "window_start", "left_semi"))

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from pricewalk.config import DEFAULTS, DateRange, PricingConfig
+from pricewalk.config import DEFAULTS, DateRange, PricingConfig, joined
 
 
 def test_window_is_five_weeks_ending_57_weeks_before_the_run():
@@ -22,7 +22,14 @@ def test_time_of_day_in_a_bound_is_ignored():
 
 
 def test_widening_stops_at_the_ends_of_the_calendar():
-    assert DateRange(last=date(2024, 1, 1)).widened(2) == DateRange(date.min, date(2024, 1, 3))
+    assert DateRange(last=date(2024, 1, 1)).widened(2, 2) == DateRange(date.min, date(2024, 1, 3))
+
+
+def test_ranges_that_touch_or_overlap_are_joined():
+    def in_may(*bounds):
+        return [DateRange(date(2024, 5, first), date(2024, 5, last)) for first, last in bounds]
+
+    assert joined(in_may((12, 12), (1, 9), (2, 3), (10, 10))) == in_may((1, 10), (12, 12))
 
 
 @pytest.mark.parametrize(

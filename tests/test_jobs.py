@@ -104,7 +104,7 @@ def test_corrections_stopped_at_every_step_move_sales_and_days_once(spark, shop)
     changed = [sale(1, on=21), sale(2, on=None), sale(3, on=2, price=1.0), sale(40, on=22)]
     feed = feed_of(spark, SALES_FEED, [sale(3, on=50), *changed, TEA_SALES[7], sale(4, 99)])
 
-    stop_after_every_step(shop, lambda w: merging.apply_corrections(w, feed, "fix"))
+    stop_after_every_step(shop, lambda w: merging.merge_sales(w, feed, "fix"))
 
     merged = frame(spark, SALES, [*changed, *TEA_SALES[3:], sale(30, on=70)])
     assert_same_rows(shop.read(SALES), merged)
@@ -113,7 +113,7 @@ def test_corrections_stopped_at_every_step_move_sales_and_days_once(spark, shop)
     after = {spec.name: data_files(shop, spec) for spec in (SALES, DAILY_DEMAND)}
     assert [len(before[name] & after[name]) for name in before] == [2, 6]
 
-    assert merging.apply_corrections(shop, feed, "again").isEmpty()
+    assert merging.merge_sales(shop, feed, "again").isEmpty()
     assert {spec.name: data_files(shop, spec) for spec in (SALES, DAILY_DEMAND)} == after
 
 
@@ -126,6 +126,17 @@ def test_rejected_product_version_does_not_hide_an_earlier_sound_one(spark, shop
     assert rejected == [(1, "product_name_too_long"), (2, "unknown_category"), (3, "null_key")]
 
 
+def test_renaming_an_id_moves_its_days_to_the_new_name(spark, shop):
+    fill(shop, PRODUCTS, [product(2, "rice")])
+    fill(shop, SALES, [sale(20, 2, on=0), sale(21, 2, on=30), sale(22, 3, on=31)])
+    merging.build_daily_demand(shop)
+    before = data_files(shop, DAILY_DEMAND)
+    feed = feed_of(spark, PRODUCT_FEED, [product(2, "tea"), product(3, "salt")])
+    merging.merge_products(shop, feed, "rename")
+    assert_same_rows(shop.read(DAILY_DEMAND), daily_demand(named_sales(shop)))
+    assert len(before & data_files(shop, DAILY_DEMAND)) == 7
+
+
 def test_bootstrap_passes_rejections_down_the_links_despite_stops(spark, warehouse, tmp_path):
     for spec, rows in [
         (CATEGORIES, [node(1, "food", None), node(2, "eleven char", "food")]),

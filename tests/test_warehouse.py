@@ -1,6 +1,5 @@
 """Stored tables, and writes that are interrupted halfway."""
 
-from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -11,7 +10,7 @@ from pricewalk.sources.schemas import PREDICTIONS, PRODUCTS, SALES, Partitioning
 from pricewalk.sources.snapshot import Snapshot
 from pricewalk.sources.tables import Table
 from pricewalk.sources.warehouse import Sandbox, UnfinishedRunError, Warehouse
-from tests.building import data_files, day, fill, frame, prediction, product, sale, values
+from tests.building import data_files, day, deliver, fill, frame, prediction, product, sale, values
 from tests.odd_rows import ODD_NAMES
 from tests.stopping import Stopped
 
@@ -39,11 +38,12 @@ def test_date_range_is_read_exactly_under_any_layout(spark, tmp_path, layout):
     assert warehouse.read_sales(DateRange()).count() == 5
 
 
-def test_date_range_does_not_open_other_weeks(warehouse):
-    fill(warehouse, SALES, [sale(1, on=0), sale(2, on=30)])
+def test_date_ranges_do_not_open_the_weeks_between_them(warehouse):
+    fill(warehouse, SALES, [sale(1, on=0), sale(2, on=30), sale(3, on=36)])
     (other_week,) = (file for file in data_files(warehouse, SALES) if str(day(28)) in file)
     Path(urlparse(other_week).path).write_text("deliberately no longer Parquet")
-    assert values(warehouse.read_sales(DateRange(day(0), day(20))), "ph_id") == [1]
+    around = warehouse.read_sales(DateRange(last=day(27)), DateRange(first=day(35)))
+    assert values(around, "ph_id") == [1, 3]
 
 
 def test_bound_values_are_stored_as_data(warehouse):
@@ -69,7 +69,7 @@ def test_replacing_empties_partitions_without_rows_and_leaves_the_others(spark,
 
 def test_one_date_cannot_be_replaced_in_a_table_of_weeks(spark, warehouse):
     with pytest.raises(ValueError, match="no partition of its own"):
-        warehouse.table(SALES).replace_partition(date(2024, 4, 28), frame(spark, SALES, []))
+        warehouse.table(SALES).replace_partition("sale_date", day(0), frame(spark, SALES, []))
 
 
 def test_append_that_stopped_halfway_is_completed(spark, warehouse, monkeypatch):
@@ -91,6 +91,20 @@ def test_append_that_stopped_halfway_is_completed(spark, warehouse, monkeypatch)
     assert values(warehouse.read(SALES), "ph_id") == list(range(9))
 
 
+def test_task_output_of_a_killed_write_is_not_published_by_the_next(warehouse):
+    folder = Path(urlparse(warehouse.table(PRODUCTS).location.path).path)
+    writes = [
+        lambda: fill(warehouse, PRODUCTS, [product(1, "tea")]),
+        lambda: warehouse.table(PRODUCTS).insert_row(product(2, "rice")),
+    ]
+    for write in writes:
+        left_over = folder / "_temporary" / "0" / "task_202401010000_0001_m_000000"
+        left_over.mkdir(parents=True, exist_ok=True)
+        deliver(left_over, PRODUCTS, [product(9, "never committed")])
+        write()
+    assert values(warehouse.read(PRODUCTS), "product_id") == [1, 2]
+
+
 def test_rewrite_that_stopped_after_removing_the_old_rows_loses_none(warehouse, monkeypatch):
     fill(warehouse, PRODUCTS, [product(1, "tea"), product(2, "rice")])
 
@@ -114,7 +128,7 @@ def test_rewrite_that_stopped_after_removing_the_old_rows_loses_none(warehouse,
 
 
 def test_stopped_run_keeps_other_runs_from_its_tables_until_it_is_given_up(warehouse):
-    with pytest.raises(Stopped), warehouse.run("first", SALES):
+    with pytest.raises(Stopped), warehouse.run("first") as run, warehouse.run(run.part("a"), SALES):
         raise Stopped
     with pytest.raises(UnfinishedRunError, match="first"), warehouse.run("second", PRODUCTS, SALES):
         pass
