@@ -2,7 +2,7 @@
 
 from pricewalk.config import PricingConfig
 from pricewalk.functions.numeric import denoised, evenly_spaced
-from pricewalk.functions.sql import let, struct
+from pricewalk.functions.sql import array, let, struct
 
 # Errors this close are a tie, so that the order of a sum never decides between two curves.
 TIE = 1e-6
@@ -19,16 +19,20 @@ def optimal_price(slope: str, intercept: str) -> str:
     return f"try_divide(-{intercept}, 2 * {slope})"
 
 
+def _within_one_error(coefficient: str, count: int) -> str:
+    steps = array(evenly_spaced("-1", "1", str(index), count) for index in range(count))
+    return f"transform({steps}, step -> {denoised(f'{coefficient} + {coefficient}_se * step')})"
+
+
 def candidate_curves(config: PricingConfig) -> str:
     """Return every combination of slopes and intercepts within one error of the row's line."""
-    slope_step = evenly_spaced("-1", "1", f"h div {config.n_intercepts}", config.n_slopes)
-    intercept_step = evenly_spaced("-1", "1", f"h % {config.n_intercepts}", config.n_intercepts)
-    curve = let(
-        struct(h="h", slope="a", intercept="b", p_opt=optimal_price("a", "b")),
-        a=denoised(f"slope + slope_se * {slope_step}"),
-        b=denoised(f"intercept + intercept_se * {intercept_step}"),
+    number = f"i * {config.n_intercepts} + j"
+    curve = struct(h=number, slope="a", intercept="b", p_opt=optimal_price("a", "b"))
+    return let(
+        f"flatten(transform(slopes, (a, i) -> transform(intercepts, (b, j) -> {curve})))",
+        slopes=_within_one_error("slope", config.n_slopes),
+        intercepts=_within_one_error("intercept", config.n_intercepts),
     )
-    return f"transform(sequence(0, {config.n_slopes * config.n_intercepts - 1}), h -> {curve})"
 
 
 def priced_curves(config: PricingConfig) -> str:

@@ -81,17 +81,17 @@ def infer_types(lines: DataFrame) -> DataFrame:
         .selectExpr("file_name", "posexplode(fields) AS (place, field)")
         .selectExpr("file_name", "place", f"{field_text('field')} AS value")
     )
-    names = headers.selectExpr("file_name", "posexplode(names) AS (place, field)").selectExpr(
-        "file_name", "place", f"{field_text('field')} AS column_name"
-    )
     fitting = {
         kind: f"count(value) > 0 AND count({typed('value', kind)}) = count(value)"
         for kind in INFERRED_TYPES
     }
-    return aggregate(
-        names.unionByName(values, allowMissingColumns=True),
-        ["file_name", "place + 1 AS column_no"],
-        "max(column_name) AS column_name",
-        f"{first_label(fitting, otherwise='string')} AS inferred_type",
-        "count(value) AS n_values",
+    column = ["file_name", "place"]
+    found = aggregate(values, column, f"{first_label(fitting)} AS kind", "count(value) AS n")
+    names = headers.selectExpr("file_name", "posexplode(names) AS (place, field)")
+    return names.join(found, column, "left").selectExpr(
+        "file_name",
+        "place + 1 AS column_no",
+        f"{field_text('field')} AS column_name",
+        "coalesce(kind, 'string') AS inferred_type",
+        "coalesce(n, 0) AS n_values",
     )

@@ -50,13 +50,14 @@ def combine_days(parts: DataFrame, keys: Sequence[str] = BY_PRODUCT) -> DataFram
 
 
 def by_series(daily: DataFrame, keys: Sequence[str] = BY_PRODUCT) -> DataFrame:
-    """Bring the days of each series into one task.
+    """Bring the days of each series into one task, in date order.
 
     Any later grouping by these keys, or by these and more, needs no shuffle. So days can be copied
     into several windows or scenarios without the copies crossing the network. The partition count
     is explicit because fitting costs far more per byte than adaptive coalescing assumes.
     """
-    return daily.repartition(shuffle_partitions(daily), *keys)
+    together = daily.repartition(shuffle_partitions(daily), *keys)
+    return together.sortWithinPartitions(*keys, "sale_date")
 
 
 def series_days(sales: DataFrame, keys: Sequence[str] = BY_PRODUCT) -> DataFrame:

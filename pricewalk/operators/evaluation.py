@@ -93,7 +93,7 @@ def backtest(daily: DataFrame, config: PricingConfig) -> DataFrame:
     follows = f"datediff(sale_date, window_start) >= {config.window_days}"
     series = aggregate(
         days.selectExpr("*", f"{follows} AS follows"),
-        ["window_start", *BY_PRODUCT],
+        [*BY_PRODUCT, "window_start"],
         f"{day_moments('NOT follows')} AS usable",
         f"{day_list('follows')} AS test_days",
     )

@@ -16,6 +16,7 @@ from pricewalk.operators.frames import first_per_key, last_per_key
 from pricewalk.operators.joins import lookup, stored_rows_for
 from pricewalk.operators.numbering import number_rows
 from pricewalk.sources.schemas import SALES, SALES_FEED, TableSpec
+from pricewalk.sources.scratch import written
 from pricewalk.sources.snapshot import TableSource
 
 ARRIVAL = ("received_at", "feed_id")
@@ -39,7 +40,7 @@ def new_sales(feed: DataFrame, stored: TableSource) -> DataFrame:
 
 def sales_with_late_ones(feed: DataFrame, stored: TableSource, dates: DateRange) -> DataFrame:
     """Return the stored sales of some dates and, marked ``is_late``, those a load would add."""
-    late = new_sales(feed, stored).where(within("sale_date", dates))
+    late = written(new_sales(feed, stored).where(within("sale_date", dates)))
     on_time = stored.read_sales(dates).selectExpr("*", "false AS is_late")
     return on_time.unionByName(late.selectExpr(*SALES.columns, "true AS is_late"))
 

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewalk.functions.sql import Scalar, literal, one_of
-from pricewalk.operators.frames import aggregate
 from pricewalk.sources.sizes import is_small, shuffle_partitions
 
 # Hot keys are looked for in a thin probe of the rows. The probe only decides how rows are spread
 # over tasks; a key that it misses is still joined in full.
 _PROBE_FRACTION = 0.01
 _MIN_PROBE_ROWS = 10
-_MAX_HOT_KEYS = 256
+_HOT_SHARE_OF_TASK = 0.25
+_MAX_HOT_KEYS = 1000
 
 # With few salts, several would hash to one task while others got none.
 _MIN_SALTS = 256
@@ -27,10 +27,12 @@ def probe(rows: DataFrame) -> DataFrame:
 
 
 def hot_keys(probed: DataFrame, key: str) -> list[Scalar]:
-    """Return the most frequent values of ``key`` in a probe; no other holds 0.4% of its rows."""
-    counts = aggregate(probed.where(f"{key} IS NOT NULL"), [key], "count(*) AS n")
-    frequent = counts.where(f"n >= {_MIN_PROBE_ROWS}").orderBy(F.desc("n")).limit(_MAX_HOT_KEYS)
-    return [row[key] for row in frequent.collect()]
+    """Return the values of ``key`` that would each fill a noticeable part of one task."""
+    counts = probed.where(f"{key} IS NOT NULL").rollup(key).count()
+    frequent = counts.where(f"count >= {_MIN_PROBE_ROWS}").orderBy(F.desc("count"), key)
+    n_rows = dict(frequent.limit(_MAX_HOT_KEYS + 1).collect())
+    rows_per_task = n_rows.pop(None, 0) / shuffle_partitions(probed)
+    return [value for value, n in n_rows.items() if n >= _HOT_SHARE_OF_TASK * rows_per_task]
 
 
 def _salted(

@@ -72,20 +72,23 @@ def sales_under_predictions(
     hot = []
     if not is_small(charged):
         hot = hot_keys(with_names(probe(charged), products), "product_name")
+    counts = aggregate(
+        with_names(charged, products), ["product_name", "sale_date", "price"], "count(*) AS n"
+    )
     paired = as_of_join(
-        with_names(charged, products).selectExpr("product_name", "sale_date", "price", "ph_id"),
+        counts,
         standing_prices(predictions),
         key="product_name",
         times=("sale_date", "run_date"),
-        row_id="ph_id",
+        row_id="sale_date, price",
         hot=hot,
     )
     recommended = "version.price AS recommended_price"
     return aggregate(
         paired,
         ["version.pph_id", "product_name", "version.run_date", recommended],
-        "count(*) AS n_sales",
-        "count_if(fact.price > version.price) AS n_above",
-        "avg(double(fact.price)) AS mean_price",
+        "sum(fact.n) AS n_sales",
+        "sum(IF(fact.price > version.price, fact.n, 0)) AS n_above",
+        "sum(double(fact.price) * fact.n) / sum(fact.n) AS mean_price",
         "max(fact.sale_date) AS last_date",
     )

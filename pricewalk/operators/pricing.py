@@ -60,7 +60,7 @@ def price_windows(daily: DataFrame, config: PricingConfig, wanted: str = "true")
         wanted: Condition on ``window_start`` that picks the windows to price.
     """
     days = in_windows(daily, config.window_weeks).where(wanted)
-    prices = assess_series(days, config, ["window_start", *BY_PRODUCT]).where(PRICED)
+    prices = assess_series(days, config, [*BY_PRODUCT, "window_start"]).where(PRICED)
     return prices.selectExpr("*", f"date_add(window_start, {config.lead_days}) AS run_date")
 
 

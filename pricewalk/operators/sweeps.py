@@ -42,7 +42,7 @@ def sweep_window_lengths(
     days = _for_each(daily, "window_weeks", lengths).where(
         f"{age} >= 0 AND {age} < 7 * window_weeks"
     )
-    return assess_series(days, config, ["window_weeks", *BY_PRODUCT]).where(PRICED)
+    return assess_series(days, config, [*BY_PRODUCT, "window_weeks"]).where(PRICED)
 
 
 def sweep_split_seeds(daily: DataFrame, config: PricingConfig, seeds: Sequence[int]) -> DataFrame:

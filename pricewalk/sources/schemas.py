@@ -232,6 +232,7 @@ FROZEN_CURVES = TableSpec(
     "frozen_curves",
     {
         "product_name": "string",
+        "group_no": "bigint",
         "curves": "array<struct<h int, slope double, intercept double, p_opt double>>",
     },
     key=("product_name",),

@@ -27,6 +27,9 @@ from pricewalk.streaming.batches import Inbox, append_to
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(walker)
 
+# Handing a group to Python costs milliseconds, so this many products share one group.
+_PRODUCTS_PER_GROUP = 64
+
 LIVE_PATH = TableSpec("live_price_path", walker.PATH_TYPES, key=("product_name", "sale_date"))
 
 
@@ -34,7 +37,8 @@ def freeze_curves(warehouse: Warehouse, run_date: date, config: PricingConfig =
     """Store a run's candidate curves, once: the state of every live walk points into them."""
     fits = fit_lines(series_days(named_sales(warehouse, config.window(run_date))), config)
     grids = unpack(fits.where(FITTED), struct(curves=priced_curves(config)))
-    curves = grids.where("size(curves) > 0")
+    group = f"monotonically_increasing_id() div {_PRODUCTS_PER_GROUP} AS group_no"
+    curves = grids.where("size(curves) > 0").selectExpr("*", group)
     with warehouse.run("freeze_curves") as run:
         run.once(FROZEN_CURVES.name, lambda: warehouse.table(FROZEN_CURVES).rebuild(curves))
 
@@ -48,16 +52,16 @@ def reprice_live(
     """
     if not warehouse.has(FROZEN_CURVES):
         raise ValueError("freeze the curves first; without them every day would be skipped")
-    threshold = config.threshold
-    days = inbox.rows(warehouse.spark, DAILY_DEMAND).where(USABLE)
-    # Handing a group to Python costs by the column, so the curves travel as one flat array.
     flat = "concat(curves.h, curves.slope, curves.intercept, curves.p_opt) AS curves"
+    frozen = warehouse.read(FROZEN_CURVES).selectExpr("product_name", "group_no", flat)
     path = (
-        days.selectExpr("product_name", "sale_date", "sales_amount AS demand")
-        .join(warehouse.read(FROZEN_CURVES).selectExpr("product_name", flat), "product_name")
-        .groupBy("product_name")
+        inbox.rows(warehouse.spark, DAILY_DEMAND)
+        .where(USABLE)
+        .selectExpr("product_name", "sale_date", "sales_amount AS demand")
+        .join(frozen, "product_name")
+        .groupBy("group_no")
         .applyInPandasWithState(
-            lambda key, chunks, state: walker.advance(threshold, TIE, key, chunks, state),
+            walker.Walker(config.threshold, TIE).advance,
             LIVE_PATH.schema,
             walker.STATE_SCHEMA,
             "append",

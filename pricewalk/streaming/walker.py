@@ -1,4 +1,4 @@
-"""One product's repricing state between micro-batches, run inside Spark's Python workers.
+"""Repricing state between micro-batches, kept by a function that runs in Spark's Python workers.
 
 The rule is that of :mod:`pricewalk.functions.walk`. The module imports nothing from this package,
 so that it can travel with the tasks.
@@ -7,13 +7,16 @@ so that it can travel with the tasks.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
-STATE_SCHEMA = "last_day int, t int, place int, anchor double, total double, n int"
+STATE_SCHEMA = """positions array<struct<
+    product_name string, anchor double, last_day int, t int, place int, total double, n int
+>>"""
 
 PATH_TYPES = {
     "product_name": "string",
@@ -30,36 +33,44 @@ PATH_TYPES = {
 class Position(NamedTuple):
     """Where a walk stands after a day; ``place`` is the index of the curve now in force."""
 
+    anchor: float
     last_day: int = 0
     t: int = -1
     place: int = 0
-    anchor: float | None = None
     total: float = 0.0
     n: int = 0
 
 
-def advance(
-    threshold: float, tie: float, key: tuple[str], chunks: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Walk a product's newly closed days, skipping any at or before the last one walked."""
-    demands = {}
-    for chunk in chunks:
-        demands.update(zip(chunk["sale_date"], chunk["demand"]))
-    h, slope, intercept, p_opt = chunk["curves"].iat[0].reshape(4, -1)
-    at = Position(*state.get) if state.exists else Position()
-    rows = []
-    for day, demand in sorted(demands.items()):
-        if day.toordinal() <= at.last_day:
-            continue
-        held, anchor = at.place, demand if at.anchor is None else at.anchor
-        at = Position(day.toordinal(), at.t + 1, held, anchor, at.total + demand, at.n + 1)
-        triggered = abs(anchor / demand - 1) > threshold
-        if triggered:
-            errors = np.abs(at.total / at.n - (intercept + slope * p_opt[held]))
-            nearest = int(np.argmax(errors <= errors.min() + tie))
-            at = Position(at.last_day, at.t, nearest, demand)
-        in_force = (int(h[held]), p_opt[held])
-        rows.append((*key, day, at.t, demand, *in_force, triggered, p_opt[at.place]))
-    if rows:
-        state.update(tuple(at))
+@dataclass(frozen=True)
+class Walker:
+    """Walks the newly closed days of a small group of products."""
+
+    threshold: float
+    tie: float
+
+    def advance(
+        self, group: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        """Return the new path rows, skipping any day at or before its product's last one."""
+        (saved,) = state.get if state.exists else ([],)
+        positions = {name: Position(*fields) for name, *fields in saved}
+        rows = []
+        for day in pd.concat(chunks).sort_values("sale_date").itertuples():
+            before = positions.get(day.product_name, Position(anchor=day.demand))
+            if day.sale_date.toordinal() > before.last_day:
+                positions[day.product_name], row = self._walk(before, day)
+                rows.append(row)
+        state.update(([(name, *position) for name, position in positions.items()],))
         yield pd.DataFrame(rows, columns=list(PATH_TYPES))
+
+    def _walk(self, before: Position, day: NamedTuple) -> tuple[Position, tuple]:
+        h, slope, intercept, p_opt = day.curves.reshape(4, -1)
+        today, t, price = day.sale_date.toordinal(), before.t + 1, p_opt[before.place]
+        total, n = before.total + day.demand, before.n + 1
+        after = Position(before.anchor, today, t, before.place, total, n)
+        if abs(before.anchor / day.demand - 1) > self.threshold:
+            errors = np.abs(total / n - (intercept + slope * price))
+            nearest = int(np.argmax(errors <= errors.min() + self.tie))
+            after = Position(day.demand, today, t, nearest)
+        in_force = (day.product_name, day.sale_date, t, day.demand, int(h[before.place]), price)
+        return after, (*in_force, after.n == 0, p_opt[after.place])

@@ -162,7 +162,7 @@ def test_live_walk_over_restarts_equals_one_unbroken_walk(spark, shop, feed):
         {**days[0], "sale_date": day(60), "price": None},
         {**days[5], "product_name": "rice"},
     ]
-    for batch in (days[2::-1], days[3:5] + ignored, days[5:]):
+    for batch in (days[2::-1], days[3:5] + ignored, days[:2], days[5:]):
         feed(repricing.reprice_live, DAILY_DEMAND, batch)
 
     walked = demand_series(frame(spark, DAILY_DEMAND, days)).select("product_name", "days")
