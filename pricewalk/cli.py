@@ -23,9 +23,9 @@ from pricewalk.sources.database import Database
 from pricewalk.sources.exports import PriceExport
 from pricewalk.sources.schemas import PRODUCT_FEED, SALES_FEED, STORED_TABLES
 from pricewalk.sources.snapshot import Snapshot, read_parquet
-from pricewalk.sources.warehouse import UnfinishedRunError, Warehouse
+from pricewalk.sources.warehouse import Warehouse, WarehouseError
 from pricewalk.streaming import closing, demand, ingest, prices, rankings, repricing
-from pricewalk.streaming.batches import Inbox
+from pricewalk.streaming.batches import Inbox, read_appended
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -227,6 +227,8 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse)
     for spec in filter(warehouse.has, STORED_TABLES):
         warehouse.read(spec).createOrReplaceTempView(spec.name)
+    for spec in filter(warehouse.has, (closing.CLOSED_DAYS, repricing.LIVE_PATH)):
+        read_appended(warehouse, spec).createOrReplaceTempView(spec.name)
     return spark.sql(args.statement)
 
 
@@ -266,8 +268,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(args.local)
     try:
         result = args.command(spark, args)
-    except UnfinishedRunError as error:
-        raise SystemExit(f"{error}; start it again or abandon it") from None
+    except WarehouseError as error:
+        raise SystemExit(f"pricewalk: {error}") from None
     if result is not None and args.save:
         result.write.parquet(args.save)
     elif result is not None:

@@ -6,7 +6,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from pricewalk.functions.sql import literal
 from pricewalk.operators.constraints import ACCEPTED, REJECTED, with_reason
 from pricewalk.operators.csv_lines import parse_categories, parse_sales
 from pricewalk.operators.feeds import judge_sales, new_sales
@@ -25,7 +24,7 @@ from pricewalk.sources.schemas import (
 )
 from pricewalk.sources.scratch import cached
 from pricewalk.sources.snapshot import TableSource
-from pricewalk.sources.warehouse import Warehouse
+from pricewalk.sources.warehouse import Warehouse, WarehouseError
 
 
 def bootstrap(warehouse: Warehouse, source: TableSource) -> DataFrame:
@@ -34,21 +33,17 @@ def bootstrap(warehouse: Warehouse, source: TableSource) -> DataFrame:
     Returns:
         Per table the rows read, loaded and rejected, and the highest id loaded.
     """
-    with warehouse.run("bootstrap-check") as check:
+    with warehouse.run("bootstrap", "check") as check:
         check.once("empty", lambda: _require_empty(warehouse, *CORE_TABLES))
-    with warehouse.run("bootstrap", *CORE_TABLES) as run:
+    with warehouse.run("bootstrap", "fill", *CORE_TABLES) as run:
         tallies = [_fill(warehouse, run, spec, source.read(spec)) for spec in CORE_TABLES]
-    return aggregate(
-        reduce(DataFrame.unionByName, tallies),
-        ["table_name"],
-        *(f"max({name}) AS {name}" for name in ("n_read", "n_loaded", "n_rejected", "max_id")),
-    )
+    return reduce(DataFrame.unionByName, tallies)
 
 
 def _require_empty(warehouse: Warehouse, *specs: TableSpec) -> None:
     for spec in specs:
         if warehouse.has(spec) and not warehouse.read(spec).isEmpty():
-            raise ValueError(f"{spec.name} already holds rows; merge into it instead")
+            raise WarehouseError(f"{spec.name} already holds rows; merge into it instead")
 
 
 def _fill(warehouse: Warehouse, run: Run, spec: TableSpec, rows: DataFrame) -> DataFrame:
@@ -56,13 +51,14 @@ def _fill(warehouse: Warehouse, run: Run, spec: TableSpec, rows: DataFrame) -> D
     table = warehouse.table(spec)
     rejected = warehouse.quarantine(run, spec, with_reason(rows, spec, warehouse).where(REJECTED))
     run.append(spec.name, table, rows.join(rejected, key, "left_anti"))
-    counts = [
-        rows.selectExpr("count(*) AS n_read"),
-        rejected.selectExpr("count(*) AS n_rejected"),
-        table.read().selectExpr("count(*) AS n_loaded", f"max({key}) AS max_id"),
-    ]
-    tally = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), counts)
-    return tally.selectExpr(f"{literal(spec.name)} AS table_name", "*")
+    return warehouse.spark.sql(
+        "SELECT :name AS table_name, (SELECT count(*) FROM {read}) AS n_read, n_loaded,"
+        " (SELECT count(*) FROM {rejected}) AS n_rejected, max_id FROM {loaded}",
+        args={"name": spec.name},
+        read=rows,
+        rejected=rejected,
+        loaded=table.read().selectExpr("count(*) AS n_loaded", f"max({key}) AS max_id"),
+    )
 
 
 def load_sales(warehouse: Warehouse, feed: DataFrame, run_id: str) -> DataFrame:
@@ -71,7 +67,7 @@ def load_sales(warehouse: Warehouse, feed: DataFrame, run_id: str) -> DataFrame:
     Returns:
         Every message once, with the ``reason`` for rejecting it, or null if it was appended.
     """
-    with warehouse.run(run_id, SALES) as run:
+    with warehouse.run(run_id, "load_sales", SALES) as run:
         verdicts = run.decide("verdicts", lambda: judge_sales(feed, warehouse))
         warehouse.quarantine(run, SALES_FEED, verdicts.where(REJECTED))
         run.append("append", warehouse.table(SALES), verdicts.where(ACCEPTED))
@@ -85,7 +81,7 @@ def release_sales(warehouse: Warehouse, run_id: str) -> DataFrame:
     """
     waiting = warehouse.table(SALES_FEED.quarantine).read().where("reason = 'unknown_product'")
     messages = waiting.selectExpr(*SALES_FEED.columns)
-    with warehouse.run(run_id, SALES) as run:
+    with warehouse.run(run_id, "release_sales", SALES) as run:
         released = run.decide("released", lambda: new_sales(messages, warehouse))
         run.append("release", warehouse.table(SALES), released)
     return released
@@ -98,7 +94,7 @@ def load_sales_lines(warehouse: Warehouse, lines: DataFrame, run_id: str) -> Dat
         The rows that this run stored, each with its file name and line number.
     """
     table = warehouse.table(CSV_SALES)
-    with warehouse.run(run_id) as run, cached(parse_sales(lines)) as parsed:
+    with warehouse.run(run_id, "load_sales_lines") as run, cached(parse_sales(lines)) as parsed:
         warehouse.quarantine(run, SALES_LINES, parsed.where(REJECTED))
         good = parsed.where(ACCEPTED)
         run.once(CSV_SALES.name, lambda: table.replace_partition("run_id", run_id, good))
@@ -134,7 +130,8 @@ def sound_categories(warehouse: Warehouse, run: Run, lines: DataFrame) -> DataFr
 
 def load_categories(warehouse: Warehouse, folder: str, run_id: str) -> None:
     """Fill the empty category table from a folder of CSV files, under the ids in the files."""
-    with warehouse.run(run_id) as run, read_lines(warehouse.spark, folder) as lines:
+    with warehouse.run(run_id, "load_categories") as run:
         run.once("empty", lambda: _require_empty(warehouse, CATEGORIES))
-        rows = sound_categories(warehouse, run, lines)
+        with read_lines(warehouse.spark, folder) as lines:
+            rows = sound_categories(warehouse, run, lines)
         run.append(CATEGORIES.name, warehouse.table(CATEGORIES), rows)

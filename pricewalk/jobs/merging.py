@@ -67,7 +67,7 @@ def merge_sales(warehouse: Warehouse, feed: DataFrame, run_id: str) -> DataFrame
 
     If the daily demand table has been built, the days that sales entered or left are refreshed.
     """
-    with warehouse.run(run_id, SALES, DAILY_DEMAND) as run:
+    with warehouse.run(run_id, "merge_sales", SALES, DAILY_DEMAND) as run:
         changes = _merge_feed(warehouse, run, feed, SALES_FEED, SALES)
         if warehouse.has(DAILY_DEMAND):
             touched = SALES.conform(changes).union(superseded(changes))
@@ -80,7 +80,7 @@ def merge_products(warehouse: Warehouse, feed: DataFrame, run_id: str) -> DataFr
 
     If the daily demand table has been built, the days on which a renamed id sold are refreshed.
     """
-    with warehouse.run(run_id, PRODUCTS, DAILY_DEMAND) as run:
+    with warehouse.run(run_id, "merge_products", PRODUCTS, DAILY_DEMAND) as run:
         changes = _merge_feed(warehouse, run, feed, PRODUCT_FEED, PRODUCTS)
         if warehouse.has(DAILY_DEMAND):
             renamed = changes.where("product_name IS DISTINCT FROM previous.product_name")
@@ -94,7 +94,7 @@ def merge_categories(warehouse: Warehouse, lines: DataFrame, run_id: str) -> Dat
 
     Stored ids never change, and nodes that the file leaves out stay, since products link to them.
     """
-    with warehouse.run(run_id, CATEGORIES) as run:
+    with warehouse.run(run_id, "merge_categories", CATEGORIES) as run:
         table = warehouse.table(CATEGORIES)
         edition = sound_categories(warehouse, run, lines)
         report = run.decide("report", lambda: compare_editions(table.read(), edition))

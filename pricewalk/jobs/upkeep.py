@@ -16,7 +16,7 @@ from pricewalk.sources.warehouse import Warehouse
 
 def ensure_table(warehouse: Warehouse, spec: TableSpec, initial_rows: DataFrame) -> None:
     """Create a table only if it is absent, and only then fill it."""
-    with warehouse.run(f"create-{spec.name}") as run:
+    with warehouse.run("create", spec.name) as run:
         if not warehouse.has(spec):
             run.mark_done("found_absent")
         if run.is_done("found_absent"):
@@ -47,7 +47,7 @@ def remove_repeated_predictions(warehouse: Warehouse, run_id: str) -> DataFrame:
     Returns:
         The kept rows that stand for several, with their ``n_copies``.
     """
-    with warehouse.run(run_id, PREDICTIONS) as run:
+    with warehouse.run(run_id, "remove_repeated_predictions", PREDICTIONS) as run:
         table = warehouse.table(PREDICTIONS)
         repeated = run.decide(
             "repeated", lambda: without_repeats(table.read()).where("n_copies > 1")
@@ -64,7 +64,7 @@ def record_runs(warehouse: Warehouse, entries: DataFrame, run_id: str) -> DataFr
         Each distinct complete pair, with the ``reason`` for refusing it, or null if it was added.
     """
     key = list(LEDGER.key)
-    with warehouse.run(run_id, LEDGER) as run:
+    with warehouse.run(run_id, "record_runs", LEDGER) as run:
         table = warehouse.table(LEDGER)
         held = table.read().selectExpr(*key, "'already_stored' AS reason").distinct()
         offered = entries.selectExpr(*key).dropna().distinct()

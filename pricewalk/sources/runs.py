@@ -18,8 +18,6 @@ from pricewalk.sources.folders import Location
 from pricewalk.sources.snapshot import read_parquet
 from pricewalk.sources.tables import Table
 
-PART_MARK = "~"
-
 
 @dataclass(frozen=True)
 class Run:
@@ -28,10 +26,6 @@ class Run:
     id: str
     folder: Location
 
-    def part(self, name: str) -> str:
-        """Return the run id for a job that this run calls as one of its stages."""
-        return f"{self.id}{PART_MARK}{name}"
-
     def is_done(self, step: str) -> bool:
         """Return whether a step has finished, in this attempt or an earlier one."""
         return (self.folder / f"{step}.done").exists()

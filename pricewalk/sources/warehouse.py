@@ -12,17 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewalk.config import DateRange
 from pricewalk.functions.sql import literal
 from pricewalk.sources.folders import Location
-from pricewalk.sources.runs import PART_MARK, Run
+from pricewalk.sources.runs import Run
 from pricewalk.sources.schemas import SALES, TableSpec
 from pricewalk.sources.scratch import scratch_folder
 from pricewalk.sources.snapshot import Snapshot
 from pricewalk.sources.tables import Table
 
-_RUN_ID = re.compile(rf"[A-Za-z0-9][A-Za-z0-9_.-]*({PART_MARK}\w+)*")
+_RUN_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 _CLOSED = "closed"
 
 
-class UnfinishedRunError(RuntimeError):
+class WarehouseError(RuntimeError):
+    """The warehouse is not in a state in which the job can run."""
+
+
+class UnfinishedRunError(WarehouseError):
     """A table may be half written by a run that has not finished."""
 
 
@@ -62,12 +66,12 @@ class Warehouse:
         self._tables.clear()
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """Return all rows of a table."""
-        return self.table(spec).read()
+        """Return all rows of a table that must exist."""
+        return self._existing(spec).read()
 
     def read_sales(self, *dates: DateRange) -> DataFrame:
         """Return the sales of some dates."""
-        return self.table(SALES).read_dates("sale_date", *dates)
+        return self._existing(SALES).read_dates("sale_date", *dates)
 
     def quarantine(self, run: Run, spec: TableSpec, rejected: DataFrame) -> DataFrame:
         """Store the rows of a table or feed that a run rejected, and return them as stored."""
@@ -76,35 +80,45 @@ class Warehouse:
         return table.read([run.id])
 
     @contextmanager
-    def run(self, run_id: str, *changes: TableSpec) -> Iterator[Run]:
-        """Start or resume the run that changes the given tables.
+    def run(self, run_id: str, job: str, *changes: TableSpec) -> Iterator[Run]:
+        """Start or resume a job that changes the given tables; several jobs may share a run id.
 
-        A table has one writer at a time. If a run stops, other runs are refused its tables until
-        it has been started again and has finished, or until it is given up with :meth:`abandon`.
+        A table has one writer at a time. If a job stops, others are refused its tables until it
+        has been started again and has finished, or until its run is given up with :meth:`abandon`.
         """
-        run = self._run(run_id)
+        if self._abandonment(run_id).exists():
+            raise WarehouseError(f"run {run_id} was abandoned; use a new id")
+        run = self._run(run_id, job)
         for spec in changes:
-            self.require_settled(spec, run_id)
+            self.require_settled(spec, run)
         for spec in changes:
-            if self._last_writer(spec) == run_id:
+            if self._last_writer(spec) == run.id:
                 # Opening the table again picks up whatever an interrupted write left in its folder.
                 self._tables.pop(spec.name, None)
-            self._claim(spec).write_text(run_id)
+            self._claim(spec).write_text(run.id)
         yield run
         run.mark_done(_CLOSED)
 
-    def require_settled(self, spec: TableSpec, own_run: str = "") -> None:
-        """Raise :class:`UnfinishedRunError` if another run may have left a table half written."""
+    def require_settled(self, spec: TableSpec, own: Run | None = None) -> None:
+        """Raise :class:`UnfinishedRunError` if another job may have left a table half written."""
         writer = self._last_writer(spec)
-        if writer in ("", own_run):
+        if not writer or (own and own.id == writer):
             return
-        whole = writer.partition(PART_MARK)[0]
-        if not any(self._run(run_id).is_done(_CLOSED) for run_id in (writer, whole)):
-            raise UnfinishedRunError(f"run {whole} has not finished its changes to {spec.name}")
+        run_id, _, job = writer.rpartition(".")
+        if not (self._run(run_id, job).is_done(_CLOSED) or self._abandonment(run_id).exists()):
+            raise UnfinishedRunError(
+                f"{job} of run {run_id} has not finished its changes to {spec.name};"
+                " start it again or abandon the run"
+            )
 
     def abandon(self, run_id: str) -> None:
-        """Give up a stopped run, leaving its tables as they are to later runs."""
-        self._run(run_id).mark_done(_CLOSED)
+        """Give up a stopped run for good, leaving its tables as they are to later runs."""
+        self._abandonment(run_id).write_text()
+
+    def _existing(self, spec: TableSpec) -> Table:
+        if not self.has(spec):
+            raise WarehouseError(f"there is no table {spec.name} in {self.root.path}")
+        return self.table(spec)
 
     def _claim(self, spec: TableSpec) -> Location:
         return self.root / "_writers" / spec.name
@@ -113,10 +127,16 @@ class Warehouse:
         claim = self._claim(spec)
         return claim.read_text() if claim.exists() else ""
 
-    def _run(self, run_id: str) -> Run:
+    def _run_folder(self, run_id: str) -> Location:
         if not _RUN_ID.fullmatch(run_id):
             raise ValueError(f"a run id holds only letters, digits, '_', '.' and '-': {run_id!r}")
-        return Run(run_id, self.root / "_runs" / run_id)
+        return self.root / "_runs" / run_id
+
+    def _run(self, run_id: str, job: str) -> Run:
+        return Run(f"{run_id}.{job}", self._run_folder(run_id) / job)
+
+    def _abandonment(self, run_id: str) -> Location:
+        return self._run_folder(run_id) / "abandoned"
 
 
 class Sandbox(Warehouse):

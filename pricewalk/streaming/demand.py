@@ -22,7 +22,7 @@ from pricewalk.operators.joins import stored_rows_for
 from pricewalk.operators.sales import with_names
 from pricewalk.sources.runs import Run
 from pricewalk.sources.schemas import CORRECTIONS, DAILY_DEMAND, PRODUCTS, SALES, SALES_FEED
-from pricewalk.sources.warehouse import Warehouse
+from pricewalk.sources.warehouse import Warehouse, WarehouseError
 from pricewalk.streaming.batches import Inbox, for_each_batch
 
 
@@ -41,7 +41,7 @@ def add_to_daily_demand(warehouse: Warehouse, run: Run, sales: DataFrame) -> Dat
 
 
 def _add_batch(warehouse: Warehouse, sales: DataFrame, run_id: str) -> None:
-    with warehouse.run(run_id, DAILY_DEMAND) as run:
+    with warehouse.run(run_id, "add_batch", DAILY_DEMAND) as run:
         add_to_daily_demand(warehouse, run, sales)
 
 
@@ -59,7 +59,7 @@ def corrected_sales(warehouse: Warehouse, *dates: DateRange) -> DataFrame:
 
 
 def _correct_batch(warehouse: Warehouse, feed: DataFrame, run_id: str) -> None:
-    with warehouse.run(run_id, CORRECTIONS, DAILY_DEMAND) as run:
+    with warehouse.run(run_id, "correct_batch", CORRECTIONS, DAILY_DEMAND) as run:
         log = warehouse.table(CORRECTIONS)
         sound = run.decide("messages", lambda: check_sales(feed, warehouse).where(ACCEPTED))
         run.append(CORRECTIONS.name, log, sound)
@@ -76,5 +76,7 @@ def maintain_corrected_demand(warehouse: Warehouse, inbox: Inbox) -> StreamingQu
     rewriting sales in every batch. The days that any version of a batch's sales lies on are then
     summed afresh, so an old message that is replayed cannot undo a correction.
     """
+    if not warehouse.has(DAILY_DEMAND):
+        raise WarehouseError("build the daily demand table before correcting it")
     feed = inbox.rows(warehouse.spark, SALES_FEED)
     return for_each_batch(feed, warehouse, inbox, "corrected_demand", _correct_batch)

@@ -31,7 +31,7 @@ def _reprice_batch(
     config: PricingConfig, warehouse: Warehouse, sales: DataFrame, run_id: str
 ) -> None:
     spec = WEEKLY_JOBS[config.method].history
-    with warehouse.run(run_id, DAILY_DEMAND, spec) as run:
+    with warehouse.run(run_id, "reprice_batch", DAILY_DEMAND, spec) as run:
         prices, days = warehouse.table(spec), warehouse.table(DAILY_DEMAND)
         added = add_to_daily_demand(warehouse, run, sales)
         touched = run.decide("windows", lambda: _windows_per_product(added, config))
@@ -60,7 +60,7 @@ def maintain_window_prices(
 
 
 def _list_batch(warehouse: Warehouse, predictions: DataFrame, run_id: str) -> None:
-    with warehouse.run(run_id, PRICE_LIST) as run:
+    with warehouse.run(run_id, "list_batch", PRICE_LIST) as run:
         table = warehouse.table(PRICE_LIST)
         run.rewrite(
             PRICE_LIST.name,

@@ -20,7 +20,7 @@ from pricewalk.streaming.batches import Inbox, for_each_batch
 def _rank_batch(
     config: PricingConfig, n_products: int, warehouse: Warehouse, sales: DataFrame, run_id: str
 ) -> None:
-    with warehouse.run(run_id, WEEKLY_SALES, WINDOW_RANKING) as run:
+    with warehouse.run(run_id, "rank_batch", WEEKLY_SALES, WINDOW_RANKING) as run:
         counts, ranking = warehouse.table(WEEKLY_SALES), warehouse.table(WINDOW_RANKING)
         products = warehouse.read(PRODUCTS)
         added = run.decide("weeks", lambda: sales_per_week(with_names(sales, products)))

@@ -39,7 +39,7 @@ def freeze_curves(warehouse: Warehouse, run_date: date, config: PricingConfig =
     grids = unpack(fits.where(FITTED), struct(curves=priced_curves(config)))
     group = f"monotonically_increasing_id() div {_PRODUCTS_PER_GROUP} AS group_no"
     curves = grids.where("size(curves) > 0").selectExpr("*", group)
-    with warehouse.run("freeze_curves") as run:
+    with warehouse.run("repricing", "freeze_curves") as run:
         run.once(FROZEN_CURVES.name, lambda: warehouse.table(FROZEN_CURVES).rebuild(curves))
 
 
@@ -48,10 +48,9 @@ def reprice_live(
 ) -> StreamingQuery:
     """Walk closed days of daily demand as they arrive, appending one path row per name and day.
 
-    The state is six numbers for each name with frozen curves, so it needs no timeout.
+    Call :func:`freeze_curves` first. The state is six numbers for each name with frozen curves, so
+    it needs no timeout.
     """
-    if not warehouse.has(FROZEN_CURVES):
-        raise ValueError("freeze the curves first; without them every day would be skipped")
     flat = "concat(curves.h, curves.slope, curves.intercept, curves.p_opt) AS curves"
     frozen = warehouse.read(FROZEN_CURVES).selectExpr("product_name", "group_no", flat)
     path = (

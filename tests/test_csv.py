@@ -15,6 +15,7 @@ from pricewalk.plans.defaults import RUN_DATE
 from pricewalk.sources.csv_files import read_lines
 from pricewalk.sources.exports import PriceExport
 from pricewalk.sources.schemas import CATEGORIES, CATEGORY_LINES, PREDICTIONS, SALES_LINES
+from pricewalk.sources.warehouse import WarehouseError
 from tests.building import EIGHT_DAYS, day, file_lines, frame, prediction, settings, values
 from tests.odd_rows import BAD_LINES, GOOD_LINES, HEADER, ODD_NAMES
 
@@ -83,7 +84,7 @@ def test_category_id_goes_to_its_first_sound_line_and_a_filled_table_is_refused(
     assert loaded == [(1, "007", None), (2, "null", "nowhere")]
     rejected = values(warehouse.read(CATEGORY_LINES.quarantine), "line_no", "reason")
     assert rejected == [(2, "parent_too_long"), (4, "repeated_key"), (5, "null_key")]
-    with pytest.raises(ValueError, match="already holds rows"):
+    with pytest.raises(WarehouseError, match="already holds rows"):
         load_categories(warehouse, str(folder), "second")
 
 

@@ -23,6 +23,7 @@ from pricewalk.sources.schemas import (
     WINDOW_PRICES,
 )
 from pricewalk.sources.snapshot import Snapshot
+from pricewalk.sources.warehouse import WarehouseError
 from tests.building import (
     EIGHT_DAYS,
     data_files,
@@ -48,6 +49,7 @@ TEA_PRICE = pytest.approx(7.839324)
 @pytest.fixture
 def shop(warehouse):
     """A warehouse with one product and its eight days of sales."""
+    warehouse.table(CATEGORIES)
     fill(warehouse, PRODUCTS, [product(1, "tea")])
     fill(warehouse, SALES, TEA_SALES)
     return warehouse
@@ -152,7 +154,7 @@ def test_bootstrap_passes_rejections_down_the_links_despite_stops(spark, warehou
 
 
 def test_bootstrap_refuses_a_warehouse_in_use(spark, shop, odd_dir):
-    with pytest.raises(ValueError, match="already holds rows"):
+    with pytest.raises(WarehouseError, match="already holds rows"):
         loading.bootstrap(shop, Snapshot(spark, odd_dir))
     shop.require_settled(SALES)
 
@@ -200,8 +202,11 @@ def test_ledger_refuses_exactly_the_keys_that_it_holds(spark, warehouse):
     for run_id in ("first", "second"):
         upkeep.record_runs(warehouse, frame(spark, LEDGER, entries), run_id)
         assert values(warehouse.read(LEDGER), "dag_id") == ["Upkeep", "upkeep"]
-    refused = values(warehouse.read(LEDGER.quarantine), "run_id", "dag_id")
-    assert refused == [("first", "upkeep"), ("second", "Upkeep"), ("second", "upkeep")]
+    assert values(warehouse.read(LEDGER.quarantine), "run_id", "dag_id") == [
+        ("first.record_runs", "upkeep"),
+        ("second.record_runs", "Upkeep"),
+        ("second.record_runs", "upkeep"),
+    ]
 
 
 def test_catching_up_records_a_run_only_after_its_prices(shop, monkeypatch):

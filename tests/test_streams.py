@@ -27,6 +27,7 @@ from pricewalk.sources.schemas import (
     WINDOW_RANKING,
 )
 from pricewalk.sources.scratch import written
+from pricewalk.sources.warehouse import WarehouseError
 from pricewalk.streaming import closing, demand, ingest, prices, rankings, repricing
 from pricewalk.streaming.batches import Inbox, read_appended
 from tests.building import (
@@ -174,7 +175,7 @@ def test_live_walk_over_restarts_equals_one_unbroken_walk(spark, shop, feed):
 def test_closed_days_feed_live_repricing_and_ignore_a_wrong_clock(shop, feed):
     fill(shop, SALES, sales_of_series(1, EIGHT_DAYS, 1))
     closed = Inbox((shop.root / closing.CLOSED_DAYS.name).path)
-    with pytest.raises(ValueError, match="freeze the curves"):
+    with pytest.raises(WarehouseError, match="no table frozen_curves"):
         repricing.reprice_live(shop, closed)
     repricing.freeze_curves(shop, RUN_DATE)
 

@@ -9,7 +9,7 @@ from pricewalk.config import DateRange
 from pricewalk.sources.schemas import PREDICTIONS, PRODUCTS, SALES, Partitioning, TableSpec
 from pricewalk.sources.snapshot import Snapshot
 from pricewalk.sources.tables import Table
-from pricewalk.sources.warehouse import Sandbox, UnfinishedRunError, Warehouse
+from pricewalk.sources.warehouse import Sandbox, UnfinishedRunError, Warehouse, WarehouseError
 from tests.building import data_files, day, deliver, fill, frame, prediction, product, sale, values
 from tests.odd_rows import ODD_NAMES
 from tests.stopping import Stopped
@@ -81,7 +81,7 @@ def test_append_that_stopped_halfway_is_completed(spark, warehouse, monkeypatch)
         raise Stopped
 
     def load():
-        with warehouse.run("load", SALES) as run:
+        with warehouse.run("monday", "load", SALES) as run:
             run.append("append", warehouse.table(SALES), rows)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -109,7 +109,7 @@ def test_rewrite_that_stopped_after_removing_the_old_rows_loses_none(warehouse,
     fill(warehouse, PRODUCTS, [product(1, "tea"), product(2, "rice")])
 
     def rename_all():
-        with warehouse.run("rename", PRODUCTS) as run:
+        with warehouse.run("monday", "rename", PRODUCTS) as run:
             table = warehouse.table(PRODUCTS)
             renamed = ("product_id", "product_name || '!' AS product_name", "category_id")
             run.rewrite("rename", table, [None], lambda: table.read().selectExpr(*renamed))
@@ -127,22 +127,39 @@ def test_rewrite_that_stopped_after_removing_the_old_rows_loses_none(warehouse,
         assert values(warehouse.read(PRODUCTS), "product_name") == ["rice!", "tea!"]
 
 
+def start_and_finish(warehouse, run_id, *tables):
+    with warehouse.run(run_id, "job", *tables):
+        pass
+
+
 def test_stopped_run_keeps_other_runs_from_its_tables_until_it_is_given_up(warehouse):
-    with pytest.raises(Stopped), warehouse.run("first") as run, warehouse.run(run.part("a"), SALES):
+    with pytest.raises(Stopped), warehouse.run("v1.0", "job", SALES):
         raise Stopped
-    with pytest.raises(UnfinishedRunError, match="first"), warehouse.run("second", PRODUCTS, SALES):
-        pass
-    with warehouse.run("third", PRODUCTS):
-        pass
-    warehouse.abandon("first")
-    with warehouse.run("second", PRODUCTS, SALES):
-        pass
+    with pytest.raises(UnfinishedRunError, match="job of run v1.0"):
+        start_and_finish(warehouse, "second", PRODUCTS, SALES)
+    start_and_finish(warehouse, "third", PRODUCTS)
+    warehouse.abandon("v1.0")
+    start_and_finish(warehouse, "second", PRODUCTS, SALES)
+    with pytest.raises(WarehouseError, match="abandoned"):
+        start_and_finish(warehouse, "v1.0", SALES)
+
+
+def test_jobs_that_share_a_run_id_keep_their_steps_apart(warehouse):
+    with warehouse.run("monday", "merge_sales") as run:
+        run.mark_done("changes")
+    with warehouse.run("monday", "merge_products") as run:
+        assert not run.is_done("changes")
+
+
+def test_mistyped_folder_is_not_taken_for_an_empty_warehouse(warehouse):
+    with pytest.raises(WarehouseError, match="no table price_prediction_history"):
+        warehouse.read(PREDICTIONS)
 
 
 @pytest.mark.parametrize("run_id", ["", "..", "../price_history", "a/b"])
 def test_run_id_cannot_lead_out_of_its_folder(warehouse, run_id):
-    with pytest.raises(ValueError, match="run id"), warehouse.run(run_id):
-        pass
+    with pytest.raises(ValueError, match="run id"):
+        start_and_finish(warehouse, run_id)
 
 
 def test_sandbox_changes_only_its_own_copy(spark, odd_dir):
