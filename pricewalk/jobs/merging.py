@@ -8,20 +8,12 @@ from pyspark.sql import DataFrame
 
 from pricewalk.jobs.loading import sound_categories
 from pricewalk.operators.categories import changed_nodes, compare_editions
-from pricewalk.operators.constraints import ACCEPTED, REJECTED, with_reason
+from pricewalk.operators.constraints import ACCEPTED, REJECTED
 from pricewalk.operators.demand import daily_demand
-from pricewalk.operators.feeds import differences, latest_versions
+from pricewalk.operators.feeds import check_feed, differences, latest_versions
 from pricewalk.operators.sales import named_sales, with_names, with_products
 from pricewalk.sources.runs import Run
-from pricewalk.sources.schemas import (
-    CATEGORIES,
-    DAILY_DEMAND,
-    PRODUCT_FEED,
-    PRODUCTS,
-    SALES,
-    SALES_FEED,
-    TableSpec,
-)
+from pricewalk.sources.schemas import CATEGORIES, DAILY_DEMAND, PRODUCTS, SALES, TableSpec
 from pricewalk.sources.tables import Table
 from pricewalk.sources.warehouse import Warehouse
 
@@ -52,12 +44,9 @@ def superseded(changes: DataFrame) -> DataFrame:
     return changes.where("previous IS NOT NULL").selectExpr("previous.*")
 
 
-def _merge_feed(
-    warehouse: Warehouse, run: Run, feed: DataFrame, feed_spec: TableSpec, target: TableSpec
-) -> DataFrame:
-    (key,) = target.key
-    checked = run.decide("checked", lambda: with_reason(feed, feed_spec, warehouse, key))
-    warehouse.quarantine(run, feed_spec, checked.where(REJECTED).distinct())
+def _merge_feed(warehouse: Warehouse, run: Run, feed: DataFrame, target: TableSpec) -> DataFrame:
+    checked = run.decide("checked", lambda: check_feed(feed, target, warehouse))
+    warehouse.quarantine(run, target.feed, checked.where(REJECTED))
     sound = checked.where(ACCEPTED)
     return merge_rows(run, warehouse.table(target), lambda: latest_versions(sound, target))
 
@@ -68,7 +57,7 @@ def merge_sales(warehouse: Warehouse, feed: DataFrame, run_id: str) -> DataFrame
     If the daily demand table has been built, the days that sales entered or left are refreshed.
     """
     with warehouse.run(run_id, "merge_sales", SALES, DAILY_DEMAND) as run:
-        changes = _merge_feed(warehouse, run, feed, SALES_FEED, SALES)
+        changes = _merge_feed(warehouse, run, feed, SALES)
         if warehouse.has(DAILY_DEMAND):
             touched = SALES.conform(changes).union(superseded(changes))
             refresh_days(warehouse, run, touched, warehouse.read_sales)
@@ -81,7 +70,7 @@ def merge_products(warehouse: Warehouse, feed: DataFrame, run_id: str) -> DataFr
     If the daily demand table has been built, the days on which a renamed id sold are refreshed.
     """
     with warehouse.run(run_id, "merge_products", PRODUCTS, DAILY_DEMAND) as run:
-        changes = _merge_feed(warehouse, run, feed, PRODUCT_FEED, PRODUCTS)
+        changes = _merge_feed(warehouse, run, feed, PRODUCTS)
         if warehouse.has(DAILY_DEMAND):
             renamed = changes.where("product_name IS DISTINCT FROM previous.product_name")
             touched = with_products(warehouse.read(SALES), renamed.selectExpr("product_id"))

@@ -24,21 +24,26 @@ def length_rules(spec: TableSpec) -> dict[str, str]:
 
 
 def with_reason(
-    rows: DataFrame, spec: TableSpec, linked: TableSource, required: str | None = None
+    rows: DataFrame,
+    spec: TableSpec,
+    linked: TableSource,
+    required: str | None = None,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Add the first ``reason`` for which each row breaks its table's rules, or null.
 
     The reasons are ``null_key`` for a null in the column ``required``, then ``<column>_too_long``,
     then ``unknown_<table>`` for a value that the table in ``linked`` lacks. Other nulls pass.
+    ``origin`` is as in :func:`pricewalk.operators.joins.lookup`.
     """
     rules = {"null_key": f"{required} IS NULL"} if required else {}
     rules |= length_rules(spec)
-    checked = rows
+    checked, origin = rows, rows if origin is None else origin
     for column, target in spec.links.items():
         values = linked.read(target).selectExpr(column)
         values = values if target.key == (column,) else values.distinct()
         known = values.selectExpr(column, f"true AS has_{target.name}")
-        checked = lookup(checked, known, column, ", ".join(spec.key), "left", origin=rows)
+        checked = lookup(checked, known, column, ", ".join(spec.key), "left", origin)
         rules[f"unknown_{target.name}"] = f"{column} IS NOT NULL AND has_{target.name} IS NULL"
     return checked.selectExpr(*rows.columns, f"{first_label(rules)} AS reason")
 

@@ -22,9 +22,10 @@ from pricewalk.sources.snapshot import TableSource
 ARRIVAL = ("received_at", "feed_id")
 
 
-def check_sales(feed: DataFrame, stored: TableSource) -> DataFrame:
-    """Add the ``reason`` that no load takes a delivered sale: its key or product is wanting."""
-    return with_reason(feed, SALES_FEED, stored, required="ph_id")
+def check_feed(feed: DataFrame, target: TableSpec, stored: TableSource) -> DataFrame:
+    """Return each message once, with the ``reason`` that it breaks the target's rules, or null."""
+    (key,) = target.key
+    return with_reason(feed.distinct(), target.feed, stored, required=key, origin=feed)
 
 
 def _first_unstored(sound: DataFrame, feed: DataFrame, stored: TableSource) -> DataFrame:
@@ -34,7 +35,7 @@ def _first_unstored(sound: DataFrame, feed: DataFrame, stored: TableSource) -> D
 
 def new_sales(feed: DataFrame, stored: TableSource) -> DataFrame:
     """Return the messages that a load accepts: the earliest sound one of each unstored sale."""
-    sound = check_sales(feed, stored).where(ACCEPTED).drop("reason")
+    sound = check_feed(feed, SALES, stored).where(ACCEPTED).drop("reason")
     return _first_unstored(sound, feed, stored).selectExpr(*SALES_FEED.columns)
 
 
@@ -47,7 +48,7 @@ def sales_with_late_ones(feed: DataFrame, stored: TableSource, dates: DateRange)
 
 def judge_sales(feed: DataFrame, stored: TableSource) -> DataFrame:
     """Return each message once, with the ``reason`` that it is not among :func:`new_sales`."""
-    checked = check_sales(feed.distinct(), stored)
+    checked = check_feed(feed, SALES, stored)
     arrivals = checked.where(ACCEPTED).selectExpr("ph_id", *ARRIVAL)
     winners = _first_unstored(arrivals, feed, stored).selectExpr("ph_id", "feed_id AS winner")
     outrun = first_label({"already_stored": "winner IS NULL", "repeated_key": "winner != feed_id"})

@@ -64,14 +64,14 @@ def sales_of_most_sold(sales: DataFrame, products: DataFrame, n: int) -> DataFra
     """Return the sales of the ``n`` most sold names, with ``sale_no`` counting each in date order.
 
     These are the largest groups by definition. They are numbered in one distributed sequence, from
-    which the sales of the better-ranked names are then subtracted.
+    which the sales of the better-ranked names are then subtracted. Each broadcast has ``n`` rows.
     """
-    leaders = most_sold(sales_per_name(sales, products), n)
-    ranks = written(leaders.selectExpr("product_name", "sales_rank"))
-    chosen = with_products(sales, written(product_names(products).join(ranks, "product_name")))
+    ranks = most_sold(sales_per_name(sales, products), n).selectExpr("product_name", "sales_rank")
+    their_ids = written(product_names(products).join(F.broadcast(ranks), "product_name"))
+    chosen = with_products(sales, their_ids)
     numbered = number_rows(chosen, ["sales_rank", "sale_date", "ph_id"], "overall_no")
-    offsets = written(aggregate(numbered, ["sales_rank"], "min(overall_no) - 1 AS n_before"))
-    return numbered.join(offsets, "sales_rank").selectExpr(
+    offsets = aggregate(numbered, ["sales_rank"], "min(overall_no) - 1 AS n_before")
+    return numbered.join(F.broadcast(offsets), "sales_rank").selectExpr(
         *chosen.columns, "overall_no - n_before AS sale_no"
     )
 

@@ -58,6 +58,12 @@ def of_products(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.where(one_of("product_name", names))
 
 
+def products_named_in(products: DataFrame, rows: DataFrame) -> DataFrame:
+    """Keep the products whose name occurs in ``rows``, however many ids share one name."""
+    names = rows.selectExpr("product_name").distinct()
+    return lookup(products, names, "product_name", row_id="product_id")
+
+
 def with_measures(sales: DataFrame) -> DataFrame:
     """Add each sale's ``sales_amount`` and ``revenue``."""
     return sales.selectExpr("*", f"{SALES_AMOUNT} AS sales_amount", f"{REVENUE} AS revenue")

@@ -6,7 +6,7 @@ from pricewalk.config import DEFAULTS
 from pricewalk.jobs.merging import merge_categories
 from pricewalk.operators.categories import most_sold_by_department, resolve_paths, total_by_category
 from pricewalk.operators.pricing import price_products
-from pricewalk.operators.sales import with_names
+from pricewalk.operators.sales import products_named_in, with_names
 from pricewalk.plans.defaults import WINDOW
 from pricewalk.sources.schemas import CATEGORIES, CATEGORY_LINES, PRODUCTS, SALES
 from pricewalk.sources.scratch import written
@@ -34,7 +34,7 @@ def category_top_prices(spark: SparkSession, data_dir: str, n_products: int = 3)
     sales, products = snapshot.read_sales(WINDOW), snapshot.read(PRODUCTS)
     paths = resolve_paths(snapshot.read(CATEGORIES))
     leaders = written(most_sold_by_department(sales, products, paths, n_products))
-    their_sales = with_names(sales, products.join(leaders, "product_name", "left_semi"))
+    their_sales = with_names(sales, written(products_named_in(products, leaders)))
     prices = price_products(their_sales, DEFAULTS).selectExpr("product_name", "price", "is_valid")
     return leaders.join(prices, "product_name", "left").selectExpr(
         "department_id", "sales_rank", "product_name", "n_sales", "price", "is_valid"

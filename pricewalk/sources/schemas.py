@@ -68,6 +68,17 @@ class TableSpec:
         """Return the same table under another layout."""
         return replace(self, partitioning=partitioning)
 
+    @property
+    def feed(self) -> TableSpec:
+        """The messages that deliver this table's rows; a replay repeats a whole message."""
+        return TableSpec(
+            f"{self.name}_feed",
+            {"feed_id": "bigint", "received_at": "timestamp_ntz", **self.types},
+            key=("feed_id",),
+            max_lengths=self.max_lengths,
+            links=self.links,
+        )
+
     @property
     def quarantine(self) -> TableSpec:
         """The table of this one's rejected rows, whole and with their reason, by run."""
@@ -127,19 +138,8 @@ PREDICTIONS = TableSpec(
 
 LEDGER = TableSpec("dag_runs", {"dt": "date", "dag_id": "string"}, key=("dt", "dag_id"))
 
-
-def _feed_of(target: TableSpec) -> TableSpec:
-    return TableSpec(
-        f"{target.name}_feed",
-        {"feed_id": "bigint", "received_at": "timestamp_ntz", **target.types},
-        key=("feed_id",),
-        max_lengths=target.max_lengths,
-        links=target.links,
-    )
-
-
-SALES_FEED = _feed_of(SALES)
-PRODUCT_FEED = _feed_of(PRODUCTS)
+SALES_FEED = SALES.feed
+PRODUCT_FEED = PRODUCTS.feed
 
 _LINE_KEY = {"file_name": "string", "line_no": "bigint"}
 SALES_LINES = TableSpec("merge_csv_lines", {**_LINE_KEY, "line_text": "string"}, tuple(_LINE_KEY))

@@ -17,7 +17,7 @@ from pricewalk.functions.weeks import within
 from pricewalk.jobs.merging import refresh_days
 from pricewalk.operators.constraints import ACCEPTED
 from pricewalk.operators.demand import combine_days, daily_demand
-from pricewalk.operators.feeds import check_sales, latest_versions
+from pricewalk.operators.feeds import check_feed, latest_versions
 from pricewalk.operators.joins import stored_rows_for
 from pricewalk.operators.sales import with_names
 from pricewalk.sources.runs import Run
@@ -61,7 +61,7 @@ def corrected_sales(warehouse: Warehouse, *dates: DateRange) -> DataFrame:
 def _correct_batch(warehouse: Warehouse, feed: DataFrame, run_id: str) -> None:
     with warehouse.run(run_id, "correct_batch", CORRECTIONS, DAILY_DEMAND) as run:
         log = warehouse.table(CORRECTIONS)
-        sound = run.decide("messages", lambda: check_sales(feed, warehouse).where(ACCEPTED))
+        sound = run.decide("messages", lambda: check_feed(feed, SALES, warehouse).where(ACCEPTED))
         run.append(CORRECTIONS.name, log, sound)
         dated = ("ph_id", "sale_date")
         versions = warehouse.read(SALES).selectExpr(*dated).union(log.read().selectExpr(*dated))

@@ -109,9 +109,11 @@ def fill(warehouse: Warehouse, spec: TableSpec, rows: Iterable[dict]) -> None:
 
 
 def deliver(folder: Path, spec: TableSpec, rows: Iterable[dict]) -> str:
-    """Put rows into a folder as one more Parquet file, and return the folder's path."""
+    """Let one more Parquet file appear whole in a folder, and return the folder's path."""
     folder.mkdir(exist_ok=True)
-    pq.write_table(arrow(spec, rows), folder / f"delivery-{next(_FILE_NUMBERS)}.parquet")
+    hidden = folder / ".arriving"
+    pq.write_table(arrow(spec, rows), hidden)
+    hidden.rename(folder / f"delivery-{next(_FILE_NUMBERS)}.parquet")
     return str(folder)
 
 

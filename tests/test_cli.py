@@ -7,6 +7,8 @@ from pricewalk.plans.catalog import QUERIES
 from pricewalk.plans.predictions_sql import WEEKLY_PRICING_RUN
 from pricewalk.plans.sales_sql import TOP_PRODUCTS
 from pricewalk.sources.exports import PriceExport
+from pricewalk.sources.schemas import PRODUCT_FEED, PRODUCTS, SALES, SALES_FEED
+from tests.building import EIGHT_DAYS, deliver, message, product, sales_of_series, values
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -25,6 +27,33 @@ def test_week_in_a_new_warehouse(spark, data_root, tmp_path, capsys):
     assert "[poisson_pricing, weekly_pricing]" in capsys.readouterr().out
 
 
+def test_upkeep_commands_work_on_one_warehouse(spark, warehouse, tmp_path):
+    root, run = warehouse.root.path, ["--run-id", "monday"]
+    (tmp_path / "tree").mkdir()
+    (tmp_path / "tree" / "tree.csv").write_text("category_id,parent,child\n1,food,NULL\n")
+    products = deliver(tmp_path / "products", PRODUCT_FEED, [message(1, product(1, "tea", 1))])
+    messages = [message(n, row) for n, row in enumerate(sales_of_series(1, EIGHT_DAYS, 1))]
+    sales = deliver(tmp_path / "sales", SALES_FEED, messages)
+    for spec in (PRODUCTS, SALES):
+        warehouse.table(spec)
+
+    main(["load-categories", root, f"{tmp_path}/tree", *run])
+    main(["stream", root, "sales", sales])
+    main(["merge-products", root, products, *run])
+    main(["release-sales", root, *run])
+    main(["price", root, *run, "--run-date", "2025-07-06", "--name", "tea", "--replace"])
+    main(["export", root, f"{tmp_path}/out"])
+
+    exported = PriceExport(spark, f"{tmp_path}/out").read_json()
+    assert values(exported, "product_name", "price") == [("tea", pytest.approx(7.839324))]
+
+
+def test_export_from_a_mistyped_warehouse_leaves_the_client_alone(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no table price_prediction_history"):
+        main(["export", f"{tmp_path}/nowhere", f"{tmp_path}/out"])
+    assert not (tmp_path / "out").exists()
+
+
 def test_query_result_can_be_saved(spark, odd_dir, tmp_path):
     main(["--save", f"{tmp_path}/top", "query", "top_products", odd_dir])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/top"), run_sql(TOP_PRODUCTS, odd_dir))

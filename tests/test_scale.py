@@ -9,8 +9,9 @@ from pricewalk.operators.joins import as_of_join, hot_keys, lookup, probe
 from pricewalk.operators.numbering import number_rows
 from pricewalk.plans import pricing, sales
 from pricewalk.plans.catalog import QUERIES
+from pricewalk.sources.schemas import SALES
 from pricewalk.sources.scratch import checkpoint_folder, scratch_folder
-from tests.building import settings, values
+from tests.building import data_files, frame, sale, settings, values
 from tests.comparison import assert_same_rows
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -72,6 +73,14 @@ def test_numbering_is_gapless_across_many_tasks(spark):
     assert values(numbered, "number", "value") == [(101 + n, 4999 - n) for n in range(5000)]
 
 
+def test_hot_date_is_written_by_several_tasks(spark, warehouse, as_if_large):
+    one_sale = frame(spark, SALES, [sale(0)]).drop("ph_id")
+    same_day = one_sale.selectExpr("*", "explode(sequence(1L, 60000L)) AS ph_id").repartition(8)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        warehouse.table(SALES).append(same_day)
+    assert len(data_files(warehouse, SALES)) >= 4
+
+
 @pytest.mark.parametrize("query", [pricing.catalog_prices, pricing.catalog_prices_glm])
 def test_pricing_reads_only_what_it_needs_and_shuffles_twice(spark, odd_dir, capsys, query):
     plan = plan_of(query(spark, odd_dir), capsys)

@@ -146,6 +146,19 @@ def test_prediction_for_an_older_run_never_displaces_a_newer_one(shop, feed):
     assert values(shop.read(PRICE_LIST), "pph_id") == [1, 4]
 
 
+def test_running_stream_sees_products_that_another_process_adds(shop, tmp_path):
+    inbox = Inbox(deliver(tmp_path / "inbox", SALES, [sale(1)]), interval="100 milliseconds")
+    query = demand.maintain_daily_demand(shop, inbox)
+    try:
+        query.processAllAvailable()
+        deliver(tmp_path / "warehouse" / PRODUCTS.name, PRODUCTS, [product(3, "salt")])
+        deliver(tmp_path / "inbox", SALES, [sale(2, 3)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(shop.read(DAILY_DEMAND), "product_name") == ["salt", "tea"]
+
+
 def test_live_walk_over_restarts_equals_one_unbroken_walk(spark, shop, feed):
     fill(shop, SALES, sales_of_series(1, EIGHT_DAYS, 1))
     line = written(fit_lines(daily_demand(named_sales(shop)), DEFAULTS).drop("days"))
