@@ -21,7 +21,7 @@ from pricewalk.session import build_session
 from pricewalk.sources.csv_files import read_lines
 from pricewalk.sources.database import Database
 from pricewalk.sources.exports import PriceExport
-from pricewalk.sources.schemas import PRODUCT_FEED, SALES_FEED, STORED_TABLES
+from pricewalk.sources.schemas import PREDICTIONS, PRODUCT_FEED, SALES_FEED, STORED_TABLES
 from pricewalk.sources.snapshot import Snapshot, read_parquet
 from pricewalk.sources.warehouse import Warehouse, WarehouseError
 from pricewalk.streaming import closing, demand, ingest, prices, rankings, repricing
@@ -47,6 +47,8 @@ _ARGUMENTS = {
     "feed": {"help": "Parquet file or folder of delivered messages"},
     "folder": {"help": "folder of input files"},
     "output": {"help": "folder to write to"},
+    "product": {"help": "product name"},
+    "price": {"type": float, "help": "price per kilogram or litre"},
     "url": {"help": "JDBC URL"},
     "statement": {"help": "Spark SQL over the stored tables"},
     "query": {"choices": QUERIES, "metavar": "query", "help": "a name shown by list-queries"},
@@ -132,6 +134,13 @@ def catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
     return weekly.catch_up(Warehouse(spark, args.warehouse), args.run_date, _config(args))
 
 
+@_command("warehouse", "product", "price", "--run-date")
+def add_price(spark: SparkSession, args: Namespace) -> None:
+    """Store one price by hand under the next id."""
+    row = {"run_date": args.run_date, "price": args.price, "product_name": args.product}
+    upkeep.insert_with_next_id(Warehouse(spark, args.warehouse), PREDICTIONS, row)
+
+
 @_command("warehouse", "output")
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write each product's newest price as JSON lines and CSV."""

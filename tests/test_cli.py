@@ -42,10 +42,12 @@ def test_upkeep_commands_work_on_one_warehouse(spark, warehouse, tmp_path):
     main(["merge-products", root, products, *run])
     main(["release-sales", root, *run])
     main(["price", root, *run, "--run-date", "2025-07-06", "--name", "tea", "--replace"])
+    main(["add-price", root, "rice", "2.5"])
     main(["export", root, f"{tmp_path}/out"])
 
     exported = PriceExport(spark, f"{tmp_path}/out").read_json()
-    assert values(exported, "product_name", "price") == [("tea", pytest.approx(7.839324))]
+    expected = [("rice", 2.5), ("tea", pytest.approx(7.839324))]
+    assert values(exported, "product_name", "price") == expected
 
 
 def test_export_from_a_mistyped_warehouse_leaves_the_client_alone(spark, tmp_path):

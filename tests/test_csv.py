@@ -103,3 +103,11 @@ def test_export_survives_any_name_and_replaces_only_itself(spark, folder):
         texts = (io.StringIO(path.read_bytes().decode()) for path in folder.glob(f"*/*.{kind}"))
         assert sorted(row["product_name"] for text in texts for row in parse(text)) == sorted(names)
     assert (folder / "notes.txt").exists()
+
+
+def test_export_refuses_to_replace_files_that_are_not_its_own(spark, folder):
+    (folder / "csv").mkdir()
+    (folder / "csv" / "sales.csv").write_text(HEADER)
+    with pytest.raises(FileExistsError):
+        PriceExport(spark, str(folder)).write(frame(spark, PREDICTIONS, []))
+    assert (folder / "csv" / "sales.csv").exists()
