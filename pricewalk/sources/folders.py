@@ -38,6 +38,14 @@ class Location:
         system, path = self.resolve()
         system.mkdirs(path)
 
+    def rename(self, target: Location) -> None:
+        """Move what is stored here to a place where nothing is stored yet."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        system, path = self.resolve()
+        if not system.rename(path, target.resolve()[1]):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
     def write_text(self, text: str = "") -> None:
         """Write a short text file, creating the folders above it."""
         system, path = self.resolve()
