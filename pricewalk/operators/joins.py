@@ -2,50 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewalk.functions.sql import Scalar, literal, one_of
+from pricewalk.functions.sql import literal
+from pricewalk.operators.frames import aggregate
 from pricewalk.sources.sizes import is_small, shuffle_partitions
 
-# Hot keys are looked for in a thin probe of the rows. The probe only decides how rows are spread
-# over tasks; a key that it misses is still joined in full.
-_PROBE_FRACTION = 0.01
+# Hot keys are looked for in one of so many rows. The probe only decides how rows are spread over
+# tasks; a key that it misses is still joined in full.
+_PROBE_STEP = 100
 _MIN_PROBE_ROWS = 10
 _HOT_SHARE_OF_TASK = 0.25
-_MAX_HOT_KEYS = 1000
 
 # With few salts, several would hash to one task while others got none.
 _MIN_SALTS = 256
 
 
-def probe(rows: DataFrame) -> DataFrame:
-    """Return the thin random slice of rows in which :func:`hot_keys` looks."""
-    return rows.sample(fraction=_PROBE_FRACTION, seed=0)
+def probe(rows: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Count, as ``n_probed``, each key's rows in a thin slice.
+
+    The slice is chosen by hash, so every evaluation gives the same counts, whatever the partitions.
+    """
+    chosen = f"{key} IS NOT NULL AND pmod(xxhash64({key}, {row_id}), {_PROBE_STEP}) = 0"
+    return aggregate(rows.where(chosen), [key], "count(*) AS n_probed")
+
 
+def hot_keys(probed: DataFrame, key: str) -> DataFrame:
+    """Return the keys of a :func:`probe` that would each fill a quarter of a task.
 
-def hot_keys(probed: DataFrame, key: str) -> list[Scalar]:
-    """Return the values of ``key`` that would each fill a noticeable part of one task."""
-    counts = probed.where(f"{key} IS NOT NULL").rollup(key).count()
-    frequent = counts.where(f"count >= {_MIN_PROBE_ROWS}").orderBy(F.desc("count"), key)
-    n_rows = dict(frequent.limit(_MAX_HOT_KEYS + 1).collect())
-    rows_per_task = n_rows.pop(None, 0) / shuffle_partitions(probed)
-    return [value for value, n in n_rows.items() if n >= _HOT_SHARE_OF_TASK * rows_per_task]
+    There can be at most four for each shuffle partition, so they are safe to broadcast.
+    """
+    rows_per_task = probed.selectExpr(f"sum(n_probed) / {shuffle_partitions(probed)}").scalar()
+    least = F.greatest(_HOT_SHARE_OF_TASK * rows_per_task, F.lit(_MIN_PROBE_ROWS))
+    return probed.where(F.col("n_probed") >= least).select(key)
 
 
 def _salted(
-    facts: DataFrame, dimension: DataFrame, key: str, row_id: str, hot: Sequence[Scalar]
+    facts: DataFrame, dimension: DataFrame, key: str, row_id: str, hot: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Scatter the facts of hot and null keys, and copy the hot dimension rows to meet them."""
     salts = max(shuffle_partitions(facts), _MIN_SALTS)
-    scattered = f"IF({one_of(key, [*hot, None])}, int(pmod(xxhash64({row_id}), {salts})), 0)"
-    copies = f"IF({one_of(key, hot)}, sequence(0, {salts - 1}), array(0))"
-    return (
-        facts.selectExpr("*", f"{scattered} AS salt"),
-        dimension.selectExpr("*", f"explode({copies}) AS salt"),
-    )
+    marks = F.broadcast(hot.selectExpr(key, "true AS is_hot"))
+
+    def with_salt(rows: DataFrame, salt: str) -> DataFrame:
+        return rows.join(marks, key, "left").selectExpr("*", f"{salt} AS salt").drop("is_hot")
+
+    scattered = f"IF(is_hot OR {key} IS NULL, int(pmod(xxhash64({row_id}), {salts})), 0)"
+    copies = f"explode(IF(is_hot, sequence(0, {salts - 1}), array(0)))"
+    return with_salt(facts, scattered), with_salt(dimension, copies)
 
 
 def lookup(
@@ -59,7 +64,8 @@ def lookup(
     """Join facts to a dimension that has one row per key and may be of any size.
 
     If either side is within the broadcast threshold, the join is left to Spark. Otherwise both
-    sides are shuffled, and the facts of hot keys are spread over all tasks.
+    sides are shuffled, and the facts of hot keys are spread over all tasks. Finding those keys is
+    part of the plan, so nothing runs before an action.
 
     Args:
         facts: Rows that may repeat a key any number of times.
@@ -73,7 +79,8 @@ def lookup(
     origin = facts if origin is None else origin
     if is_small(dimension) or is_small(origin):
         return facts.join(dimension, key, how)
-    facts, dimension = _salted(facts, dimension, key, row_id, hot_keys(probe(origin), key))
+    hot = hot_keys(probe(origin, key, row_id), key)
+    facts, dimension = _salted(facts, dimension, key, row_id, hot)
     return facts.join(dimension, [key, "salt"], how).drop("salt")
 
 
@@ -83,7 +90,7 @@ def as_of_join(
     key: str,
     times: tuple[str, str],
     row_id: str,
-    hot: Sequence[Scalar] = (),
+    hot: DataFrame,
 ) -> DataFrame:
     """Pair each fact with its key's latest version from on or before its time, if there is one.
 

@@ -9,10 +9,9 @@ from pricewalk.operators.frames import aggregate, last_per_key
 from pricewalk.operators.joins import as_of_join, hot_keys, probe
 from pricewalk.operators.numbering import number_rows
 from pricewalk.operators.ranking import MOST_SOLD_FIRST
-from pricewalk.operators.sales import with_names
+from pricewalk.operators.sales import product_names, with_names
 from pricewalk.sources.schemas import PREDICTIONS
 from pricewalk.sources.scratch import checkpointed
-from pricewalk.sources.sizes import is_small
 
 _COMPLETE = f"product_name IS NOT NULL AND run_date IS NOT NULL AND {is_finite('price')}"
 
@@ -69,9 +68,8 @@ def sales_under_predictions(
 ) -> DataFrame:
     """Summarise, per prediction, the prices charged while it was its name's latest."""
     charged = sales.where(f"sale_date IS NOT NULL AND {is_finite('price')}")
-    hot = []
-    if not is_small(charged):
-        hot = hot_keys(with_names(probe(charged), products), "product_name")
+    probed_ids = probe(charged, "product_id", "ph_id").join(product_names(products), "product_id")
+    probed_names = aggregate(probed_ids, ["product_name"], "sum(n_probed) AS n_probed")
     counts = aggregate(
         with_names(charged, products), ["product_name", "sale_date", "price"], "count(*) AS n"
     )
@@ -81,7 +79,7 @@ def sales_under_predictions(
         key="product_name",
         times=("sale_date", "run_date"),
         row_id="sale_date, price",
-        hot=hot,
+        hot=hot_keys(probed_names, "product_name"),
     )
     recommended = "version.price AS recommended_price"
     return aggregate(

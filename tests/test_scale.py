@@ -49,12 +49,27 @@ def test_lookup_spreads_hot_and_null_keys_without_changing_the_result(spark, ske
         assert largest_share(spread) < 0.33 < 0.5 < largest_share(plain)
 
 
+def test_every_hot_key_is_found_however_many_there_are(spark):
+    rows = spark.range(6_000_000).selectExpr("id", "id % 1200 AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        hot = hot_keys(probe(rows, "key", "id"), "key")
+    assert hot.count() == 1200
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", ["catalog_prices", "sales_preview", "sales_vs_recommended"])
+def test_building_a_plan_runs_no_job(spark, odd_dir, name):
+    spark.sparkContext.setJobGroup(name, "building a plan")
+    QUERIES[name](spark, odd_dir)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(name)
+
+
 def test_as_of_join_splits_a_hot_timeline_and_still_finds_each_version(spark, skewed):
     facts = skewed.where("key IS NOT NULL").selectExpr("*", "id % 97 AS at")
     starts = [10, 11, 60]
     versions = spark.range(900).selectExpr("id AS key", "explode(array(10L, 11L, 60L)) AS since")
-    hot = hot_keys(probe(facts), "key")
-    assert hot == [7]
+    hot = hot_keys(probe(facts, "key", "id"), "key")
+    assert values(hot, "key") == [7]
     with settings(spark, KEEP_PARTITIONS):
         paired = as_of_join(facts, versions, "key", ("at", "since"), "id", hot)
         assert largest_share(paired) < 0.33
@@ -117,7 +132,9 @@ def test_ranking_per_window_is_cut_before_its_shuffle(spark, odd_dir, capsys):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_products_are_not_broadcast_beyond_the_threshold(spark, odd_dir, capsys):
-    assert "Broadcast" not in plan_of(pricing.catalog_prices(spark, odd_dir), capsys)
+    plan = plan_of(pricing.catalog_prices(spark, odd_dir), capsys)
+    broadcasts = re.findall(r"BroadcastExchange\nInput \[\d+\]: (.*)", plan)
+    assert {re.sub(r"#\d+L?", "", columns) for columns in broadcasts} == {"[product_id, is_hot]"}
 
 
 def test_scratch_folders_are_new_and_under_the_checkpoint_folder(spark):
