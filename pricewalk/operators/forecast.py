@@ -87,9 +87,9 @@ def profile_products(daily: DataFrame) -> DataFrame:
 def learn_weights(daily: DataFrame, profiles: DataFrame) -> dict[str, float]:
     """Fit the shared weights in one pass over the training days, by MLlib's normal equations.
 
-    With no more days than weights there is nothing to learn, and typical amounts are predicted.
+    The ridge penalty keeps the fit defined however few days there are, as long as there is one.
     """
-    if profiles.selectExpr("coalesce(sum(n_days), 0)").first()[0] <= len(FEATURES):
+    if profiles.isEmpty():
         return {"constant": 0.0}
     examples = (
         daily.where(MODELLED)

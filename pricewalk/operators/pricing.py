@@ -26,10 +26,14 @@ from pricewalk.operators.ranking import most_sold
 from pricewalk.operators.repricing import with_final_price
 from pricewalk.operators.windows import in_windows
 from pricewalk.sources.scratch import written
+from pricewalk.sources.sizes import shuffle_partitions
 
 PRICED = "price IS NOT NULL"
 PRICE_COLUMNS = ("n_sales", "n_days", "price", "next_price", "is_valid")
 
+# A top list ends in one task, which fits this many series in less time than a shuffle takes.
+_SERIES_PER_TASK = 1000
+
 
 def assess_series(
     daily: DataFrame, config: PricingConfig, keys: Sequence[str] = BY_PRODUCT
@@ -48,6 +52,8 @@ def price_products(
 def price_most_sold(sales: DataFrame, config: PricingConfig, n_products: int) -> DataFrame:
     """Price the most frequently sold names; one that cannot be priced is not replaced."""
     leaders = most_sold(series_to_fit(series_days(sales), config), n_products)
+    if n_products > _SERIES_PER_TASK:
+        leaders = leaders.repartition(shuffle_partitions(leaders), *BY_PRODUCT)
     return with_final_price(fit_series(leaders, config), config).where(PRICED)
 
 

@@ -39,12 +39,8 @@ def rank_all(counts: DataFrame) -> DataFrame:
 def most_sold(counts: DataFrame, n: int) -> DataFrame:
     """Keep the ``n`` rows with most sales and add ``sales_rank``; each task sends on only ``n``."""
     leaders = counts.orderBy(*map(F.expr, MOST_SOLD_FIRST)).limit(n)
-    entry = f"struct({', '.join(MOST_SOLD_FIRST)}, struct(*) AS leader)"
-    return (
-        leaders.selectExpr(f"sort_array(collect_list({entry})) AS entries")
-        .selectExpr("posexplode(entries.leader) AS (place, leader)")
-        .selectExpr("leader.*", "place + 1L AS sales_rank")
-    )
+    rank = f"row_number() OVER (ORDER BY {', '.join(MOST_SOLD_FIRST)})"
+    return leaders.selectExpr("*", f"bigint({rank}) AS sales_rank")
 
 
 def most_sold_within(counts: DataFrame, group: str, n: int) -> DataFrame:

@@ -11,32 +11,14 @@ from pricewalk.functions.measures import REVENUE, SALES_AMOUNT
 from pricewalk.functions.sql import one_of
 from pricewalk.operators.joins import lookup
 from pricewalk.sources.schemas import PRODUCTS, SALES
-from pricewalk.sources.scratch import written
-from pricewalk.sources.sizes import is_small
 from pricewalk.sources.snapshot import TableSource
 
-_HEADROOM = 50
-
 
 def with_products(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Add the columns of each sale's product; sales without a known product are dropped."""
     return lookup(sales, products, "product_id", row_id="ph_id")
 
 
-def first_with_products(sales: DataFrame, products: DataFrame, n: int) -> DataFrame:
-    """Return the ``n`` rows of :func:`with_products` with the lowest ids.
-
-    Nearly every sale has a product, so the lowest few sales almost always hold the answer and
-    nothing needs to be shuffled. If too few of them match, all sales are joined.
-    """
-    if not is_small(products):
-        lowest = sales.where("product_id IS NOT NULL").orderBy("ph_id").limit(_HEADROOM * n)
-        matched = written(lowest.join(products, "product_id"))
-        if matched.count() >= n:
-            return matched.orderBy("ph_id").limit(n)
-    return with_products(sales, products).orderBy("ph_id").limit(n)
-
-
 def product_names(products: DataFrame) -> DataFrame:
     """Return the id and name of the products that have a name, as only those can be priced."""
     return products.where("product_name IS NOT NULL").selectExpr("product_id", "product_name")
