@@ -20,6 +20,7 @@ from pricewalk.operators.frames import aggregate
 from pricewalk.sources.scratch import written
 
 _DIMENSIONS_PER_STEP = 16
+_LEADERS_PER_NEIGHBOUR = 16
 # Bounds are computed in floating point; this margin keeps rounding from pruning a tie.
 _ROUNDING_MARGIN = 1e-9
 _LONG = np.iinfo(np.int64)
@@ -140,8 +141,10 @@ class VerticalBlock:
             scores += query[start:end] @ self.columns[start:end].take(alive, axis=1)
             if len(alive) > k:
                 # Any k finished scores are a floor for the best k, and the leaders give a high one.
-                leaders = alive[np.argpartition(scores, -k)[-k:]]
-                to_beat = max(to_beat, min(*query @ self.columns[:, leaders], _LONG.max))
+                n_leaders = min(_LEADERS_PER_NEIGHBOUR * k, len(alive))
+                leaders = alive[np.argpartition(scores, -n_leaders)[-n_leaders:]]
+                finished = np.sort(query @ self.columns[:, leaders])
+                to_beat = max(to_beat, min(finished[-k], _LONG.max))
                 reach = scores + query_remaining[end] * self.remaining[end].take(alive)
                 hopeful = np.flatnonzero(reach >= to_beat - margin)
                 alive, scores = alive[hopeful], scores[hopeful]
