@@ -9,7 +9,6 @@ The model is compiled into SQL expressions, so a scan is one pass in the JVM wit
 
 from __future__ import annotations
 
-import math
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -211,7 +210,7 @@ def _weigh_templates(notices: list[Row], classes: list[str]) -> dict[str, list[d
     n_families = Counter(gram for _, gram in uses)
     templates = defaultdict(list)
     for family, grams in telling:
-        rarities = [math.log(1 + len(classes) / n_families[gram]) for gram in grams]
+        rarities = [1 / n_families[gram] for gram in grams]
         templates[family].append({gram: r / sum(rarities) for gram, r in zip(grams, rarities)})
     return dict(templates)
 
