@@ -9,13 +9,15 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
-from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewalk.config import PricingConfig, as_date
-from pricewalk.jobs import loading, merging, pricing, upkeep, weekly
+from pricewalk.jobs import demand as demand_table
+from pricewalk.jobs import loading, merging, pricing, review, upkeep, weekly
+from pricewalk.operators import csv_lines
+from pricewalk.operators.sales import sales_of_products
 from pricewalk.plans.catalog import QUERIES
 from pricewalk.session import build_session
 from pricewalk.sources.csv_files import read_lines
@@ -25,7 +27,7 @@ from pricewalk.sources.schemas import PREDICTIONS, PRODUCT_FEED, SALES_FEED, STO
 from pricewalk.sources.snapshot import Snapshot, read_parquet
 from pricewalk.sources.warehouse import Warehouse, WarehouseError
 from pricewalk.streaming import closing, demand, ingest, prices, rankings, repricing
-from pricewalk.streaming.batches import Inbox, read_appended
+from pricewalk.streaming.batches import Inbox
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -45,6 +47,7 @@ _ARGUMENTS = {
     "warehouse": {"help": "folder of the stored tables"},
     "snapshot": {"help": "folder with one <table>.parquet per table"},
     "feed": {"help": "Parquet file or folder of delivered messages"},
+    "product_feed": {"help": "Parquet file or folder of delivered products"},
     "folder": {"help": "folder of input files"},
     "output": {"help": "folder to write to"},
     "product": {"help": "product name"},
@@ -56,9 +59,16 @@ _ARGUMENTS = {
     "--run-id": {"required": True, "help": "names the run; give the same id to resume it"},
     "--run-date": {"type": as_date, "help": "date of the run (default: today)"},
     "--products": {"type": int, "help": "number of most sold products to price"},
-    "--name": {"action": "append", "help": "price only this product name; may be repeated"},
+    "--name": {"action": "append", "help": "take only this product name; may be repeated"},
     "--replace": {"action": "store_true", "help": "replace the prices stored for the run date"},
     "--properties": {"type": Path, "help": "JSON file of JDBC options such as user and password"},
+    "--names": {"type": Path, "help": "JSON file of the database's own table and column names"},
+    "--export": {"metavar": "FOLDER", "help": "also write the new prices there for the client"},
+    "--factor": {
+        "type": float,
+        "default": review.OUTLIER_FACTOR,
+        "help": "how many times a price may differ from its product's median",
+    },
     "--interval": {"help": "keep running and look for files this often, e.g. '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "most files in one micro-batch"},
 }
@@ -114,12 +124,15 @@ def price_files(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
-@_command("url", "--properties", "--run-date", settings=True)
+@_command("url", "--properties", "--names", "--run-date", "--products", "--export", settings=True)
 def price_database(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Price every product from a relational database and append the prices there."""
-    properties = json.loads(args.properties.read_text()) if args.properties else {}
-    database = Database(spark, args.url, properties)
-    return pricing.price_database(database, args.run_date, _config(args))
+    """Price all or the most sold products of a relational database and store the prices there."""
+    properties, names = (
+        json.loads(file.read_text()) if file else {} for file in (args.properties, args.names)
+    )
+    database = Database(spark, args.url, properties, names=names)
+    client = PriceExport(spark, args.export) if args.export else None
+    return pricing.price_database(database, args.run_date, _config(args), args.products, client)
 
 
 @_command("warehouse", settings=True)
@@ -134,6 +147,36 @@ def catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
     return weekly.catch_up(Warehouse(spark, args.warehouse), args.run_date, _config(args))
 
 
+@_command("warehouse", "product_feed", "feed", "output", "--run-date", settings=True)
+def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge both feeds, update daily demand, price every run still due and export the prices."""
+    warehouse, config = Warehouse(spark, args.warehouse), _config(args)
+    return weekly.refresh_warehouse(
+        warehouse, args.run_date, args.product_feed, args.feed, args.output, config
+    ).read_json()
+
+
+@_command("warehouse", "--name", "--run-date", settings=True)
+def product_sales(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the sales of named products in the weeks that a run reads."""
+    window = _config(args).window(args.run_date)
+    return sales_of_products(Warehouse(spark, args.warehouse), args.name or (), window)
+
+
+@_command("warehouse", "--run-id", "--run-date", "--factor", settings=True)
+def screen_prices(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Quarantine a run's sales with missing or implausible prices, and show their effect."""
+    warehouse = Warehouse(spark, args.warehouse)
+    return review.screen_sales(warehouse, args.run_date, args.run_id, args.factor, _config(args))
+
+
+@_command("warehouse", "output", "--run-date", settings=True)
+def chart_data(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write a run's candidate curves, their points and the price paths."""
+    warehouse = Warehouse(spark, args.warehouse)
+    return review.write_chart_data(warehouse, args.run_date, args.output, _config(args))
+
+
 @_command("warehouse", "product", "price", "--run-date")
 def add_price(spark: SparkSession, args: Namespace) -> None:
     """Store one price by hand under the next id."""
@@ -167,6 +210,18 @@ def load_sales_files(spark: SparkSession, args: Namespace) -> DataFrame:
     return loading.load_sales_files(Warehouse(spark, args.warehouse), args.folder, args.run_id)
 
 
+@_command("warehouse", "folder", "--run-id")
+def load_folder(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the CSV files whose header and inferred types fit the sales, and report all."""
+    return loading.load_fitting_files(Warehouse(spark, args.warehouse), args.folder, args.run_id)
+
+
+@_command("folder")
+def infer_types(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the narrowest type that fits each column of each CSV file in a folder."""
+    return csv_lines.infer_types(read_lines(spark, args.folder))
+
+
 @_command("warehouse", "folder", "--run-id")
 def load_categories(spark: SparkSession, args: Namespace) -> None:
     """Fill the empty category table from CSV files."""
@@ -192,15 +247,15 @@ def merge_products(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("warehouse", "folder", "--run-id")
 def merge_categories(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a new edition of the category file and show what changed."""
-    with read_lines(spark, args.folder) as lines:
-        report = merging.merge_categories(Warehouse(spark, args.warehouse), lines, args.run_id)
+    lines = read_lines(spark, args.folder)
+    report = merging.merge_categories(Warehouse(spark, args.warehouse), lines, args.run_id)
     return report.where("change != 'same'")
 
 
 @_command("warehouse")
 def build_daily_demand(spark: SparkSession, args: Namespace) -> None:
     """Compute the daily demand table from all stored sales."""
-    merging.build_daily_demand(Warehouse(spark, args.warehouse))
+    demand_table.build_daily_demand(Warehouse(spark, args.warehouse))
 
 
 @_command("warehouse", "--run-id")
@@ -221,13 +276,15 @@ def freeze_curves(spark: SparkSession, args: Namespace) -> None:
     repricing.freeze_curves(Warehouse(spark, args.warehouse), args.run_date, _config(args))
 
 
-@_command("warehouse", "stream", "folder", "--interval", "--files-per-batch", settings=True)
+@_command(
+    "warehouse", "stream", "folder", "--interval", "--files-per-batch", "--run-date", settings=True
+)
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Process the files that have arrived in a folder since the stream last ran."""
     start, inbox = _STREAMS[args.stream], Inbox(args.folder, args.files_per_batch, args.interval)
-    if "config" in inspect.signature(start).parameters:
-        start = partial(start, config=_config(args))
-    start(Warehouse(spark, args.warehouse), inbox).awaitTermination()
+    offered, taken = {"config": _config(args), "run_date": args.run_date}, inspect.signature(start)
+    options = {name: value for name, value in offered.items() if name in taken.parameters}
+    start(Warehouse(spark, args.warehouse), inbox, **options).awaitTermination()
 
 
 @_command("warehouse", "statement")
@@ -236,8 +293,6 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse)
     for spec in filter(warehouse.has, STORED_TABLES):
         warehouse.read(spec).createOrReplaceTempView(spec.name)
-    for spec in filter(warehouse.has, (closing.CLOSED_DAYS, repricing.LIVE_PATH)):
-        read_appended(warehouse, spec).createOrReplaceTempView(spec.name)
     return spark.sql(args.statement)
 
 

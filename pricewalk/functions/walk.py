@@ -70,11 +70,22 @@ def last_state(policy: Policy, config: PricingConfig) -> str:
     return _over_priced_curves(fold, policy, config)
 
 
-def all_states(policy: Policy, config: PricingConfig) -> str:
-    """Return the state after each day, or null for a row without a priced curve."""
+def _every_state(policy: Policy, start: str) -> str:
     following = let(_step(policy), state="element_at(states, -1)")
-    fold = (
-        f"aggregate(days, array({_START}), (states, day) -> concat(states, array({following})),"
+    return (
+        f"aggregate(days, array({start}), (states, day) -> concat(states, array({following})),"
         " states -> slice(states, 2, size(days)))"
     )
-    return _over_priced_curves(fold, policy, config)
+
+
+def all_states(policy: Policy, config: PricingConfig) -> str:
+    """Return the state after each day, or null for a row without a priced curve."""
+    return _over_priced_curves(_every_state(policy, _START), policy, config)
+
+
+def resumed_states(policy: Policy, reached: str) -> str:
+    """Return the state after each day among the row's own ``curves``, going on from ``reached``.
+
+    Where that state is null, the walk starts afresh.
+    """
+    return let(_every_state(policy, f"coalesce({reached}, {_START})"), setting=policy.setting)

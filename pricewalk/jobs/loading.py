@@ -6,23 +6,31 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from pricewalk.functions.sql import literal
+from pricewalk.jobs.demand import add_days, days_of
 from pricewalk.operators.constraints import ACCEPTED, REJECTED, with_reason
-from pricewalk.operators.csv_lines import parse_categories, parse_sales
-from pricewalk.operators.feeds import judge_sales, new_sales
+from pricewalk.operators.csv_lines import (
+    data_lines,
+    judge_sales_files,
+    parse_categories,
+    parse_sales,
+)
+from pricewalk.operators.feeds import check_feed, judge_sales, new_sales
 from pricewalk.operators.frames import aggregate
-from pricewalk.sources.csv_files import read_lines
+from pricewalk.sources.csv_files import numbered_lines, read_lines, scan_files
 from pricewalk.sources.runs import Run
 from pricewalk.sources.schemas import (
     CATEGORIES,
     CATEGORY_LINES,
     CORE_TABLES,
+    CSV_FILES,
     CSV_SALES,
+    DAILY_DEMAND,
     SALES,
     SALES_FEED,
     SALES_LINES,
     TableSpec,
 )
-from pricewalk.sources.scratch import cached
 from pricewalk.sources.snapshot import TableSource
 from pricewalk.sources.warehouse import Warehouse, WarehouseError
 
@@ -64,16 +72,25 @@ def _fill(warehouse: Warehouse, run: Run, spec: TableSpec, rows: DataFrame) -> D
 def load_sales(warehouse: Warehouse, feed: DataFrame, run_id: str) -> DataFrame:
     """Append the delivered sales that are sound and new, and quarantine the rest.
 
+    If the daily demand table has been built, the new sales are added to it as well.
+
     Returns:
         Every message once, with the ``reason`` for rejecting it, or null if it was appended.
     """
-    with warehouse.run(run_id, "load_sales", SALES) as run:
-        verdicts = run.decide("verdicts", lambda: judge_sales(feed, warehouse))
+    with warehouse.run(run_id, "load_sales", SALES, DAILY_DEMAND) as run:
+        checked = run.decide("checked", lambda: check_feed(feed, SALES, warehouse))
+        verdicts = run.decide("verdicts", lambda: judge_sales(checked, warehouse))
         warehouse.quarantine(run, SALES_FEED, verdicts.where(REJECTED))
-        run.append("append", warehouse.table(SALES), verdicts.where(ACCEPTED))
+        _append_sales(warehouse, run, verdicts.where(ACCEPTED))
     return verdicts
 
 
+def _append_sales(warehouse: Warehouse, run: Run, sales: DataFrame) -> None:
+    run.append("append", warehouse.table(SALES), sales)
+    if warehouse.has(DAILY_DEMAND):
+        add_days(warehouse, run, days_of(warehouse, run, sales))
+
+
 def release_sales(warehouse: Warehouse, run_id: str) -> DataFrame:
     """Append the quarantined sales whose product has since been stored, and return them.
 
@@ -81,30 +98,59 @@ def release_sales(warehouse: Warehouse, run_id: str) -> DataFrame:
     """
     waiting = warehouse.table(SALES_FEED.quarantine).read().where("reason = 'unknown_product'")
     messages = waiting.selectExpr(*SALES_FEED.columns)
-    with warehouse.run(run_id, "release_sales", SALES) as run:
+    with warehouse.run(run_id, "release_sales", SALES, DAILY_DEMAND) as run:
         released = run.decide("released", lambda: new_sales(messages, warehouse))
-        run.append("release", warehouse.table(SALES), released)
+        _append_sales(warehouse, run, released)
     return released
 
 
-def load_sales_lines(warehouse: Warehouse, lines: DataFrame, run_id: str) -> DataFrame:
-    """Store the good lines of sales CSV files as typed rows and quarantine the bad ones.
+def load_sales_lines(warehouse: Warehouse, scanned: DataFrame, run_id: str) -> DataFrame:
+    """Store the good lines of scanned sales CSV files as typed rows and quarantine the bad ones.
 
     Returns:
         The rows that this run stored, each with its file name and line number.
     """
-    table = warehouse.table(CSV_SALES)
-    with warehouse.run(run_id, "load_sales_lines") as run, cached(parse_sales(lines)) as parsed:
-        warehouse.quarantine(run, SALES_LINES, parsed.where(REJECTED))
-        good = parsed.where(ACCEPTED)
-        run.once(CSV_SALES.name, lambda: table.replace_partition("run_id", run_id, good))
-    return table.read([run_id])
+    with warehouse.run(run_id, "load_sales_lines") as run:
+        return _store_lines(warehouse, run, run_id, numbered_lines(parse_sales(scanned)))
+
+
+def _store_lines(warehouse: Warehouse, run: Run, partition: str, parsed: DataFrame) -> DataFrame:
+    table, lines = warehouse.table(CSV_SALES), data_lines(parsed)
+    warehouse.quarantine(run, SALES_LINES, lines.where(REJECTED))
+    good = lines.where(ACCEPTED)
+    run.once(CSV_SALES.name, lambda: table.replace_partition("run_id", partition, good))
+    return table.read([partition])
 
 
 def load_sales_files(warehouse: Warehouse, folder: str, run_id: str) -> DataFrame:
     """Load a folder of sales CSV files as :func:`load_sales_lines` does."""
-    with read_lines(warehouse.spark, folder) as lines:
-        return load_sales_lines(warehouse, lines, run_id)
+    return load_sales_lines(warehouse, scan_files(warehouse.spark.read, folder), run_id)
+
+
+def load_fitting_files(warehouse: Warehouse, folder: str, run_id: str) -> DataFrame:
+    """Infer the types of each CSV file in a folder; load those of sales and hold back the rest.
+
+    A file whose name an earlier run has loaded is skipped. One that was held back is judged again.
+
+    Returns:
+        One row per file judged: its ``status``, ``inferred_types`` and ``n_loaded`` rows.
+    """
+    with warehouse.run(run_id, "load_fitting_files", CSV_FILES) as run:
+        account = warehouse.table(CSV_FILES)
+
+        def load() -> None:
+            earlier = account.read().where(f"status = 'loaded' AND run_id != {literal(run_id)}")
+            lines = read_lines(warehouse.spark, folder).join(earlier, "file_name", "left_anti")
+            files = run.decide("files", lambda: judge_sales_files(lines))
+            fitting = lines.join(files.where("status = 'loaded'"), "file_name", "left_semi")
+            parsed = run.decide("lines", lambda: parse_sales(fitting))
+            stored = _store_lines(warehouse, run, run.id, parsed)
+            counts = aggregate(stored, ["file_name"], "count(*) AS n_loaded")
+            report = files.join(counts, "file_name", "left").fillna({"n_loaded": 0})
+            account.replace_partition("run_id", run_id, report)
+
+        run.once("load", load)
+    return account.read([run_id]).drop("run_id")
 
 
 def account_of_files(warehouse: Warehouse) -> DataFrame:
@@ -132,6 +178,5 @@ def load_categories(warehouse: Warehouse, folder: str, run_id: str) -> None:
     """Fill the empty category table from a folder of CSV files, under the ids in the files."""
     with warehouse.run(run_id, "load_categories") as run:
         run.once("empty", lambda: _require_empty(warehouse, CATEGORIES))
-        with read_lines(warehouse.spark, folder) as lines:
-            rows = sound_categories(warehouse, run, lines)
+        rows = sound_categories(warehouse, run, read_lines(warehouse.spark, folder))
         run.append(CATEGORIES.name, warehouse.table(CATEGORIES), rows)

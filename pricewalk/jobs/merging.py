@@ -6,14 +6,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from pricewalk.jobs.demand import refresh_days
 from pricewalk.jobs.loading import sound_categories
 from pricewalk.operators.categories import changed_nodes, compare_editions
 from pricewalk.operators.constraints import ACCEPTED, REJECTED
-from pricewalk.operators.demand import daily_demand
-from pricewalk.operators.feeds import check_feed, differences, latest_versions
-from pricewalk.operators.sales import named_sales, with_names, with_products
+from pricewalk.operators.feeds import check_feed, differences, latest_versions, unsuperseded
+from pricewalk.operators.joins import stored_rows_for
+from pricewalk.operators.sales import with_names
 from pricewalk.sources.runs import Run
-from pricewalk.sources.schemas import CATEGORIES, DAILY_DEMAND, PRODUCTS, SALES, TableSpec
+from pricewalk.sources.schemas import (
+    CATEGORIES,
+    DAILY_DEMAND,
+    PRODUCTS,
+    SALE_VERSIONS,
+    SALES,
+    TableSpec,
+)
 from pricewalk.sources.tables import Table
 from pricewalk.sources.warehouse import Warehouse
 
@@ -25,17 +33,17 @@ def merge_rows(run: Run, table: Table, compute: Callable[[], DataFrame]) -> Data
     appended. Appending comes first, so that a row which moves is never missing.
     """
     spec = table.spec
-    changes = run.decide("changes", lambda: differences(compute(), table.read(), spec))
+    changes = run.decide(f"{spec.name}_changes", lambda: differences(compute(), table.read(), spec))
     rows = changes.selectExpr(*spec.columns)
     stale = table.partitions_of(superseded(changes))
     if others := set(table.partitions_of(rows)).difference(stale):
-        run.append("append_changes", table, table.inside(rows, others))
+        run.append(f"{spec.name}_append", table, table.inside(rows, others))
 
     def merged() -> DataFrame:
         unchanged = table.read(stale).join(changes, list(spec.key), "left_anti")
         return unchanged.unionByName(table.inside(rows, stale))
 
-    run.rewrite("rewrite_changes", table, stale, merged)
+    run.rewrite(f"{spec.name}_rewrite", table, stale, merged)
     return changes
 
 
@@ -44,40 +52,50 @@ def superseded(changes: DataFrame) -> DataFrame:
     return changes.where("previous IS NOT NULL").selectExpr("previous.*")
 
 
-def _merge_feed(warehouse: Warehouse, run: Run, feed: DataFrame, target: TableSpec) -> DataFrame:
+def _sound(warehouse: Warehouse, run: Run, feed: DataFrame, target: TableSpec) -> DataFrame:
     checked = run.decide("checked", lambda: check_feed(feed, target, warehouse))
     warehouse.quarantine(run, target.feed, checked.where(REJECTED))
-    sound = checked.where(ACCEPTED)
-    return merge_rows(run, warehouse.table(target), lambda: latest_versions(sound, target))
+    return checked.where(ACCEPTED)
 
 
 def merge_sales(warehouse: Warehouse, feed: DataFrame, run_id: str) -> DataFrame:
     """Let each sale's last sound message replace or add it, and return the changes.
 
+    A message that is older than one merged before changes nothing, so feeds may come in any order.
     If the daily demand table has been built, the days that sales entered or left are refreshed.
     """
-    with warehouse.run(run_id, "merge_sales", SALES, DAILY_DEMAND) as run:
-        changes = _merge_feed(warehouse, run, feed, SALES)
+    with warehouse.run(run_id, "merge_sales", SALES, SALE_VERSIONS, DAILY_DEMAND) as run:
+        sound, versions = _sound(warehouse, run, feed, SALES), warehouse.table(SALE_VERSIONS)
+        winners = run.decide("winners", lambda: unsuperseded(sound, versions.read(), "ph_id"))
+        changes = merge_rows(run, warehouse.table(SALES), lambda: SALES.conform(winners))
+        merge_rows(run, versions, lambda: SALE_VERSIONS.conform(winners))
         if warehouse.has(DAILY_DEMAND):
-            touched = SALES.conform(changes).union(superseded(changes))
-            refresh_days(warehouse, run, touched, warehouse.read_sales)
+            moved = SALES.conform(changes).union(superseded(changes))
+            refresh_days(warehouse, run, lambda: with_names(moved, warehouse.read(PRODUCTS)))
     return changes
 
 
 def merge_products(warehouse: Warehouse, feed: DataFrame, run_id: str) -> DataFrame:
     """Let each product's last sound message replace or add it, and return the changes.
 
-    If the daily demand table has been built, the days on which a renamed id sold are refreshed.
+    If the daily demand table has been built, a renamed id takes its sales along to its new name.
     """
     with warehouse.run(run_id, "merge_products", PRODUCTS, DAILY_DEMAND) as run:
-        changes = _merge_feed(warehouse, run, feed, PRODUCTS)
+        sound, table = _sound(warehouse, run, feed, PRODUCTS), warehouse.table(PRODUCTS)
+        changes = merge_rows(run, table, lambda: latest_versions(sound, PRODUCTS))
         if warehouse.has(DAILY_DEMAND):
-            renamed = changes.where("product_name IS DISTINCT FROM previous.product_name")
-            touched = with_products(warehouse.read(SALES), renamed.selectExpr("product_id"))
-            refresh_days(warehouse, run, touched, warehouse.read_sales)
+            refresh_days(warehouse, run, lambda: _renamed_days(warehouse.read(SALES), changes))
     return changes
 
 
+def _renamed_days(sales: DataFrame, changes: DataFrame) -> DataFrame:
+    """Return the days on which renamed ids sold, under both their old and their new name."""
+    renamed = changes.where("product_name IS DISTINCT FROM previous.product_name")
+    sold = stored_rows_for(sales.select("product_id", "sale_date"), renamed, "product_id")
+    names = "explode(array(product_name, previous.product_name)) AS product_name"
+    return sold.distinct().join(renamed, "product_id").selectExpr("sale_date", names)
+
+
 def merge_categories(warehouse: Warehouse, lines: DataFrame, run_id: str) -> DataFrame:
     """Merge the lines of a new category file into the tree by code, and report every code.
 
@@ -89,26 +107,3 @@ def merge_categories(warehouse: Warehouse, lines: DataFrame, run_id: str) -> Dat
         report = run.decide("report", lambda: compare_editions(table.read(), edition))
         merge_rows(run, table, lambda: changed_nodes(report, table.highest_id()))
     return report.drop("category_id")
-
-
-def build_daily_demand(warehouse: Warehouse) -> None:
-    """Compute the daily demand table from all stored sales."""
-    warehouse.table(DAILY_DEMAND).rebuild(daily_demand(named_sales(warehouse)))
-
-
-def refresh_days(
-    warehouse: Warehouse, run: Run, touched: DataFrame, sales_of: Callable[..., DataFrame]
-) -> None:
-    """Recompute the partitions of daily demand that hold the ``sale_date`` of a touched row.
-
-    ``sales_of`` returns the current sales of some ranges of dates. Summing these afresh, unlike
-    subtracting old versions, leaves no trace of a wild price that was corrected.
-    """
-    table = warehouse.table(DAILY_DEMAND)
-    partitions = table.partitions_of(touched.where("sale_date IS NOT NULL"))
-
-    def recomputed() -> DataFrame:
-        sales = sales_of(*table.dates_in(partitions))
-        return daily_demand(with_names(sales, warehouse.read(PRODUCTS)))
-
-    run.rewrite(DAILY_DEMAND.name, table, partitions, recomputed)

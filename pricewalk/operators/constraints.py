@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pricewalk.functions.numeric import is_finite
 from pricewalk.functions.sql import array, first_label, literal, struct
 from pricewalk.operators.frames import aggregate
-from pricewalk.operators.joins import lookup
+from pricewalk.operators.joins import lookup, stored_rows_for
 from pricewalk.sources.schemas import TableSpec
 from pricewalk.sources.snapshot import TableSource
 
@@ -34,16 +34,21 @@ def with_reason(
 
     The reasons are ``null_key`` for a null in the column ``required``, then ``<column>_too_long``,
     then ``unknown_<table>`` for a value that the table in ``linked`` lacks. Other nulls pass.
-    ``origin`` is as in :func:`pricewalk.operators.joins.lookup`.
+
+    If the rows come from a delivery, pass it as ``origin``. Linked tables are then first cut down
+    to the keys that it names, so that a small delivery never has a large table shuffled.
     """
     rules = {"null_key": f"{required} IS NULL"} if required else {}
     rules |= length_rules(spec)
-    checked, origin = rows, rows if origin is None else origin
+    checked, probed = rows, rows if origin is None else origin
     for column, target in spec.links.items():
         values = linked.read(target).selectExpr(column)
-        values = values if target.key == (column,) else values.distinct()
+        if target.key != (column,):
+            values = values.distinct()
+        elif origin is not None:
+            values = stored_rows_for(values, origin, column)
         known = values.selectExpr(column, f"true AS has_{target.name}")
-        checked = lookup(checked, known, column, ", ".join(spec.key), "left", origin)
+        checked = lookup(checked, known, column, ", ".join(spec.key), "left", probed)
         rules[f"unknown_{target.name}"] = f"{column} IS NOT NULL AND has_{target.name} IS NULL"
     return checked.selectExpr(*rows.columns, f"{first_label(rules)} AS reason")
 

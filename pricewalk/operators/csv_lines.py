@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricewalk.functions.csv_fields import field_text, split_fields, typed
-from pricewalk.functions.sql import first_label, literal, struct
+from pricewalk.functions.sql import array, first_label, literal, one_of, struct
 from pricewalk.operators.constraints import ACCEPTED, length_rules
 from pricewalk.operators.frames import aggregate, first_per_key, unpack
 from pricewalk.operators.joins import lookup
@@ -15,6 +16,17 @@ from pricewalk.sources.schemas import CATEGORIES, NAMED_SALE_TYPES, NO_LINK
 
 INFERRED_TYPES = ("int", "bigint", "double", "date")
 
+SALES_HEADER = tuple("date" if name == "sale_date" else name for name in NAMED_SALE_TYPES)
+
+# The inferred types whose values a declared type can take.
+_FITTING_TYPES = {
+    "int": ("int",),
+    "bigint": ("int", "bigint"),
+    "float": ("int", "bigint", "double"),
+    "date": ("date",),
+    "string": (*INFERRED_TYPES, "string"),
+}
+
 _LINE_KEY = ["file_name", "line_no"]
 
 
@@ -27,7 +39,7 @@ def parse_lines(
 ) -> DataFrame:
     """Add a column per declared field, and the ``reason`` that a line is bad, or null.
 
-    Line 1 of each file is its header and is skipped, as are empty lines. No line raises an error.
+    No line raises an error, and none is dropped; :func:`data_lines` skips those without data.
     """
     texts = {name: field_text(f"get(fields, {place})") for place, name in enumerate(types)}
     if null_text is not None:
@@ -37,8 +49,7 @@ def parse_lines(
         "wrong_field_count": f"size(fields) != {len(types)}",
         **{f"bad_{name}": f"texts.{name} IS NOT NULL AND {name} IS NULL" for name in types},
     }
-    body = _with_fields(lines.where("line_no > 1 AND line_text != ''"))
-    split = unpack(body, struct(texts=struct(**texts)))
+    split = unpack(_with_fields(lines), struct(texts=struct(**texts)))
     values = struct(**{name: typed(f"texts.{name}", kind) for name, kind in types.items()})
     return unpack(split, values).selectExpr(
         *lines.columns, *types, f"{first_label(faults)} AS reason"
@@ -46,15 +57,21 @@ def parse_lines(
 
 
 def parse_sales(lines: DataFrame) -> DataFrame:
-    """Parse files of sales that already carry their product's name."""
-    return parse_lines(lines, NAMED_SALE_TYPES)
+    """Parse lines of sales that carry their product's name. Only bad lines keep their text."""
+    parsed = parse_lines(lines, NAMED_SALE_TYPES)
+    return parsed.withColumn("line_text", F.expr(f"IF({ACCEPTED}, NULL, line_text)"))
+
+
+def data_lines(lines: DataFrame) -> DataFrame:
+    """Skip line 1 of each file, which is its header, and empty lines."""
+    return lines.where("line_no > 1 AND line_text IS DISTINCT FROM ''")
 
 
 def parse_categories(lines: DataFrame) -> DataFrame:
     """Parse category files under the table's rules; an id goes to the first sound line with it."""
     rules = first_label({"null_key": "category_id IS NULL", **length_rules(CATEGORIES)})
     columns = [*lines.columns, *CATEGORIES.columns]
-    checked = parse_lines(lines, CATEGORIES.types, NO_LINK).selectExpr(
+    checked = parse_lines(data_lines(lines), CATEGORIES.types, NO_LINK).selectExpr(
         *columns, f"coalesce(reason, {rules}) AS reason"
     )
     claims = checked.where(ACCEPTED).selectExpr("category_id", *_LINE_KEY)
@@ -95,3 +112,25 @@ def infer_types(lines: DataFrame) -> DataFrame:
         "coalesce(kind, 'string') AS inferred_type",
         "coalesce(n, 0) AS n_values",
     )
+
+
+def judge_sales_files(lines: DataFrame) -> DataFrame:
+    """Return each file's ``status`` and, if its header is right, its ``inferred_types``.
+
+    The status is ``wrong_header`` unless line 1 is exactly :data:`SALES_HEADER`, else ``drifted``
+    if the values of some column need a wider type than a sale has there, else ``loaded``.
+    """
+    column = "struct(column_no, column_name, inferred_type, n_values)"
+    files = aggregate(infer_types(lines), ["file_name"], f"sort_array(collect_list({column})) AS c")
+    fits = " AND ".join(
+        f"(c[{n}].n_values = 0 OR {one_of(f'c[{n}].inferred_type', _FITTING_TYPES[kind])})"
+        for n, kind in enumerate(NAMED_SALE_TYPES.values())
+    )
+    has_header = f"c.column_name <=> {array(map(literal, SALES_HEADER))}"
+    status = first_label({"wrong_header": f"NOT {has_header}", "loaded": fits}, "drifted")
+    every_file = lines.where("line_no = 1").select("file_name")
+    return every_file.join(files, "file_name", "left").selectExpr(
+        "file_name",
+        f"{status} AS status",
+        f"IF({has_header}, array_join(c.inferred_type, ','), NULL) AS inferred_types",
+    )

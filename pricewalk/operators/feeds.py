@@ -46,17 +46,33 @@ def sales_with_late_ones(feed: DataFrame, stored: TableSource, dates: DateRange)
     return on_time.unionByName(late.selectExpr(*SALES.columns, "true AS is_late"))
 
 
-def judge_sales(feed: DataFrame, stored: TableSource) -> DataFrame:
-    """Return each message once, with the ``reason`` that it is not among :func:`new_sales`."""
-    checked = check_feed(feed, SALES, stored)
+def judge_sales(checked: DataFrame, stored: TableSource) -> DataFrame:
+    """Give the stored rows of :func:`check_feed` the ``reason`` that they are no new sales."""
     arrivals = checked.where(ACCEPTED).selectExpr("ph_id", *ARRIVAL)
-    winners = _first_unstored(arrivals, feed, stored).selectExpr("ph_id", "feed_id AS winner")
+    winners = _first_unstored(arrivals, checked, stored).selectExpr("ph_id", "feed_id AS winner")
     outrun = first_label({"already_stored": "winner IS NULL", "repeated_key": "winner != feed_id"})
-    return lookup(checked, winners, "ph_id", "feed_id", "left", origin=feed).selectExpr(
+    return lookup(checked, winners, "ph_id", "feed_id", "left").selectExpr(
         *SALES_FEED.columns, f"coalesce(reason, {outrun}) AS reason"
     )
 
 
+def as_messages(sales: DataFrame) -> DataFrame:
+    """Wrap bare sales as feed messages; equal rows become replays of one message."""
+    return sales.selectExpr(
+        f"xxhash64(to_json(struct({', '.join(SALES.columns)}))) AS feed_id",
+        "CAST(NULL AS timestamp_ntz) AS received_at",
+        *SALES.columns,
+    )
+
+
+def unsuperseded(messages: DataFrame, versions: DataFrame, key: str) -> DataFrame:
+    """Return each key's last message, unless ``versions`` records one that arrived later still."""
+    arrival = f"struct({', '.join(ARRIVAL)})"
+    merged = stored_rows_for(versions, messages, key).selectExpr(key, f"{arrival} AS merged")
+    latest = last_per_key(messages, [key], ARRIVAL).join(merged, key, "left")
+    return latest.where(f"merged IS NULL OR merged <= {arrival}").drop("merged")
+
+
 def latest_versions(messages: DataFrame, target: TableSpec) -> DataFrame:
     """Return, as rows of ``target``, the last message to arrive for each key."""
     return last_per_key(messages, target.key, ARRIVAL).selectExpr(*target.columns)

@@ -11,15 +11,13 @@ from pricewalk.operators.numbering import number_rows
 from pricewalk.operators.ranking import MOST_SOLD_FIRST
 from pricewalk.operators.sales import product_names, with_names
 from pricewalk.sources.schemas import PREDICTIONS
-from pricewalk.sources.scratch import checkpointed
 
 _COMPLETE = f"product_name IS NOT NULL AND run_date IS NOT NULL AND {is_finite('price')}"
 
 
 def as_predictions(prices: DataFrame, highest_id: int) -> DataFrame:
-    """Give a run's prices a ``pph_id``, counting on from ``highest_id``, most sold first."""
-    # A range sort reads its input twice, which would fit and walk every product twice.
-    return number_rows(checkpointed(prices), MOST_SOLD_FIRST, "pph_id", highest_id)
+    """Give stored prices a ``pph_id`` after ``highest_id``: run by run, the most sold first."""
+    return number_rows(prices, ["run_date", *MOST_SOLD_FIRST], "pph_id", highest_id)
 
 
 def newest_prices(predictions: DataFrame) -> DataFrame:

@@ -45,13 +45,22 @@ def price_paths(
     fits: DataFrame, config: PricingConfig, policy: Policy, keys: Sequence[str] = BY_PRODUCT
 ) -> DataFrame:
     """Walk each series and return one row per usable day, with the price in force on it."""
-    steps = fits.selectExpr(*keys, f"inline(arrays_zip(days, {all_states(policy, config)}))")
+    steps = path_steps(fits, all_states(policy, config), keys)
+    return steps.drop("observed_price", "slope", "intercept")
+
+
+def path_steps(walked: DataFrame, states: str, keys: Sequence[str] = BY_PRODUCT) -> DataFrame:
+    """Return one row for each of ``days``: what was observed, and the curve and price in force."""
+    steps = walked.selectExpr(*keys, f"inline(arrays_zip(days, {states}))")
     return steps.toDF(*keys, "day", "state").selectExpr(
         *keys,
         "day.sale_date",
         "state.t",
+        "day.price AS observed_price",
         "day.demand",
         "state.held.h",
+        "state.held.slope",
+        "state.held.intercept",
         "state.held.p_opt AS price",
         "state.n = 0 AS triggered",
         "state.next.p_opt AS next_price",

@@ -35,9 +35,10 @@ def named_sales(source: TableSource, *dates: DateRange) -> DataFrame:
     return with_names(sales, source.read(PRODUCTS))
 
 
-def of_products(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Keep the rows of the given product names, which are matched literally."""
-    return rows.where(one_of("product_name", names))
+def sales_of_products(source: TableSource, names: Iterable[str], dates: DateRange) -> DataFrame:
+    """Return the sales of some dates under any id of the given names, which match literally."""
+    products = source.read(PRODUCTS).where(one_of("product_name", names))
+    return with_names(source.read_sales(dates), products)
 
 
 def products_named_in(products: DataFrame, rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewalk.jobs import loading, merging
+from pricewalk.jobs.demand import build_daily_demand
 from pricewalk.operators.constraints import ACCEPTED
 from pricewalk.operators.feeds import assign_missing_ids, with_outcomes
 from pricewalk.plans.defaults import DAILY_DEMAND_BY_WEEK
@@ -53,7 +54,7 @@ def product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_demand_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily demand table after late, new and corrected sales have been applied."""
     sandbox = Sandbox(Snapshot(spark, data_dir), SALES)
-    merging.build_daily_demand(sandbox)
+    build_daily_demand(sandbox)
     merging.merge_sales(sandbox, sandbox.read(SALES_FEED), "refresh")
     return sandbox.read(DAILY_DEMAND)
 
@@ -61,7 +62,7 @@ def daily_demand_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def renamed_demand_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily demand table after the product feed has moved ids to other names."""
     sandbox = Sandbox(Snapshot(spark, data_dir), PRODUCTS, layouts=[DAILY_DEMAND_BY_WEEK])
-    merging.build_daily_demand(sandbox)
+    build_daily_demand(sandbox)
     merging.merge_products(sandbox, sandbox.read(PRODUCT_FEED), "refresh")
     return sandbox.read(DAILY_DEMAND)
 

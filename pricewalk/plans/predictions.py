@@ -4,10 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewalk.functions.sql import literal
 from pricewalk.jobs import pricing, upkeep, weekly
+from pricewalk.jobs.demand import build_daily_demand
+from pricewalk.operators.frames import aggregate
 from pricewalk.operators.predictions import price_changes, sales_under_predictions
-from pricewalk.plans.defaults import FLAT_PREDICTIONS, RUN_DATE, WEEKLY_JOB
+from pricewalk.plans.defaults import DAILY_DEMAND_BY_WEEK, FLAT_PREDICTIONS, RUN_DATE, WEEKLY_JOB
 from pricewalk.sources.exports import PriceExport
-from pricewalk.sources.schemas import LEDGER, PREDICTIONS, PRODUCTS, SALES, SALES_FEED
+from pricewalk.sources.schemas import (
+    DAILY_DEMAND,
+    LEDGER,
+    PREDICTIONS,
+    PRODUCT_FEED,
+    PRODUCTS,
+    SALES,
+    SALES_FEED,
+)
 from pricewalk.sources.scratch import scratch_folder, written
 from pricewalk.sources.snapshot import Snapshot
 from pricewalk.sources.warehouse import Sandbox
@@ -24,6 +34,22 @@ def weekly_pricing_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly.run_week(sandbox, RUN_DATE, snapshot.path(SALES_FEED), export_folder).read_json()
 
 
+def warehouse_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The client's price list after a full refresh, beside each name's stored daily totals."""
+    snapshot = Snapshot(spark, data_dir)
+    copies = (PRODUCTS, SALES, FLAT_PREDICTIONS, LEDGER)
+    sandbox = Sandbox(snapshot, *copies, layouts=[DAILY_DEMAND_BY_WEEK])
+    build_daily_demand(sandbox)
+    feeds = map(snapshot.path, (PRODUCT_FEED, SALES_FEED))
+    export = weekly.refresh_warehouse(sandbox, RUN_DATE, *feeds, scratch_folder(spark, "export"))
+
+    earlier = snapshot.read(PREDICTIONS).selectExpr("pph_id", "false AS is_new")
+    sums = ("sum(n_sales) AS n_sales", "sum(revenue) AS revenue")
+    totals = aggregate(sandbox.read(DAILY_DEMAND), ["product_name"], *sums)
+    listed = export.read_json().join(earlier, "pph_id", "left").join(totals, "product_name", "left")
+    return listed.drop("pph_id").fillna({"is_new": True, "n_sales": 0})
+
+
 def missed_runs_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices of the weekly runs that the ledger lacked, after storing and recording them."""
     prices = weekly.catch_up(Sandbox(Snapshot(spark, data_dir), LEDGER), RUN_DATE)

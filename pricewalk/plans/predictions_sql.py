@@ -1,6 +1,8 @@
 """The results of :mod:`pricewalk.plans.predictions`, stated in DuckDB's SQL."""
 
+from pricewalk.plans.loading_sql import PRODUCT_UPSERT, SALES_UPSERT
 from pricewalk.plans.pricing_sql import CATALOG_PRICES, WEEKLY_PRICES, WITH_LOADED_RUN
+from pricewalk.plans.sales_sql import DAILY_DEMAND
 from pricewalk.plans.shared_sql import LEAST_SQUARES_PRICES, NAMED, RUN_DATE
 
 _HISTORY = "SELECT pph_id, run_date, price, product_name FROM price_prediction_history"
@@ -63,6 +65,28 @@ LATEST_PRICES = f"""
 SELECT * FROM ({_STANDING}) QUALIFY run_date = max(run_date) OVER (PARTITION BY product_name)
 """
 
+# Each inner WITH lets a merged table stand in for the stored one of the same name.
+WAREHOUSE_REFRESH_RUN = f"""
+WITH merged_products AS MATERIALIZED ({PRODUCT_UPSERT}),
+merged_sales AS MATERIALIZED (WITH product AS (FROM merged_products) FROM ({SALES_UPSERT}))
+FROM (
+    WITH product AS (SELECT * EXCLUDE (outcome) FROM merged_products),
+    price_history AS (FROM merged_sales),
+    offered AS (
+        SELECT product_name, run_date, price, false AS is_new FROM ({LATEST_PRICES})
+        UNION ALL
+        SELECT product_name, run_date, price::FLOAT, true FROM ({MISSED_RUNS_CATCHUP})
+    ),
+    totals AS (
+        SELECT product_name, sum(n_sales)::BIGINT AS n, sum(revenue) AS revenue
+        FROM ({DAILY_DEMAND}) GROUP BY ALL
+    )
+    SELECT product_name, run_date, price, is_new, coalesce(n, 0) AS n_sales, revenue
+    FROM offered LEFT JOIN totals USING (product_name)
+    QUALIFY row_number() OVER (PARTITION BY product_name ORDER BY run_date DESC, is_new DESC) = 1
+)
+"""
+
 PREDICTION_PREVIEW = f"{_HISTORY} ORDER BY pph_id LIMIT 5"
 
 RECOMMENDATION_CHANGES = f"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewalk.config import DEFAULTS, POISSON_DEFAULTS, Method, PricingConfig
 from pricewalk.jobs.pricing import append_prices, recommend_prices
+from pricewalk.jobs.review import OUTLIER_FACTOR, screen_sales
 from pricewalk.jobs.weekly import WEEKLY_JOBS, backfill
 from pricewalk.operators import pricing, review
 from pricewalk.operators.feeds import sales_with_late_ones
@@ -133,3 +134,10 @@ def revenue_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 def pricing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many products and sales get a usable price, and why the rest don't."""
     return review.coverage(pricing.assess_series(window_days(spark, data_dir), DEFAULTS))
+
+
+def price_error_screening(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, factor: float = OUTLIER_FACTOR
+) -> DataFrame:
+    """Each product's sales with a missing or implausible price, and how they move its price."""
+    return screen_sales(Sandbox(Snapshot(spark, data_dir)), run_date, "screen", factor)

@@ -145,3 +145,22 @@ SELECT
 FROM stats LEFT JOIN (SELECT product_name, price, is_valid FROM final) USING (product_name)
 GROUP BY outcome
 """
+
+PRICE_ERROR_SCREENING = f"""
+WITH RECURSIVE {NAMED},
+screened AS (
+    SELECT *, CASE WHEN isfinite(price) AND price > 0 THEN price::DOUBLE END AS charged,
+        median(charged) OVER (PARTITION BY product_name) AS median_price,
+        charged > 5 * median_price OR 5 * charged < median_price AS is_outlying
+    FROM named WHERE {IN_WINDOW}
+),
+scoped AS (SELECT *, unnest(if(NOT is_outlying, [0, 1], [0])) AS scope FROM screened),
+{LEAST_SQUARES_PRICES}
+SELECT * FROM (
+    SELECT product_name, count(*) AS n_sales, count(*) - count(charged) AS n_unpriced,
+        count(*) FILTER (is_outlying) AS n_outlying, max(median_price) AS median_price
+    FROM screened GROUP BY product_name
+)
+LEFT JOIN (SELECT product_name, price AS old_price FROM final WHERE scope = 0) USING (product_name)
+LEFT JOIN (SELECT product_name, price AS new_price FROM final WHERE scope = 1) USING (product_name)
+"""

@@ -2,31 +2,43 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewalk.config import DEFAULTS, POISSON_DEFAULTS
+from pricewalk.config import DEFAULTS, POISSON_DEFAULTS, Method, PricingConfig
 from pricewalk.functions.walk import on_demand_move, on_schedule
+from pricewalk.jobs.review import write_chart_data
 from pricewalk.operators import repricing, sweeps
 from pricewalk.operators.demand import profile_series, series_days
 from pricewalk.operators.sales import named_sales
 from pricewalk.plans.defaults import RUN_DATE, WINDOW, window_days, window_fits
+from pricewalk.sources.scratch import scratch_folder
 from pricewalk.sources.snapshot import Snapshot
 
 
-def hypothesis_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def hypothesis_grid(
+    spark: SparkSession, data_dir: str, method: Method = Method.LEAST_SQUARES
+) -> DataFrame:
     """The twenty candidate curves around each fitted line, with their revenue-optimal prices."""
-    return repricing.curve_grid(window_fits(spark, data_dir), DEFAULTS)
+    config = PricingConfig(method)
+    return repricing.curve_grid(window_fits(spark, data_dir, config), config)
 
 
-def demand_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_curves(
+    spark: SparkSession, data_dir: str, method: Method = Method.LEAST_SQUARES
+) -> DataFrame:
     """Every candidate curve at a hundred prices, as data for charts."""
-    return repricing.curve_charts(window_fits(spark, data_dir), DEFAULTS)
+    config = PricingConfig(method)
+    return repricing.curve_charts(window_fits(spark, data_dir, config), config)
 
 
-def best_hypothesis(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_hypothesis(
+    spark: SparkSession, data_dir: str, method: Method = Method.LEAST_SQUARES
+) -> DataFrame:
     """For each product and day, the curve that best explains the demand at that day's price."""
-    return repricing.best_curve_per_day(window_fits(spark, data_dir), DEFAULTS)
+    config = PricingConfig(method)
+    return repricing.best_curve_per_day(window_fits(spark, data_dir, config), config)
 
 
 def price_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +47,12 @@ def price_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return repricing.price_paths(window_fits(spark, data_dir), DEFAULTS, policy)
 
 
+def price_path_glm(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Each day's sales, curve and price in the Poisson run, as written with its chart data."""
+    folder = scratch_folder(spark, "charts")
+    return write_chart_data(Snapshot(spark, data_dir), run_date, folder, POISSON_DEFAULTS)
+
+
 def change_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phases of growing length into which each product's horizon is split."""
     return repricing.change_schedules(profile_series(window_days(spark, data_dir)), DEFAULTS)

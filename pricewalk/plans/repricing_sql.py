@@ -7,6 +7,7 @@ from pricewalk.plans.shared_sql import (
     LEAST_SQUARES_LINES,
     LEAST_SQUARES_PRICES,
     NAMED,
+    POISSON_PRICES,
     WITH_RUN,
     poisson,
     training_points,
@@ -42,6 +43,13 @@ SELECT * FROM tied QUALIFY h = min(h) OVER (PARTITION BY product_name, sale_date
 
 PRICE_PATH = f"{WITH_RUN}, {LEAST_SQUARES_PRICES} SELECT {PATH_COLUMNS} FROM path"
 
+PRICE_PATH_GLM = f"""
+{WITH_RUN}, {POISSON_PRICES}
+SELECT product_name, sale_date, t, daily.price AS observed_price, demand, h, slope, intercept,
+    path.price, triggered, next_price
+FROM path JOIN daily USING (product_name, sale_date) JOIN grid USING (product_name, h)
+"""
+
 # Reads series.
 _PHASES = """phases AS (
     SELECT product_name, unnest([0, 1, 2, 3]) AS phase,

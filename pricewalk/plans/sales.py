@@ -1,14 +1,20 @@
 """Sales, their daily series and their rankings."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewalk.config import DEFAULTS, DateRange
 from pricewalk.operators import demand, ranking, sketches
-from pricewalk.operators.sales import with_measures, with_products
-from pricewalk.plans.defaults import WEEKLY_JOB, WINDOW, all_sales, window_days
+from pricewalk.operators.sales import sales_of_products, with_measures, with_products
+from pricewalk.plans.defaults import RUN_DATE, WEEKLY_JOB, WINDOW, all_sales, window_days
 from pricewalk.sources.schemas import NAMED_SALE_TYPES, PRODUCTS, SALES
 from pricewalk.sources.snapshot import Snapshot
 
+# Names to look up by default: an item code, and typed ones with quotes and a backslash.
+WATCHED_PRODUCTS = ("9400017", 'сыр "Лум" 27563295', "d'orva 25044560", r"mix\b 24240489")
+
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole sales table under its declared schema."""
@@ -39,6 +45,17 @@ def sales_preview(spark: SparkSession, data_dir: str, n_rows: int = 20) -> DataF
     return sales_with_product(spark, data_dir).drop("category_id").orderBy("ph_id").limit(n_rows)
 
 
+def product_sales(
+    spark: SparkSession,
+    data_dir: str,
+    names: Iterable[str] = WATCHED_PRODUCTS,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """The individual sales of some named products in the five weeks that a run reads."""
+    sales = sales_of_products(Snapshot(spark, data_dir), names, DEFAULTS.window(run_date))
+    return sales.selectExpr(*NAMED_SALE_TYPES)
+
+
 def line_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount and the revenue of every sale."""
     measured = with_measures(Snapshot(spark, data_dir).read(SALES))

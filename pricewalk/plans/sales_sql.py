@@ -26,6 +26,11 @@ SALES_PREVIEW = f"""
 SELECT * EXCLUDE (category_id) FROM ({SALES_WITH_PRODUCT}) ORDER BY ph_id LIMIT 20
 """
 
+PRODUCT_SALES = rf"""
+SELECT * EXCLUDE (category_id) FROM ({SALES_WITH_PRODUCT})
+WHERE product_name IN ('9400017', 'сыр "Лум" 27563295', 'd''orva 25044560', 'mix\b 24240489')
+"""
+
 LINE_MEASURES = f"""
 SELECT ph_id, sale_date, product_id, {AMOUNT} AS sales_amount, {REVENUE} AS revenue
 FROM price_history

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
-
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from pricewalk.operators.frames import aggregate
-from pricewalk.sources.scratch import cached, written
+from pricewalk.sources.scratch import written
 
 
 def scan_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -21,24 +18,24 @@ def scan_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     )
 
 
-@contextmanager
-def numbered_lines(scanned: DataFrame) -> Iterator[DataFrame]:
-    """Provide the rows of :func:`scan_files` as ``file_name``, ``line_no`` and ``line_text``.
+def numbered_lines(scanned: DataFrame) -> DataFrame:
+    """Give the rows of :func:`scan_files` a ``line_no`` in place of their ``block``.
+
+    The rows may have been parsed meanwhile, but none may have been dropped or moved. They are
+    stored once, as they are then, so the files are read only once and no text stays in memory.
 
     A large file is read in blocks by many tasks. Lines are counted within their block, and only
-    the sizes of the blocks are added up per file. The scan is cached until the ``with`` block
-    ends, which fixes the blocks and lets several writes share one read of the files.
+    the sizes of the blocks are added up per file.
     """
-    with cached(scanned.selectExpr("*", "monotonically_increasing_id() AS place")) as lines:
-        keys = ["file_name", "block"]
-        blocks = aggregate(lines, keys, "count(*) AS n_lines", "max(place) AS last_place")
-        last_line_no = "sum(n_lines) OVER (PARTITION BY file_name ORDER BY block)"
-        shifts = written(blocks.selectExpr(*keys, f"{last_line_no} - last_place AS shift"))
-        yield lines.join(shifts, keys).selectExpr(
-            "file_name", "place + shift AS line_no", "line_text"
-        )
-
-
-def read_lines(spark: SparkSession, folder: str) -> AbstractContextManager[DataFrame]:
-    """Provide the :func:`numbered_lines` of all files in a folder."""
+    keys = ["file_name", "block"]
+    lines = written(scanned.selectExpr("*", "monotonically_increasing_id() AS place"))
+    blocks = aggregate(lines, keys, "count(*) AS n_lines", "max(place) AS last_place")
+    last_line_no = "sum(n_lines) OVER (PARTITION BY file_name ORDER BY block)"
+    shifts = written(blocks.selectExpr(*keys, f"{last_line_no} - last_place AS shift"))
+    content = (column for column in scanned.columns if column not in keys)
+    return lines.join(shifts, keys).selectExpr("file_name", "place + shift AS line_no", *content)
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Return ``file_name``, ``line_no`` and ``line_text`` of all files in a folder."""
     return numbered_lines(scan_files(spark.read, folder))

@@ -42,9 +42,23 @@ class Location:
         """Move what is stored here to a place where nothing is stored yet."""
         if target.exists():
             raise FileExistsError(target.path)
+        _rename(*self.resolve(), target.resolve()[1])
+
+    def swap_into(self, target: Location, archive: Location) -> None:
+        """Move each subfolder into ``target``, keeping the one that it displaces in ``archive``.
+
+        Each step is a rename, so after a stop another call with a new archive does what is left.
+        """
         system, path = self.resolve()
-        if not system.rename(path, target.resolve()[1]):
-            raise OSError(f"could not rename {self.path} to {target.path}")
+        target_path, archive_path = target.resolve()[1], archive.resolve()[1]
+        system.mkdirs(archive_path)
+        for entry in system.listStatus(path):
+            if entry.isDirectory():
+                name = f"/{entry.getPath().getName()}"
+                place = target_path.suffix(name)
+                if system.exists(place):
+                    _rename(system, place, archive_path.suffix(name))
+                _rename(system, entry.getPath(), place)
 
     def write_text(self, text: str = "") -> None:
         """Write a short text file, creating the folders above it."""
@@ -63,3 +77,8 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+def _rename(system: JavaObject, source: JavaObject, target: JavaObject) -> None:
+    if not system.rename(source, target):
+        raise OSError(f"could not rename {source} to {target}")

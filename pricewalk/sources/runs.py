@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 
 from pricewalk.functions.sql import Scalar
 from pricewalk.sources.folders import Location
-from pricewalk.sources.snapshot import read_parquet
 from pricewalk.sources.tables import Table
 
 
@@ -40,6 +39,12 @@ class Run:
             action()
             self.mark_done(step)
 
+    def note(self, step: str, compute: Callable[[], str]) -> str:
+        """Store the short text that ``compute`` returns; every attempt gets the first answer."""
+        file = self.folder / f"{step}.txt"
+        self.once(step, lambda: file.write_text(compute()))
+        return file.read_text()
+
     def decide(self, step: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """Store the rows that ``compute`` returns; every attempt gets the first stored answer."""
         path, reader = (self.folder / step).path, self.folder.spark.read
@@ -75,20 +80,17 @@ class Run:
     ) -> None:
         """Replace some partitions exactly once by rows that may be computed from them.
 
-        The new content is complete in the run's folder before the old is touched, so a stop in
-        the middle loses nothing. The attempt that made this copy removes it when done.
+        The new content is written once, into the run's folder, and is complete before the old is
+        touched. It is then renamed into place, and the old content stays in the run's folder.
         """
         if not partitions or self.is_done(step):
             return
-        pointer, staged = self.folder / f"{step}.path", f"{step}.staged"
-        own_copy = None
-        if not self.is_done(staged):
-            own_copy = self.folder / f"{step}-{uuid.uuid4().hex}"
-            compute().selectExpr(*table.spec.columns).write.parquet(own_copy.path)
-            pointer.write_text(own_copy.path)
-            self.mark_done(staged)
-        table.replace(read_parquet(self.folder.spark, pointer.read_text(), table.spec), partitions)
+
+        def stage() -> str:
+            name = f"{step}-staged-{uuid.uuid4().hex}"
+            table.stage(compute(), partitions, self.folder / name)
+            return name
+
+        staged = self.folder / self.note(f"{step}.staged", stage)
+        table.publish(staged, self.folder / f"{step}-replaced-{uuid.uuid4().hex}")
         self.mark_done(step)
-        if own_copy:
-            system, path = own_copy.resolve()
-            system.delete(path, True)

@@ -9,21 +9,29 @@ from pyspark.sql import DataFrame
 
 from pricewalk.functions.weeks import week_start
 
+# Ranges of ids share partitions beyond this number, so that no ids can make too many.
+_MAX_ID_RANGES = 4096
+
 
 @dataclass(frozen=True)
 class Partitioning:
-    """One partition per value of ``source``, or per week if it is a date and ``weekly`` is set."""
+    """One partition per value of ``source``, or per week of dates, or per range of so many ids."""
 
     source: str
     weekly: bool = False
+    ids_per_range: int | None = None
 
     @property
     def column(self) -> str:
         """Name of the stored partition column."""
+        if self.ids_per_range:
+            return f"{self.source}_range"
         return f"{self.source}_week" if self.weekly else self.source
 
     def of(self, value: str) -> str:
         """Return the expression for the partition in which a value of ``source`` lies."""
+        if self.ids_per_range:
+            return f"pmod({value} div {self.ids_per_range}, {_MAX_ID_RANGES})"
         return week_start(value) if self.weekly else value
 
 
@@ -108,6 +116,7 @@ PRODUCTS = TableSpec(
     key=("product_id",),
     max_lengths={"product_name": 20},
     links={"category_id": CATEGORIES},
+    partitioning=Partitioning("product_id", ids_per_range=50_000),
 )
 
 SALES = TableSpec(
@@ -155,6 +164,20 @@ CSV_SALES = TableSpec(
     partitioning=Partitioning("run_id"),
 )
 
+# What each load of a folder made of the files in it.
+CSV_FILES = TableSpec(
+    "csv_files",
+    {
+        "file_name": "string",
+        "status": "string",
+        "inferred_types": "string",
+        "n_loaded": "bigint",
+        "run_id": "string",
+    },
+    key=("run_id", "file_name"),
+    partitioning=Partitioning("run_id"),
+)
+
 DAILY_DEMAND = TableSpec(
     "daily_demand",
     {
@@ -208,8 +231,20 @@ DEMAND_LINES = TableSpec(
     partitioning=Partitioning("run_date"),
 )
 
-# Every sound message that the correction stream has seen.
-CORRECTIONS = replace(SALES_FEED, name="sale_corrections")
+# The message that each merged sale last came from, which no older one may replace.
+SALE_VERSIONS = TableSpec(
+    "sale_versions",
+    {"ph_id": "bigint", "received_at": "timestamp_ntz", "feed_id": "bigint"},
+    key=("ph_id",),
+    partitioning=Partitioning("ph_id", ids_per_range=1_000_000),
+)
+
+# Days that no longer change. The table is only appended to, so it can be read as a stream.
+CLOSED_DAYS = replace(DAILY_DEMAND, name="closed_days", partitioning=None)
+OPEN_DAYS = replace(CLOSED_DAYS, name="open_days")
+
+# Sales that count in neither closed nor open days are kept in the quarantine of this name.
+UNCOUNTED_SALES = TableSpec("closing", NAMED_SALE_TYPES, key=("ph_id",))
 
 WEEKLY_SALES = TableSpec(
     "weekly_sales",
@@ -228,14 +263,39 @@ WINDOW_RANKING = TableSpec(
 # A weekly run reprices most names, so no partitioning would spare a rewrite.
 PRICE_LIST = TableSpec("price_list", PREDICTIONS.types, key=("product_name",))
 
+_CURVE = "struct<h int, slope double, intercept double, p_opt double>"
+_WALK_STATE = f"struct<t int, held {_CURVE}, next {_CURVE}, anchor double, total double, n int>"
+_RUN_KEY = {"run_date": "date", "product_name": "string"}
+
 FROZEN_CURVES = TableSpec(
     "frozen_curves",
+    {**_RUN_KEY, "curves": f"array<{_CURVE}>"},
+    key=tuple(_RUN_KEY),
+    partitioning=Partitioning("run_date"),
+)
+
+# Where each name's live walk stands after the last day that it has seen.
+LIVE_WALKS = TableSpec(
+    "live_walks",
+    {**_RUN_KEY, "last_date": "date", "reached": _WALK_STATE},
+    key=tuple(_RUN_KEY),
+    partitioning=Partitioning("run_date"),
+)
+
+LIVE_PATH = TableSpec(
+    "live_price_path",
     {
-        "product_name": "string",
-        "group_no": "bigint",
-        "curves": "array<struct<h int, slope double, intercept double, p_opt double>>",
+        **_RUN_KEY,
+        "sale_date": "date",
+        "t": "int",
+        "demand": "double",
+        "h": "int",
+        "price": "double",
+        "triggered": "boolean",
+        "next_price": "double",
     },
-    key=("product_name",),
+    key=(*_RUN_KEY, "sale_date"),
+    partitioning=Partitioning("run_date"),
 )
 
 # Each of these comes after the tables that it links to.
@@ -247,14 +307,20 @@ STORED_TABLES = (
     *CORE_TABLES,
     LEDGER,
     CSV_SALES,
-    CORRECTIONS,
+    CSV_FILES,
+    SALE_VERSIONS,
     DAILY_DEMAND,
+    CLOSED_DAYS,
+    OPEN_DAYS,
+    UNCOUNTED_SALES.quarantine,
     WEEKLY_SALES,
     WINDOW_RANKING,
     WINDOW_PRICES,
     POISSON_WINDOW_PRICES,
     DEMAND_LINES,
     FROZEN_CURVES,
+    LIVE_WALKS,
+    LIVE_PATH,
     PRICE_LIST,
     *(spec.quarantine for spec in _CHECKED),
 )

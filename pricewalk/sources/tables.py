@@ -48,15 +48,15 @@ class Table:
             + f" LOCATION {literal(self.location.path)}"
         )
         if not is_new:
-            if layout:
-                self.spark.catalog.recoverPartitions(self.name)
-            self.spark.catalog.refreshTable(self.name)
+            self._rediscover()
 
     def read(self, partitions: Collection[Scalar] | None = None) -> DataFrame:
         """Return all rows, or those of some partitions."""
         rows = self.spark.table(self.name)
-        if self.spec.partitioning and partitions is not None:
-            rows = rows.where(one_of(self.spec.partitioning.column, partitions))
+        if layout := self.spec.partitioning:
+            # Spark looks up the size of a partitioned table only under a filter on its partitions.
+            every = f"{layout.column} IS NULL OR {layout.column} = {layout.column}"
+            rows = rows.where(every if partitions is None else one_of(layout.column, partitions))
         return rows.selectExpr(*self.spec.columns)
 
     def read_dates(self, column: str, *dates: DateRange) -> DataFrame:
@@ -73,7 +73,7 @@ class Table:
         return self.read().selectExpr(f"coalesce(max({key}), 0)").first()[0]
 
     def partitions_of(self, rows: DataFrame) -> list[Scalar]:
-        """Return the partitions in which rows would lie: at most one per calendar date."""
+        """Return the partitions in which rows would lie: at most one per date or id range."""
         if self.spec.partitioning is None:
             return [] if rows.isEmpty() else [None]
         return [row[0] for row in rows.selectExpr(self._partition_value).distinct().collect()]
@@ -134,11 +134,35 @@ class Table:
             for emptied in set(partitions).difference(self.partitions_of(rows)):
                 self._overwrite_partition(emptied, rows.limit(0))
 
+    def stage(self, rows: DataFrame, partitions: Collection[Scalar], folder: Location) -> None:
+        """Write the new content of some partitions to a new folder, ready for :meth:`publish`."""
+        writer = self._arranged(self.spec.conform(rows)).write
+        if layout := self.spec.partitioning:
+            writer.partitionBy(layout.column).parquet(folder.path)
+            names = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+            for value in partitions:
+                text = None if value is None else str(value)
+                (folder / names.getPartitionPathString(layout.column, text)).make_folder()
+        else:
+            writer.parquet((folder / self.spec.name).path)
+
+    def publish(self, staged: Location, archive: Location) -> None:
+        """Put staged partitions in place by renaming; ``archive`` keeps those they replace."""
+        parent = Location(self.spark, self.location.path.rpartition("/")[0])
+        staged.swap_into(self.location if self.spec.partitioning else parent, archive)
+        self._rediscover()
+
     def replace_partition(self, column: str, value: Scalar, rows: DataFrame) -> None:
         """Make ``rows``, which need not have ``column``, the only rows with that value in it."""
         self.require_partition_per(column)
         self._overwrite_partition(value, rows)
 
+    def _rediscover(self) -> None:
+        """Make the catalog see what the table's folder holds now."""
+        if self.spec.partitioning:
+            self.spark.catalog.recoverPartitions(self.name)
+        self.spark.catalog.refreshTable(self.name)
+
     def _overwrite_partition(self, value: Scalar, rows: DataFrame) -> None:
         *columns, partition = self._stored_types
         only = f"PARTITION ({partition} = {literal(value)})"
@@ -154,7 +178,7 @@ class Table:
         """Column types in the catalog's order, which puts the partition column last."""
         types = dict(self.spec.types)
         if layout := self.spec.partitioning:
-            types[layout.column] = types.pop(layout.column, "date")
+            types[layout.column] = types.pop(layout.column, types[layout.source])
         return types
 
     def _target(self) -> str:

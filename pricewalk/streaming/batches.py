@@ -11,7 +11,6 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from pricewalk.sources.folders import Location
 from pricewalk.sources.schemas import TableSpec
-from pricewalk.sources.snapshot import read_parquet
 from pricewalk.sources.warehouse import Warehouse
 
 
@@ -51,19 +50,6 @@ def _checkpoint(warehouse: Warehouse, name: str) -> Location:
     return warehouse.root / "_streams" / name
 
 
-def append_to(
-    stream: DataFrame, warehouse: Warehouse, inbox: Inbox, spec: TableSpec
-) -> StreamingQuery:
-    """Start appending a stream to a folder of the warehouse through Spark's exactly-once sink."""
-    writer = inbox.writer(spec.conform(stream), warehouse, spec.name)
-    return writer.format("parquet").start((warehouse.root / spec.name).path)
-
-
-def read_appended(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
-    """Return the rows of the batches that :func:`append_to` has committed."""
-    return read_parquet(warehouse.spark, (warehouse.root / spec.name).path, spec)
-
-
 def for_each_batch(
     stream: DataFrame,
     warehouse: Warehouse,

@@ -1,32 +1,122 @@
-"""Turning a stream of sales into the closed days that live repricing walks."""
+"""Turning a stream of sales into the closed days that live repricing walks.
 
-from dataclasses import replace
+A walk cannot take a step back, so it needs days that no longer change. A watermark would close them
+by the latest date seen, which one till with a wrong clock can move at will, and would drop later
+sales unseen. Here days close by the date that the bulk of the sales has reached, and every sale
+ends up in a closed day, in an open day or in a quarantine.
+"""
 
+from __future__ import annotations
+
+from collections.abc import Mapping
+from datetime import date
+from functools import partial
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pricewalk.operators.demand import BY_PRODUCT, daily_demand
-from pricewalk.operators.joins import lookup
+from pricewalk.config import DateRange
+from pricewalk.functions.sql import first_label, literal
+from pricewalk.functions.weeks import within
+from pricewalk.operators.constraints import ACCEPTED, REJECTED
+from pricewalk.operators.demand import combine_days, daily_demand
+from pricewalk.operators.frames import aggregate
+from pricewalk.operators.joins import lookup, stored_rows_for
 from pricewalk.operators.sales import product_names
-from pricewalk.sources.schemas import DAILY_DEMAND, PRODUCTS, SALES
+from pricewalk.sources.schemas import CLOSED_DAYS, OPEN_DAYS, PRODUCTS, SALES, UNCOUNTED_SALES
 from pricewalk.sources.warehouse import Warehouse
-from pricewalk.streaming.batches import Inbox, append_to
+from pricewalk.streaming.batches import Inbox, for_each_batch
+
+# A date with less than this share of a usual day's sales has only stragglers so far.
+_MIN_SHARE_OF_USUAL_DAY = 0.2
+
+
+def date_reached(n_sales: Mapping[date, int], max_gap_days: int) -> date:
+    """Return the date that trading has reached, judging by the sales per date of the open days.
+
+    Gaps of more than ``max_gap_days`` cut the dates into stretches. The present lies in the stretch
+    with most sales, the earliest on a tie, on its last date that has more than stragglers.
+    """
+    stretches: list[list[date]] = []
+    for day in sorted(n_sales):
+        if not stretches or (day - stretches[-1][-1]).days > max_gap_days:
+            stretches.append([])
+        stretches[-1].append(day)
+    present = max(stretches, key=lambda days: sum(map(n_sales.get, days)))
+    counts = sorted(map(n_sales.get, present))
+    # Three quarters of the sales fall on days that are at least as busy as this.
+    usual = next(n for n, below in zip(counts, accumulate(counts)) if 4 * below >= sum(counts))
+    return max(day for day in present if n_sales[day] >= _MIN_SHARE_OF_USUAL_DAY * usual)
+
 
-CLOSED_DAYS = replace(DAILY_DEMAND, name="closed_days", partitioning=None)
+def _named(sales: DataFrame, products: DataFrame) -> DataFrame:
+    names = stored_rows_for(product_names(products), sales, "product_id")
+    return lookup(sales, names, "product_id", "ph_id", "left")
 
-# A watermark starts in 1970 and takes all before for late, so this clock counts from the year 0.
-_EVENT_TIME = "timestamp_seconds(datediff(sale_date, DATE '0000-01-01') * 86400L) AS clock"
+
+def _close_batch(
+    wait_days: int, max_gap_days: int, warehouse: Warehouse, batch: DataFrame, run_id: str
+) -> None:
+    with warehouse.run(run_id, "close_batch", OPEN_DAYS, CLOSED_DAYS) as run:
+        open_days, closed_days = warehouse.table(OPEN_DAYS), warehouse.table(CLOSED_DAYS)
+        mark = closed_days.location / "_LAST_DATE"
+        last_closed = run.note("last_closed", lambda: mark.read_text() if mark.exists() else "")
+        is_late = f"sale_date <= date({literal(last_closed)})" if last_closed else "false"
+        sales = run.decide("sales", lambda: _named(batch, warehouse.read(PRODUCTS)))
+
+        def present() -> str:
+            arrived = sales.selectExpr("sale_date", "1L AS n_sales").where(f"NOT ({is_late})")
+            pending = arrived.unionByName(open_days.read().select("sale_date", "n_sales"))
+            dated = pending.where(within("sale_date", DateRange()))
+            n_sales = dict(aggregate(dated, ["sale_date"], "sum(n_sales)").collect())
+            return str(date_reached(n_sales, max_gap_days) if n_sales else date.min)
+
+        age = f"datediff(date({literal(run.note('present', present))}), sale_date)"
+        reason = first_label(
+            {
+                "undated": "sale_date IS NULL",
+                "unnamed": "product_name IS NULL",
+                "late": is_late,
+                "wrong_clock": f"{age} < -{max_gap_days}",
+            }
+        )
+        judged = sales.selectExpr("*", f"{reason} AS reason")
+        warehouse.quarantine(run, UNCOUNTED_SALES, judged.where(REJECTED))
+
+        counted = daily_demand(judged.where(ACCEPTED))
+        days = run.decide("days", lambda: combine_days(open_days.read().unionByName(counted)))
+        closing = days.where(f"{age} >= {wait_days}")
+        if latest := closing.selectExpr("string(max(sale_date))").first()[0]:
+            # With all new days of a name in one file, no reader sees a later day before an earlier.
+            run.append("close", closed_days, closing.repartition("product_name"))
+            run.once("mark", lambda: mark.write_text(latest))
+        run.rewrite("keep_open", open_days, [None], lambda: days.where(f"{age} < {wait_days}"))
+
+
+def close_days(
+    warehouse: Warehouse, inbox: Inbox, wait_days: int = 3, max_gap_days: int = 31
+) -> StreamingQuery:
+    """Append each day's demand to ``closed_days`` once trading is ``wait_days`` further.
+
+    Until then the day is kept in ``open_days``. A sale is quarantined, whole, as ``late`` if its
+    day has closed, as ``wrong_clock`` if it is more than ``max_gap_days`` ahead of trading, or as
+    ``undated`` or ``unnamed``. The time at which the job runs plays no part.
+    """
+    job = partial(_close_batch, wait_days, max_gap_days)
+    return for_each_batch(inbox.rows(warehouse.spark, SALES), warehouse, inbox, "closed_days", job)
 
 
-def close_days(warehouse: Warehouse, inbox: Inbox, wait_days: int = 3) -> StreamingQuery:
-    """Append each day's demand once, as soon as a sale ``wait_days`` later has arrived.
+def account_of_days(warehouse: Warehouse) -> DataFrame:
+    """Return the daily sums of all named and dated sales that the stream has seen.
 
-    A walk cannot take a step back, so it needs days that no longer change. A sale that arrives
-    after its day has closed is left out here; the daily demand table still counts it. Sales dated
-    in the future are left out too, as one wrong clock would otherwise close every open day.
+    ``is_closed`` marks what live repricing gets. Sales that were set aside are summed apart, under
+    their ``reason``. Together the rows add up to the daily demand of the same sales.
     """
-    sales = inbox.rows(warehouse.spark, SALES).where("sale_date <= date_add(current_date(), 1)")
-    # A stream cannot be probed for hot ids, but they are those of the stored sales.
-    names = product_names(warehouse.read(PRODUCTS))
-    named = lookup(sales, names, "product_id", "ph_id", origin=warehouse.read(SALES))
-    timed = named.selectExpr("*", _EVENT_TIME).withWatermark("clock", f"{wait_days} days")
-    return append_to(daily_demand(timed, [*BY_PRODUCT, "clock"]), warehouse, inbox, CLOSED_DAYS)
+    closed, still_open = (warehouse.table(spec).read() for spec in (CLOSED_DAYS, OPEN_DAYS))
+    uncounted = warehouse.table(UNCOUNTED_SALES.quarantine).read()
+    set_aside = daily_demand(uncounted, ["product_name", "reason"])
+    rest = still_open.unionByName(set_aside, allowMissingColumns=True)
+    return closed.selectExpr("*", "true AS is_closed").unionByName(
+        rest.selectExpr("*", "false AS is_closed"), allowMissingColumns=True
+    )

@@ -7,76 +7,47 @@ a batch rewrites only the partitions that it touches.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pricewalk.config import DateRange
-from pricewalk.functions.weeks import within
-from pricewalk.jobs.merging import refresh_days
-from pricewalk.operators.constraints import ACCEPTED
-from pricewalk.operators.demand import combine_days, daily_demand
-from pricewalk.operators.feeds import check_feed, latest_versions
-from pricewalk.operators.joins import stored_rows_for
-from pricewalk.operators.sales import with_names
-from pricewalk.sources.runs import Run
-from pricewalk.sources.schemas import CORRECTIONS, DAILY_DEMAND, PRODUCTS, SALES, SALES_FEED
-from pricewalk.sources.warehouse import Warehouse, WarehouseError
+from pricewalk.jobs.demand import add_days, days_of, ensure_daily_demand
+from pricewalk.jobs.loading import load_sales
+from pricewalk.jobs.merging import merge_sales
+from pricewalk.operators.feeds import as_messages
+from pricewalk.sources.schemas import DAILY_DEMAND, SALES, SALES_FEED
+from pricewalk.sources.warehouse import Warehouse
 from pricewalk.streaming.batches import Inbox, for_each_batch
 
 
-def add_to_daily_demand(warehouse: Warehouse, run: Run, sales: DataFrame) -> DataFrame:
-    """Add new sales to their days exactly once, and return their own daily sums."""
-    table = warehouse.table(DAILY_DEMAND)
-    added = run.decide("days", lambda: daily_demand(with_names(sales, warehouse.read(PRODUCTS))))
-    touched = table.partitions_of(added)
-    run.rewrite(
-        DAILY_DEMAND.name,
-        table,
-        touched,
-        lambda: combine_days(table.read(touched).unionByName(added)),
-    )
-    return added
-
+def count_sales(warehouse: Warehouse, sales: DataFrame, run_id: str) -> DataFrame:
+    """Count arriving sales in their days exactly once, and return their own daily sums.
 
-def _add_batch(warehouse: Warehouse, sales: DataFrame, run_id: str) -> None:
-    with warehouse.run(run_id, "add_batch", DAILY_DEMAND) as run:
-        add_to_daily_demand(warehouse, run, sales)
+    In a warehouse that keeps sales, daily demand has to agree with them. There the sales are loaded
+    like any feed, so that one which is already stored is not counted again.
+    """
+    keeps_sales = warehouse.has(SALES)
+    if keeps_sales:
+        ensure_daily_demand(warehouse)
+        load_sales(warehouse, as_messages(sales), run_id)
+    changed = () if keeps_sales else (DAILY_DEMAND,)
+    with warehouse.run(run_id, "count_sales", *changed) as run:
+        days = days_of(warehouse, run, sales)
+        if not keeps_sales:
+            add_days(warehouse, run, days)
+    return days
 
 
 def maintain_daily_demand(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Add every arriving sale to its own day, however late it is."""
     sales = inbox.rows(warehouse.spark, SALES)
-    return for_each_batch(sales, warehouse, inbox, "daily_demand", _add_batch)
-
-
-def corrected_sales(warehouse: Warehouse, *dates: DateRange) -> DataFrame:
-    """Return the sales of some dates as they stand after all corrections seen so far."""
-    latest = latest_versions(warehouse.table(CORRECTIONS).read(), SALES)
-    uncorrected = warehouse.read_sales(*dates).join(latest, "ph_id", "left_anti")
-    return uncorrected.unionByName(latest.where(within("sale_date", *dates)))
-
-
-def _correct_batch(warehouse: Warehouse, feed: DataFrame, run_id: str) -> None:
-    with warehouse.run(run_id, "correct_batch", CORRECTIONS, DAILY_DEMAND) as run:
-        log = warehouse.table(CORRECTIONS)
-        sound = run.decide("messages", lambda: check_feed(feed, SALES, warehouse).where(ACCEPTED))
-        run.append(CORRECTIONS.name, log, sound)
-        dated = ("ph_id", "sale_date")
-        versions = warehouse.read(SALES).selectExpr(*dated).union(log.read().selectExpr(*dated))
-        touched = stored_rows_for(versions, sound, "ph_id")
-        refresh_days(warehouse, run, touched, partial(corrected_sales, warehouse))
+    return for_each_batch(sales, warehouse, inbox, "daily_demand", count_sales)
 
 
 def maintain_corrected_demand(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
-    """Keep daily demand right while resends and corrections replace sales, in any order.
+    """Keep sales and daily demand right while resends and corrections arrive in any order.
 
-    Messages are appended to a log that overrides the sales table on reading, which spares
-    rewriting sales in every batch. The days that any version of a batch's sales lies on are then
-    summed afresh, so an old message that is replayed cannot undo a correction.
+    Each batch is merged into the sales table, so every later job sees the corrected sales.
     """
-    if not warehouse.has(DAILY_DEMAND):
-        raise WarehouseError("build the daily demand table before correcting it")
+    ensure_daily_demand(warehouse)
     feed = inbox.rows(warehouse.spark, SALES_FEED)
-    return for_each_batch(feed, warehouse, inbox, "corrected_demand", _correct_batch)
+    return for_each_batch(feed, warehouse, inbox, "corrected_demand", merge_sales)

@@ -1,10 +1,9 @@
 """Loading sales as they arrive."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewalk.jobs.loading import load_sales, load_sales_lines
-from pricewalk.sources.csv_files import numbered_lines, scan_files
+from pricewalk.sources.csv_files import scan_files
 from pricewalk.sources.schemas import SALES_FEED
 from pricewalk.sources.warehouse import Warehouse
 from pricewalk.streaming.batches import Inbox, for_each_batch
@@ -20,12 +19,7 @@ def ingest_sales(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     return for_each_batch(feed, warehouse, inbox, "ingest_sales", load_sales)
 
 
-def _load_scanned(warehouse: Warehouse, scanned: DataFrame, run_id: str) -> None:
-    with numbered_lines(scanned) as lines:
-        load_sales_lines(warehouse, lines, run_id)
-
-
 def ingest_sales_files(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Store the good lines of arriving sales CSV files, and quarantine the bad ones."""
     scanned = scan_files(inbox.reader(warehouse.spark), inbox.folder)
-    return for_each_batch(scanned, warehouse, inbox, "ingest_sales_files", _load_scanned)
+    return for_each_batch(scanned, warehouse, inbox, "ingest_sales_files", load_sales_lines)

@@ -17,7 +17,7 @@ from pricewalk.operators.windows import in_windows
 from pricewalk.sources.schemas import DAILY_DEMAND, PREDICTIONS, PRICE_LIST, SALES
 from pricewalk.sources.warehouse import Warehouse
 from pricewalk.streaming.batches import Inbox, for_each_batch
-from pricewalk.streaming.demand import add_to_daily_demand
+from pricewalk.streaming.demand import count_sales
 
 _IS_TOUCHED = "array_contains(windows, window_start)"
 
@@ -31,9 +31,9 @@ def _reprice_batch(
     config: PricingConfig, warehouse: Warehouse, sales: DataFrame, run_id: str
 ) -> None:
     spec = WEEKLY_JOBS[config.method].history
-    with warehouse.run(run_id, "reprice_batch", DAILY_DEMAND, spec) as run:
+    added = count_sales(warehouse, sales, run_id)
+    with warehouse.run(run_id, "reprice_batch", spec) as run:
         prices, days = warehouse.table(spec), warehouse.table(DAILY_DEMAND)
-        added = add_to_daily_demand(warehouse, run, sales)
         touched = run.decide("windows", lambda: _windows_per_product(added, config))
         stale = prices.partitions_of(touched.selectExpr("explode(windows) AS window_start"))
 

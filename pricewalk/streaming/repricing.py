@@ -1,70 +1,88 @@
-"""Live repricing: each product's walk goes on from batch to batch in Spark's state store.
+"""Live repricing: each product's walk goes on from batch to batch.
 
 A batch run fits its curves on the very days that it then walks. A stream cannot see ahead, so it
-walks new days with curves that were frozen beforehand.
+walks new days with curves that were frozen beforehand. It uses the same fold as the batch run,
+started from a stored state. Curves, states, path and checkpoint all belong to one run date.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
-from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pricewalk.config import DEFAULTS, PricingConfig
-from pricewalk.functions.curves import TIE, priced_curves
+from pricewalk.functions.curves import priced_curves
 from pricewalk.functions.sql import struct
-from pricewalk.operators.demand import USABLE, series_days
+from pricewalk.functions.walk import on_demand_move, resumed_states
+from pricewalk.operators.demand import BY_PRODUCT, USABLE, day_list, series_days
 from pricewalk.operators.fitting import FITTED, fit_lines
-from pricewalk.operators.frames import unpack
+from pricewalk.operators.frames import aggregate, first_per_key, unpack
+from pricewalk.operators.repricing import path_steps
 from pricewalk.operators.sales import named_sales
-from pricewalk.sources.schemas import DAILY_DEMAND, FROZEN_CURVES, TableSpec
-from pricewalk.sources.warehouse import Warehouse
-from pricewalk.streaming import walker
-from pricewalk.streaming.batches import Inbox, append_to
-
-# Executors need not have this package installed.
-cloudpickle.register_pickle_by_value(walker)
-
-# Handing a group to Python costs milliseconds, so this many products share one group.
-_PRODUCTS_PER_GROUP = 64
-
-LIVE_PATH = TableSpec("live_price_path", walker.PATH_TYPES, key=("product_name", "sale_date"))
+from pricewalk.sources.schemas import DAILY_DEMAND, FROZEN_CURVES, LIVE_PATH, LIVE_WALKS
+from pricewalk.sources.warehouse import Warehouse, WarehouseError
+from pricewalk.streaming.batches import Inbox, for_each_batch
 
 
 def freeze_curves(warehouse: Warehouse, run_date: date, config: PricingConfig = DEFAULTS) -> None:
-    """Store a run's candidate curves, once: the state of every live walk points into them."""
+    """Store the candidate curves of a run date, once: its live walks must keep their curves."""
     fits = fit_lines(series_days(named_sales(warehouse, config.window(run_date))), config)
     grids = unpack(fits.where(FITTED), struct(curves=priced_curves(config)))
-    group = f"monotonically_increasing_id() div {_PRODUCTS_PER_GROUP} AS group_no"
-    curves = grids.where("size(curves) > 0").selectExpr("*", group)
-    with warehouse.run("repricing", "freeze_curves") as run:
-        run.once(FROZEN_CURVES.name, lambda: warehouse.table(FROZEN_CURVES).rebuild(curves))
+    table, curves = warehouse.table(FROZEN_CURVES), grids.where("size(curves) > 0")
+    with warehouse.run(f"repricing-{run_date}", "freeze_curves") as run:
+        run.once("freeze", lambda: table.replace_partition("run_date", run_date, curves))
+
+
+def walk_on(
+    daily: DataFrame, curves: DataFrame, walks: DataFrame, config: PricingConfig
+) -> DataFrame:
+    """Return per name the ``days`` that follow its walk so far, and the ``states`` after each.
+
+    A day that is delivered twice counts once. Names without curves or new days give no row.
+    """
+    once = first_per_key(daily.where(USABLE), DAILY_DEMAND.key, ["sales_amount", "price"])
+    series = aggregate(once, BY_PRODUCT, f"{day_list(USABLE)} AS days")
+    resumed = series.join(curves, "product_name").join(walks, list(LIVE_WALKS.key), "left")
+    unseen = F.expr("filter(days, day -> last_date IS NULL OR day.sale_date > last_date)")
+    states = resumed_states(on_demand_move(config.threshold), "reached")
+    ahead = resumed.withColumn("days", unseen).where("size(days) > 0")
+    return ahead.selectExpr(*LIVE_WALKS.key, "days", f"{states} AS states")
+
+
+def _walk_batch(
+    run_date: date, config: PricingConfig, warehouse: Warehouse, daily: DataFrame, run_id: str
+) -> None:
+    with warehouse.run(run_id, "walk_batch", LIVE_WALKS, LIVE_PATH) as run:
+        walks, curves = warehouse.table(LIVE_WALKS), warehouse.table(FROZEN_CURVES).read([run_date])
+        walked = run.decide("walk", lambda: walk_on(daily, curves, walks.read([run_date]), config))
+        run.append("path", warehouse.table(LIVE_PATH), path_steps(walked, "states", LIVE_WALKS.key))
+
+        def advanced() -> DataFrame:
+            moved = walked.selectExpr(
+                *LIVE_WALKS.key,
+                "element_at(days, -1).sale_date AS last_date",
+                "element_at(states, -1) AS reached",
+            )
+            resting = walks.read([run_date]).join(moved, "product_name", "left_anti")
+            return resting.unionByName(moved)
+
+        run.rewrite("advance", walks, [run_date], advanced)
 
 
 def reprice_live(
-    warehouse: Warehouse, inbox: Inbox, config: PricingConfig = DEFAULTS
+    warehouse: Warehouse, inbox: Inbox, run_date: date, config: PricingConfig = DEFAULTS
 ) -> StreamingQuery:
-    """Walk closed days of daily demand as they arrive, appending one path row per name and day.
+    """Walk closed days as they arrive, appending one path row per name and day.
 
-    Call :func:`freeze_curves` first. The state is six numbers for each name with frozen curves, so
-    it needs no timeout.
+    The curves are those that :func:`freeze_curves` stored for ``run_date``. A day at or before its
+    name's last one is ignored.
     """
-    flat = "concat(curves.h, curves.slope, curves.intercept, curves.p_opt) AS curves"
-    frozen = warehouse.read(FROZEN_CURVES).selectExpr("product_name", "group_no", flat)
-    path = (
-        inbox.rows(warehouse.spark, DAILY_DEMAND)
-        .where(USABLE)
-        .selectExpr("product_name", "sale_date", "sales_amount AS demand")
-        .join(frozen, "product_name")
-        .groupBy("group_no")
-        .applyInPandasWithState(
-            walker.Walker(config.threshold, TIE).advance,
-            LIVE_PATH.schema,
-            walker.STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-    return append_to(path, warehouse, inbox, LIVE_PATH)
+    with warehouse.run(f"repricing-{run_date}", "freeze_curves") as run:
+        if not run.is_done("freeze"):
+            raise WarehouseError(f"no curves have been frozen for {run_date}")
+    days, job = inbox.rows(warehouse.spark, DAILY_DEMAND), partial(_walk_batch, run_date, config)
+    return for_each_batch(days, warehouse, inbox, f"repricing-{run_date}", job)

@@ -9,12 +9,18 @@ from datetime import date
 import pytest
 
 from pricewalk.functions.csv_fields import field_text, split_fields
-from pricewalk.jobs.loading import load_categories, load_sales_files
+from pricewalk.jobs.loading import load_categories, load_fitting_files, load_sales_files
 from pricewalk.jobs.pricing import price_sales_files
 from pricewalk.plans.defaults import RUN_DATE
 from pricewalk.sources.csv_files import read_lines
 from pricewalk.sources.exports import PriceExport
-from pricewalk.sources.schemas import CATEGORIES, CATEGORY_LINES, PREDICTIONS, SALES_LINES
+from pricewalk.sources.schemas import (
+    CATEGORIES,
+    CATEGORY_LINES,
+    CSV_SALES,
+    PREDICTIONS,
+    SALES_LINES,
+)
 from pricewalk.sources.warehouse import WarehouseError
 from tests.building import EIGHT_DAYS, day, file_lines, frame, prediction, settings, values
 from tests.odd_rows import BAD_LINES, GOOD_LINES, HEADER, ODD_NAMES
@@ -49,8 +55,8 @@ def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, folder):
     for name, texts in files.items():
         (folder / name).write_bytes("".join(f"{text}\r\n" for text in texts).encode())
     small_blocks = {"spark.sql.files.maxPartitionBytes": "2000"}
-    with settings(spark, small_blocks), read_lines(spark, str(folder)) as lines:
-        numbered = values(lines, *SALES_LINES.columns)
+    with settings(spark, small_blocks):
+        numbered = values(read_lines(spark, str(folder)), *SALES_LINES.columns)
     expected = [line for name, texts in files.items() for line in file_lines(name, texts)]
     assert numbered == [tuple(line.values()) for line in expected]
 
@@ -68,6 +74,31 @@ def test_good_lines_are_typed_and_bad_ones_quarantined_with_place_and_reason(war
     ]
 
 
+def test_parsed_lines_keep_their_numbers_across_blocks(spark, warehouse, folder):
+    lines = [f"{no},,,,,,,,," if no % 3 else "" for no in range(2, 1000)]
+    (folder / "sales.csv").write_text("\n".join([HEADER, *lines]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        stored = load_sales_files(warehouse, str(folder), "load")
+    assert values(stored, "line_no", "ph_id") == [(no, no) for no in range(2, 1000) if no % 3]
+
+
+def test_only_files_that_fit_are_loaded_and_none_twice(warehouse, folder):
+    (folder / "fits.csv").write_text(f"{HEADER}\n1,,2.5,1,,,,,,007\nshort\n")
+    (folder / "drifted.csv").write_text(f"{HEADER}\n2,,,,1.5,,,,,tea\n3,,,,1,,,,,tea\n")
+    (folder / "other.csv").write_text('"broken,header\n1,2\n')
+    report = load_fitting_files(warehouse, str(folder), "first")
+    assert values(report, *report.columns) == [
+        ("drifted.csv", "drifted", "int,string,string,string,double" + ",string" * 5, 0),
+        ("fits.csv", "loaded", "int,string,double,int" + ",string" * 5 + ",int", 1),
+        ("other.csv", "wrong_header", None, 0),
+    ]
+    (folder / "drifted.csv").write_text(f"{HEADER}\n2,,,,2,,,,,tea\n")
+    for run_id in ("first", "second"):
+        load_fitting_files(warehouse, str(folder), run_id)
+    assert values(warehouse.read(CSV_SALES), "ph_id", "product_name") == [(1, "007"), (2, "tea")]
+    assert values(warehouse.read(SALES_LINES.quarantine), "line_text") == ["short"]
+
+
 def test_prices_from_files_ignore_bad_lines_and_file_boundaries(warehouse, folder, tmp_path):
     lines = [f",{day(t)},{price},1,{qty},,,,,tea" for t, (price, qty) in enumerate(EIGHT_DAYS)]
     (folder / "odd.csv").write_text("\n".join([HEADER, *lines[1::2], f",{day(2)},n/a,1,9,,,,,tea"]))

@@ -6,6 +6,8 @@ import pytest
 
 from pricewalk.config import Method, PricingConfig
 from pricewalk.jobs import loading, merging, pricing, upkeep, weekly
+from pricewalk.jobs.demand import build_daily_demand
+from pricewalk.jobs.review import screen_sales
 from pricewalk.operators.demand import daily_demand
 from pricewalk.operators.sales import named_sales
 from pricewalk.plans.defaults import RUN_DATE
@@ -59,9 +61,14 @@ def feed_of(spark, spec, rows):
     return frame(spark, spec, [message(n, row) for n, row in enumerate(rows)])
 
 
+def assert_days_are_current(warehouse):
+    assert_same_rows(warehouse.read(DAILY_DEMAND), daily_demand(named_sales(warehouse)))
+
+
 def test_weekly_run_stopped_at_every_step_ends_like_an_unbroken_one(spark, warehouse, tmp_path):
     fill(warehouse, PRODUCTS, [product(1, "tea")])
     fill(warehouse, SALES, TEA_SALES[:5])
+    build_daily_demand(warehouse)
     fill(warehouse, PREDICTIONS, [prediction(7, "tea", RUN_DATE, 1.0)])
     messages = [message(n, row) for n, row in enumerate([*TEA_SALES[4:], sale(8), sale(None)])]
     feed, export = deliver(tmp_path / "feed", SALES_FEED, messages * 2), str(tmp_path / "export")
@@ -69,6 +76,7 @@ def test_weekly_run_stopped_at_every_step_ends_like_an_unbroken_one(spark, wareh
     n_stops = stop_after_every_step(warehouse, lambda w: weekly.run_week(w, RUN_DATE, feed, export))
 
     assert n_stops > 8
+    assert_days_are_current(warehouse)
     assert_same_rows(warehouse.read(SALES), frame(spark, SALES, TEA_SALES))
     rejected = values(warehouse.read(SALES_FEED.quarantine), "feed_id", "reason")
     assert rejected == [(0, "already_stored"), (4, "repeated_key"), (5, "null_key")]
@@ -84,24 +92,28 @@ def test_weekly_run_stopped_at_every_step_ends_like_an_unbroken_one(spark, wareh
 def test_loading_a_feed_again_appends_nothing_and_never_rewrites(spark, shop):
     feed = feed_of(spark, SALES_FEED, [sale(20), sale(1, price=99.0)])
     stored = data_files(shop, SALES)
+    build_daily_demand(shop)
     for run_id in ("monday", "tuesday"):
         loading.load_sales(shop, feed, run_id)
         assert_same_rows(shop.read(SALES), frame(spark, SALES, [*TEA_SALES, sale(20)]))
+        assert_days_are_current(shop)
     assert stored < data_files(shop, SALES)
 
 
 def test_quarantined_sale_is_released_once_when_its_product_arrives(spark, shop):
+    build_daily_demand(shop)
     early = [sale(20, 2), sale(20, 2), sale(21, 3)]
     loading.load_sales(shop, feed_of(spark, SALES_FEED, early), "a")
     merging.merge_products(shop, feed_of(spark, PRODUCT_FEED, [product(2, "rice")]), "b")
     assert values(loading.release_sales(shop, "c"), "feed_id") == [0]
     assert loading.release_sales(shop, "d").isEmpty()
     assert values(shop.read(SALES), "ph_id") == [*range(1, 9), 20]
+    assert_days_are_current(shop)
 
 
 def test_corrections_stopped_at_every_step_move_sales_and_days_once(spark, shop):
     fill(shop, SALES, [sale(30, on=70)])
-    merging.build_daily_demand(shop)
+    build_daily_demand(shop)
     before = {spec.name: data_files(shop, spec) for spec in (SALES, DAILY_DEMAND)}
     changed = [sale(1, on=21), sale(2, on=None), sale(3, on=2, price=1.0), sale(40, on=22)]
     feed = feed_of(spark, SALES_FEED, [sale(3, on=50), *changed, TEA_SALES[7], sale(4, 99)])
@@ -110,7 +122,7 @@ def test_corrections_stopped_at_every_step_move_sales_and_days_once(spark, shop)
 
     merged = frame(spark, SALES, [*changed, *TEA_SALES[3:], sale(30, on=70)])
     assert_same_rows(shop.read(SALES), merged)
-    assert_same_rows(shop.read(DAILY_DEMAND), daily_demand(named_sales(shop)))
+    assert_days_are_current(shop)
     assert values(shop.read(SALES_FEED.quarantine), "ph_id", "reason") == [(4, "unknown_product")]
     after = {spec.name: data_files(shop, spec) for spec in (SALES, DAILY_DEMAND)}
     assert [len(before[name] & after[name]) for name in before] == [2, 6]
@@ -131,14 +143,42 @@ def test_rejected_product_version_does_not_hide_an_earlier_sound_one(spark, shop
 def test_renaming_an_id_moves_its_days_to_the_new_name(spark, shop):
     fill(shop, PRODUCTS, [product(2, "rice")])
     fill(shop, SALES, [sale(20, 2, on=0), sale(21, 2, on=30), sale(22, 3, on=31)])
-    merging.build_daily_demand(shop)
+    build_daily_demand(shop)
     before = data_files(shop, DAILY_DEMAND)
     feed = feed_of(spark, PRODUCT_FEED, [product(2, "tea"), product(3, "salt")])
     merging.merge_products(shop, feed, "rename")
-    assert_same_rows(shop.read(DAILY_DEMAND), daily_demand(named_sales(shop)))
+    assert_days_are_current(shop)
     assert len(before & data_files(shop, DAILY_DEMAND)) == 7
 
 
+def test_rename_sums_only_the_old_and_new_names(spark, shop):
+    fill(shop, PRODUCTS, [product(2, "rice")])
+    fill(shop, SALES, [sale(20, 2, on=0)])
+    build_daily_demand(shop)
+    # A sale slipped in behind the daily table's back shows whether its name is summed again.
+    fill(shop, SALES, [sale(21, 1, on=0), sale(22, 2, on=0)])
+    merging.merge_products(shop, feed_of(spark, PRODUCT_FEED, [product(2, "oats")]), "rename")
+    first_day = shop.table(DAILY_DEMAND).read([day(0)])
+    assert values(first_day, "product_name", "n_sales") == [("oats", 2), ("tea", 1)]
+
+
+def test_update_of_one_product_leaves_other_ranges_of_ids_untouched(spark, shop):
+    fill(shop, PRODUCTS, [product(60_000, "rice"), product(120_000, "salt")])
+    before = data_files(shop, PRODUCTS)
+    merging.merge_products(shop, feed_of(spark, PRODUCT_FEED, [product(60_000, "oats")]), "one")
+    assert values(shop.read(PRODUCTS), "product_name") == ["oats", "salt", "tea"]
+    assert len(before & data_files(shop, PRODUCTS)) == 2
+
+
+def test_screening_copies_whole_sales_to_the_quarantine_and_leaves_them_stored(shop):
+    fill(shop, SALES, [sale(20, price=500.0, store_location_id=7), sale(21, price=None)])
+    before = data_files(shop, SALES)
+    assert values(screen_sales(shop, RUN_DATE, "screen"), "new_price") == [TEA_PRICE]
+    set_aside = values(shop.read(SALES.quarantine), "ph_id", "store_location_id", "reason")
+    assert set_aside == [(20, 7, "outlying"), (21, None, "unpriced")]
+    assert data_files(shop, SALES) == before
+
+
 def test_bootstrap_passes_rejections_down_the_links_despite_stops(spark, warehouse, tmp_path):
     for spec, rows in [
         (CATEGORIES, [node(1, "food", None), node(2, "eleven char", "food")]),
@@ -219,15 +259,38 @@ def test_catching_up_records_a_run_only_after_its_prices(shop, monkeypatch):
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(weekly, "record_dates", stop)
-        weekly.catch_up(shop, sundays[-1])
+        weekly.catch_up(shop, sundays[1])
     assert weekly.missed_runs(shop, sundays[-1]) == missed
 
     assert values(weekly.catch_up(shop, sundays[-1]), "run_date") == missed[:4]
     assert weekly.catch_up(shop, sundays[-1]).isEmpty()
     assert values(shop.read(WINDOW_PRICES), "run_date") == missed[:4]
+    assert values(shop.read(PREDICTIONS), "run_date") == missed[:4]
     assert values(shop.read(LEDGER), "dt") == sundays
 
 
+def test_refresh_stopped_at_every_step_exports_caught_up_prices_once(spark, shop, tmp_path):
+    fill(shop, PREDICTIONS, [prediction(7, "salt", day(0), 2.0)])
+    products = [message(1, product(1, "chai")), message(2, product(2, "chai"))]
+    sales = [message(1, {**TEA_SALES[0], "product_id": 2}), message(2, sale(50, 3))]
+    places = (
+        deliver(tmp_path / "products", PRODUCT_FEED, products),
+        deliver(tmp_path / "sales", SALES_FEED, sales),
+        str(tmp_path / "export"),
+    )
+
+    stop_after_every_step(shop, lambda w: weekly.refresh_warehouse(w, RUN_DATE, *places))
+
+    assert_days_are_current(shop)
+    assert values(shop.read(SALES_FEED.quarantine), "ph_id") == [50]
+    assert values(shop.read(PREDICTIONS), "pph_id") == list(range(7, 13))
+    exported = values(PriceExport(spark, places[2]).read_csv(), "product_name", "run_date", "price")
+    assert exported == [("chai", RUN_DATE, TEA_PRICE), ("salt", day(0), 2.0)]
+    written = set(tmp_path.rglob("part-*"))
+    weekly.refresh_warehouse(shop, RUN_DATE, *places)
+    assert set(tmp_path.rglob("part-*")) == written
+
+
 def test_backfill_replaces_all_windows_of_an_earlier_backfill(shop):
     assert weekly.backfill(shop).count() == 5
     one_week = PricingConfig(Method.LEAST_SQUARES, window_weeks=1)

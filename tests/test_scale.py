@@ -5,13 +5,14 @@ from bisect import bisect_right
 
 import pytest
 
+from pricewalk.operators.feeds import check_feed
 from pricewalk.operators.joins import as_of_join, hot_keys, lookup, probe
 from pricewalk.operators.numbering import number_rows
 from pricewalk.plans import pricing, sales
 from pricewalk.plans.catalog import QUERIES
-from pricewalk.sources.schemas import SALES
-from pricewalk.sources.scratch import checkpoint_folder, scratch_folder
-from tests.building import data_files, frame, sale, settings, values
+from pricewalk.sources.schemas import PRODUCTS, SALES, SALES_FEED
+from pricewalk.sources.scratch import checkpoint_folder, scratch_folder, written
+from tests.building import data_files, frame, message, sale, settings, values
 from tests.comparison import assert_same_rows
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -96,6 +97,18 @@ def test_hot_date_is_written_by_several_tasks(spark, warehouse, as_if_large):
     assert len(data_files(warehouse, SALES)) >= 4
 
 
+def test_small_feed_cuts_the_products_down_before_any_shuffle(spark, warehouse, capsys):
+    products = spark.range(120_000).selectExpr("id", "string(id)", "id").toDF(*PRODUCTS.columns)
+    warehouse.table(PRODUCTS).append(products)
+    feed = written(frame(spark, SALES_FEED, [message(n, sale(n, n)) for n in (3, 200_000)]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        checked = check_feed(feed, SALES, warehouse)
+        tree = plan_of(checked, capsys).split("\n\n")[0]
+        assert values(checked, "ph_id", "reason") == [(3, None), (200_000, "unknown_product")]
+    above_scan = tree[: tree.index(".product ")].rpartition("Exchange")[2]
+    assert "BroadcastHashJoin LeftSemi" in above_scan
+
+
 @pytest.mark.parametrize("query", [pricing.catalog_prices, pricing.catalog_prices_glm])
 def test_pricing_reads_only_what_it_needs_and_shuffles_twice(spark, odd_dir, capsys, query):
     plan = plan_of(query(spark, odd_dir), capsys)

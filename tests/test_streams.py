@@ -1,15 +1,18 @@
 """Streams equal their batch jobs, whatever the batches and however often they are stopped."""
 
-from datetime import date
+import re
+from datetime import timedelta
 from functools import partial
 
 import pytest
 
 from pricewalk.config import DEFAULTS
 from pricewalk.functions.walk import on_demand_move
+from pricewalk.jobs.demand import build_daily_demand
 from pricewalk.jobs.loading import account_of_files
-from pricewalk.jobs.merging import build_daily_demand
-from pricewalk.operators.demand import daily_demand, demand_series
+from pricewalk.jobs.merging import merge_products, merge_sales
+from pricewalk.jobs.pricing import recommend_prices
+from pricewalk.operators.demand import combine_days, daily_demand, demand_series
 from pricewalk.operators.fitting import fit_lines
 from pricewalk.operators.pricing import price_windows
 from pricewalk.operators.ranking import most_sold_per_window
@@ -17,19 +20,26 @@ from pricewalk.operators.repricing import price_paths
 from pricewalk.operators.sales import named_sales, with_names
 from pricewalk.plans.defaults import RUN_DATE
 from pricewalk.sources.schemas import (
+    CATEGORIES,
+    CLOSED_DAYS,
     DAILY_DEMAND,
+    FROZEN_CURVES,
+    LIVE_PATH,
+    LIVE_WALKS,
     PREDICTIONS,
     PRICE_LIST,
+    PRODUCT_FEED,
     PRODUCTS,
     SALES,
     SALES_FEED,
+    UNCOUNTED_SALES,
     WINDOW_PRICES,
     WINDOW_RANKING,
 )
 from pricewalk.sources.scratch import written
 from pricewalk.sources.warehouse import WarehouseError
 from pricewalk.streaming import closing, demand, ingest, prices, rankings, repricing
-from pricewalk.streaming.batches import Inbox, read_appended
+from pricewalk.streaming.batches import Inbox
 from tests.building import (
     EIGHT_DAYS,
     day,
@@ -115,6 +125,32 @@ def test_older_correction_arriving_later_undoes_nothing(shop, feed):
     assert_same_rows(shop.read(DAILY_DEMAND), daily_demand(named(shop, final)))
 
 
+def test_streamed_correction_survives_later_jobs_and_reaches_the_price(spark, shop, feed):
+    first, *others = sales_of_series(1, EIGHT_DAYS, 1)
+    mistyped = {**first, "price": 1000.0}
+    fill(shop, SALES, [mistyped, *others])
+    shop.table(CATEGORIES)
+    feed(demand.maintain_corrected_demand, SALES_FEED, [message(10, first)])
+
+    older_and_other = frame(spark, SALES_FEED, [message(5, mistyped), message(11, sale(20, 2))])
+    renamed = frame(spark, PRODUCT_FEED, [message(1, product(2, "oats"))])
+    for job in (
+        partial(merge_sales, shop, older_and_other, "sales"),
+        partial(merge_products, shop, renamed, "products"),
+        partial(build_daily_demand, shop),
+    ):
+        job()
+        assert values(shop.table(DAILY_DEMAND).read([day(0)]), "revenue") == [10, 10 * 100]
+    assert values(recommend_prices(shop, RUN_DATE), "price") == [pytest.approx(7.839324)]
+
+
+def test_stream_of_sales_keeps_stored_sales_and_days_in_agreement(shop, feed):
+    fill(shop, SALES, [sale(1), sale(2, on=9)])
+    feed(demand.maintain_daily_demand, SALES, [sale(1), sale(3)])
+    assert values(shop.read(SALES), "ph_id") == [1, 2, 3]
+    assert values(shop.read(DAILY_DEMAND), "sale_date", "n_sales") == [(day(0), 2), (day(9), 1)]
+
+
 def test_late_sales_change_the_ranking_of_old_windows(shop, feed):
     first = [sale(1, on=0), sale(2, on=30), sale(3, on=-30), sale(4, on=100)]
     late = [sale(5, 2, on=1), sale(6, 2, on=2)]
@@ -151,7 +187,7 @@ def test_running_stream_sees_products_that_another_process_adds(shop, tmp_path):
     query = demand.maintain_daily_demand(shop, inbox)
     try:
         query.processAllAvailable()
-        deliver(tmp_path / "warehouse" / PRODUCTS.name, PRODUCTS, [product(3, "salt")])
+        deliver(tmp_path / "warehouse/product/product_id_range=0", PRODUCTS, [product(3, "salt")])
         deliver(tmp_path / "inbox", SALES, [sale(2, 3)])
         query.processAllAvailable()
     finally:
@@ -176,26 +212,60 @@ def test_live_walk_over_restarts_equals_one_unbroken_walk(spark, shop, feed):
         {**days[0], "sale_date": day(60), "price": None},
         {**days[5], "product_name": "rice"},
     ]
-    for batch in (days[2::-1], days[3:5] + ignored, days[:2], days[5:]):
-        feed(repricing.reprice_live, DAILY_DEMAND, batch)
+    start = partial(repricing.reprice_live, run_date=RUN_DATE)
+    for batch in (days[2::-1], days[3:5] * 2 + ignored, days[:2], days[5:]):
+        feed(start, DAILY_DEMAND, batch, stopping=days[3] in batch)
 
     walked = demand_series(frame(spark, DAILY_DEMAND, days)).select("product_name", "days")
     policy = on_demand_move(DEFAULTS.threshold)
     unbroken = price_paths(line.join(walked, "product_name"), DEFAULTS, policy)
-    assert_same_rows(read_appended(shop, repricing.LIVE_PATH), unbroken)
+    assert_same_rows(shop.read(LIVE_PATH).drop("run_date"), unbroken)
 
 
-def test_closed_days_feed_live_repricing_and_ignore_a_wrong_clock(shop, feed):
+def test_each_run_date_freezes_its_own_curves_and_the_walk_stays_in_the_jvm(spark, shop, capsys):
     fill(shop, SALES, sales_of_series(1, EIGHT_DAYS, 1))
-    closed = Inbox((shop.root / closing.CLOSED_DAYS.name).path)
-    with pytest.raises(WarehouseError, match="no table frozen_curves"):
-        repricing.reprice_live(shop, closed)
+    repricing.freeze_curves(shop, RUN_DATE - timedelta(7))
+    fill(shop, SALES, sales_of_series(2, EIGHT_DAYS, 20))
     repricing.freeze_curves(shop, RUN_DATE)
+    curves, walks = shop.table(FROZEN_CURVES), shop.table(LIVE_WALKS).read()
+    assert values(curves.read([RUN_DATE - timedelta(7)]), "product_name") == ["tea"]
+    assert values(curves.read([RUN_DATE]), "product_name") == ["rice", "tea"]
+    repricing.walk_on(daily_demand(named_sales(shop)), curves.read(), walks, DEFAULTS).explain()
+    assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
 
-    first = [sale(20, on=40), sale(21, on=41), sale(22, on=43), sale(23, on=date(2999, 1, 1))]
-    too_late, in_time = sale(24, on=40), sale(25, on=41)
-    for batch in (first, [too_late, in_time, sale(26, on=44)]):
-        feed(closing.close_days, SALES, batch)
-        repricing.reprice_live(shop, closed).awaitTermination()
-    path = read_appended(shop, repricing.LIVE_PATH)
-    assert values(path, "t", "sale_date", "demand") == [(0, day(40), 1), (1, day(41), 2)]
+
+def test_closed_days_feed_live_repricing_and_no_sale_is_lost(shop, feed):
+    fill(shop, SALES, sales_of_series(1, EIGHT_DAYS, 1))
+    closed = Inbox((shop.root / CLOSED_DAYS.name).path)
+    with pytest.raises(WarehouseError, match="no curves"):
+        repricing.reprice_live(shop, closed, RUN_DATE)
+    repricing.freeze_curves(shop, RUN_DATE)
+
+    first = [sale(20, on=40), sale(21, on=41), sale(22, on=43), sale(23, on=None), sale(24, 99)]
+    eighteen_months_ahead = [sale(25, on=43 + 548)]
+    last = [sale(26, on=40), sale(27, on=41), sale(28, on=44)]
+    for batch, n_closed in ((first, 1), (eighteen_months_ahead, 1), (last, 2)):
+        feed(closing.close_days, SALES, batch, stopping=batch is last)
+        assert shop.read(CLOSED_DAYS).count() == n_closed
+
+    set_aside = values(shop.read(UNCOUNTED_SALES.quarantine), "ph_id", "reason")
+    assert set_aside == [(23, "undated"), (24, "unnamed"), (25, "wrong_clock"), (26, "late")]
+    every_sale = named(shop, first + eighteen_months_ahead + last)
+    assert_same_rows(combine_days(closing.account_of_days(shop)), daily_demand(every_sale))
+    repricing.reprice_live(shop, closed, RUN_DATE).awaitTermination()
+    path = values(shop.read(LIVE_PATH), "t", "sale_date", "demand")
+    assert path == [(0, day(40), 1), (1, day(41), 2)]
+
+
+@pytest.mark.parametrize(
+    ("n_sales", "reached"),
+    [
+        ({0: 1, 548: 1}, 0),
+        ({0: 100, 1: 90, 2: 30, 5: 2, 20: 1, 45: 1}, 2),
+        ({-9000: 3, 0: 100, 1: 100}, 1),
+        ({0: 100, 1: 100, 60: 150, 61: 150}, 61),
+        ({0: 100, 1: 900, 2: 100, 3: 100}, 3),
+    ],
+)
+def test_trading_follows_the_bulk_of_sales_not_the_latest_date(n_sales, reached):
+    assert closing.date_reached({day(on): n for on, n in n_sales.items()}, 31) == day(reached)

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pytest
 
 from pricewalk.config import DateRange
+from pricewalk.sources import folders
 from pricewalk.sources.schemas import PREDICTIONS, PRODUCTS, SALES, Partitioning, TableSpec
 from pricewalk.sources.snapshot import Snapshot
 from pricewalk.sources.tables import Table
@@ -100,30 +101,36 @@ def test_task_output_of_a_killed_write_is_not_published_by_the_next(warehouse):
     for write in writes:
         left_over = folder / "_temporary" / "0" / "task_202401010000_0001_m_000000"
         left_over.mkdir(parents=True, exist_ok=True)
-        deliver(left_over, PRODUCTS, [product(9, "never committed")])
+        deliver(left_over / "product_id_range=0", PRODUCTS, [product(9, "never committed")])
         write()
     assert values(warehouse.read(PRODUCTS), "product_id") == [1, 2]
 
 
-def test_rewrite_that_stopped_after_removing_the_old_rows_loses_none(warehouse, monkeypatch):
-    fill(warehouse, PRODUCTS, [product(1, "tea"), product(2, "rice")])
+@pytest.mark.parametrize("layout", [None, PRODUCTS.partitioning])
+def test_rewrite_that_stops_after_every_rename_loses_no_row(spark, tmp_path, monkeypatch, layout):
+    warehouse = Warehouse(spark, str(tmp_path), [PRODUCTS.laid_out(layout)])
+    fill(warehouse, PRODUCTS, [product(1, "tea"), product(10**6, "rice"), product(10**7, "gone")])
+    rename = folders._rename
 
-    def rename_all():
-        with warehouse.run("monday", "rename", PRODUCTS) as run:
-            table = warehouse.table(PRODUCTS)
-            renamed = ("product_id", "product_name || '!' AS product_name", "category_id")
-            run.rewrite("rename", table, [None], lambda: table.read().selectExpr(*renamed))
-
-    def remove_only(table, rows, partitions):
-        table.overwrite(rows.limit(0))
+    def rename_and_stop(*arguments):
+        rename(*arguments)
         raise Stopped
 
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "replace", remove_only)
-        rename_all()
-    assert warehouse.read(PRODUCTS).isEmpty()
+    def shout():
+        with warehouse.run("monday", "shout", PRODUCTS) as run:
+            table = warehouse.table(PRODUCTS)
+            kept = table.read().where("product_name != 'gone'")
+            renamed = ("product_id", "product_name || '!' AS product_name", "category_id")
+            run.rewrite("shout", table, partitions, lambda: kept.selectExpr(*renamed))
+
+    partitions = warehouse.table(PRODUCTS).partitions_of(warehouse.read(PRODUCTS))
+    with monkeypatch.context() as patch:
+        patch.setattr(folders, "_rename", rename_and_stop)
+        for _ in range(2 * len(partitions)):
+            with pytest.raises(Stopped):
+                shout()
     for _ in range(2):
-        rename_all()
+        shout()
         assert values(warehouse.read(PRODUCTS), "product_name") == ["rice!", "tea!"]
 
 
