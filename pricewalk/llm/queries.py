@@ -75,7 +75,16 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passages of 50 words or more that documents repeat from earlier ones."""
-    return find_repeated_passages(read_table(spark, data_dir, "documents"))
+    return find_repeated_passages(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "source_id AS source_doc_id",
+        "start AS first_word",
+        "end - start AS n_words",
+        "source_start AS source_first_word",
+        "source_end - source_start AS source_n_words",
+        "edits",
+        "identity",
+    )
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
