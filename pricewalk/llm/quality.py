@@ -51,13 +51,14 @@ class RuleEnsemble:
     def sql(self) -> str:
         """Compile the model into an expression over the statistics that gives a probability."""
         terms = [f"IF({rule_sql(rule)}, {literal(w)}, 0D)" for rule, w in self.weights.items()]
-        return f"1 / (1 + exp(-({' + '.join([literal(self.intercept), *terms])})))"
+        log_odds = " + ".join([literal(self.intercept), *terms])
+        return f"IF(n_words = 0, 0D, 1 / (1 + exp(-({log_odds}))))"
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Return ``doc_id`` and ``score``, from 0 to 1, for every row.
 
-        Only the text counts, and all of it. Null and empty texts are scored with all statistics
-        at zero. Repeated rows and rows without an id are scored like any other.
+        Only the text counts, and all of it. A null text, or one without words, scores 0. Repeated
+        rows and rows without an id are scored like any other, and an empty table gives no rows.
         """
         return self._scored(docs, "doc_id")
 
@@ -84,8 +85,8 @@ def fit_quality_model(
 ) -> RuleEnsemble:
     """Learn rules from labelled documents.
 
-    Without examples of both labels there are no rules, and every text scores the smoothed share of
-    good examples, which is one half if there are none at all.
+    Without examples of both labels there are no rules, and every text with words scores the
+    smoothed share of good examples, which is one half if there are none at all.
 
     Args:
         docs: ``doc_id`` and ``text``.

@@ -1,4 +1,8 @@
-"""Language-neutral statistics of whole texts, for judging their quality."""
+"""Language-neutral statistics of whole texts, for judging their quality.
+
+Apart from the length itself, each measures a defect and stays low in sound prose of any length. The
+share of distinct words would not: it falls as a text grows, so rules on it reject long documents.
+"""
 
 from __future__ import annotations
 
@@ -8,27 +12,32 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricewalk.llm.batches import lines_of, share, text_chunks, words_of
+from pricewalk.llm.batches import Tokens, lines_of, share, text_chunks, words_of
 from pricewalk.llm.expressions import VALID_TEXT
 
 STATISTICS = (
     "n_words",
-    "word_length",
     "words_per_line",
-    "letter_share",
+    "words_per_sentence",
+    "words_per_short_word",
+    "overlong_word_share",
+    "letterless_word_share",
     "capital_share",
     "digit_share",
     "symbol_share",
-    "letterless_word_share",
-    "short_word_share",
-    "sentence_end_share",
     "exclamations_per_word",
-    "distinct_word_share",
-    "top_word_share",
+    "top_word_repeat_share",
     "stutter_share",
-    "distinct_line_share",
+    "repeated_trigram_share",
+    "repeated_line_share",
 )
 
+# Words this short are mostly function words, which lists and keyword stuffing lack.
+_SHORT_WORD_LENGTH = 3
+_OVERLONG_WORD_LENGTH = 30
+_TRIGRAM_BITS = 40
+_MULTIPLIER = 0x5851F42D4C957F2D
+
 
 def text_statistics() -> Column:
     """Return a struct of :data:`STATISTICS` for the column ``text``; all are 0 without words."""
@@ -42,36 +51,44 @@ def _measure_batch(texts: pa.Array) -> pa.Array:
 
 def _measure(texts: pa.Array) -> pa.StructArray:
     words, lines = words_of(texts), lines_of(texts)
-
-    def per_text(owners: np.ndarray) -> np.ndarray:
-        return np.bincount(owners, minlength=len(texts))
-
     lengths = pc.utf8_length(words.distinct).to_numpy()
     non_letters = words._replace(distinct=pc.replace_substring_regex(words.distinct, r"\pL+", ""))
     letters = lengths - pc.utf8_length(non_letters.distinct).to_numpy()
-    n_characters, n_letters = words.total(lengths), words.total(letters)
+    n_characters = words.total(lengths)
+    n_short_words = words.total((letters > 0) & (letters <= _SHORT_WORD_LENGTH))
+    n_distinct_lines = np.bincount(lines.frequencies()[0], minlength=len(texts))
 
     owners, _, occurrences = words.frequencies()
-    top_word = np.zeros(len(texts), np.int64)
-    np.maximum.at(top_word, owners, occurrences)
+    top_word_repeats = np.zeros(len(texts), np.int64)
+    np.maximum.at(top_word_repeats, owners, occurrences - 1)
     stutters = (np.diff(words.codes) == 0) & (np.diff(words.owners) == 0)
 
     values = {
         "n_words": words.counts,
-        "word_length": share(n_characters, words.counts),
         "words_per_line": share(words.counts, lines.counts),
-        "letter_share": share(n_letters, n_characters),
-        "capital_share": share(words.matches(r"\p{Lu}"), n_letters),
+        "words_per_sentence": share(words.counts, non_letters.matches(r"[.?!。]$")),
+        "words_per_short_word": share(words.counts, n_short_words),
+        "overlong_word_share": words.mean(lengths >= _OVERLONG_WORD_LENGTH),
+        "letterless_word_share": words.mean(letters == 0),
+        "capital_share": share(words.matches(r"\p{Lu}"), words.total(letters)),
         "digit_share": share(non_letters.matches(r"\pN"), n_characters),
         "symbol_share": share(non_letters.matches(r"[\pS#%&*@_\\{}\[\]]"), n_characters),
-        "letterless_word_share": words.mean(letters == 0),
-        "short_word_share": words.mean((letters > 0) & (lengths <= 3)),
-        "sentence_end_share": share(non_letters.matches(r"[.?。]$"), words.counts),
         "exclamations_per_word": share(non_letters.matches("!"), words.counts),
-        "distinct_word_share": share(per_text(owners), words.counts),
-        "top_word_share": share(top_word, words.counts),
-        "stutter_share": share(per_text(words.owners[1:][stutters]), words.counts),
-        "distinct_line_share": share(per_text(lines.frequencies()[0]), lines.counts),
+        "top_word_repeat_share": share(top_word_repeats, words.counts),
+        "stutter_share": share(np.bincount(words.owners[1:], stutters, len(texts)), words.counts),
+        "repeated_trigram_share": share(_repeated_trigrams(words), words.counts),
+        "repeated_line_share": share(lines.counts - n_distinct_lines, lines.counts),
     }
     columns = [np.where(words.counts > 0, values[name], 0.0) for name in STATISTICS]
     return pa.StructArray.from_arrays(columns, STATISTICS)
+
+
+def _repeated_trigrams(words: Tokens) -> np.ndarray:
+    """Count for each text the runs of three words that have occurred in it before."""
+    hashes = np.zeros(len(words.codes[2:]), np.int64)
+    for codes in (words.codes[:-2], words.codes[1:-1], words.codes[2:]):
+        hashes = (hashes + codes) * _MULTIPLIER
+    shortened = (hashes >> (64 - _TRIGRAM_BITS)) % 2**_TRIGRAM_BITS
+    keys = (words.owners[2:] << _TRIGRAM_BITS) | shortened
+    keys = np.sort(keys[words.owners[2:] == words.owners[:-2]])
+    return np.bincount(keys[1:] >> _TRIGRAM_BITS, keys[1:] == keys[:-1], len(words.counts))

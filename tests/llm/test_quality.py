@@ -38,11 +38,16 @@ def test_few_rules_keep_exactly_the_good_held_out_documents(spark, model):
     assert 0 < len(model.weights) <= 40
 
 
+def test_sound_prose_is_kept_however_long_or_short(spark, model):
+    docs = documents(spark, [(n, prose(n, "length")) for n in (3, 7, 200_000)])
+    assert model.keep(docs, 0.7).count() == 3
+
+
 def test_odd_rows_each_get_a_probability(spark, model):
     scores = model.score(documents(spark, odd_documents())).collect()
     assert len(scores) == len(odd_documents())
     assert all(0 <= row.score <= 1 for row in scores)
-    assert len({row.score for row in scores if row.doc_id in (-1, -2, -3)}) == 1
+    assert {row.score for row in scores if row.doc_id in (-1, -2, -3)} == {0}
     assert model.score(documents(spark, [])).isEmpty()
 
 
@@ -63,20 +68,19 @@ def test_statistics_of_one_text_by_hand(spark):
     assert docs.select(text_statistics()).first()[0].asDict() == approx(
         {
             "n_words": 10,
-            "word_length": 2.2,
             "words_per_line": 10 / 3,
-            "letter_share": 16 / 22,
+            "words_per_sentence": 10 / 3,
+            "words_per_short_word": 10 / 8,
+            "overlong_word_share": 0,
+            "letterless_word_share": 0.2,
             "capital_share": 2 / 16,
             "digit_share": 2 / 22,
             "symbol_share": 1 / 22,
-            "letterless_word_share": 0.2,
-            "short_word_share": 0.8,
-            "sentence_end_share": 0.2,
             "exclamations_per_word": 0.1,
-            "distinct_word_share": 0.6,
-            "top_word_share": 0.2,
+            "top_word_repeat_share": 0.1,
             "stutter_share": 0.1,
-            "distinct_line_share": 2 / 3,
+            "repeated_trigram_share": 0.1,
+            "repeated_line_share": 1 / 3,
         }
     )
 
@@ -94,14 +98,14 @@ def test_every_node_of_a_tree_gives_the_conditions_on_its_path():
 """
     assert list(tree_paths(description)) == [
         (("n_words", "<=", 2.5),),
-        (("n_words", "<=", 2.5), ("word_length", "<=", 0.0001)),
-        (("n_words", "<=", 2.5), ("word_length", ">", 0.0001)),
+        (("n_words", "<=", 2.5), ("words_per_line", "<=", 0.0001)),
+        (("n_words", "<=", 2.5), ("words_per_line", ">", 0.0001)),
         (("n_words", ">", 2.5),),
     ]
 
 
 def test_compiled_rule_counts_only_where_all_its_conditions_hold(spark):
-    rule = (Condition("n_words", ">", 1.0), Condition("word_length", "<=", 2.0))
-    docs = documents(spark, enumerate(["ab cd", "ab", "abc def"]))
+    rule = (Condition("n_words", ">", 1.0), Condition("words_per_line", "<=", 2.0))
+    docs = documents(spark, enumerate(["ab cd", "ab", "ab cd ef"]))
     scores = dict(RuleEnsemble(0.0, {rule: math.log(3)}).score(docs).collect())
     assert scores == approx({0: 0.75, 1: 0.5, 2: 0.5})

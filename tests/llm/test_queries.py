@@ -52,7 +52,7 @@ def test_classifier_is_accurate_although_held_out_labels_are_falsified(
 def test_each_stage_acts_on_odd_rows_and_hands_on_its_columns(spark, snapshot):
     stored = pq.read_table(snapshot / "documents.parquet", columns=["doc_id", "text", "source"])
     rows = [tuple(row.values()) for row in stored.to_pylist()]
-    longest = max((row[1] for row in rows), key=len)
+    longest = max((row[1] or "" for row in odd_documents()), key=len)
     rows += [*odd_documents(), rows[0], (10**6, f"{longest} again", None)]
 
     docs, kept = documents(spark, rows), [rows]
