@@ -38,11 +38,7 @@ def quantise(embeddings: DataFrame, scale: float) -> DataFrame:
 
 
 def nearest_neighbours(
-    queries: DataFrame,
-    candidates: DataFrame,
-    k: int,
-    query_block: int = 8192,
-    candidate_block: int = 8192,
+    queries: DataFrame, candidates: DataFrame, k: int, block_values: int = 1 << 21
 ) -> DataFrame:
     """Find each query's ``k`` candidates of highest inner product, or all if there are fewer.
 
@@ -54,8 +50,7 @@ def nearest_neighbours(
         queries: ``vec_id`` and ``vector``, an array of non-null integers.
         candidates: The same columns.
         k: The number of neighbours.
-        query_block: The number of queries that a task holds, on average.
-        candidate_block: The number of candidates that a task holds, on average.
+        block_values: About the most components, over all vectors, that a task holds of each side.
 
     Returns:
         ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; no rows if a side is empty.
@@ -63,10 +58,7 @@ def nearest_neighbours(
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, candidates = _one_vector_per_id(queries), _one_vector_per_id(candidates)
-    n_blocks = {
-        "query_block": max(1, math.ceil(queries.count() / query_block)),
-        "candidate_block": max(1, math.ceil(candidates.count() / candidate_block)),
-    }
+    n_blocks = _count_blocks(queries, candidates, block_values)
 
     def tiled(vectors: DataFrame, own: str, other: str) -> DataFrame:
         return vectors.selectExpr(
@@ -90,6 +82,15 @@ def _one_vector_per_id(vectors: DataFrame) -> DataFrame:
     return written(aggregate(present, ["bigint(vec_id) AS vec_id"], vector))
 
 
+def _count_blocks(queries: DataFrame, candidates: DataFrame, block_values: int) -> dict[str, int]:
+    """Return the fewest blocks that fit a task and keep all cores busy; each costs a copy."""
+    shape = ("count(*)", "greatest(max(size(vector)), 1)")
+    counts, widths = zip(*(side.selectExpr(*shape).first() for side in (queries, candidates)))
+    n_asking, n_offered = (max(1, math.ceil(n * max(widths) / block_values)) for n in counts)
+    n_cores = queries.sparkSession.sparkContext.defaultParallelism
+    return {"query_block": n_asking, "candidate_block": max(n_offered, n_cores // n_asking)}
+
+
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     found = [np.empty((3, 0), np.int64)]
     if queries.num_rows and candidates.num_rows:

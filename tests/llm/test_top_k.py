@@ -39,7 +39,7 @@ def test_blocks_and_pruning_lose_no_neighbour_and_no_tie(spark, spread, dimensio
     drawn = np.random.default_rng(1).integers(-spread, spread + 1, (300, dimensions))
     drawn[::3] = drawn[0]
     rows = list(enumerate(drawn.tolist(), -100))
-    assert search(spark, rows, query_block=16, candidate_block=100) == brute_force(rows)
+    assert search(spark, rows, block_values=20 * dimensions) == brute_force(rows)
 
 
 def test_odd_vectors_and_fewer_candidates_than_wanted(spark):
