@@ -33,6 +33,12 @@ class Location:
         system, path = self.resolve()
         return system.exists(path)
 
+    def holds(self, pattern: str) -> bool:
+        """Return whether the name of anything directly in this folder matches a glob pattern."""
+        system, path = self.resolve()
+        names = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return len(system.listStatus(path, names)) > 0
+
     def make_folder(self) -> None:
         """Create a folder here, with those above it."""
         system, path = self.resolve()

@@ -41,6 +41,8 @@ class Table:
         is_new = not self.location.exists()
         if is_new:
             self.location.make_folder()
+        elif layout and self.location.holds("*.parquet"):
+            raise ValueError(f"{self.spec.name} was stored unpartitioned; open it in that layout")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet"
             " OPTIONS (partitionOverwriteMode 'dynamic')"

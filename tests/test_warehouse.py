@@ -39,6 +39,12 @@ def test_date_range_is_read_exactly_under_any_layout(spark, tmp_path, layout):
     assert warehouse.read_sales(DateRange()).count() == 5
 
 
+def test_unpartitioned_table_is_not_taken_for_an_empty_partitioned_one(spark, tmp_path):
+    fill(Warehouse(spark, str(tmp_path), [PRODUCTS.laid_out(None)]), PRODUCTS, [product(1, "tea")])
+    with pytest.raises(ValueError, match="stored unpartitioned"):
+        Warehouse(spark, str(tmp_path)).read(PRODUCTS)
+
+
 def test_date_ranges_do_not_open_the_weeks_between_them(warehouse):
     fill(warehouse, SALES, [sale(1, on=0), sale(2, on=30), sale(3, on=36)])
     (other_week,) = (file for file in data_files(warehouse, SALES) if str(day(28)) in file)
