@@ -12,7 +12,7 @@ from pricewalk.config import DateRange
 from pricewalk.functions.sql import first_label
 from pricewalk.functions.weeks import within
 from pricewalk.operators.constraints import ACCEPTED, with_reason
-from pricewalk.operators.frames import first_per_key, last_per_key
+from pricewalk.operators.frames import aggregate, first_per_key, last_per_key
 from pricewalk.operators.joins import lookup, stored_rows_for
 from pricewalk.operators.numbering import number_rows
 from pricewalk.sources.schemas import SALES, SALES_FEED, TableSpec
@@ -107,3 +107,16 @@ def assign_missing_ids(feed: DataFrame, sales: DataFrame) -> DataFrame:
     highest = taken.selectExpr("coalesce(max(ph_id), 0)").first()[0]
     unnumbered = feed.where("ph_id IS NULL").drop("ph_id").distinct()
     return number_rows(unnumbered, ARRIVAL, "ph_id", highest).selectExpr(*SALES_FEED.columns)
+
+
+def delays_of_loads(sales: DataFrame, loads: DataFrame) -> DataFrame:
+    """Count sales by the ``delay_days`` from their date to their load, which is null if unknown.
+
+    ``loaded_share`` is the share of the sales with a known delay that had been loaded by then, so
+    it shows how long a day should stay open. A negative delay means a till whose clock ran ahead.
+    """
+    delay = "datediff(date(loaded_at), sale_date) AS delay_days"
+    counts = aggregate(sales.join(loads, "ph_id", "left"), [delay], "count(*) AS n_sales")
+    alike = "PARTITION BY delay_days IS NULL"
+    share = f"sum(n_sales) OVER ({alike} ORDER BY delay_days) / sum(n_sales) OVER ({alike})"
+    return counts.selectExpr("*", f"IF(delay_days IS NULL, NULL, {share}) AS loaded_share")

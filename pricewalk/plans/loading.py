@@ -5,9 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewalk.jobs import loading, merging
 from pricewalk.jobs.demand import build_daily_demand
 from pricewalk.operators.constraints import ACCEPTED
-from pricewalk.operators.feeds import assign_missing_ids, with_outcomes
+from pricewalk.operators.feeds import assign_missing_ids, delays_of_loads, with_outcomes
 from pricewalk.plans.defaults import DAILY_DEMAND_BY_WEEK
-from pricewalk.sources.schemas import DAILY_DEMAND, PRODUCT_FEED, PRODUCTS, SALES, SALES_FEED
+from pricewalk.sources.schemas import (
+    DAILY_DEMAND,
+    PRODUCT_FEED,
+    PRODUCTS,
+    SALE_LOADS,
+    SALES,
+    SALES_FEED,
+)
 from pricewalk.sources.snapshot import Snapshot
 from pricewalk.sources.warehouse import Sandbox
 
@@ -71,3 +78,9 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered sales that lack an id, under the next serial ids in order of arrival."""
     snapshot = Snapshot(spark, data_dir)
     return assign_missing_ids(snapshot.read(SALES_FEED), snapshot.read(SALES)).drop("received_at")
+
+
+def load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their date the stored sales were loaded, to decide when days close."""
+    snapshot = Snapshot(spark, data_dir)
+    return delays_of_loads(snapshot.read(SALES), snapshot.read(SALE_LOADS))

@@ -116,3 +116,12 @@ SELECT feed_id,
     {SALE_DETAILS}
 FROM (SELECT DISTINCT * FROM price_history_feed WHERE ph_id IS NULL)
 """
+
+LOAD_DELAYS = """
+WITH delays AS (
+    SELECT (loaded_at::DATE - sale_date)::INT AS delay_days
+    FROM price_history LEFT JOIN price_history_loads USING (ph_id)
+)
+SELECT *, (SELECT avg((delay_days <= counts.delay_days)::INT) FROM delays) AS loaded_share
+FROM (SELECT delay_days, count(*) AS n_sales FROM delays GROUP BY delay_days) counts
+"""

@@ -147,6 +147,10 @@ PREDICTIONS = TableSpec(
 
 LEDGER = TableSpec("dag_runs", {"dt": "date", "dag_id": "string"}, key=("dt", "dag_id"))
 
+SALE_LOADS = TableSpec(
+    "price_history_loads", {"ph_id": "bigint", "loaded_at": "timestamp_ntz"}, key=("ph_id",)
+)
+
 SALES_FEED = SALES.feed
 PRODUCT_FEED = PRODUCTS.feed
 

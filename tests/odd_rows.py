@@ -1,6 +1,6 @@
 """Awkward rows for every table. All of them, the corrupted CSV lines too, are made up for tests."""
 
-from datetime import date
+from datetime import date, datetime
 from math import inf, nan
 from pathlib import Path
 
@@ -219,6 +219,11 @@ LEDGER = [
     {"dt": day(1), "dag_id": "weekly_pricing"},
 ]
 
+SALE_LOADS = [
+    {"ph_id": SALES[0]["ph_id"], "loaded_at": datetime(1999, 12, 31, 23, 59, 59)},
+    {"ph_id": -12345, "loaded_at": datetime(2024, 5, 1)},
+]
+
 ODD_ROWS = [
     (schemas.CATEGORIES, CATEGORIES),
     (schemas.PRODUCTS, PRODUCTS),
@@ -229,6 +234,7 @@ ODD_ROWS = [
     (schemas.SALES_LINES, SALES_LINES),
     (schemas.CATEGORY_LINES, CATEGORY_LINES),
     (schemas.LEDGER, LEDGER),
+    (schemas.SALE_LOADS, SALE_LOADS),
 ]
 
 
