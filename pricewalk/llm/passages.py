@@ -93,16 +93,11 @@ def find_repeated_passages(docs: DataFrame, config: PassageConfig = PassageConfi
             "collect_list(IF(source_id < doc_id, seed, NULL)) AS borrowed",
         ).where(two_seeds)
     )
-    coded = _coded(texts.join(id_list(sketches), "doc_id", "left_semi"))
-    found = _align(_pairs(hits).where(two_seeds), coded, config)
-
-    verbatim = aggregate(
-        found.where("edits = 0"), ["doc_id"], "collect_list(array(start, end)) AS verbatim"
-    )
-    borrowers = sketches.where("size(borrowed) > 0").join(verbatim, "doc_id", "left")
-    in_doubt = partial(_doubtful_windows, config=config)
-    long_hits = _shared_seeds(coded.join(borrowers, "doc_id"), in_doubt, config.min_words)
-    return _outermost(found.union(_align(_pairs(long_hits), coded, config)))
+    coded = _with_codes(sketches, texts)
+    borrowers, lenders = coded.where("size(borrowed) > 0"), coded.where("size(lent) > 0")
+    found = _align(_pairs(hits).where(two_seeds), borrowers, lenders, config)
+    hidden = _align(_hidden_pairs(borrowers, found, config), borrowers, borrowers, config)
+    return _outermost(found.union(hidden))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -208,24 +203,38 @@ def _pairs(hits: DataFrame) -> DataFrame:
     )
 
 
-def _coded(texts: DataFrame) -> DataFrame:
-    """Store the codes of each document's ``words``."""
+def _hidden_pairs(borrowers: DataFrame, found: DataFrame, config: PassageConfig) -> DataFrame:
+    """Return the pairs that share a window of full length beyond the passages found so far."""
+    spans = "collect_list(array(start, end)) AS verbatim"
+    verbatim = aggregate(found.where("edits = 0"), ["doc_id"], spans)
+    informed = borrowers.join(verbatim, "doc_id", "left")
+    hits = _shared_seeds(informed, partial(_doubtful_windows, config=config), config.min_words)
+    covered = F.expr("pair.doc_id = old.doc_id AND old.start <= pair.start AND pair.end <= old.end")
+    return _pairs(hits).alias("pair").join(found.alias("old"), covered, "left_anti")
+
+
+def _with_codes(sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Store with each sketch the codes of its document's ``words``."""
 
     def encode(texts: pa.Array) -> pa.Array:
         return pa.array((word_codes(text.as_py()).tobytes() for text in texts), pa.binary())
 
-    coded = texts.select("doc_id", F.arrow_udf(encode, "binary")("text").alias("words"))
-    return written(aggregate(coded, ["doc_id"], "min(words) AS words"))
+    sketched = texts.join(id_list(sketches), "doc_id", "left_semi")
+    coded = sketched.select("doc_id", F.arrow_udf(encode, "binary")("text").alias("words"))
+    return written(aggregate(coded, ["doc_id"], "min(words) AS words").join(sketches, "doc_id"))
 
 
-def _align(pairs: DataFrame, coded: DataFrame, config: PassageConfig) -> DataFrame:
-    """Fetch each pair's two stretches with a margin, and align them."""
+def _align(
+    pairs: DataFrame, docs: DataFrame, sources: DataFrame, config: PassageConfig
+) -> DataFrame:
+    """Fetch each pair's two stretches of word codes with a margin, and align them."""
     margin = 2 * config.min_words
 
-    def fetch(rows: DataFrame, key: str, other_key: str, prefix: str) -> DataFrame:
+    def fetch(rows: DataFrame, coded: DataFrame, key: str, prefix: str) -> DataFrame:
         start, end = f"greatest({prefix}start - {margin}, 0)", f"{prefix}end + {margin}"
         stretch = f"substr(whole, {_CODE_BYTES} * {start} + 1, {_CODE_BYTES} * ({end} - {start}))"
-        joined = lookup(rows, coded.toDF(key, "whole"), key, other_key, origin=pairs)
+        whole = coded.selectExpr(f"doc_id AS {key}", "words AS whole")
+        joined = lookup(rows, whole, key, "doc_id, source_id", origin=pairs)
         cut = {f"{prefix}start": F.expr(start), f"{prefix}words": F.expr(stretch)}
         return joined.withColumns(cut).drop("whole")
 
@@ -235,7 +244,7 @@ def _align(pairs: DataFrame, coded: DataFrame, config: PassageConfig) -> DataFra
             yield pa.record_batch(list(np.array(some, np.int64).T), list(_PASSAGE))
 
     pairs = written(pairs)
-    both = fetch(fetch(pairs, "source_id", "doc_id", "source_"), "doc_id", "source_id", "")
+    both = fetch(fetch(pairs, sources, "source_id", "source_"), docs, "doc_id", "")
     return written(both.mapInArrow(align_batches, ", ".join(f"{name} long" for name in _PASSAGE)))
 
 
