@@ -4,9 +4,11 @@ from math import inf, nan
 
 from pricewalk.operators.demand import combine_days, daily_demand
 from pricewalk.operators.ranking import most_sold, sales_per_name
-from pricewalk.operators.sales import first_with_products, of_products, with_names
+from pricewalk.operators.sales import sales_of_products, with_names
+from pricewalk.plans.defaults import WINDOW
+from pricewalk.plans.sales import sales_preview
 from pricewalk.sources.schemas import PRODUCTS, SALES
-from tests.building import frame, product, sale, values
+from tests.building import deliver, fill, frame, product, sale, values
 from tests.comparison import assert_same_rows
 from tests.odd_rows import ODD_NAMES
 
@@ -43,9 +45,11 @@ def test_days_summed_in_parts_combine_to_the_whole(spark):
     assert_same_rows(combine_days(parts), days_of(spark, sales))
 
 
-def test_names_are_matched_literally(spark):
-    products = frame(spark, PRODUCTS, [product(n, name) for n, name in enumerate(ODD_NAMES)])
-    assert values(of_products(products, ODD_NAMES[::2]), "product_name") == sorted(ODD_NAMES[::2])
+def test_names_are_matched_literally(warehouse):
+    fill(warehouse, PRODUCTS, [product(n, name) for n, name in enumerate(ODD_NAMES)])
+    fill(warehouse, SALES, [sale(n, n) for n in range(len(ODD_NAMES))])
+    found = sales_of_products(warehouse, ODD_NAMES[::2], WINDOW)
+    assert values(found, "product_name") == sorted(ODD_NAMES[::2])
 
 
 def test_ranking_counts_rows_and_breaks_ties_by_code_point(spark):
@@ -56,7 +60,8 @@ def test_ranking_counts_rows_and_breaks_ties_by_code_point(spark):
     assert values(leaders, "sales_rank", "product_name") == list(enumerate(names[:0:-1], 1))
 
 
-def test_preview_looks_past_any_number_of_sales_without_a_product(spark, as_if_large):
-    sales = frame(spark, SALES, [sale(n, 1 if n == 3 or n > 400 else 99) for n in range(500)])
-    first = first_with_products(sales, frame(spark, PRODUCTS, [product(1, "tea")]), 2)
-    assert values(first, "ph_id") == [3, 401]
+def test_preview_looks_past_any_number_of_sales_without_a_product(spark, tmp_path, as_if_large):
+    sales = [sale(n, 1 if n == 3 or n > 400 else 99) for n in range(500)]
+    deliver(tmp_path / f"{SALES.name}.parquet", SALES, sales)
+    deliver(tmp_path / f"{PRODUCTS.name}.parquet", PRODUCTS, [product(1, "tea")])
+    assert values(sales_preview(spark, str(tmp_path), 2), "ph_id") == [3, 401]

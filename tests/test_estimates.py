@@ -135,3 +135,10 @@ def test_model_with_nothing_to_learn_predicts_the_typical_amount(spark, tmp_path
     daily = daily_frame(spark, {"tea": days})
     train_demand_model(daily, str(tmp_path))
     assert load_demand_model(spark, str(tmp_path)).predict(daily).first().predicted == 4
+
+
+def test_model_learns_from_fewer_days_than_it_has_weights(spark, tmp_path):
+    daily = daily_frame(spark, {"tea": [(8, 16), (10, 10), (12, 7)]})
+    train_demand_model(daily, str(tmp_path))
+    rows = load_demand_model(spark, str(tmp_path)).predict(daily).orderBy("price").collect()
+    assert [row.predicted for row in rows] == pytest.approx([16, 10, 7], rel=0.02)
