@@ -13,12 +13,15 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewalk.functions.sql import array, literal
+from pricewalk.functions.sql import literal
+from pricewalk.llm.lasso import fit_lasso
 from pricewalk.llm.text_statistics import STATISTICS, text_statistics
 from pricewalk.llm.training import labelled_sample, training_table
 
@@ -97,10 +100,11 @@ def fit_quality_model(
         penalty: Strength of the lasso; more leaves fewer rules.
         seed: Seed of the trees' random choices.
     """
-    sample = labelled_sample(docs, labels, max_training_rows)
-    measured = sample.select("doc_id", "label", text_statistics().alias("statistics"))
+    texts = labelled_sample(docs, labels, max_training_rows)
+    measured = texts.select("doc_id", "label", text_statistics().alias("statistics"))
     examples = training_table(measured.select("doc_id", "label", "statistics.*").distinct())
-    n_good, n_bad = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    sample = examples.toArrow()
+    n_bad, n_good = np.bincount(sample["label"].to_numpy().astype(int), minlength=2)
     prior = RuleEnsemble(math.log((n_good + 1) / (n_bad + 1)), {})
     if not (n_good and n_bad):
         return prior
@@ -111,17 +115,15 @@ def fit_quality_model(
         maxBins=256,
         featureSubsetStrategy="onethird",
         seed=seed,
-    ).fit(_with_features(examples, list(STATISTICS)))
+    ).fit(examples.withColumn("features", array_to_vector(F.array(*STATISTICS))))
     rules = sorted(set(tree_paths(forest.toDebugString)))
     if not rules:
         return prior
 
     # Unstandardised indicators make the lasso prefer rules that cover many documents.
-    lasso = LogisticRegression(
-        elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=50, tol=1e-5
-    ).fit(_with_features(examples, [f"double({rule_sql(rule)})" for rule in rules]))
-    weights = zip(rules, lasso.coefficients.toArray().tolist())
-    return RuleEnsemble(lasso.intercept, {rule: weight for rule, weight in weights if weight})
+    holds = np.column_stack([_holds(rule, sample) for rule in rules])
+    intercept, weights = fit_lasso(holds, sample["label"].to_numpy(), penalty)
+    return RuleEnsemble(intercept, {rule: w for rule, w in zip(rules, weights.tolist()) if w})
 
 
 def tree_paths(description: str) -> Iterator[Rule]:
@@ -133,5 +135,6 @@ def tree_paths(description: str) -> Iterator[Rule]:
         yield tuple(sorted(path.values()))
 
 
-def _with_features(examples: DataFrame, features: list[str]) -> DataFrame:
-    return examples.select("label", array_to_vector(F.expr(array(features))).alias("features"))
+def _holds(rule: Rule, sample: pa.Table) -> np.ndarray:
+    tests = [(sample[name].to_numpy() > limit) == (test == ">") for name, test, limit in rule]
+    return np.all(tests, axis=0)

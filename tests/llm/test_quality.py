@@ -2,9 +2,11 @@
 
 import math
 
+import numpy as np
 import pytest
 from pytest import approx
 
+from pricewalk.llm.lasso import fit_lasso
 from pricewalk.llm.quality import Condition, RuleEnsemble, fit_quality_model, tree_paths
 from pricewalk.llm.text_statistics import text_statistics
 from tests.llm.corpus import LABELS, documents, odd_documents, prose, table, unchanged_rows, words
@@ -109,3 +111,15 @@ def test_compiled_rule_counts_only_where_all_its_conditions_hold(spark):
     docs = documents(spark, enumerate(["ab cd", "ab", "ab cd ef"]))
     scores = dict(RuleEnsemble(0.0, {rule: math.log(3)}).score(docs).collect())
     assert scores == approx({0: 0.75, 1: 0.5, 2: 0.5})
+
+
+def test_lasso_meets_the_conditions_of_its_optimum_and_drops_the_noise():
+    draw = np.random.default_rng(1)
+    holds = draw.random((3000, 30)) < 0.3
+    labels = draw.random(3000) < 1 / (1 + np.exp(1 - 3 * holds[:, 0] + 2 * holds[:, 1]))
+    intercept, weights = fit_lasso(holds, labels, penalty=0.02)
+    errors = 1 / (1 + np.exp(-intercept - holds @ weights)) - labels
+    gradient = errors @ holds / len(labels)
+    assert np.flatnonzero(weights).tolist() == [0, 1]
+    assert [errors.mean(), *gradient[:2]] == approx([0, -0.02, 0.02], abs=1e-5)
+    assert np.abs(gradient[2:]).max() < 0.02
