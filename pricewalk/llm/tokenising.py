@@ -18,7 +18,7 @@ from pricewalk.llm.expressions import VALID_TEXT
 
 ID_TYPE = np.dtype("<u4")
 
-_WORD_CHUNK_BYTES = 8 << 20
+_WORD_CHUNK_BYTES = 4 << 20
 # The tokenizer keeps about a hundred bytes for every token of the texts that it is given at once.
 _WHOLE_CHUNK_BYTES = 256 << 10
 _WORDS_PER_CALL = 128
