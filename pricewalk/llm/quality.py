@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewalk.functions.sql import literal
@@ -115,7 +115,7 @@ def fit_quality_model(
         maxBins=256,
         featureSubsetStrategy="onethird",
         seed=seed,
-    ).fit(examples.withColumn("features", array_to_vector(F.array(*STATISTICS))))
+    ).fit(examples.withColumn("features", array_to_vector(F.array(*map(_coarse, STATISTICS)))))
     rules = sorted(set(tree_paths(forest.toDebugString)))
     if not rules:
         return prior
@@ -135,6 +135,14 @@ def tree_paths(description: str) -> Iterator[Rule]:
         yield tuple(sorted(path.values()))
 
 
+def _coarse(statistic: str) -> Column:
+    """Round a statistic to steps of a tenth, so that a tree may split between any two of them.
+
+    Otherwise MLlib tries only quantiles, which miss the empty gap between prose and junk.
+    """
+    return F.expr(f"IF({statistic} > 0, pow(1.1D, round(log(1.1D, {statistic}))), 0D)")
+
+
 def _holds(rule: Rule, sample: pa.Table) -> np.ndarray:
     tests = [(sample[name].to_numpy() > limit) == (test == ">") for name, test, limit in rule]
     return np.all(tests, axis=0)

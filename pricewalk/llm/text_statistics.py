@@ -35,6 +35,8 @@ STATISTICS = (
 # Words this short are mostly function words, which lists and keyword stuffing lack.
 _SHORT_WORD_LENGTH = 3
 _OVERLONG_WORD_LENGTH = 30
+# One chance repeat is a large share of a very short text, so such a text counts as this long.
+_MIN_WORDS_FOR_REPEATS = 40
 _TRIGRAM_BITS = 40
 _MULTIPLIER = 0x5851F42D4C957F2D
 
@@ -62,6 +64,7 @@ def _measure(texts: pa.Array) -> pa.StructArray:
     top_word_repeats = np.zeros(len(texts), np.int64)
     np.maximum.at(top_word_repeats, owners, occurrences - 1)
     stutters = (np.diff(words.codes) == 0) & (np.diff(words.owners) == 0)
+    padded_counts = np.maximum(words.counts, _MIN_WORDS_FOR_REPEATS)
 
     values = {
         "n_words": words.counts,
@@ -74,9 +77,9 @@ def _measure(texts: pa.Array) -> pa.StructArray:
         "digit_share": share(non_letters.matches(r"\pN"), n_characters),
         "symbol_share": share(non_letters.matches(r"[\pS#%&*@_\\{}\[\]]"), n_characters),
         "exclamations_per_word": share(non_letters.matches("!"), words.counts),
-        "top_word_repeat_share": share(top_word_repeats, words.counts),
-        "stutter_share": share(np.bincount(words.owners[1:], stutters, len(texts)), words.counts),
-        "repeated_trigram_share": share(_repeated_trigrams(words), words.counts),
+        "top_word_repeat_share": top_word_repeats / padded_counts,
+        "stutter_share": np.bincount(words.owners[1:], stutters, len(texts)) / padded_counts,
+        "repeated_trigram_share": _repeated_trigrams(words) / padded_counts,
         "repeated_line_share": share(lines.counts - n_distinct_lines, lines.counts),
     }
     columns = [np.where(words.counts > 0, values[name], 0.0) for name in STATISTICS]

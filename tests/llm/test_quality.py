@@ -79,9 +79,9 @@ def test_statistics_of_one_text_by_hand(spark):
             "digit_share": 2 / 22,
             "symbol_share": 1 / 22,
             "exclamations_per_word": 0.1,
-            "top_word_repeat_share": 0.1,
-            "stutter_share": 0.1,
-            "repeated_trigram_share": 0.1,
+            "top_word_repeat_share": 1 / 40,
+            "stutter_share": 1 / 40,
+            "repeated_trigram_share": 1 / 40,
             "repeated_line_share": 1 / 3,
         }
     )
