@@ -5,9 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricewalk.llm.expressions import uniform
 from pricewalk.operators.frames import aggregate
 from pricewalk.sources.scratch import written
 
+_SPARE_ROWS = 100
+
+
+def hash_sample(rows: DataFrame, max_rows: int, *identity: str) -> DataFrame:
+    """Return the ``max_rows`` rows whose ``identity`` columns hash lowest.
+
+    A plain limit would have every task send that many rows to a single one. A threshold on the hash
+    first leaves about twice the sample, however large the table is.
+    """
+    draw = F.expr(uniform(*identity))
+    threshold = (2 * max_rows + _SPARE_ROWS) / max(rows.count(), 1)
+    return rows.where(draw < threshold).orderBy(draw, *rows.columns).limit(max_rows)
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """Return ``doc_id``, ``text`` and ``label`` for at most ``max_rows`` ids, chosen by hash.
@@ -16,8 +30,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     document, are ignored. Where the labels of one id disagree, 1 wins.
     """
     usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
-    distinct = aggregate(usable, ["doc_id"], "double(max(label)) AS label")
-    chosen = distinct.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    sample = hash_sample(usable.select("doc_id", "label"), max_rows, "doc_id")
+    chosen = aggregate(sample, ["doc_id"], "double(max(label)) AS label")
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 

@@ -9,6 +9,7 @@ from pytest import approx
 from pricewalk.llm.lasso import fit_lasso
 from pricewalk.llm.quality import Condition, RuleEnsemble, fit_quality_model, tree_paths
 from pricewalk.llm.text_statistics import text_statistics
+from pricewalk.llm.training import labelled_sample
 from tests.llm.corpus import LABELS, documents, odd_documents, prose, table, unchanged_rows, words
 
 JUNK = [
@@ -123,3 +124,10 @@ def test_lasso_meets_the_conditions_of_its_optimum_and_drops_the_noise():
     assert np.flatnonzero(weights).tolist() == [0, 1]
     assert [errors.mean(), *gradient[:2]] == approx([0, -0.02, 0.02], abs=1e-5)
     assert np.abs(gradient[2:]).max() < 0.02
+
+
+def test_training_sample_is_bounded_and_ignores_partitions(spark):
+    rows = spark.range(20_000).selectExpr("id AS doc_id", "'some text' AS text", "id % 2 AS label")
+    one, other = (labelled_sample(rows, rows.repartition(n), 50).collect() for n in (1, 7))
+    assert len(one) == 50
+    assert sorted(one) == sorted(other)
