@@ -95,9 +95,8 @@ def find_repeated_passages(docs: DataFrame, config: PassageConfig = PassageConfi
     )
     coded = _with_codes(sketches, texts)
     borrowers, lenders = coded.where("size(borrowed) > 0"), coded.where("size(lent) > 0")
-    found = _align(_pairs(hits).where(two_seeds), borrowers, lenders, config)
-    hidden = _align(_hidden_pairs(borrowers, found, config), borrowers, borrowers, config)
-    return _outermost(found.union(hidden))
+    found = _align(written(_pairs(hits).where(two_seeds)), borrowers, lenders, config)
+    return _outermost(found.union(_hidden_passages(borrowers, found, config)))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -203,14 +202,17 @@ def _pairs(hits: DataFrame) -> DataFrame:
     )
 
 
-def _hidden_pairs(borrowers: DataFrame, found: DataFrame, config: PassageConfig) -> DataFrame:
-    """Return the pairs that share a window of full length beyond the passages found so far."""
+def _hidden_passages(borrowers: DataFrame, found: DataFrame, config: PassageConfig) -> DataFrame:
+    """Align the pairs that share a window of full length beyond the passages found so far."""
     spans = "collect_list(array(start, end)) AS verbatim"
     verbatim = aggregate(found.where("edits = 0"), ["doc_id"], spans)
     informed = borrowers.join(verbatim, "doc_id", "left")
     hits = _shared_seeds(informed, partial(_doubtful_windows, config=config), config.min_words)
     covered = F.expr("pair.doc_id = old.doc_id AND old.start <= pair.start AND pair.end <= old.end")
-    return _pairs(hits).alias("pair").join(found.alias("old"), covered, "left_anti")
+    pairs = written(_pairs(hits).alias("pair").join(found.alias("old"), covered, "left_anti"))
+    members = id_list(pairs.selectExpr("explode(array(doc_id, source_id)) AS doc_id").distinct())
+    few = written(borrowers.select("doc_id", "words").join(members, "doc_id", "left_semi"))
+    return _align(pairs, few, few, config)
 
 
 def _with_codes(sketches: DataFrame, texts: DataFrame) -> DataFrame:
@@ -227,7 +229,7 @@ def _with_codes(sketches: DataFrame, texts: DataFrame) -> DataFrame:
 def _align(
     pairs: DataFrame, docs: DataFrame, sources: DataFrame, config: PassageConfig
 ) -> DataFrame:
-    """Fetch each pair's two stretches of word codes with a margin, and align them."""
+    """Fetch each stored pair's two stretches of word codes with a margin, and align them."""
     margin = 2 * config.min_words
 
     def fetch(rows: DataFrame, coded: DataFrame, key: str, prefix: str) -> DataFrame:
@@ -243,7 +245,6 @@ def _align(
         for some in batched(passages, _ROWS_AT_ONCE):
             yield pa.record_batch(list(np.array(some, np.int64).T), list(_PASSAGE))
 
-    pairs = written(pairs)
     both = fetch(fetch(pairs, sources, "source_id", "source_"), docs, "doc_id", "")
     return written(both.mapInArrow(align_batches, ", ".join(f"{name} long" for name in _PASSAGE)))
 
