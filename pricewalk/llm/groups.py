@@ -10,7 +10,7 @@ from pricewalk.sources.scratch import written
 from pricewalk.sources.sizes import shuffle_partitions
 
 _MIN_SALTS = 1024
-_MAX_BROADCAST_IDS = 2_000_000
+_MAX_BROADCAST_ENTRIES = 2_000_000
 
 
 def with_group_values(rows: DataFrame, key: str, row_id: str, *aggregates: str) -> DataFrame:
@@ -32,10 +32,15 @@ def with_group_values(rows: DataFrame, key: str, row_id: str, *aggregates: str)
     return salted.join(groups.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")
 
 
-def id_list(rows: DataFrame) -> DataFrame:
-    """Store the ``doc_id`` of some rows for a semi- or anti-join that selects documents.
+def beside_texts(rows: DataFrame, n_entries: int) -> DataFrame:
+    """Prepare ids or spans, ``n_entries`` in all, for a join with whole documents.
 
-    Up to two million ids are broadcast, so that no text moves. More are joined by a shuffle.
+    Up to two million are broadcast, so that no text moves. More are joined by a shuffle.
     """
+    return F.broadcast(rows) if n_entries <= _MAX_BROADCAST_ENTRIES else rows
+
+
+def id_list(rows: DataFrame) -> DataFrame:
+    """Store the ``doc_id`` of some rows for a semi- or anti-join that selects documents."""
     ids = written(rows.select("doc_id"))
-    return F.broadcast(ids) if ids.count() <= _MAX_BROADCAST_IDS else ids
+    return beside_texts(ids, ids.count())

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pricewalk.llm.batches import python_rows
 from pricewalk.llm.chaining import kmer_hashes, shared_passages, word_codes
 from pricewalk.llm.expressions import TEXT
-from pricewalk.llm.groups import id_list, with_group_values
+from pricewalk.llm.groups import beside_texts, id_list, with_group_values
 from pricewalk.llm.repeat_filter import possibly_repeated
 from pricewalk.operators.frames import aggregate
 from pricewalk.operators.joins import lookup
@@ -204,9 +204,9 @@ def _pairs(hits: DataFrame) -> DataFrame:
 
 def _hidden_passages(borrowers: DataFrame, found: DataFrame, config: PassageConfig) -> DataFrame:
     """Align the pairs that share a window of full length beyond the passages found so far."""
-    spans = "collect_list(array(start, end)) AS verbatim"
-    verbatim = aggregate(found.where("edits = 0"), ["doc_id"], spans)
-    informed = borrowers.join(verbatim, "doc_id", "left")
+    verbatim = found.where("edits = 0")
+    spans = aggregate(verbatim, ["doc_id"], "collect_list(array(start, end)) AS verbatim")
+    informed = borrowers.join(beside_texts(spans, verbatim.count()), "doc_id", "left")
     hits = _shared_seeds(informed, partial(_doubtful_windows, config=config), config.min_words)
     covered = F.expr("pair.doc_id = old.doc_id AND old.start <= pair.start AND pair.end <= old.end")
     pairs = written(_pairs(hits).alias("pair").join(found.alias("old"), covered, "left_anti"))
