@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pricewalk.functions.sql import let, literal, one_of, struct
 from pricewalk.llm.expressions import TEXT, constant, uniform
 from pricewalk.llm.licence_notices import UNKNOWN, standard_notices
-from pricewalk.llm.training import training_table
+from pricewalk.llm.training import hash_sample, training_table
 from pricewalk.operators.frames import unpack
 
 # A paragraph ends at an empty line, or with a line that ends a sentence, but not at a mere wrap.
@@ -230,7 +230,7 @@ def _background(
     docs: DataFrame, vocabulary: list[str], templates: Templates, max_documents: int
 ) -> DataFrame:
     """Return examples of the unknown class from documents chosen by hash."""
-    chosen = docs.orderBy(F.xxhash64("doc_id", "text"), "text").select("text").limit(max_documents)
+    chosen = hash_sample(docs.select("doc_id", "text"), max_documents, "doc_id", "text")
     shuffled = f"sort_array(transform({_PARAGRAPHS}, p -> struct(xxhash64(p), p AS paragraph)))"
     some = chosen.selectExpr(f"inline(slice({shuffled}, 1, {_PARAGRAPHS_PER_BACKGROUND_DOCUMENT}))")
     measured = unpack(some, struct(grams=_known_grams(_words("paragraph"), vocabulary)))
