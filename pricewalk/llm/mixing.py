@@ -1,9 +1,11 @@
 """Mixing sources to target weights by entropy balancing (Hainmueller, 2012).
 
-Of all document rates that give each source its target in words, those nearest in relative entropy
-to taking every document once are ``min(max_copies, exp(tilt * size))``, with one tilt per source.
-Long documents therefore move furthest from one copy. The tilts minimise a convex dual, whose
-gradient and curvature Spark sums for every Newton step. The rates are then rounded into copies.
+Each source must reach its target in words, and each band of its documents, whose sizes lie between
+two powers of two, must keep its share of them. Without the bands a source would be thinned out by
+dropping its long documents. Of all rates that meet these constraints, those nearest in relative
+entropy to taking every document once are ``min(max_copies, exp(tilt * size))``, with one tilt per
+source and band. The tilts minimise a convex dual, whose gradient and curvature Spark sums for every
+Newton step. The rates are then rounded into copies.
 
 Everything is a DataFrame expression, and even the table of sources stays distributed.
 """
@@ -26,10 +28,12 @@ from pricewalk.sources.scratch import written
 # Joins need a key that is not null, and the null source is a source of its own.
 _SOURCE_KEY = "coalesce(concat('=', source), '') AS source_key"
 _SIZED = ("doc_id", _SOURCE_KEY, f"{WORD_COUNT} AS size")
+_BAND = "length(bin(size))"
 
 _TOLERANCE = 1e-5
 _MAX_NEWTON_STEPS = 100
 _LOTS_PER_SOURCE = 4096
+_HEAVY_LOT_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -91,7 +95,8 @@ def mix(docs: DataFrame, weights: DataFrame, config: MixConfig) -> DataFrame:
 def _plan_sources(sized: DataFrame, weights: DataFrame, config: MixConfig) -> DataFrame:
     """Return one row per source, from which any of its documents can work out its copies."""
     # Rates depend on the size alone, so even a hot source shrinks to one row per size.
-    histogram = written(aggregate(sized, ["source_key", "size"], "sum(size) AS words"))
+    cells = ["source_key", f"{_BAND} AS band", "size"]
+    histogram = written(aggregate(sized, cells, "sum(size) AS words"))
     sizes = aggregate(histogram, ["source_key"], "sum(words) AS source_size")
     usable = weights.where("weight > 0 AND weight < double('Infinity')")
     weighed = aggregate(usable, [_SOURCE_KEY], "double(sum(weight)) AS weight")
@@ -102,7 +107,16 @@ def _plan_sources(sized: DataFrame, weights: DataFrame, config: MixConfig) -> Da
         f"least({config.max_copies}D * source_size, {_words_per_weight(sources, config)} * weight)"
         " AS target",
     )
-    return _round(sized, _balance(histogram, targets, config.max_copies), config)
+    bands = aggregate(histogram, ["source_key", "band"], "sum(words) AS band_size")
+    shares = bands.join(targets, "source_key").selectExpr(
+        *bands.columns, "band_size * (target / greatest(source_size, 1)) AS target"
+    )
+    tilts = aggregate(
+        _balance(histogram, shares, config.max_copies),
+        ["source_key"],
+        "map_from_entries(collect_list(struct(band, tilt))) AS tilts",
+    )
+    return _round(sized, written(targets.join(tilts, "source_key")), config)
 
 
 def _words_per_weight(sources: DataFrame, config: MixConfig) -> str:
@@ -127,26 +141,26 @@ def _rate(max_copies: int) -> str:
 
 
 def _balance(histogram: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
-    """Solve the dual for all sources at once.
+    """Solve the dual for all bands of all sources at once, and return the ``tilt`` of each.
 
-    The sources share no document, so the Hessian is diagonal. The cap puts kinks in the gradient,
+    The bands share no document, so the Hessian is diagonal. The cap puts kinks in the gradient,
     so a step that would leave the interval known to hold the solution halves that interval instead.
     """
-    infinity = literal(float("inf"))
+    band, infinity = ["source_key", "band"], literal(float("inf"))
     state = written(
         targets.selectExpr(
             "*",
             f"CASE WHEN target = 0 THEN -{infinity}"
-            f" WHEN target >= {max_copies}D * source_size THEN {infinity} ELSE 0D END AS tilt",
+            f" WHEN target >= {max_copies}D * band_size THEN {infinity} ELSE 0D END AS tilt",
             f"-{infinity} AS low",
             f"{infinity} AS high",
         )
     )
     for _ in range(_MAX_NEWTON_STEPS):
-        rated = histogram.join(state, "source_key").selectExpr("*", f"{_rate(max_copies)} AS rate")
+        rated = histogram.join(state, band).selectExpr("*", f"{_rate(max_copies)} AS rate")
         slopes = aggregate(
             rated,
-            ["source_key", "source_size", "target", "tilt", "low", "high"],
+            [*band, "target", "tilt", "low", "high"],
             "sum(words * rate) - target AS gradient",
             f"sum(IF(exp(tilt * size) <= {max_copies}, words * rate * size, 0)) AS curvature",
         )
@@ -162,7 +176,7 @@ def _balance(histogram: DataFrame, targets: DataFrame, max_copies: int) -> DataF
         step = "IF(newton > low AND newton < high, newton, (low + high) / 2)"
         state = written(narrowed.withColumn("tilt", F.expr(f"IF(is_met, tilt, {step})")))
         if state.where("NOT is_met").isEmpty():
-            return state.select("source_key", "source_size", "target", "tilt")
+            return state.select(*band, "tilt")
     raise RuntimeError(f"the rates did not balance within {_MAX_NEWTON_STEPS} Newton steps")
 
 
@@ -172,11 +186,12 @@ def _with_lots(
     """Add each document's ``rate`` and, unless that is whole, its ``lot`` for one more copy.
 
     Lots are ordered by a draw's odds over the odds of the fractional rate, so that taking the
-    first lots of a source takes each document about as often as its rate says (Rosén, 1997).
+    first lots of a source takes each document about as often as its rate says (Rosén, 1997). The
+    first half of the lots holds exactly the documents whose draw is below their fractional rate.
     """
-    rated = lookup(rows, sources, "source_key", "doc_id", origin=sized).selectExpr(
-        "*", f"{_rate(config.max_copies)} AS rate"
-    )
+    informed = lookup(rows, sources, "source_key", "doc_id", origin=sized)
+    tilted = informed.selectExpr("*", f"tilts[{_BAND}] AS tilt").drop("tilts")
+    rated = tilted.selectExpr("*", f"{_rate(config.max_copies)} AS rate")
     lot = let(
         f"IF(part > 0, int({_LOTS_PER_SOURCE} * against / (against + part * (1 - draw))), NULL)",
         part="rate - floor(rate)",
@@ -187,10 +202,11 @@ def _with_lots(
 
 
 def _round(sized: DataFrame, sources: DataFrame, config: MixConfig) -> DataFrame:
-    """Choose the lots that bring each source to its target: all before ``cut``, and ``fillers``.
+    """Choose each source's lots: those before ``cut`` but the ``skipped``, and ``fillers``.
 
-    A lot is taken if it fits, or if all later ones together would leave the source further off.
-    A source thus misses its target by less than the words of one lot.
+    The few heavy lots go first, each by its own draw, so that the light ones can make up for their
+    luck. A light lot is taken if it fits. Any lot is taken if all later ones together would leave
+    the source further off. A source thus misses its target by less than the words of one lot.
     """
     lots = aggregate(
         _with_lots(sized, sources, sized, config),
@@ -203,32 +219,42 @@ def _round(sized: DataFrame, sources: DataFrame, config: MixConfig) -> DataFrame
         ["source_key"],
         "sum(certain) AS certain",
         "sum(IF(lot IS NULL, 0, words)) AS offered",
-        "sort_array(collect_list(struct(lot, words)) FILTER (WHERE lot IS NOT NULL)) AS lots",
+        "collect_list(struct(lot, words)) FILTER (WHERE lot IS NOT NULL) AS lots",
     )
+    turn = f"IF(each.words > {_HEAVY_LOT_SHARE}D * offered, -each.words, 0) AS turn"
+    in_turn = f"sort_array(transform(lots, each -> struct({turn}, each.lot, each.words)))"
     start = struct(
-        lacking="target - certain", offered="offered", cut="int(NULL)", fillers="array(-1)"
+        lacking="target - certain",
+        offered="offered",
+        cut="int(NULL)",
+        skipped="array(-1)",
+        fillers="array(-1)",
     )
     step = let(
         struct(
             lacking="s.lacking - IF(takes, next.words, 0)",
             offered="later",
-            cut="IF(takes, s.cut, coalesce(s.cut, next.lot))",
-            fillers="IF(takes AND s.cut IS NOT NULL, array_append(s.fillers, next.lot), s.fillers)",
+            cut="IF(takes OR heavy, s.cut, coalesce(s.cut, next.lot))",
+            skipped="IF(heavy AND NOT takes, array_append(s.skipped, next.lot), s.skipped)",
+            fillers="IF(fills, array_append(s.fillers, next.lot), s.fillers)",
         ),
+        heavy="next.turn < 0",
         later="s.offered - next.words",
-        takes="next.words - s.lacking <= greatest(0, s.lacking - later)",
+        wanted=f"next.words <= s.lacking AND (NOT heavy OR next.lot < {_LOTS_PER_SOURCE // 2})",
+        takes="wanted OR greatest(0, next.words - s.lacking) < s.lacking - later",
+        fills="takes AND (heavy OR s.cut IS NOT NULL)",
     )
     chosen = sources.join(offers, "source_key").selectExpr(
-        *sources.columns, f"aggregate(lots, {start}, (s, next) -> {step}) AS choice"
+        *sources.columns, f"aggregate({in_turn}, {start}, (s, next) -> {step}) AS choice"
     )
     cut = f"coalesce(choice.cut, {_LOTS_PER_SOURCE + 1}) AS cut"
-    return written(chosen.selectExpr(*sources.columns, cut, "choice.fillers"))
+    return written(chosen.selectExpr(*sources.columns, cut, "choice.skipped", "choice.fillers"))
 
 
 def _with_copies(
     rows: DataFrame, sources: DataFrame, sized: DataFrame, config: MixConfig
 ) -> DataFrame:
-    one_more = "IF(lot < cut OR array_contains(fillers, lot), 1, 0)"
+    one_more = "(lot < cut AND NOT array_contains(skipped, lot)) OR array_contains(fillers, lot)"
     return _with_lots(rows, sources, sized, config).selectExpr(
-        "*", f"int(floor(rate)) + {one_more} AS copies"
+        "*", f"int(floor(rate)) + IF({one_more}, 1, 0) AS copies"
     )

@@ -37,6 +37,13 @@ def by_source(plan):
     return rows
 
 
+def bands_of(rows):
+    bands = defaultdict(list)
+    for row in rows:
+        bands[row.size.bit_length()].append(row)
+    return list(bands.values())
+
+
 @pytest.fixture(scope="module")
 def planned(spark):
     docs = documents(spark, ROWS)
@@ -52,12 +59,34 @@ def test_excess_of_capped_sources_is_shared_until_none_is_above(planned):
 
 
 @pytest.mark.parametrize("name", ["a", "é"])
-def test_rates_meet_the_target_and_are_one_exponential_tilt(planned, name):
+def test_rates_meet_the_target_and_are_one_exponential_tilt_per_band(planned, name):
     rows = planned[name]
     assert sum(row.rate * row.size for row in rows) == approx(rows[0].target, rel=1e-5)
-    shortest = min(rows, key=lambda row: row.size)
-    tilt = math.log(shortest.rate) / shortest.size
-    assert [row.rate for row in rows] == approx([min(2, math.exp(tilt * row.size)) for row in rows])
+    for band in bands_of(rows):
+        shortest = min(band, key=lambda row: row.size)
+        tilt = math.log(shortest.rate) / shortest.size
+        assert [row.rate for row in band] == approx([min(2, math.exp(tilt * r.size)) for r in band])
+
+
+@pytest.mark.parametrize(("name", "factor"), [("a", 0.25), ("é", 1.5)])
+def test_long_and_short_documents_keep_their_shares_of_a_source(planned, name, factor):
+    bands = bands_of(planned[name])
+    assert len(bands) > 6
+    for band in bands:
+        words = sum(row.size for row in band)
+        assert sum(row.rate * row.size for row in band) == approx(factor * words, rel=1e-5)
+
+
+def test_light_documents_make_up_for_the_luck_of_heavy_ones(spark):
+    sizes = [400, 300, *[5] * 60]
+    rows = [(100 * s + n, "w " * size, str(s)) for s in range(40) for n, size in enumerate(sizes)]
+    docs = documents(spark, rows)
+    plan = plan_mix(docs, cycling_weights(docs, [1]), MixConfig(budget=0.5)).collect()
+    taken = Counter()
+    for row in plan:
+        taken[row.doc_id // 100] += row.copies * row.size
+    assert taken == dict.fromkeys(range(40), 500)
+    assert 10 <= sum(row.copies for row in plan if row.size == 400) <= 30
 
 
 def test_copies_round_the_rates_without_bias_and_reach_the_target(planned):
