@@ -1,8 +1,8 @@
 """A toxicity classifier: gradient-boosted trees over dense features, calibrated isotonically.
 
-The lexicon behind the density features is learned from the labels, so no language needs a word
-list. Each training document is measured with a lexicon learned from the other folds, which shows
-the trees how far a lexicon can be trusted on text that it has not seen.
+The lexicon of words and stems behind the density features is learned from the labels, so no
+language needs a word list. Each training document is measured with a lexicon learned from the other
+folds, which shows the trees how far a lexicon can be trusted on text that it has not seen.
 """
 
 from __future__ import annotations
@@ -19,9 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewalk.functions.sql import array, let, literal
-from pricewalk.llm.batches import text_chunks, words_of
+from pricewalk.llm.batches import Tokens, text_chunks, words_of
 from pricewalk.llm.expressions import TEXT, VALID_TEXT
-from pricewalk.llm.toxicity_features import FEATURES, plain_forms, toxicity_features
+from pricewalk.llm.toxicity_features import (
+    FEATURES,
+    lexicon_entries,
+    plain_forms,
+    toxicity_features,
+)
 from pricewalk.llm.training import labelled_sample, training_table
 from pricewalk.operators.frames import aggregate
 from pricewalk.sources.scratch import written
@@ -29,7 +34,9 @@ from pricewalk.sources.scratch import written
 _FOLDS = 5
 _CALIBRATION_FOLD = 0
 _MIN_WORD_WEIGHT = 0.3
+_MAX_USES_PER_DOCUMENT = 9
 _Z = 1.96
+_COUNTS = ("uses", "toxic_uses", "toxic_documents")
 
 # The smallest hash of three words in a row, which copies and most near copies share.
 _FAMILY = let(
@@ -78,9 +85,10 @@ def fit_toxicity_model(
     Args:
         docs: ``doc_id`` and ``text``.
         labels: ``doc_id`` and ``label``, which is 1 for toxic and 0 for clean. Nulls are ignored.
-        known_words: Lower-case words that belong in the lexicon whatever the labels say.
+        known_words: Lower-case words that belong in the lexicon whatever the labels say. A stem
+            has three to eight letters and ends in ``*``.
         max_training_rows: The most labelled documents to learn from.
-        max_lexicon_words: The most words that the model learns.
+        max_lexicon_words: The most words and stems that the model learns.
         n_trees: The number of boosting steps.
         seed: Seed of the trees' random choices.
     """
@@ -110,49 +118,58 @@ def fit_toxicity_model(
 def _learn_lexicons(texts: DataFrame, prior: float, max_words: int) -> list[dict[str, float]]:
     """Return a lexicon without each fold, and last the one from all folds.
 
-    A word's weight is the lower Wilson bound on the toxic share of its documents, rescaled so that
-    the share among all documents is 0.
+    An entry's weight is the lower Wilson bound on the toxic share of its uses, rescaled so that the
+    share among all documents is 0. One toxic document alone puts nothing into a lexicon.
     """
     counted = texts.selectExpr(f"{VALID_TEXT} AS text", "fold", "label").mapInArrow(
-        _count_documents, "word string, fold long, n long, toxic double"
-    )
-    views = range(_FOLDS + 1)
-    totals = aggregate(
-        counted.where("word != ''"),
-        ["word"],
-        *(f"sum(IF(fold = {view}, 0, n)) AS n_{view}" for view in views),
-        *(f"sum(IF(fold = {view}, 0, toxic)) AS toxic_{view}" for view in views),
+        _count_uses, ", ".join(["entry string", *(f"{name} long" for name in ("fold", *_COUNTS))])
     )
 
-    def weight(n: str, toxic: str) -> str:
+    def weight_without(fold: int) -> str:
+        n, toxic, witnesses = (f"double(sum(IF(fold = {fold}, 0, {name})))" for name in _COUNTS)
         spread = f"{_Z}D * sqrt({toxic} * ({n} - {toxic}) / greatest({n}, 1) + {_Z**2 / 4}D)"
         bound = f"({toxic} + {_Z**2 / 2}D - {spread}) / ({n} + {_Z**2}D)"
-        return f"({bound} - {literal(prior)}) / {literal(1 - prior)}"
+        return f"IF({witnesses} > 1, ({bound} - {literal(prior)}) / {literal(1 - prior)}, 0D)"
 
-    weights = array(weight(f"n_{view}", f"toxic_{view}") for view in views)
-    weighed = totals.selectExpr("word", f"{weights} AS weights")
+    views = range(_FOLDS + 1)
+    weights = f"{array(map(weight_without, views))} AS weights"
+    weighed = aggregate(counted.where("entry != ''"), ["entry"], weights)
     promising = weighed.where(F.array_max("weights") >= _MIN_WORD_WEIGHT)
-    best = promising.orderBy(F.array_max("weights").desc(), "word").limit(max_words).collect()
+    best = promising.orderBy(F.array_max("weights").desc(), "entry").limit(max_words).collect()
     return [
-        {word: weights[view] for word, weights in best if weights[view] >= _MIN_WORD_WEIGHT}
+        {entry: weights[view] for entry, weights in best if weights[view] >= _MIN_WORD_WEIGHT}
         for view in views
     ]
 
 
-def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count, per plain word and fold, the documents that hold it and the toxic ones among them."""
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count, per entry and fold, all uses, those in toxic documents, and those documents.
+
+    A document uses a word once however often it repeats it. It uses a stem once for each different
+    word that starts with it, since several forms of one stem say more than one form does.
+    """
     for batch in batches:
         for chunk in text_chunks(batch["text"]):
+            folds, labels = (batch[name][chunk].to_numpy() for name in ("fold", "label"))
             words = words_of(batch["text"][chunk])
-            plain = plain_forms(words.distinct)[0].dictionary_encode()
-            codes = plain.indices.to_numpy()[words.codes]
-            owners, codes, _ = words._replace(distinct=plain.dictionary, codes=codes).frequencies()
-            folds, labels = (batch[name][chunk].to_numpy()[owners] for name in ("fold", "label"))
-            cells = codes * _FOLDS + folds
-            n, toxic = np.bincount(cells), np.bincount(cells, labels).astype(np.float64)
-            used = np.flatnonzero(n)
-            columns = [plain.dictionary.take(used // _FOLDS), used % _FOLDS, n[used], toxic[used]]
-            yield pa.record_batch(columns, ["word", "fold", "n", "toxic"])
+            forms, _ = _once_per_text(words, plain_forms(words.distinct)[0])
+            for entries in lexicon_entries(forms.distinct):
+                held, n_forms = _once_per_text(forms, entries)
+                uses, toxic = np.minimum(n_forms, _MAX_USES_PER_DOCUMENT), labels[held.owners]
+                cells = held.codes * _FOLDS + folds[held.owners]
+                sums = np.array([np.bincount(cells, n) for n in (uses, uses * toxic, toxic)], "i8")
+                used = np.flatnonzero(sums[0])
+                columns = [held.distinct.take(used // _FOLDS), used % _FOLDS, *sums[:, used]]
+                yield pa.record_batch(columns, ["entry", "fold", *_COUNTS])
+
+
+def _once_per_text(tokens: Tokens, names: pa.Array) -> tuple[Tokens, np.ndarray]:
+    """Rename the distinct tokens; return each name once per text, and how often it stood there."""
+    encoded = names.dictionary_encode()
+    codes = encoded.indices.to_numpy()[tokens.codes]
+    owners, codes, times = tokens._replace(distinct=encoded.dictionary, codes=codes).frequencies()
+    counts = np.bincount(owners, minlength=len(tokens.counts))
+    return Tokens(encoded.dictionary, codes, owners, counts), times
 
 
 def _features(lexicons: Sequence[Mapping[str, float]], choice: Column) -> Column:

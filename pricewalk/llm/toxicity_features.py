@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,7 @@ _LOOKALIKES = {"a": "4@", "e": "3", "i": "1!", "o": "0", "s": "5$", "t": "7"}
 _EDGE_MARKS = string.punctuation + "¡¿«»“”„‘’…"
 _MASKED = r"\pL[0-9@$!*#_]+\pL|^(\pL[.\-]){2,}\pL$"
 
+_STEM_LENGTHS = range(3, 9)
 _STRONG_WEIGHT = 0.65
 _STRETCH_WORDS = 50
 
@@ -59,12 +60,32 @@ def plain_forms(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pc.replace_with_mask(cores, mixed, restored), disguised
 
 
+def lexicon_entries(plain: pa.Array) -> Iterator[pa.Array]:
+    """Yield the entries that would match each plain word: itself, then stems such as ``idiot*``.
+
+    Stems let a lexicon cover inflections and compounds that it has never seen. A word that is too
+    short for a stem has the empty entry, which no lexicon holds.
+    """
+    yield plain
+    lengths = pc.utf8_length(plain)
+    longest = pc.max(lengths).as_py() or 0
+    for length in _STEM_LENGTHS:
+        stems = pc.utf8_replace_slice(plain, length, max(length, longest), "*")
+        yield pc.if_else(pc.greater_equal(lengths, length), stems, "")
+
+
+def word_weights(plain: pa.Array, lexicon: Mapping[str, float]) -> np.ndarray:
+    """Return for each plain word the weight of the heaviest entry that matches it, or 0."""
+    listed, weights = pa.array(list(lexicon), plain.type), np.array([*lexicon.values(), 0.0])
+    places = (pc.index_in(entries, listed).fill_null(-1) for entries in lexicon_entries(plain))
+    return np.max([weights[each.to_numpy()] for each in places], axis=0)
+
+
 def toxicity_features(texts: pa.Array, lexicon: Mapping[str, float]) -> np.ndarray:
     """Return one row of :data:`FEATURES` per non-null text; all are 0 without words."""
     words = words_of(texts)
     plain, disguised = plain_forms(words.distinct)
-    entries = pc.index_in(plain, value_set=pa.array(list(lexicon), plain.type)).fill_null(-1)
-    weights = np.array([*lexicon.values(), 0.0])[entries.to_numpy()]
+    weights = word_weights(plain, lexicon)
     addressing = np.asarray(pc.is_in(plain, value_set=pa.array(_SECOND_PERSON, plain.type)))
 
     hits = np.flatnonzero((weights > 0)[words.codes])

@@ -7,7 +7,7 @@ import pytest
 from pytest import approx
 
 from pricewalk.llm.toxicity import fit_toxicity_model
-from pricewalk.llm.toxicity_features import FEATURES, plain_forms, toxicity_features
+from pricewalk.llm.toxicity_features import FEATURES, plain_forms, toxicity_features, word_weights
 from tests.llm.corpus import LABELS, documents, odd_documents, table, words
 
 INSULTS = ["wozzock", "grumbix", "schnarf", "quillop", "yarbish"]
@@ -42,8 +42,38 @@ def test_held_out_documents_are_told_apart(spark, model):
 
 
 def test_lexicon_holds_the_insults_but_not_the_words_of_one_much_copied_text(model):
-    assert {word for word, weight in model.lexicon.items() if weight > 0.65} == {*INSULTS, "dorkel"}
-    assert "harmless" not in model.lexicon
+    strong = {entry for entry, weight in model.lexicon.items() if weight > 0.65}
+    stems = {f"{insult[:length]}*" for insult in INSULTS for length in range(3, 8)}
+    assert strong == {*INSULTS, *stems, "dorkel"}
+    assert not word_weights(pa.array(["harmless"]), model.lexicon).any()
+
+
+def test_inflections_that_no_example_holds_are_caught_by_their_stems(spark, model):
+    start = " ".join(words(60, "start"))
+    rows = [(1, f"{start} wozzocks grumbixing schnarfhead"), (2, f"{start} wombats greeting scone")]
+    scores = dict(model.score(documents(spark, rows)).collect())
+    assert scores[1] >= 0.7 > scores[2]
+
+
+def test_stem_is_learned_from_many_forms_in_two_documents_but_not_in_one(spark):
+    def forms(stem, endings):
+        return " ".join(stem + ending for ending in endings)
+
+    rude = [
+        (-1, f"{forms('yarb', 'abcde')} {forms('chxw', 'abcdefgh')}"),
+        (-2, forms("yarb", "fghij")),
+    ]
+    clean = [row for row in ROWS[:40] if not is_toxic(row[0])]
+    labels = table(spark, LABELS, [(n, int(n < 0)) for n, _ in rude + clean])
+    lexicon = fit_toxicity_model(documents(spark, rude + clean), labels, n_trees=1).lexicon
+    assert set(lexicon) == {"yar*", "yarb*"}
+    assert min(lexicon.values()) > 0.65
+
+
+def test_word_takes_the_heaviest_entry_that_matches_from_its_start():
+    lexicon = {"wöz*": 0.4, "wözzock*": 0.7, "wözzocks": 0.9, "yar": 0.5}
+    expected = {"wö": 0, "wöz": 0.4, "wözzock": 0.7, "wözzocks": 0.9, "awöz": 0, "yard": 0, "": 0}
+    assert word_weights(pa.array(list(expected)), lexicon).tolist() == list(expected.values())
 
 
 def test_disguised_and_known_insults_are_caught_and_odd_rows_are_clean(spark, model):
