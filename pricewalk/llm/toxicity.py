@@ -73,6 +73,7 @@ def fit_toxicity_model(
     max_training_rows: int = 50_000,
     max_lexicon_words: int = 20_000,
     n_trees: int = 20,
+    min_leaf_rows: int = 5,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn a lexicon, boosted trees and their calibration from labelled documents.
@@ -90,6 +91,7 @@ def fit_toxicity_model(
         max_training_rows: The most labelled documents to learn from.
         max_lexicon_words: The most words and stems that the model learns.
         n_trees: The number of boosting steps.
+        min_leaf_rows: The fewest examples in a leaf, so that no tree memorises a wrong label.
         seed: Seed of the trees' random choices.
     """
     sample = labelled_sample(docs, labels, max_training_rows)
@@ -109,7 +111,14 @@ def fit_toxicity_model(
         growing = growing.where(f"fold != {_CALIBRATION_FOLD}")
         calibrating = calibrating.where(f"fold = {_CALIBRATION_FOLD}")
 
-    boosting = GBTClassifier(maxIter=n_trees, maxDepth=3, maxBins=128, stepSize=0.2, seed=seed)
+    boosting = GBTClassifier(
+        maxIter=n_trees,
+        maxDepth=3,
+        maxBins=128,
+        stepSize=0.2,
+        minInstancesPerNode=min_leaf_rows,
+        seed=seed,
+    )
     trees = boosting.fit(growing.withColumn("features", array_to_vector("features")))
     isotonic = IsotonicRegression(featuresCol="margin", predictionCol="score")
     return ToxicityModel(prior, lexicons[-1], trees, isotonic.fit(_margins(trees, calibrating)))
