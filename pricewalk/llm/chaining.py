@@ -8,15 +8,15 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-_MATCH_WORDS = 4
+MATCH_WORDS = 4
 # Next to an inserted or deleted word, two matches may claim the same few words.
-_MAX_OVERLAP = _MATCH_WORDS - 1
+_MAX_OVERLAP = MATCH_WORDS - 1
 _GAP_COST = 0.5
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -51,23 +51,55 @@ def shared_passages(
 
     Together they cover every exact repeat of ``min_words`` or more.
     """
-    matches = {
-        match for k in (_MATCH_WORDS, min_words) for match in exact_matches(words, source, k)
-    }
-    for chain in collinear_chains(sorted(matches)):
-        edits = [_gap_edits(words, source, *pair, max_gap) for pair in pairwise(chain)]
-        parts = [(0, len(chain) - 1)]
-        while parts:
-            first, last = parts.pop()
-            head, tail, gaps = chain[first], chain[last], edits[first:last]
-            if tail.end - head.start < min_words:
-                continue
-            length = max(tail.end - head.start, tail.source_end - head.source_start)
-            if 1 - sum(gaps) / length >= min_identity:
-                yield Match(head.start, tail.end, head.source_start, tail.source_end, sum(gaps))
-            else:
-                worst = first + gaps.index(max(gaps))
-                parts += [(first, worst), (worst + 1, last)]
+    matches = sorted(
+        {match for k in (MATCH_WORDS, min_words) for match in exact_matches(words, source, k)}
+    )
+    chains = list(collinear_chains(matches))
+    if len(chains) > 1:
+        # Close edits leave gaps that outweigh a short match. At this cost it pays for any gap.
+        chains += collinear_chains(matches, MATCH_WORDS / (2 * max_gap + 1))
+    passages = []
+    for chain in dict.fromkeys(map(tuple, chains)):
+        if chain[-1].end - chain[0].start >= min_words:
+            edits = [_gap_edits(words, source, *pair, max_gap) for pair in pairwise(chain)]
+            passages += _good_parts(chain, edits, min_words, min_identity)
+    yield from dict.fromkeys(passages)
+
+
+def _good_parts(
+    chain: Sequence[Match], edits: list[float], min_words: int, min_identity: float
+) -> Iterator[Match]:
+    """Split a chain at its worst gaps until the parts are alike enough.
+
+    A passage may lie across such a split, so the matches left out are searched once more.
+    """
+
+    def passage(first: int, last: int) -> Match | None:
+        head, tail, cost = chain[first], chain[last], sum(edits[first:last])
+        length = max(tail.end - head.start, tail.source_end - head.source_start)
+        if 1 - cost / length < min_identity:
+            return None
+        return Match(head.start, tail.end, head.source_start, tail.source_end, cost)
+
+    parts, left_out = [(0, len(chain) - 1)], set()
+    while parts:
+        first, last = parts.pop()
+        if chain[last].end - chain[first].start < min_words:
+            left_out.update(range(first, last + 1))
+        elif found := passage(first, last):
+            yield found
+        else:
+            worst = edits.index(max(edits[first:last]), first)
+            parts += [(first, worst), (worst + 1, last)]
+
+    # A passage of more than twice the shortest length holds a shorter one about as alike.
+    for first in sorted(left_out):
+        last = first
+        while last + 1 in left_out and chain[last].end - chain[first].start < 2 * min_words:
+            last += 1
+            if chain[last].end - chain[first].start >= min_words:
+                if found := passage(first, last):
+                    yield found
 
 
 def exact_matches(words: np.ndarray, source: np.ndarray, k: int) -> Iterator[Match]:
@@ -128,7 +160,7 @@ class FenwickMaximum:
         return best
 
 
-def collinear_chains(matches: list[Match]) -> Iterator[list[Match]]:
+def collinear_chains(matches: list[Match], gap_cost: float = _GAP_COST) -> Iterator[list[Match]]:
     """Divide matches, sorted by start, into chains that advance in both texts, the best first.
 
     A chain scores its matched words less the cost of the words skipped in either text. That cost
@@ -142,10 +174,10 @@ def collinear_chains(matches: list[Match]) -> Iterator[list[Match]]:
         while matches[ahead[-1]].end - _MAX_OVERLAP <= match.start:
             number = ahead.pop()
             ended = matches[number]
-            worth = scores[number] + _GAP_COST * (ended.end + ended.source_end)
+            worth = scores[number] + gap_cost * (ended.end + ended.source_end)
             passed.put(ended.source_end - _MAX_OVERLAP, (worth, number))
         worth, number = passed.up_to(match.source_start)
-        gain = worth - _GAP_COST * (match.start + match.source_start)
+        gain = worth - gap_cost * (match.start + match.source_start)
         scores.append(match.end - match.start + max(gain, 0))
         predecessors.append(number if gain > 0 else None)
 

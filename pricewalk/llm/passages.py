@@ -55,8 +55,8 @@ class PassageConfig:
     min_words: int = 50
     min_identity: float = 0.8
     max_gap: int = 20
-    seed_words: int = 8
-    window: int = 16
+    seed_words: int = 4
+    window: int = 1
 
     def __post_init__(self) -> None:
         if self.seed_words < 2 or self.window < 1 or not 0 < self.min_identity <= 1:
@@ -68,8 +68,8 @@ class PassageConfig:
 def find_repeated_passages(docs: DataFrame, config: PassageConfig = PassageConfig()) -> DataFrame:
     """Return the passages of each document that also stand in one with a smaller id.
 
-    Every exact repeat of ``min_words`` or more is covered. An edited one is found if two of its
-    seeds survive in one source. Words are compared without regard to the case of A to Z. Repeats
+    Every exact repeat of ``min_words`` or more is covered. An edited one is found if its source
+    owns one of its seeds. Words are compared without regard to the case of A to Z. Repeats
     within one document do not count, rows that repeat an id are taken as copies of one row, and
     rows without an id take no part. Null and short texts, and empty tables, give no rows.
 
@@ -82,7 +82,6 @@ def find_repeated_passages(docs: DataFrame, config: PassageConfig = PassageConfi
         "bigint(doc_id) AS doc_id", f"binary({TEXT}) AS text"
     )
     hits = _shared_seeds(texts, partial(_minimizer_seeds, config=config), config.seed_words)
-    two_seeds = f"end - start >= {2 * config.seed_words}"
     sketches = written(
         aggregate(
             hits,
@@ -91,11 +90,11 @@ def find_repeated_passages(docs: DataFrame, config: PassageConfig = PassageConfi
             "max(end) AS end",
             "collect_list(IF(source_id = doc_id, seed, NULL)) AS lent",
             "collect_list(IF(source_id < doc_id, seed, NULL)) AS borrowed",
-        ).where(two_seeds)
+        )
     )
     coded = _with_codes(sketches, texts)
     borrowers, lenders = coded.where("size(borrowed) > 0"), coded.where("size(lent) > 0")
-    found = _align(written(_pairs(hits).where(two_seeds)), borrowers, lenders, config)
+    found = _align(written(_pairs(hits)), borrowers, lenders, config)
     return _outermost(found.union(_hidden_passages(borrowers, found, config)))
 
 

@@ -1,11 +1,17 @@
 """Repeated passages: planted cases, and coverage of all exact repeats by brute force."""
 
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
 
-from pricewalk.llm.chaining import Match, collinear_chains, shared_passages, word_codes
+from pricewalk.llm.chaining import (
+    Match,
+    collinear_chains,
+    edit_distance,
+    shared_passages,
+    word_codes,
+)
 from pricewalk.llm.passages import PassageConfig, find_repeated_passages, remove_passages
 from pricewalk.sources.scratch import written
 from tests.llm.corpus import documents, in_order, odd_documents, unchanged_rows, words
@@ -102,6 +108,70 @@ def test_every_exact_repeat_in_a_patchwork_is_covered(spark, as_if_large):
         assert row.source_id < row.doc_id and row.identity >= 0.8
 
 
+def edited(passage, share, draw):
+    """Replace, drop or add words at random. The damage is made up for the tests."""
+    result = list(passage)
+    for at in sorted(draw.sample(range(len(passage)), int(share * len(passage))), reverse=True):
+        new = f"edit{draw.getrandbits(32)}"
+        result[at : at + 1] = draw.choice([[new], [], [new, passage[at]]])
+    return result
+
+
+def edited_copies():
+    draw, rows = random.Random(4), []
+    for n in range(100):
+        passage = words(draw.randint(50, 100), ("original", n))
+        copy = edited(passage, draw.uniform(0.05, 0.2), draw)
+        rows += [around(2 * n, passage), around(2 * n + 1, copy)]
+    return rows
+
+
+def covered_words(spark, rows, config=PassageConfig()):
+    found = find_repeated_passages(documents(spark, rows), config).collect()
+    return {(row.doc_id, at) for row in found for at in range(row.start, row.end)}
+
+
+def covered_by_all_pairs(rows):
+    coded = [(doc_id, word_codes(text.encode())) for doc_id, text, _ in sorted(rows)]
+    return {
+        (doc_id, at)
+        for (_, source), (doc_id, text) in combinations(coded, 2)
+        for match in shared_passages(text, source, 50, 0.8, 20)
+        for at in range(match.start, match.end)
+    }
+
+
+def test_edited_passages_are_covered_as_by_aligning_all_pairs(spark):
+    every_fifth = [word if at % 5 < 4 else "other" for at, word in enumerate(PASSAGE[:54])]
+    rows = [*edited_copies(), around(300, PASSAGE), around(301, every_fifth)]
+    expected = covered_by_all_pairs(rows)
+    assert len(expected) > 5000 and (301, 30) in expected
+    assert covered_words(spark, rows) == expected
+
+
+def has_passage(text, source):
+    """Try the full edit distance between every two places where four words agree."""
+    anchors = [
+        (i, j)
+        for i, j in product(range(len(text) - 3), range(len(source) - 3))
+        if text[i : i + 4] == source[j : j + 4]
+    ]
+    return any(
+        1 - edit_distance(text[i : x + 4], source[j : y + 4]) / (max(x - i, y - j) + 4) >= 0.8
+        for (i, j), (x, y) in combinations(anchors, 2)
+        if x + 4 - i >= 50
+    )
+
+
+def test_chaining_finds_what_brute_force_finds():
+    draw = random.Random(6)
+    for n in range(300):
+        source = words(draw.randint(50, 100), n)
+        copy = edited(source, draw.uniform(0.05, 0.2), draw)
+        codes = (word_codes(" ".join(text).encode()) for text in (copy, source))
+        assert any(shared_passages(*codes, 50, 0.8, 20)) == has_passage(copy, source)
+
+
 def test_empty_table_gives_no_rows(spark):
     assert find_repeated_passages(documents(spark, [])).isEmpty()
 
@@ -136,5 +206,11 @@ def test_poor_tail_of_a_chain_is_split_off_instead_of_sinking_it():
 
 
 def test_settings_that_could_miss_an_exact_repeat_are_refused():
-    with pytest.raises(ValueError, match="two windows"):
-        PassageConfig(min_words=30)
+    with pytest.raises(ValueError, match="must leave room"):
+        PassageConfig(min_words=3)
+
+
+def test_short_passages_are_found_when_asked_for(spark):
+    rows = [around(1, PASSAGE), around(2, PASSAGE[:30]), around(3, PASSAGE[60:89])]
+    expected = {(2, at) for at in range(30, 60)}
+    assert covered_words(spark, rows, PassageConfig(min_words=30)) == expected
