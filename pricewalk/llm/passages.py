@@ -1,33 +1,30 @@
 """Substring deduplication: finding and removing passages that repeat, with edits, across documents.
 
-Every document is sketched by its minimizer k-mers. A seed belongs to the smallest ``doc_id`` that
-has it, and each other holder is joined to that owner alone, so a passage in a million documents
-costs a million pairs. The stretches that a pair shares are chained and aligned in one task.
-
-Owners of mere fragments of a passage could hide two documents that share all of it. Wherever the
-first pass leaves that possible, a second one seeds every window of full length.
+Each stretch of shared seeds is aligned with the earlier documents that hold its rarest seeds. These
+take turns: the first holder, then ever more of the others, until the stretch is covered or all were
+tried. So a passage in a million documents costs about a million pairs, and holders of mere
+fragments cannot hide the one that has all of it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import batched
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricewalk.functions.sql import let
 from pricewalk.llm.batches import python_rows
-from pricewalk.llm.chaining import kmer_hashes, shared_passages, word_codes
-from pricewalk.llm.expressions import TEXT
-from pricewalk.llm.groups import beside_texts, id_list, with_group_values
-from pricewalk.llm.repeat_filter import possibly_repeated
+from pricewalk.llm.chaining import MATCH_WORDS, shared_passages, word_codes
+from pricewalk.llm.expressions import TEXT, uniform
+from pricewalk.llm.groups import id_list, with_group_values
+from pricewalk.llm.stretches import shared_stretches
 from pricewalk.operators.frames import aggregate
 from pricewalk.operators.joins import lookup
 from pricewalk.sources.scratch import written
@@ -36,8 +33,8 @@ _PASSAGE = ("doc_id", "start", "end", "source_id", "source_start", "source_end",
 _ROWS_AT_ONCE = 256
 _CODE_BYTES = 4
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
-
-Seeds = tuple[np.ndarray, np.ndarray]
+# Each turn brings about so many times the holders of the one before.
+_TURN_GROWTH = 32
 
 
 @dataclass(frozen=True)
@@ -48,30 +45,27 @@ class PassageConfig:
         min_words: The shortest passage.
         min_identity: The least share of a passage's words that need no edit.
         max_gap: The most words in a row that may differ within a passage.
-        seed_words: The number of words in a seed.
-        window: One of so many k-mers in a row is a seed. Fewer find more heavily edited passages.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
     max_gap: int = 20
-    seed_words: int = 4
-    window: int = 1
 
     def __post_init__(self) -> None:
-        if self.seed_words < 2 or self.window < 1 or not 0 < self.min_identity <= 1:
-            raise ValueError("seeds need two words, windows one k-mer, and identity is a share")
-        if self.min_words < 2 * (self.seed_words + self.window - 1):
-            raise ValueError("min_words must leave room for two windows of seeds")
+        if not 0 < self.min_identity <= 1:
+            raise ValueError("min_identity is a share")
+        if self.min_words < MATCH_WORDS:
+            raise ValueError("min_words must leave room for a seed")
 
 
 def find_repeated_passages(docs: DataFrame, config: PassageConfig = PassageConfig()) -> DataFrame:
     """Return the passages of each document that also stand in one with a smaller id.
 
-    Every exact repeat of ``min_words`` or more is covered. An edited one is found if its source
-    owns one of its seeds. Words are compared without regard to the case of A to Z. Repeats
-    within one document do not count, rows that repeat an id are taken as copies of one row, and
-    rows without an id take no part. Null and short texts, and empty tables, give no rows.
+    A passage begins and ends with four unedited words. Exact or edited, it is covered by the
+    result, though not from every source that has it. Words are compared without regard to the case
+    of A to Z. Repeats within one document do not count, rows that repeat an id are taken as copies
+    of one row, and rows without an id take no part. Null and short texts, and empty tables, give no
+    rows.
 
     Returns:
         ``doc_id`` with ``start`` and ``end`` in words, from 0 and end excluded; ``source_id``,
@@ -81,21 +75,21 @@ def find_repeated_passages(docs: DataFrame, config: PassageConfig = PassageConfi
     texts = docs.where("doc_id IS NOT NULL").selectExpr(
         "bigint(doc_id) AS doc_id", f"binary({TEXT}) AS text"
     )
-    hits = _shared_seeds(texts, partial(_minimizer_seeds, config=config), config.seed_words)
-    sketches = written(
-        aggregate(
-            hits,
-            ["doc_id"],
-            "min(start) AS start",
-            "max(end) AS end",
-            "collect_list(IF(source_id = doc_id, seed, NULL)) AS lent",
-            "collect_list(IF(source_id < doc_id, seed, NULL)) AS borrowed",
-        )
+    # Inserted words make a passage longer than its source.
+    shortest_source = int(config.min_words * config.min_identity)
+    stretches = written(shared_stretches(texts, shortest_source, config.max_gap))
+    holders, coded = _holders(stretches), _codes(stretches, texts)
+
+    waiting = stretches.where(f"end - start >= {config.min_words}").withColumn(
+        "covered", F.expr("CAST(array() AS array<struct<start: long, end: long>>)")
     )
-    coded = _with_codes(sketches, texts)
-    borrowers, lenders = coded.where("size(borrowed) > 0"), coded.where("size(lent) > 0")
-    found = _align(written(_pairs(hits)), borrowers, lenders, config)
-    return _outermost(found.union(_hidden_passages(borrowers, found, config)))
+    found = _align(_pairs(waiting, holders.where("turn = 0"), config), coded, config)
+    for turn in range(1, (holders.selectExpr("max(turn)").first()[0] or 0) + 1):
+        waiting = _uncovered(waiting, found)
+        pairs = _pairs(waiting, holders.where(f"turn = {turn}"), config)
+        if not pairs.isEmpty():
+            found = found.union(_align(pairs, coded, config))
+    return _outermost(found)
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -124,117 +118,80 @@ def _without(text: bytes | None, spans: list[list[int]] | None) -> bytes | None:
     return text[: len(text) - len(text.lstrip())] + b"".join(words)
 
 
-def _minimizers(words: np.ndarray, config: PassageConfig) -> Seeds:
-    """Return hash and position of the smallest k-mer in each window of a text of full length."""
-    hashes = kmer_hashes(words, config.seed_words)
-    smallest = sliding_window_view(hashes, config.window).argmin(axis=1)
-    positions = smallest + np.arange(len(smallest))
-    # Minimizers are small by choice. Reversing their bytes spreads them evenly again.
-    return hashes[positions].byteswap(), positions
+def _holders(stretches: DataFrame) -> DataFrame:
+    """Store each stretch under each of its keys, with the ``turn`` in which it is a source."""
+    keyed = stretches.selectExpr(
+        "explode(keys) AS key",
+        "doc_id AS source_id",
+        "start AS source_start",
+        "end AS source_end",
+        "mask AS source_mask",
+    )
+    counted = with_group_values(
+        keyed, "key", "source_id", "min(source_id) AS first_id", "count(*) AS n_holders"
+    )
+    drawn = f"greatest(1, ceil(log({_TURN_GROWTH}, n_holders * {uniform('source_id')})))"
+    turn = f"IF(source_id = first_id, 0, {drawn}) AS turn"
+    return written(counted.where("n_holders > 1").selectExpr(*keyed.columns, turn))
 
 
-def _minimizer_seeds(row: dict[str, Any], config: PassageConfig) -> Seeds:
-    words = word_codes(row["text"])
-    if len(words) < config.min_words:
-        return tuple(np.empty((2, 0), np.int64))
-    hashes, positions = _minimizers(words, config)
-    new = np.append(True, positions[1:] != positions[:-1])
-    return hashes[new], positions[new]
+def _has_new_words(start: str, end: str) -> str:
+    """Return whether the sorted spans ``covered`` leave out a word from ``start`` up to ``end``."""
+    step = "(reach, span) -> IF(span.start <= reach, greatest(reach, span.end), reach)"
+    return f"aggregate(covered, bigint({start}), {step}) < {end}"
 
 
-def _doubtful_windows(row: dict[str, Any], config: PassageConfig) -> Seeds:
-    """Return the windows of full length that may repeat although the first pass does not say so.
+def _uncovered(stretches: DataFrame, found: DataFrame) -> DataFrame:
+    """Store the stretches with words outside the passages found, and the spans of those."""
+    listed = "sort_array(collect_list(struct(start, end))) AS spans"
+    joined = stretches.join(aggregate(_outermost(found), ["doc_id"], listed), "doc_id", "left")
+    touching = "coalesce(filter(spans, span -> span.start < end AND start < span.end), array())"
+    informed = joined.withColumn("covered", F.expr(touching)).drop("spans")
+    return written(informed.where(_has_new_words("start", "end")))
 
-    A window that repeats has only shared seeds. If its document owns them all, every later holder
-    was aligned with it. If it lies in a verbatim passage, it is reported and is not the first.
-    """
-    words = np.frombuffer(row["words"], np.uint32)
-    seeds, _ = _minimizers(words, config)
-    borrowed = np.isin(seeds, row["borrowed"])
-    unshared = ~(borrowed | np.isin(seeds, row["lent"]))
-    span = np.ones(config.min_words - config.seed_words - config.window + 2, bool)
-    doubtful = np.convolve(borrowed, span, "valid") & ~np.convolve(unshared, span, "valid")
-    for start, end in row["verbatim"] or ():
-        doubtful[start : end - config.min_words + 1] = False
-    positions = np.flatnonzero(doubtful)
-    if not len(positions):
-        return positions, positions
-    return kmer_hashes(words, config.min_words)[positions], positions
-
-
-def _shared_seeds(rows: DataFrame, seeds_of: Callable[[dict], Seeds], length: int) -> DataFrame:
-    """Seed documents, and join the seeds that several of them hold to their owners.
-
-    Each document gives one row per distinct seed, from the ``start`` of its first occurrence to
-    the ``end`` of its last. A Bloom filter keeps the seeds that occur once out of the join.
-    """
-
-    def seed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(python_rows(batches), _ROWS_AT_ONCE):
-            hashes, positions = zip(*map(seeds_of, some))
-            ids = np.repeat([row["doc_id"] for row in some], [len(each) for each in hashes])
-            starts = np.concatenate(positions).astype(np.int32)
-            columns = [ids, np.concatenate(hashes), starts, starts + length]
-            table = pa.table(columns, ["doc_id", "seed", "start", "end"])
-            per_seed = table.group_by(["doc_id", "seed"], use_threads=False)
-            spans = per_seed.aggregate([("start", "min"), ("end", "max")])
-            yield from spans.rename_columns(table.column_names).to_batches()
-
-    seeds = written(rows.mapInArrow(seed_batches, "doc_id long, seed long, start int, end int"))
-    owned = with_group_values(
-        written(seeds.where(possibly_repeated(seeds, "seed"))),
-        "seed",
-        "doc_id",
-        "min(struct(doc_id AS source_id, start AS source_start, end AS source_end)) AS owner",
-        "max(doc_id) AS last_id",
-    )
-    return written(owned.where("owner.source_id < last_id").select(*seeds.columns, "owner.*"))
 
+def _pairs(stretches: DataFrame, holders: DataFrame, config: PassageConfig) -> DataFrame:
+    """Store the stretches of each document and earlier holder that may share a new passage.
 
-def _pairs(hits: DataFrame) -> DataFrame:
-    """Return for each document and owner the stretches of both that their shared seeds span."""
-    return aggregate(
-        hits.where("source_id < doc_id"),
-        ["doc_id", "source_id"],
-        *(f"min({name}) AS {name}" for name in ("start", "source_start")),
-        *(f"max({name}) AS {name}" for name in ("end", "source_end")),
+    A passage lies within the seeds that both have, and the masks never rule out one of those.
+    """
+    keyed = stretches.selectExpr("*", "explode(keys) AS key").drop("keys")
+    promising = let(
+        f"high - low >= {config.min_words} AND {_has_new_words('low', 'high')}",
+        common="filter(marks, mark -> (mark.bit & source_mask) != 0)",
+        low="array_min(common.start)",
+        high="array_max(common.end)",
+    )
+    return written(
+        aggregate(
+            keyed.join(holders, "key").where(f"source_id < doc_id AND {promising}"),
+            ["doc_id", "source_id"],
+            *(f"min({name}) AS {name}" for name in ("start", "source_start")),
+            *(f"max({name}) AS {name}" for name in ("end", "source_end")),
+        )
     )
 
 
-def _hidden_passages(borrowers: DataFrame, found: DataFrame, config: PassageConfig) -> DataFrame:
-    """Align the pairs that share a window of full length beyond the passages found so far."""
-    verbatim = found.where("edits = 0")
-    spans = aggregate(verbatim, ["doc_id"], "collect_list(array(start, end)) AS verbatim")
-    informed = borrowers.join(beside_texts(spans, verbatim.count()), "doc_id", "left")
-    hits = _shared_seeds(informed, partial(_doubtful_windows, config=config), config.min_words)
-    covered = F.expr("pair.doc_id = old.doc_id AND old.start <= pair.start AND pair.end <= old.end")
-    pairs = written(_pairs(hits).alias("pair").join(found.alias("old"), covered, "left_anti"))
-    members = id_list(pairs.selectExpr("explode(array(doc_id, source_id)) AS doc_id").distinct())
-    few = written(borrowers.select("doc_id", "words").join(members, "doc_id", "left_semi"))
-    return _align(pairs, few, few, config)
-
-
-def _with_codes(sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """Store with each sketch the codes of its document's ``words``."""
+def _codes(stretches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Store the codes of the ``words`` of each document that has a stretch."""
 
     def encode(texts: pa.Array) -> pa.Array:
         return pa.array((word_codes(text.as_py()).tobytes() for text in texts), pa.binary())
 
-    sketched = texts.join(id_list(sketches), "doc_id", "left_semi")
-    coded = sketched.select("doc_id", F.arrow_udf(encode, "binary")("text").alias("words"))
-    return written(aggregate(coded, ["doc_id"], "min(words) AS words").join(sketches, "doc_id"))
+    needed = texts.join(id_list(stretches.select("doc_id").distinct()), "doc_id", "left_semi")
+    coded = needed.select("doc_id", F.arrow_udf(encode, "binary")("text").alias("words"))
+    return written(aggregate(coded, ["doc_id"], "min(words) AS words"))
 
 
-def _align(
-    pairs: DataFrame, docs: DataFrame, sources: DataFrame, config: PassageConfig
-) -> DataFrame:
+def _align(pairs: DataFrame, coded: DataFrame, config: PassageConfig) -> DataFrame:
     """Fetch each stored pair's two stretches of word codes with a margin, and align them."""
     margin = 2 * config.min_words
 
-    def fetch(rows: DataFrame, coded: DataFrame, key: str, prefix: str) -> DataFrame:
+    def fetch(rows: DataFrame, key: str, prefix: str) -> DataFrame:
         start, end = f"greatest({prefix}start - {margin}, 0)", f"{prefix}end + {margin}"
         stretch = f"substr(whole, {_CODE_BYTES} * {start} + 1, {_CODE_BYTES} * ({end} - {start}))"
-        whole = coded.selectExpr(f"doc_id AS {key}", "words AS whole")
+        members = id_list(pairs.selectExpr(f"{key} AS doc_id").distinct())
+        whole = coded.join(members, "doc_id", "left_semi").toDF(key, "whole")
         joined = lookup(rows, whole, key, "doc_id, source_id", origin=pairs)
         cut = {f"{prefix}start": F.expr(start), f"{prefix}words": F.expr(stretch)}
         return joined.withColumns(cut).drop("whole")
@@ -244,7 +201,7 @@ def _align(
         for some in batched(passages, _ROWS_AT_ONCE):
             yield pa.record_batch(list(np.array(some, np.int64).T), list(_PASSAGE))
 
-    both = fetch(fetch(pairs, sources, "source_id", "source_"), docs, "doc_id", "")
+    both = fetch(fetch(pairs, "source_id", "source_"), "doc_id", "")
     return written(both.mapInArrow(align_batches, ", ".join(f"{name} long" for name in _PASSAGE)))
 
 

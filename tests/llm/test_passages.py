@@ -143,9 +143,11 @@ def covered_by_all_pairs(rows):
 
 def test_edited_passages_are_covered_as_by_aligning_all_pairs(spark):
     every_fifth = [word if at % 5 < 4 else "other" for at, word in enumerate(PASSAGE[:54])]
+    padded = [*MOSAIC[:21], *words(8, "padding"), *MOSAIC[21:42]]
     rows = [*edited_copies(), around(300, PASSAGE), around(301, every_fifth)]
+    rows += [(302, " ".join(MOSAIC[:42]), None), around(303, padded)]
     expected = covered_by_all_pairs(rows)
-    assert len(expected) > 5000 and (301, 30) in expected
+    assert len(expected) > 5000 and {(301, 30), (303, 30)} <= expected
     assert covered_words(spark, rows) == expected
 
 
@@ -172,6 +174,23 @@ def test_chaining_finds_what_brute_force_finds():
         assert any(shared_passages(*codes, 50, 0.8, 20)) == has_passage(copy, source)
 
 
+def test_holders_of_fragments_hide_no_edited_copy(spark):
+    copy = [*MOSAIC[:30], "other", *MOSAIC[31:]]
+    rows = [around(10, MOSAIC[:45]), around(11, MOSAIC[15:]), around(12, MOSAIC), around(13, copy)]
+    found = find_repeated_passages(documents(spark, rows)).collect()
+    assert [row[:7] for row in found] == [(13, 30, 90, 12, 30, 90, 1)]
+
+
+def test_edited_copies_are_found_behind_hundreds_of_fragments(spark):
+    draw = random.Random(5)
+    both_ends = [*MOSAIC[:22], *words(16, "middle"), *MOSAIC[38:]]
+    rows = [around(n, [MOSAIC[:45], MOSAIC[15:], both_ends][n % 3]) for n in range(200)]
+    rows += [around(200, MOSAIC), *(around(n, edited(MOSAIC, 0.1, draw)) for n in range(201, 220))]
+    expected = covered_by_all_pairs(rows)
+    assert len({doc_id for doc_id, _ in expected if doc_id > 200}) > 15
+    assert covered_words(spark, rows) == expected
+
+
 def test_empty_table_gives_no_rows(spark):
     assert find_repeated_passages(documents(spark, [])).isEmpty()
 
