@@ -38,10 +38,13 @@ _MAX_USES_PER_DOCUMENT = 9
 _Z = 1.96
 _COUNTS = ("uses", "toxic_uses", "toxic_documents")
 
-# The smallest hash of three words in a row, which copies and most near copies share.
+# The smallest hashes of three words in a row, under four independent hash functions. Copies and
+# close near copies share all four; texts that only have a line in common hardly ever do.
+_MINIMA = [f"array_min(transform(grams, gram -> xxhash64(gram, {n})))" for n in range(4)]
 _FAMILY = let(
-    "array_min(transform(w, (word, i) -> xxhash64(word, get(w, i + 1), get(w, i + 2))))",
+    f"xxhash64({array(_MINIMA)})",
     w=rf"split({TEXT}, r'\s+')",
+    grams="transform(w, (word, i) -> xxhash64(word, get(w, i + 1), get(w, i + 2)))",
 )
 
 

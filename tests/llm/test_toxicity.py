@@ -93,6 +93,13 @@ def test_without_both_labels_every_text_scores_the_smoothed_share(spark, labels,
     assert [row.score for row in scores] == approx([score] * 3)
 
 
+def test_texts_that_share_a_line_all_count_but_copies_count_once(spark):
+    lined = [(n, " ".join(words(100, n) + words(20, ("line", n % 20)))) for n in range(200)]
+    rows = lined + [(1000 + n, lined[0][1]) for n in range(30)]
+    labels = table(spark, LABELS, [(n, 0) for n, _ in rows])
+    assert fit_toxicity_model(documents(spark, rows), labels).prior == approx(1 / (len(lined) + 2))
+
+
 def test_two_blank_examples_are_enough_to_fit(spark):
     docs = documents(spark, [(0, None), (1, "")])
     fitted = fit_toxicity_model(docs, table(spark, LABELS, [(0, 0), (1, 1)]), n_trees=2)
