@@ -15,6 +15,7 @@ from pricewalk.llm.chaining import (
 from pricewalk.llm.passages import PassageConfig, find_repeated_passages, remove_passages
 from pricewalk.sources.scratch import written
 from tests.llm.corpus import documents, in_order, odd_documents, unchanged_rows, words
+from tests.traffic import shuffled_by
 
 PASSAGE = words(120, "passage")
 EDITED = [*PASSAGE[:40], "new", *PASSAGE[41:70], "two", "more", *PASSAGE[70:100], *PASSAGE[101:]]
@@ -191,6 +192,21 @@ def test_edited_copies_are_found_behind_hundreds_of_fragments(spark):
     assert covered_words(spark, rows) == expected
 
 
+def test_near_copies_are_found_without_shuffling_much_for_each_of_their_seeds(spark, as_if_large):
+    draw, original = random.Random(7), words(400, "original")
+    docs = written(documents(spark, [around(n, edited(original, 0.03, draw)) for n in range(300)]))
+    found = []
+    traffic = shuffled_by(spark, lambda: found.extend(find_repeated_passages(docs).collect()))
+    assert {row.doc_id for row in found} == set(range(1, 300))
+    assert traffic.n_bytes < 40 * 300 * 400
+
+
+def test_rows_that_repeat_an_id_count_as_one(spark):
+    rows = [around(1, PASSAGE), around(2, PASSAGE)] * 2
+    found = find_repeated_passages(documents(spark, rows)).collect()
+    assert [row[:7] for row in found] == [(2, 30, 150, 1, 30, 150, 0)]
+
+
 def test_empty_table_gives_no_rows(spark):
     assert find_repeated_passages(documents(spark, [])).isEmpty()
 
