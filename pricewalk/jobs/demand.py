@@ -5,21 +5,36 @@ Once the table exists, every job that adds, corrects or renames sales updates it
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from pricewalk.operators.demand import combine_days, daily_demand
+from pricewalk.operators.demand import combine_days, daily_demand, daily_shifts, shifted_days
+from pricewalk.operators.joins import candidates, split_by_keys
 from pricewalk.operators.sales import named_sales, products_named_in, with_names
+from pricewalk.sources.folders import Location
 from pricewalk.sources.runs import Run
-from pricewalk.sources.schemas import DAILY_DEMAND, PRODUCTS
+from pricewalk.sources.schemas import DAILY_DEMAND, PRODUCTS, SALES
+from pricewalk.sources.tables import Revision
 from pricewalk.sources.warehouse import Warehouse
 
 
 def build_daily_demand(warehouse: Warehouse) -> None:
     """Compute the daily demand table from all stored sales."""
     days = daily_demand(named_sales(warehouse))
-    warehouse.table(DAILY_DEMAND).rebuild(days)
+    _build_mark(warehouse).write_text(uuid.uuid4().hex)
+    warehouse.table(DAILY_DEMAND).rebuild(days, origin=warehouse.read(SALES))
+
+
+def last_build(warehouse: Warehouse) -> str:
+    """Return a text that changes whenever the daily demand table is computed from all sales."""
+    mark = _build_mark(warehouse)
+    return mark.read_text() if mark.exists() else ""
+
+
+def _build_mark(warehouse: Warehouse) -> Location:
+    return warehouse.root / "_builds" / DAILY_DEMAND.name
 
 
 def ensure_daily_demand(warehouse: Warehouse) -> None:
@@ -48,21 +63,38 @@ def add_days(warehouse: Warehouse, run: Run, added: DataFrame) -> None:
     )
 
 
-def refresh_days(warehouse: Warehouse, run: Run, affected: Callable[[], DataFrame]) -> None:
-    """Sum afresh the names that changed sales have left or entered, and carry all others over.
+def refresh_days(
+    warehouse: Warehouse, run: Run, moved: Callable[[], DataFrame], build: str
+) -> None:
+    """Move changed sales out of their old days and into their new ones, exactly once.
 
-    ``affected`` returns those sales with ``product_name`` and ``sale_date``, both as they were and
-    as they are. Summing afresh, unlike subtracting, leaves no trace of a wild price once corrected.
-    """
-    table = warehouse.table(DAILY_DEMAND)
-    touched = run.decide("touched", lambda: affected().select(*table.spec.key).dropna().distinct())
-    partitions = table.partitions_of(touched)
+    Only the changes and their days are shuffled. Where subtracting would leave a trace, as of a
+    wild price once corrected, the day is summed afresh.
 
-    def recomputed() -> DataFrame:
-        products = run.decide("ids", lambda: products_named_in(warehouse.read(PRODUCTS), touched))
-        sales = warehouse.read_sales(*table.dates_in(partitions))
-        names = touched.select("product_name").distinct()
-        others = table.read(partitions).join(names, "product_name", "left_anti")
-        return others.unionByName(daily_demand(with_names(sales, products)))
-
-    run.rewrite(DAILY_DEMAND.name, table, partitions, recomputed)
+    Args:
+        warehouse: Holds the sales and products as they are now.
+        run: The run that changed them.
+        moved: Returns the named sales as they were, with ``sign`` -1, and as they are, with 1.
+        build: The :func:`last_build` from before the change. A later build may have counted the
+            change already, so after one all its days are summed afresh.
+    """
+    table, key = warehouse.table(DAILY_DEMAND), list(DAILY_DEMAND.key)
+    shifts = run.decide("shifts", lambda: daily_shifts(moved()))
+    partitions = table.partitions_of(shifts)
+
+    def revised() -> Revision:
+        current = last_build(warehouse)
+        near, kept = split_by_keys(table.read(partitions), shifts, key)
+        days = shifted_days(near, shifts)
+        unsure = days.where("is_doubtful") if current == build else shifts
+        doubtful = run.decide(f"doubtful{current}", lambda: unsure.select(key))
+        sure = days.drop("is_doubtful")
+        if not (dates := table.partitions_of(doubtful)):
+            return Revision(kept, sure)
+        products = candidates(warehouse.read(PRODUCTS), doubtful, "product_name")
+        ids = run.decide(f"ids{current}", lambda: products_named_in(products, doubtful))
+        sales = candidates(warehouse.read_sales(*table.dates_in(dates)), ids, "product_id")
+        afresh = daily_demand(with_names(sales, ids)).join(doubtful, key, "left_semi")
+        return Revision(kept, sure.join(doubtful, key, "left_anti").unionByName(afresh))
+
+    run.rewrite(DAILY_DEMAND.name, table, partitions, revised)

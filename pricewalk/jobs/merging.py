@@ -6,13 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from pricewalk.jobs.demand import refresh_days
+from pricewalk.jobs.demand import last_build, refresh_days
 from pricewalk.jobs.loading import sound_categories
 from pricewalk.operators.categories import changed_nodes, compare_editions
 from pricewalk.operators.constraints import ACCEPTED, REJECTED
 from pricewalk.operators.feeds import check_feed, differences, latest_versions, unsuperseded
-from pricewalk.operators.joins import stored_rows_for
-from pricewalk.operators.sales import with_names
+from pricewalk.operators.joins import candidates, split_by_keys
+from pricewalk.operators.sales import with_names, with_products
 from pricewalk.sources.runs import Run
 from pricewalk.sources.schemas import (
     CATEGORIES,
@@ -22,7 +22,7 @@ from pricewalk.sources.schemas import (
     SALES,
     TableSpec,
 )
-from pricewalk.sources.tables import Table
+from pricewalk.sources.tables import Revision, Table
 from pricewalk.sources.warehouse import Warehouse
 
 
@@ -39,9 +39,11 @@ def merge_rows(run: Run, table: Table, compute: Callable[[], DataFrame]) -> Data
     if others := set(table.partitions_of(rows)).difference(stale):
         run.append(f"{spec.name}_append", table, table.inside(rows, others))
 
-    def merged() -> DataFrame:
-        unchanged = table.read(stale).join(changes, list(spec.key), "left_anti")
-        return unchanged.unionByName(table.inside(rows, stale))
+    def merged() -> Revision:
+        replaced = superseded(changes).select(*spec.key)
+        near, kept = split_by_keys(table.read(stale), replaced, spec.key)
+        unchanged = near.join(replaced, list(spec.key), "left_anti")
+        return Revision(kept, unchanged.unionByName(table.inside(rows, stale)))
 
     run.rewrite(f"{spec.name}_rewrite", table, stale, merged)
     return changes
@@ -53,8 +55,8 @@ def superseded(changes: DataFrame) -> DataFrame:
 
 
 def _sound(warehouse: Warehouse, run: Run, feed: DataFrame, target: TableSpec) -> DataFrame:
-    checked = run.decide("checked", lambda: check_feed(feed, target, warehouse))
-    warehouse.quarantine(run, target.feed, checked.where(REJECTED))
+    checked = run.decide("checked", lambda: check_feed(feed, target, warehouse, keep_replays=True))
+    warehouse.quarantine(run, target.feed, checked.where(REJECTED).distinct())
     return checked.where(ACCEPTED)
 
 
@@ -65,13 +67,13 @@ def merge_sales(warehouse: Warehouse, feed: DataFrame, run_id: str) -> DataFrame
     If the daily demand table has been built, the days that sales entered or left are refreshed.
     """
     with warehouse.run(run_id, "merge_sales", SALES, SALE_VERSIONS, DAILY_DEMAND) as run:
+        build = run.note("build", lambda: last_build(warehouse))
         sound, versions = _sound(warehouse, run, feed, SALES), warehouse.table(SALE_VERSIONS)
         winners = run.decide("winners", lambda: unsuperseded(sound, versions.read(), "ph_id"))
         changes = merge_rows(run, warehouse.table(SALES), lambda: SALES.conform(winners))
         merge_rows(run, versions, lambda: SALE_VERSIONS.conform(winners))
         if warehouse.has(DAILY_DEMAND):
-            moved = SALES.conform(changes).union(superseded(changes))
-            refresh_days(warehouse, run, lambda: with_names(moved, warehouse.read(PRODUCTS)))
+            refresh_days(warehouse, run, lambda: _corrected_sales(warehouse, changes), build)
     return changes
 
 
@@ -81,19 +83,29 @@ def merge_products(warehouse: Warehouse, feed: DataFrame, run_id: str) -> DataFr
     If the daily demand table has been built, a renamed id takes its sales along to its new name.
     """
     with warehouse.run(run_id, "merge_products", PRODUCTS, DAILY_DEMAND) as run:
+        build = run.note("build", lambda: last_build(warehouse))
         sound, table = _sound(warehouse, run, feed, PRODUCTS), warehouse.table(PRODUCTS)
         changes = merge_rows(run, table, lambda: latest_versions(sound, PRODUCTS))
         if warehouse.has(DAILY_DEMAND):
-            refresh_days(warehouse, run, lambda: _renamed_days(warehouse.read(SALES), changes))
+            refresh_days(warehouse, run, lambda: _renamed_sales(warehouse, changes), build)
     return changes
 
 
-def _renamed_days(sales: DataFrame, changes: DataFrame) -> DataFrame:
-    """Return the days on which renamed ids sold, under both their old and their new name."""
-    renamed = changes.where("product_name IS DISTINCT FROM previous.product_name")
-    sold = stored_rows_for(sales.select("product_id", "sale_date"), renamed, "product_id")
-    names = "explode(array(product_name, previous.product_name)) AS product_name"
-    return sold.distinct().join(renamed, "product_id").selectExpr("sale_date", names)
+def _corrected_sales(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """Return changed sales with their names: as they are with ``sign`` 1, as they were with -1."""
+    entering = SALES.conform(changes).selectExpr("*", "1 AS sign")
+    moved = entering.union(superseded(changes).selectExpr("*", "-1 AS sign"))
+    return with_names(moved, candidates(warehouse.read(PRODUCTS), moved, "product_id"))
+
+
+def _renamed_sales(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """Return the sales of renamed ids: under the new name with ``sign`` 1, the old with -1."""
+    renamed = changes.where("product_name IS DISTINCT FROM previous.product_name").selectExpr(
+        "product_id", "product_name AS new_name", "previous.product_name AS old_name"
+    )
+    sold = with_products(candidates(warehouse.read(SALES), renamed, "product_id"), renamed)
+    both_names = "stack(2, new_name, 1, old_name, -1) AS (product_name, sign)"
+    return sold.selectExpr(*SALES.columns, both_names)
 
 
 def merge_categories(warehouse: Warehouse, lines: DataFrame, run_id: str) -> DataFrame:

@@ -22,10 +22,16 @@ from pricewalk.sources.snapshot import TableSource
 ARRIVAL = ("received_at", "feed_id")
 
 
-def check_feed(feed: DataFrame, target: TableSpec, stored: TableSource) -> DataFrame:
-    """Return each message once, with the ``reason`` that it breaks the target's rules, or null."""
+def check_feed(
+    feed: DataFrame, target: TableSpec, stored: TableSource, keep_replays: bool = False
+) -> DataFrame:
+    """Return each message once, with the ``reason`` that it breaks the target's rules, or null.
+
+    ``keep_replays`` spares a shuffle where the caller goes on to choose one message per key.
+    """
     (key,) = target.key
-    return with_reason(feed.distinct(), target.feed, stored, required=key, origin=feed)
+    messages = feed if keep_replays else feed.distinct()
+    return with_reason(messages, target.feed, stored, required=key, origin=feed)
 
 
 def _first_unstored(sound: DataFrame, feed: DataFrame, stored: TableSource) -> DataFrame:

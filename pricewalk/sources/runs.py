@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 
 from pricewalk.functions.sql import Scalar
 from pricewalk.sources.folders import Location
-from pricewalk.sources.tables import Table
+from pricewalk.sources.scratch import COMPRESSION
+from pricewalk.sources.tables import Revision, Table
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ class Run:
         if self.is_done(step):
             return reader.parquet(path)
         rows = compute()
-        rows.write.parquet(path, mode="overwrite")
+        rows.write.parquet(path, mode="overwrite", compression=COMPRESSION)
         self.mark_done(step)
         return reader.schema(rows.schema).parquet(path)
 
@@ -76,7 +77,7 @@ class Run:
         step: str,
         table: Table,
         partitions: Collection[Scalar],
-        compute: Callable[[], DataFrame],
+        compute: Callable[[], DataFrame | Revision],
     ) -> None:
         """Replace some partitions exactly once by rows that may be computed from them.
 

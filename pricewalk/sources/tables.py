@@ -6,17 +6,30 @@ import random
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewalk.config import DateRange
 from pricewalk.functions.sql import Scalar, literal, one_of
 from pricewalk.functions.weeks import within
 from pricewalk.sources.folders import Location
 from pricewalk.sources.schemas import Partitioning, TableSpec
-from pricewalk.sources.scratch import written
+from pricewalk.sources.scratch import COMPRESSION, MAX_OPEN_FILES, unsorted_writes, written
 from pricewalk.sources.sizes import is_small
 
+# Stored rows are written by the tasks that read them, unless the files would be many and small.
+_FEW_FILES_PER_PARTITION = 4
+_MIN_ROWS_PER_FILE = 10_000
+
+
+class Revision(NamedTuple):
+    """The new content of some partitions: rows ``kept`` from them, unshuffled, and ``others``."""
+
+    kept: DataFrame
+    others: DataFrame
+
 
 @dataclass(frozen=True)
 class Table:
@@ -45,7 +58,7 @@ class Table:
             raise ValueError(f"{self.spec.name} was stored unpartitioned; open it in that layout")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet"
-            " OPTIONS (partitionOverwriteMode 'dynamic')"
+            f" OPTIONS (partitionOverwriteMode 'dynamic', compression '{COMPRESSION}')"
             + (f" PARTITIONED BY ({layout.column})" if layout else "")
             + f" LOCATION {literal(self.location.path)}"
         )
@@ -114,17 +127,32 @@ class Table:
         """Add rows as new files; stored files are not touched."""
         self._insert("INTO", self._arranged(rows))
 
+    def append_stored(self, rows: DataFrame) -> None:
+        """Add rows that come straight from files, without a shuffle if their order allows it."""
+        if is_small(rows) or self._is_scattered(rows):
+            self.append(rows)
+        else:
+            with unsorted_writes(rows.sparkSession):
+                self._insert("INTO", self._as_stored(rows))
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace exactly the partitions that ``rows`` has rows for."""
         self._insert("OVERWRITE", self._arranged(rows))
 
-    def rebuild(self, rows: DataFrame) -> None:
-        """Make ``rows``, which must not come from this table, its whole content."""
+    def rebuild(self, rows: DataFrame, origin: DataFrame | None = None) -> None:
+        """Make ``rows``, which must not come from this table, its whole content.
+
+        ``origin`` names stored rows that span the same partitions. If those are few, a first
+        build needs no shuffle of its own, as every task has enough rows for each.
+        """
         held = self.partitions_of(self.read()) if self.spec.partitioning else []
         if held:
             self.replace(written(rows), held)
-        else:
+        elif origin is None or is_small(origin) or len(self.partitions_of(origin)) > MAX_OPEN_FILES:
             self.overwrite(rows)
+        else:
+            with unsorted_writes(rows.sparkSession):
+                self._insert("OVERWRITE", self._as_stored(rows))
 
     def replace(self, rows: DataFrame, partitions: Collection[Scalar]) -> None:
         """Make ``rows`` the content of the given partitions, emptying those that get no row.
@@ -136,11 +164,15 @@ class Table:
             for emptied in set(partitions).difference(self.partitions_of(rows)):
                 self._overwrite_partition(emptied, rows.limit(0))
 
-    def stage(self, rows: DataFrame, partitions: Collection[Scalar], folder: Location) -> None:
+    def stage(
+        self, rows: DataFrame | Revision, partitions: Collection[Scalar], folder: Location
+    ) -> None:
         """Write the new content of some partitions to a new folder, ready for :meth:`publish`."""
-        writer = self._arranged(self.spec.conform(rows)).write
+        content = self._content(rows, partitions)
+        writer = content.write.option("compression", COMPRESSION)
         if layout := self.spec.partitioning:
-            writer.partitionBy(layout.column).parquet(folder.path)
+            with unsorted_writes(content.sparkSession):
+                writer.partitionBy(layout.column).parquet(folder.path)
             names = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
             for value in partitions:
                 text = None if value is None else str(value)
@@ -198,12 +230,36 @@ class Table:
         # A micro-batch writes through a session of its own, which leaves our file listing stale.
         self.spark.catalog.refreshTable(self.name)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, so that not every task writes a file to each."""
+    def _content(self, rows: DataFrame | Revision, partitions: Collection[Scalar]) -> DataFrame:
+        """Arrange the rows of a rewrite. Kept ones move only once small files have piled up."""
+        if not isinstance(rows, Revision):
+            return self._arranged(self.spec.conform(rows))
+        kept, others = map(self.spec.conform, rows)
+        stored = self.read(partitions)
+        if is_small(stored) or self._is_scattered(stored):
+            return self._arranged(kept.union(others))
+        return self._as_stored(kept).union(self._arranged(others))
+
+    def _is_scattered(self, rows: DataFrame) -> bool:
+        """Return whether writing rows from the tasks that hold them would give many small files."""
+        place, task = f"{self._partition_value} AS place", "spark_partition_id() AS task"
+        files = rows.selectExpr(place, task).groupBy("place", "task").count()
+        sizes = files.groupBy("place").agg(F.count("*"), F.sum("count")).collect()
+        n_files, n_rows = (sum(size[column] for size in sizes) for column in (1, 2))
+        return n_files > max(_FEW_FILES_PER_PARTITION * len(sizes), n_rows / _MIN_ROWS_PER_FILE)
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
         if self.spec.partitioning is None:
             return rows.selectExpr(*self.spec.columns)
         *columns, partition = self._stored_types
-        rows = rows.selectExpr(*columns, f"{self._partition_value} AS {partition}")
+        return rows.selectExpr(*columns, f"{self._partition_value} AS {partition}")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, so that not every task writes a file to each."""
+        rows = self._as_stored(rows)
+        if self.spec.partitioning is None:
+            return rows
+        partition = self.spec.partitioning.column
         if is_small(rows):
             return rows.repartition(self.spark.sparkContext.defaultParallelism, partition)
         # Unlike repartitioning, rebalancing splits a partition that is too large for one task.

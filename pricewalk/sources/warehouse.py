@@ -153,7 +153,7 @@ class Sandbox(Warehouse):
         super().__init__(snapshot.spark, folder, [*copies, *layouts])
         self.snapshot = snapshot
         for spec in copies:
-            self.table(spec).append(snapshot.read(spec))
+            self.table(spec).append_stored(snapshot.read(spec))
 
     def read(self, spec: TableSpec) -> DataFrame:
         """Return all rows of the sandbox's own table, or else of the snapshot's."""
