@@ -55,12 +55,12 @@ def add_days(warehouse: Warehouse, run: Run, added: DataFrame) -> None:
     """Add the daily sums of new sales to the table, exactly once."""
     table = warehouse.table(DAILY_DEMAND)
     touched = table.partitions_of(added)
-    run.rewrite(
-        DAILY_DEMAND.name,
-        table,
-        touched,
-        lambda: combine_days(table.read(touched).unionByName(added)),
-    )
+
+    def combined() -> Revision:
+        near, kept = split_by_keys(table.read(touched), added, DAILY_DEMAND.key)
+        return Revision(kept, combine_days(near.unionByName(added)))
+
+    run.rewrite(DAILY_DEMAND.name, table, touched, combined)
 
 
 def refresh_days(
