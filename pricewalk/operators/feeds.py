@@ -13,7 +13,7 @@ from pricewalk.functions.sql import first_label
 from pricewalk.functions.weeks import within
 from pricewalk.operators.constraints import ACCEPTED, with_reason
 from pricewalk.operators.frames import aggregate, first_per_key, last_per_key
-from pricewalk.operators.joins import lookup, stored_rows_for
+from pricewalk.operators.joins import lookup, split_by_keys, stored_rows_for
 from pricewalk.operators.numbering import number_rows
 from pricewalk.sources.schemas import SALES, SALES_FEED, TableSpec
 from pricewalk.sources.scratch import written
@@ -100,9 +100,14 @@ def differences(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFram
 
 
 def with_outcomes(merged: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """Label each row of a merged table as inserted, updated or kept."""
+    """Label each row of a merged table as inserted, updated or kept.
+
+    Only the rows that the stored ``changes`` may name are shuffled.
+    """
     outcomes = changes.selectExpr(*spec.key, "outcome")
-    return merged.join(outcomes, list(spec.key), "left").selectExpr(
+    near, kept = split_by_keys(merged, changes, spec.key)
+    labelled = near.join(outcomes, list(spec.key), "left")
+    return labelled.unionByName(kept, allowMissingColumns=True).selectExpr(
         *spec.columns, "coalesce(outcome, 'kept') AS outcome"
     )
 
