@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pricewalk.functions.numeric import is_finite
 from pricewalk.functions.sql import array, first_label, literal, struct
 from pricewalk.operators.frames import aggregate
-from pricewalk.operators.joins import lookup, stored_rows_for
+from pricewalk.operators.joins import lookup, stored_rows_for, sums_by_key
 from pricewalk.sources.schemas import TableSpec
+from pricewalk.sources.sizes import is_small
 from pricewalk.sources.snapshot import TableSource
 
 ACCEPTED = "reason IS NULL"
@@ -83,13 +84,18 @@ def missing_values(
 ) -> DataFrame:
     """Return each non-null value of a foreign key that its target lacks, and its ``n_rows``.
 
-    Both sides are reduced to distinct values before they meet.
+    A small target is broadcast. Otherwise both sides are counted in one aggregation, in which a
+    task's share of the values does not grow with the tables.
     """
-    used = aggregate(
-        rows.where(f"{column} IS NOT NULL"), [f"{column} AS value"], "count(*) AS n_rows"
-    )
-    known = target.selectExpr(f"{target_column} AS value").distinct()
-    return used.join(known, "value", "left_anti").selectExpr(
+    used = rows.selectExpr(f"{column} AS value", "1L AS n_rows", "0L AS n_known")
+    known = target.selectExpr(f"{target_column} AS value", "0L AS n_rows", "1L AS n_known")
+    used, known = (side.where("value IS NOT NULL") for side in (used, known))
+    if is_small(known):
+        orphans = used.join(known, "value", "left_anti")
+        missing = aggregate(orphans, ["value"], "count(*) AS n_rows")
+    else:
+        missing = sums_by_key(used.union(known), "value").where("n_known = 0")
+    return missing.selectExpr(
         f"{literal(column)} AS column_name", "string(value) AS missing_value", "n_rows"
     )
 

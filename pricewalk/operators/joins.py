@@ -20,6 +20,8 @@ _HOT_SHARE_OF_TASK = 0.25
 # With few salts, several would hash to one task while others got none.
 _MIN_SALTS = 256
 
+_ROWS_PER_SUMMING_TASK = 500_000
+
 # A filter of keys stops growing at 8 MB of bits. Beyond that it only lets more rows through.
 _KEYS_PER_WORD = 4
 _MAX_FILTER_WORDS = 1 << 20
@@ -44,6 +46,21 @@ def hot_keys(probed: DataFrame, key: str) -> DataFrame:
     return probed.where(F.col("n_probed") >= least).select(key)
 
 
+def sums_by_key(rows: DataFrame, key: str) -> DataFrame:
+    """Sum the other columns of stored rows per non-null key, with few keys in any one task.
+
+    Summing before the shuffle would hold every key of an input split in memory, so only hot keys
+    get that. The number of tasks after it follows the rows; keys compress too well for their bytes
+    to be a guide.
+    """
+    sums = [f"sum({column}) AS {column}" for column in rows.columns if column != key]
+    hot = hot_keys(probe(rows, key, "monotonically_increasing_id()"), key)
+    is_hot = F.col(key).isin([row[0] for row in hot.collect()])
+    parts = rows.where(~is_hot).unionByName(aggregate(rows.where(is_hot), [key], *sums))
+    n_tasks = max(shuffle_partitions(rows), rows.count() // _ROWS_PER_SUMMING_TASK)
+    return aggregate(parts.repartition(n_tasks, key), [key], *sums)
+
+
 def _salted(
     facts: DataFrame, dimension: DataFrame, key: str, row_id: str, hot: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
