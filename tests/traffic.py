@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -20,7 +21,14 @@ def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> Traffic:
     action()
     context.listenerBus().waitUntilEmpty()
     numbers = range(first, context.dagScheduler().nextStageId())
-    stages = list(map(context.statusStore().lastStageAttempt, numbers))
+    stages = []
+    for number in numbers:
+        try:
+            stages.append(context.statusStore().lastStageAttempt(number))
+        except Py4JJavaError as error:
+            # A long session forgets skipped stages first, and those shuffle nothing.
+            if "No stage with id" not in str(error):
+                raise
     return Traffic(
         sum(stage.shuffleWriteRecords() for stage in stages),
         sum(stage.shuffleWriteBytes() for stage in stages),
