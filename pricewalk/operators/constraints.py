@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pricewalk.functions.numeric import is_finite
 from pricewalk.functions.sql import array, first_label, literal, struct
 from pricewalk.operators.frames import aggregate
-from pricewalk.operators.joins import lookup, stored_rows_for, sums_by_key
+from pricewalk.operators.joins import lookup, split_by_keys, stored_candidates, sums_by_key
 from pricewalk.sources.schemas import TableSpec
+from pricewalk.sources.scratch import written
 from pricewalk.sources.sizes import is_small
 from pricewalk.sources.snapshot import TableSource
 
@@ -37,20 +38,32 @@ def with_reason(
     then ``unknown_<table>`` for a value that the table in ``linked`` lacks. Other nulls pass.
 
     If the rows come from a delivery, pass it as ``origin``. Linked tables are then first cut down
-    to the keys that it names, so that a small delivery never has a large table shuffled.
+    to the keys that it names, so that a small delivery never has a large table shuffled. Of a large
+    delivery only the keys are shuffled, and the rows that may hold an unknown one.
     """
     rules = {"null_key": f"{required} IS NULL"} if required else {}
     rules |= length_rules(spec)
     checked, probed = rows, rows if origin is None else origin
+    row_id = ", ".join(spec.key)
     for column, target in spec.links.items():
-        values = linked.read(target).selectExpr(column)
+        values, mark = linked.read(target).selectExpr(column), f"{target.name}_mark"
         if target.key != (column,):
             values = values.distinct()
         elif origin is not None:
-            values = stored_rows_for(values, origin, column)
-        known = values.selectExpr(column, f"true AS has_{target.name}")
-        checked = lookup(checked, known, column, ", ".join(spec.key), "left", probed)
-        rules[f"unknown_{target.name}"] = f"{column} IS NOT NULL AND has_{target.name} IS NULL"
+            values = stored_candidates(values, origin, column)
+        if origin is None or is_small(origin) or is_small(values):
+            known = values.selectExpr(column, f"true AS {mark}")
+            checked = lookup(checked, known, column, row_id, "left", probed)
+            is_unknown = f"{column} IS NOT NULL AND {mark} IS NULL"
+        else:
+            named = origin.select(column).dropna().distinct()
+            unknown = written(named.join(values, column, "left_anti"))
+            suspects, cleared = split_by_keys(checked, unknown, [column])
+            marks = unknown.selectExpr(column, f"true AS {mark}")
+            marked = lookup(suspects, marks, column, row_id, "left", probed)
+            checked = marked.unionByName(cleared, allowMissingColumns=True)
+            is_unknown = f"{mark} IS NOT NULL"
+        rules[f"unknown_{target.name}"] = is_unknown
     return checked.selectExpr(*rows.columns, f"{first_label(rules)} AS reason")
 
 

@@ -13,7 +13,7 @@ from pricewalk.functions.sql import first_label
 from pricewalk.functions.weeks import within
 from pricewalk.operators.constraints import ACCEPTED, with_reason
 from pricewalk.operators.frames import aggregate, first_per_key, last_per_key
-from pricewalk.operators.joins import lookup, split_by_keys, stored_rows_for
+from pricewalk.operators.joins import lookup, split_by_keys, stored_candidates, stored_rows_for
 from pricewalk.operators.numbering import number_rows
 from pricewalk.sources.schemas import SALES, SALES_FEED, TableSpec
 from pricewalk.sources.scratch import written
@@ -74,7 +74,7 @@ def as_messages(sales: DataFrame) -> DataFrame:
 def unsuperseded(messages: DataFrame, versions: DataFrame, key: str) -> DataFrame:
     """Return each key's last message, unless ``versions`` records one that arrived later still."""
     arrival = f"struct({', '.join(ARRIVAL)})"
-    merged = stored_rows_for(versions, messages, key).selectExpr(key, f"{arrival} AS merged")
+    merged = stored_candidates(versions, messages, key).selectExpr(key, f"{arrival} AS merged")
     latest = last_per_key(messages, [key], ARRIVAL).join(merged, key, "left")
     return latest.where(f"merged IS NULL OR merged <= {arrival}").drop("merged")
 
@@ -91,7 +91,7 @@ def differences(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFram
     """
     (key,) = spec.key
     whole_row = f"struct({', '.join(spec.columns)})"
-    previous = stored_rows_for(stored, rows, key).selectExpr(key, f"{whole_row} AS previous")
+    previous = stored_candidates(stored, rows, key).selectExpr(key, f"{whole_row} AS previous")
     return (
         rows.join(previous, key, "left")
         .where(f"previous IS DISTINCT FROM {whole_row}")

@@ -175,16 +175,36 @@ def candidates(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     return split_by_keys(rows, wanted, keys)[0]
 
 
+def stored_candidates(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+    """Cut stored rows down, without shuffling them, ahead of a join on a delivered serial key.
+
+    Serial ids grow over time, so the range of the delivered ones lets Parquet skip most of a large
+    table unread. New ids lie beyond the stored ones and are kept from filling up the filter. No
+    filter is built from more keys than there are rows for it to spare.
+    """
+    if is_small(stored):
+        return stored
+    keys, ends = delivered.select(key), (f"min({key})", f"max({key})")
+
+    def between(rows: DataFrame, low: int | None, high: int | None) -> DataFrame:
+        return rows.where(f"{key} >= {literal(low)} AND {key} <= {literal(high)}")
+
+    stored = between(stored, *keys.selectExpr(*ends).first())
+    if not is_small(keys):
+        n_stored, low, high = stored.selectExpr("count(*)", *ends).first()
+        if not n_stored:
+            return stored.limit(0)
+        keys = between(keys, low, high)
+        if keys.count() >= n_stored:
+            return stored
+    return candidates(stored, keys, key)
+
+
 def stored_rows_for(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
     """Keep the stored rows whose serial key was delivered again.
 
-    Serial ids grow over time, so the range of the delivered ones lets Parquet skip most of a large
-    table unread. Unlike an outer or anti join, a semi-join can broadcast a small delivery. For a
-    large one, only the :func:`candidates` are shuffled.
+    Unlike an outer or anti join, a semi-join can broadcast a small delivery. For a large one, only
+    the :func:`stored_candidates` are shuffled.
     """
-    if not is_small(stored):
-        low, high = map(literal, delivered.selectExpr(f"min({key})", f"max({key})").first())
-        stored = stored.where(f"{key} >= {low} AND {key} <= {high}")
-        if not is_small(keys := delivered.select(key)):
-            stored = candidates(stored, keys, key)
-    return stored.join(delivered.selectExpr(key).distinct(), key, "left_semi")
+    keys = delivered.selectExpr(key).distinct()
+    return stored_candidates(stored, delivered, key).join(keys, key, "left_semi")
