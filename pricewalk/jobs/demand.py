@@ -85,7 +85,7 @@ def refresh_days(
     def revised() -> Revision:
         current = last_build(warehouse)
         near, kept = split_by_keys(table.read(partitions), shifts, key)
-        days = shifted_days(near, shifts)
+        days = run.decide(f"shifted{current}", lambda: shifted_days(near, shifts))
         unsure = days.where("is_doubtful") if current == build else shifts
         doubtful = run.decide(f"doubtful{current}", lambda: unsure.select(key))
         sure = days.drop("is_doubtful")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pricewalk.config import DateRange
-from pricewalk.functions.sql import first_label
+from pricewalk.functions.sql import first_label, literal
 from pricewalk.functions.weeks import within
 from pricewalk.operators.constraints import ACCEPTED, with_reason
 from pricewalk.operators.frames import aggregate, first_per_key, last_per_key
@@ -17,6 +17,7 @@ from pricewalk.operators.joins import lookup, split_by_keys, stored_candidates,
 from pricewalk.operators.numbering import number_rows
 from pricewalk.sources.schemas import SALES, SALES_FEED, TableSpec
 from pricewalk.sources.scratch import written
+from pricewalk.sources.sizes import is_small
 from pricewalk.sources.snapshot import TableSource
 
 ARRIVAL = ("received_at", "feed_id")
@@ -87,16 +88,21 @@ def latest_versions(messages: DataFrame, target: TableSpec) -> DataFrame:
 def differences(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
     """Keep the rows that a merge would insert or update; null equals null and NaN equals NaN.
 
-    Adds their ``outcome`` and, as the struct ``previous``, the stored row that each replaces.
+    Adds their ``outcome`` and, as the struct ``previous``, the stored row that each replaces. Rows
+    beyond the highest stored key replace nothing, and are not shuffled.
     """
     (key,) = spec.key
     whole_row = f"struct({', '.join(spec.columns)})"
     previous = stored_candidates(stored, rows, key).selectExpr(key, f"{whole_row} AS previous")
-    return (
-        rows.join(previous, key, "left")
-        .where(f"previous IS DISTINCT FROM {whole_row}")
-        .selectExpr("*", "IF(previous IS NULL, 'inserted', 'updated') AS outcome")
-    )
+    if is_small(stored) or is_small(rows):
+        paired = rows.join(previous, key, "left")
+    else:
+        highest = literal(stored.selectExpr(f"max({key})").first()[0])
+        matched = rows.where(f"{key} <= {highest}").join(previous, key, "left")
+        beyond = rows.where(f"({key} <= {highest}) IS NOT TRUE")
+        paired = matched.unionByName(beyond, allowMissingColumns=True)
+    changed = paired.where(f"previous IS DISTINCT FROM {whole_row}")
+    return changed.selectExpr("*", "IF(previous IS NULL, 'inserted', 'updated') AS outcome")
 
 
 def with_outcomes(merged: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
