@@ -129,11 +129,11 @@ class Table:
 
     def append_stored(self, rows: DataFrame) -> None:
         """Add rows that come straight from files, without a shuffle if their order allows it."""
-        if is_small(rows) or self._is_scattered(rows):
+        if (unshuffled := self._unshuffled(rows, rows)) is None:
             self.append(rows)
         else:
             with unsorted_writes(rows.sparkSession):
-                self._insert("INTO", self._as_stored(rows))
+                self._insert("INTO", unshuffled)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace exactly the partitions that ``rows`` has rows for."""
@@ -231,22 +231,33 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
 
     def _content(self, rows: DataFrame | Revision, partitions: Collection[Scalar]) -> DataFrame:
-        """Arrange the rows of a rewrite. Kept ones move only once small files have piled up."""
+        """Arrange the rows of a rewrite. Kept ones move only if nothing else avoids small files."""
         if not isinstance(rows, Revision):
             return self._arranged(self.spec.conform(rows))
         kept, others = map(self.spec.conform, rows)
         stored = self.read(partitions)
-        if is_small(stored) or self._is_scattered(stored):
+        if (unshuffled := self._unshuffled(kept, stored)) is None:
             return self._arranged(kept.union(others))
-        return self._as_stored(kept).union(self._arranged(others))
+        return unshuffled.union(self._arranged(others))
 
-    def _is_scattered(self, rows: DataFrame) -> bool:
-        """Return whether writing rows from the tasks that hold them would give many small files."""
+    def _unshuffled(self, rows: DataFrame, origin: DataFrame) -> DataFrame | None:
+        """Arrange rows picked from ``origin`` to give few files, or ``None`` if it takes a shuffle.
+
+        Where the reading tasks would write many small files, fewer tasks each read more. That works
+        as long as a task can keep a file open for every partition.
+        """
+        if is_small(origin):
+            return None
         place, task = f"{self._partition_value} AS place", "spark_partition_id() AS task"
-        files = rows.selectExpr(place, task).groupBy("place", "task").count()
+        files = origin.selectExpr(place, task).groupBy("place", "task").count()
         sizes = files.groupBy("place").agg(F.count("*"), F.sum("count")).collect()
         n_files, n_rows = (sum(size[column] for size in sizes) for column in (1, 2))
-        return n_files > max(_FEW_FILES_PER_PARTITION * len(sizes), n_rows / _MIN_ROWS_PER_FILE)
+        most_files = max(_FEW_FILES_PER_PARTITION * len(sizes), n_rows // _MIN_ROWS_PER_FILE)
+        if n_files <= most_files:
+            return self._as_stored(rows)
+        if len(sizes) <= MAX_OPEN_FILES:
+            return self._as_stored(rows).coalesce(most_files // len(sizes))
+        return None
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         if self.spec.partitioning is None:
