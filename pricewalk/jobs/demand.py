@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from pricewalk.operators.demand import combine_days, daily_demand, daily_shifts, shifted_days
-from pricewalk.operators.joins import candidates, split_by_keys
+from pricewalk.operators.joins import candidates, sparser_side, split_by_keys
 from pricewalk.operators.sales import named_sales, products_named_in, with_names
 from pricewalk.sources.folders import Location
 from pricewalk.sources.runs import Run
@@ -52,13 +52,19 @@ def days_of(warehouse: Warehouse, run: Run, sales: DataFrame) -> DataFrame:
 
 
 def add_days(warehouse: Warehouse, run: Run, added: DataFrame) -> None:
-    """Add the daily sums of new sales to the table, exactly once."""
+    """Add the daily sums of new sales to the table, exactly once.
+
+    Only days that may be both stored and added are shuffled.
+    """
     table = warehouse.table(DAILY_DEMAND)
     touched = table.partitions_of(added)
 
     def combined() -> Revision:
-        near, kept = split_by_keys(table.read(touched), added, DAILY_DEMAND.key)
-        return Revision(kept, combine_days(near.unionByName(added)))
+        stored = table.read(touched)
+        shared = sparser_side(stored, added, "sale_date")
+        near, kept = split_by_keys(stored, shared, DAILY_DEMAND.key)
+        joining, new = split_by_keys(added, shared, DAILY_DEMAND.key)
+        return Revision(kept, combine_days(near.unionByName(joining)), copied=new)
 
     run.rewrite(DAILY_DEMAND.name, table, touched, combined)
 

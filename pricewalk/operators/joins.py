@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewalk.functions.sql import literal
+from pricewalk.functions.sql import literal, one_of
 from pricewalk.operators.frames import aggregate
 from pricewalk.sources.sizes import is_small, shuffle_partitions
 
@@ -175,6 +175,21 @@ def candidates(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     return split_by_keys(rows, wanted, keys)[0]
 
 
+def sparser_side(first: DataFrame, second: DataFrame, column: str) -> DataFrame:
+    """Return few rows that still hold every key found on both sides, given one column of the key.
+
+    For each value of ``column``, which must have few, they come from the side with fewer rows.
+    """
+    if is_small(second):
+        return second
+    n_first, n_second = (dict(side.groupBy(column).count().collect()) for side in (first, second))
+    shared = n_first.keys() & n_second.keys()
+    sparse = {value for value in shared if n_first[value] < n_second[value]}
+    return first.where(one_of(column, sparse)).unionByName(
+        second.where(one_of(column, shared - sparse))
+    )
+
+
 def stored_candidates(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
     """Cut stored rows down, without shuffling them, ahead of a join on a delivered serial key.
 

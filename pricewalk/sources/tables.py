@@ -6,6 +6,7 @@ import random
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +26,14 @@ _MIN_ROWS_PER_FILE = 10_000
 
 
 class Revision(NamedTuple):
-    """The new content of some partitions: rows ``kept`` from them, unshuffled, and ``others``."""
+    """The new content of some partitions: rows ``kept`` from them, unshuffled, and ``others``.
+
+    Rows ``copied`` straight from other files are spared the shuffle as well.
+    """
 
     kept: DataFrame
     others: DataFrame
+    copied: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -234,11 +239,17 @@ class Table:
         """Arrange the rows of a rewrite. Kept ones move only if nothing else avoids small files."""
         if not isinstance(rows, Revision):
             return self._arranged(self.spec.conform(rows))
-        kept, others = map(self.spec.conform, rows)
-        stored = self.read(partitions)
-        if (unshuffled := self._unshuffled(kept, stored)) is None:
-            return self._arranged(kept.union(others))
-        return unshuffled.union(self._arranged(others))
+        parts = [(rows.kept, self.read(partitions))]
+        if rows.copied is not None:
+            parts.append((rows.copied, rows.copied))
+        staying, moving = [], self.spec.conform(rows.others)
+        for part, origin in parts:
+            conformed = self.spec.conform(part)
+            if (unshuffled := self._unshuffled(conformed, origin)) is None:
+                moving = conformed.union(moving)
+            else:
+                staying.append(unshuffled)
+        return reduce(DataFrame.union, [*staying, self._arranged(moving)])
 
     def _unshuffled(self, rows: DataFrame, origin: DataFrame) -> DataFrame | None:
         """Arrange rows picked from ``origin`` to give few files, or ``None`` if it takes a shuffle.
