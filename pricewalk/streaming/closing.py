@@ -19,11 +19,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pricewalk.config import DateRange
 from pricewalk.functions.sql import first_label, literal
 from pricewalk.functions.weeks import within
-from pricewalk.operators.constraints import ACCEPTED, REJECTED
 from pricewalk.operators.demand import combine_days, daily_demand
 from pricewalk.operators.frames import aggregate
-from pricewalk.operators.joins import lookup, stored_rows_for
+from pricewalk.operators.joins import candidates, lookup, stored_candidates
 from pricewalk.operators.sales import product_names
+from pricewalk.sources.runs import Run
 from pricewalk.sources.schemas import CLOSED_DAYS, OPEN_DAYS, PRODUCTS, SALES, UNCOUNTED_SALES
 from pricewalk.sources.warehouse import Warehouse
 from pricewalk.streaming.batches import Inbox, for_each_batch
@@ -51,10 +51,24 @@ def date_reached(n_sales: Mapping[date, int], max_gap_days: int) -> date:
 
 
 def _named(sales: DataFrame, products: DataFrame) -> DataFrame:
-    names = stored_rows_for(product_names(products), sales, "product_id")
+    names = stored_candidates(product_names(products), sales, "product_id")
     return lookup(sales, names, "product_id", "ph_id", "left")
 
 
+def _sums(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Sum sales per name and day; those of an id without a name apart, under ``unnamed_id``."""
+    unnamed_id = "IF(product_name IS NULL, product_id, NULL) AS unnamed_id"
+    marked = _named(sales, products).selectExpr("*", unnamed_id)
+    return daily_demand(marked.fillna({"product_name": ""}), ["product_name", "unnamed_id"])
+
+
+def _unnamed(run: Run, sales: DataFrame, sums: DataFrame) -> DataFrame:
+    """Return the whole sales for which their stored :func:`_sums` found no name."""
+    ids = sums.selectExpr("unnamed_id AS product_id").dropna()
+    suspects = run.decide("suspects", lambda: candidates(sales, ids, "product_id"))
+    return lookup(suspects, ids.distinct(), "product_id", "ph_id")
+
+
 def _close_batch(
     wait_days: int, max_gap_days: int, warehouse: Warehouse, batch: DataFrame, run_id: str
 ) -> None:
@@ -63,35 +77,41 @@ def _close_batch(
         mark = closed_days.location / "_LAST_DATE"
         last_closed = run.note("last_closed", lambda: mark.read_text() if mark.exists() else "")
         is_late = f"sale_date <= date({literal(last_closed)})" if last_closed else "false"
-        sales = run.decide("sales", lambda: _named(batch, warehouse.read(PRODUCTS)))
 
         def present() -> str:
-            arrived = sales.selectExpr("sale_date", "1L AS n_sales").where(f"NOT ({is_late})")
+            arrived = batch.selectExpr("sale_date", "1L AS n_sales").where(f"NOT ({is_late})")
             pending = arrived.unionByName(open_days.read().select("sale_date", "n_sales"))
             dated = pending.where(within("sale_date", DateRange()))
             n_sales = dict(aggregate(dated, ["sale_date"], "sum(n_sales)").collect())
             return str(date_reached(n_sales, max_gap_days) if n_sales else date.min)
 
         age = f"datediff(date({literal(run.note('present', present))}), sale_date)"
+        is_ahead = f"{age} < -{max_gap_days}"
+        is_odd = f"sale_date IS NULL OR product_id IS NULL OR {is_late} OR {is_ahead}"
+        products, regular = warehouse.read(PRODUCTS), batch.where(f"NOT ({is_odd})")
+        sums = run.decide("sums", lambda: _sums(regular, products))
+
+        # Only the sales that are set aside are needed whole.
+        odd = _named(run.decide("odd", lambda: batch.where(is_odd)), products)
+        set_aside = odd.unionByName(_unnamed(run, regular, sums), allowMissingColumns=True)
         reason = first_label(
             {
                 "undated": "sale_date IS NULL",
                 "unnamed": "product_name IS NULL",
                 "late": is_late,
-                "wrong_clock": f"{age} < -{max_gap_days}",
+                "wrong_clock": is_ahead,
             }
         )
-        judged = sales.selectExpr("*", f"{reason} AS reason")
-        warehouse.quarantine(run, UNCOUNTED_SALES, judged.where(REJECTED))
+        warehouse.quarantine(run, UNCOUNTED_SALES, set_aside.selectExpr("*", f"{reason} AS reason"))
 
-        counted = daily_demand(judged.where(ACCEPTED))
-        days = run.decide("days", lambda: combine_days(open_days.read().unionByName(counted)))
-        closing = days.where(f"{age} >= {wait_days}")
+        counted = sums.where("unnamed_id IS NULL").drop("unnamed_id")
+        parts = run.decide("were_open", open_days.read).unionByName(counted)
+        closing, waiting = (parts.where(f"{age} {test} {wait_days}") for test in (">=", "<"))
         if latest := closing.selectExpr("string(max(sale_date))").first()[0]:
             # With all new days of a name in one file, no reader sees a later day before an earlier.
-            run.append("close", closed_days, closing.repartition("product_name"))
+            run.append("close", closed_days, combine_days(closing.repartition("product_name")))
             run.once("mark", lambda: mark.write_text(latest))
-        run.rewrite("keep_open", open_days, [None], lambda: days.where(f"{age} < {wait_days}"))
+        run.rewrite("keep_open", open_days, [None], lambda: combine_days(waiting))
 
 
 def close_days(
